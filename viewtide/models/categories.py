@@ -1,4 +1,8 @@
-"""A video's category from its words: multinomial naive Bayes over hashed title, description and tag words."""
+"""A video's category from the words of its title, description and tags.
+
+The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, ICML 2003), which learns in
+one pass and does not favour the few categories that hold most videos.
+"""
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -44,7 +48,7 @@ def predicted_categories(videos: DataFrame) -> DataFrame:
     if categories:
         known = F.lit(categories).cast("array<bigint>")
         labelled = training.withColumn("label", F.array_position(known, F.col("category_id")) - 1).where("label >= 0")
-        scored = NaiveBayes(smoothing=SMOOTHING).fit(labelled).transform(scored)
+        scored = NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(labelled).transform(scored)
         predicted = F.get(known, F.col("prediction").cast("int"))
     return scored.select("channel_id", "video_id", "category_id", predicted.alias("predicted_category_id"))
 
