@@ -8,11 +8,10 @@ from viewtide.operators.joins import splittable_join
 from viewtide.session import scratch_folder
 from viewtide.sources.captures import captures, with_answer, with_lineage
 from viewtide.sources.tables import read_table
-from viewtide.sources.watermarks import EPOCH
+from viewtide.sources.watermarks import EPOCH, WATERMARK_FILE
 
 # The nightly job starts at midnight in this zone.
 RUN_TIME_ZONE = "CET"
-WATERMARK_FILE = "watermark.json"
 
 
 def lineage(landing: DataFrame) -> DataFrame:

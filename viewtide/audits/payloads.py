@@ -98,7 +98,7 @@ def count_outcomes(landing: DataFrame) -> DataFrame:
     values = F.coalesce(*(F.when(F.col("folder") == kind, named_values(fs)) for kind, fs in COUNT_FIELDS.items()))
     return (
         items.select("folder", "date_read", F.inline(values))
-        .withColumn("value", parse_count(F.col("text")))
+        .withColumn("value", parse_count("text"))
         .groupBy("folder", "date_read", "field_name")
         .agg(
             (F.count("*") - F.count("text")).alias("missing"),

@@ -1 +1,4 @@
-"""Column expressions. None of them depends on the session's time zone or ANSI mode."""
+"""Column expressions. None of them depends on the session's time zone or ANSI mode.
+
+The larger ones take column names and are written in Spark SQL, which reaches the JVM in one call.
+"""

@@ -1,50 +1,43 @@
 """Strict parsing of API answers: one JSON object per file, with an ``items`` array."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtide.schemas import HEADER
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "viewtide_end_of_document"
 
 
-def _with_object(body: Column, fields: str, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to the parsed body, or null unless the body is exactly one JSON object.
+def parse_answer(body: str, item_fields: str) -> Column:
+    """An array that holds the answer in ``body``, or is empty unless that is one complete JSON object.
 
-    ``from_json`` stops after the first value and ignores the rest. So the body is parsed as the
-    first element of an array whose second element is a mark, which only a whole body lets it reach.
+    The answer is a struct of ``header`` and ``items``, the latter typed by the DDL list
+    ``item_fields`` and null if there is no such array. An element that is no object keeps its
+    place, with null fields.
     """
-    marked = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(marked, f"array<struct<{fields}, {_END_MARK} boolean>>", _STRICT)
-
-    def when_whole(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END_MARK], use(F.get(pair, 0)))
-
-    # Passing the result through a lambda parses once, however often it is mentioned.
-    return F.transform(F.array(parsed), when_whole)[0]
+    all_at_once = _whole_answer(body, f"struct<{item_fields}>", "pair[0].items")
+    item_by_item = _whole_answer(body, "string", f"transform(pair[0].items, item -> from_json(item, '{item_fields}'))")
+    # One element of the wrong type voids a typed array; only such files take the slower path.
+    return F.expr(f"""
+        array_compact(array(coalesce(
+            get(filter({all_at_once}, answer -> answer.items IS NOT NULL), 0),
+            get({item_by_item}, 0))))
+    """)
 
 
-def parse_answer(body: Column, item_fields: str) -> Column:
-    """A struct of ``header`` and ``items``, the latter typed by the DDL list ``item_fields``.
+def _whole_answer(body: str, element_type: str, items: str) -> str:
+    """SQL for an array of at most one answer, whose items are read as ``element_type``.
 
-    ``header`` is null if the body is not one complete JSON object, and ``items`` is null if there
-    is no such array. An element that is no object keeps its place, with null fields.
+    ``from_json`` stops after the first value and ignores the rest. So the body is parsed as the
+    first of a ``pair`` whose second is a mark, which only a whole body lets the parser reach.
+    Handing the pair to lambdas parses once, however often it is mentioned.
+    """
+    declared = ", ".join(f"{field} {data_type}" for field, data_type in HEADER.items())
+    schema = f"array<struct<{declared}, items array<{element_type}>, {_END_MARK} boolean>>"
+    pair = f"""from_json('[' || {body} || ',{{"{_END_MARK}":true}}]', '{schema}', {_STRICT})"""
+    header = ", ".join(f"pair[0].{field} AS {field}" for field in HEADER)
+    return f"""
+        transform(filter(array({pair}), pair -> size(pair) = 2 AND get(pair, 1).{_END_MARK}),
+                  pair -> struct(struct({header}) AS header, {items} AS items))
     """
-
-    def answer(document: Column, items: Column) -> Column:
-        return F.struct(document.dropFields("items", _END_MARK).alias("header"), items.alias("items"))
-
-    def all_at_once(document: Column) -> Column:
-        return F.when(document["items"].isNotNull(), answer(document, document["items"]))
-
-    def item_by_item(document: Column) -> Column:
-        return answer(document, F.transform(document["items"], lambda item: F.from_json(item, item_fields)))
-
-    # One element of the wrong type voids a typed array; only such files take the slower path.
-    return F.coalesce(
-        _with_object(body, f"{HEADER}, items array<struct<{item_fields}>>", all_at_once),
-        _with_object(body, f"{HEADER}, items array<string>", item_by_item),
-    )

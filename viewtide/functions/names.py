@@ -9,31 +9,33 @@ from pyspark.sql import functions as F
 
 from viewtide.schemas import KINDS
 
-_CAPTURE = r"(?s)\A[a-z]+-.+-((?!0000)\d{4}-\d\d-\d\d)-(\d\d)(\d\d)(\d\d)\.json\z"
-_CAPTURE_SUFFIX = "-yyyy-MM-dd-HHmmss.json"
-_TIME_SUFFIX = "-HHmmss.json"
+_CAPTURE = rf"(?s)\A(?:{'|'.join(KINDS)})-(.+)-((?!0000)\d\d\d\d-\d\d-\d\d)-(\d\d)(\d\d)(\d\d)\.json\z"
 _BRONZE_DATE = r"-(\d{4}-\d\d-\d\d)\.json\z"
 
 
-def kind_of(name: Column) -> Column:
+def kind_of(name: str) -> Column:
     """The first word of a capture or bronze name."""
     return F.substring_index(name, "-", 1)
 
 
-def capture_time(folder: Column, name: Column) -> Column:
-    """The UTC instant in a capture's name; null for every file that is no capture of ``folder``."""
-    well_named = folder.isin(*KINDS) & (kind_of(name) == folder) & name.rlike(_CAPTURE)
-    return F.when(well_named, F.regexp_replace(name, _CAPTURE, "$1T$2:$3:$4Z").try_cast("timestamp"))
+def capture_time(folder: str, name: str) -> Column:
+    """The UTC instant in a capture's name; null for every file that is no capture of its folder."""
+    return F.expr(f"""
+        CASE WHEN substring_index({name}, '-', 1) = {folder} AND {name} RLIKE r'{_CAPTURE}'
+             THEN try_cast(regexp_replace({name}, r'{_CAPTURE}', '$2T$3:$4:$5Z') AS timestamp_ltz) END
+    """)
 
 
-def capture_phrase(name: Column) -> Column:
-    first_dash = F.instr(name, "-")
-    return name.substr(first_dash + 1, F.length(name) - first_dash - len(_CAPTURE_SUFFIX))
+def capture_phrase(name: str) -> Column:
+    """The search phrase in a capture's name, as written."""
+    return F.regexp_extract(name, _CAPTURE, 1)
 
 
-def bronze_name(name: Column) -> Column:
-    return F.concat(F.left(name, F.length(name) - len(_TIME_SUFFIX)), F.lit(".json"))
+def bronze_name(name: str) -> Column:
+    """A capture's name without the time of day."""
+    return F.regexp_replace(name, r"-\d{6}\.json\z", ".json")
 
 
-def bronze_date(name: Column) -> Column:
+def bronze_date(name: str) -> Column:
+    """The date in a bronze name; null if there is none."""
     return F.regexp_extract(name, _BRONZE_DATE, 1).try_cast("date")

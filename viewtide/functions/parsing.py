@@ -6,27 +6,32 @@ from pyspark.sql import functions as F
 from viewtide.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR
 
 _DIGITS = r"\A\d+\z"
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_MINUTES_WITHOUT_SECONDS = r"T\d\d:\d\d(?!:)"
+_TO_THE_MINUTE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r":\d\d(\.\d+)?"
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _DURATION = r"\AP(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z"
 _DURATION_UNIT_SECONDS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1)
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: str) -> Column:
     """Digits that fit 64 bits, as a bigint. Signs, spaces and separators give null."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint) END")
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: str) -> Column:
     """An ISO-8601 date and time with ``Z`` or an offset, kept to the microsecond."""
-    with_seconds = F.regexp_replace(text, _MINUTES_WITHOUT_SECONDS, "$0:00")
-    return F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}{_ZONE}' THEN {text}
+            WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_ZONE}' THEN regexp_replace({text}, r'{_TO_THE_MINUTE}', '$0:00')
+        END AS timestamp_ltz)
+    """)
 
 
-def duration_seconds(text: Column) -> Column:
+def duration_seconds(text: str) -> Column:
     """An ISO-8601 duration ``PnDTnHnMnS`` in seconds; a double, so that no length overflows."""
-    parts = (
-        F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("double") * seconds
+    parts = " + ".join(
+        f"double('0' || regexp_extract({text}, r'{_DURATION}', {group})) * {seconds}"
         for group, seconds in enumerate(_DURATION_UNIT_SECONDS, start=1)
     )
-    return F.when(text.rlike(_DURATION), sum(parts))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DURATION}' THEN {parts} END")

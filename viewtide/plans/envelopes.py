@@ -20,17 +20,18 @@ def envelope_items(landing: DataFrame) -> DataFrame:
 
     def of_kind(kind: str) -> DataFrame:
         answers = sound(captures(landing, kind), ITEMS[kind])
-        return answers.select("folder", "file_name", "header", F.posexplode("items").alias("place", "item")).select(
+        item_id = "item.snippet.channelId" if kind == "search" else "item.id"
+        return answers.select("folder", "file_name", "header", F.posexplode("items").alias("place", "item")).selectExpr(
             "folder",
             "file_name",
-            (F.col("place") + 1).alias("item_index"),
-            F.col("item.snippet.channelId" if kind == "search" else "item.id").alias("item_id"),
-            F.col("item.etag").alias("item_etag"),
-            F.col("header.kind").alias("response_kind"),
-            F.col("header.pageInfo.totalResults").try_cast("bigint").alias("total_results"),
-            F.col("header.pageInfo.resultsPerPage").try_cast("bigint").alias("results_per_page"),
-            F.col("header.nextPageToken").alias("next_page_token"),
-            F.col("header.regionCode").alias("region_code"),
+            "place + 1 AS item_index",
+            f"{item_id} AS item_id",
+            "item.etag AS item_etag",
+            "header.kind AS response_kind",
+            "try_cast(header.pageInfo.totalResults AS bigint) AS total_results",
+            "try_cast(header.pageInfo.resultsPerPage AS bigint) AS results_per_page",
+            "header.nextPageToken AS next_page_token",
+            "header.regionCode AS region_code",
         )
 
     return union_all(map(of_kind, KINDS))
@@ -85,7 +86,7 @@ def write_joined_pages(landing: DataFrame, documents: NamedFiles) -> DataFrame:
 
 def document_item_ids(documents: DataFrame) -> DataFrame:
     """For each joined document, the header's ``etag`` and the ids of its items in order."""
-    is_search = names.kind_of(F.col("file_name")) == "search"
+    is_search = names.kind_of("file_name") == "search"
     ids = F.when(is_search, F.col("items.snippet.channelId")).otherwise(F.col("items.id"))
     return sound(documents, _ID_FIELDS).select(
         F.col("file_name").alias("bronze_name"), F.col("header.etag").alias("etag"), ids.alias("item_ids")
@@ -95,7 +96,7 @@ def document_item_ids(documents: DataFrame) -> DataFrame:
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the landing table into real folders of files, and read the items of those files."""
     folders = NamedFiles(spark, scratch_folder(spark, "landing"))
-    folders.write(read_table(spark, data_dir, "landing_files"))
+    folders.write(read_table(spark, data_dir, "landing_files").where("folder != '' AND file_name != ''"))
     return envelope_items(folders.read(KINDS))
 
 

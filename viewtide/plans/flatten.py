@@ -4,7 +4,7 @@ Each function takes rows of ``items`` (typed by ``schemas.ITEMS``) and ``date_re
 streaming form, and gives one row per item. What is missing or does not parse becomes null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.parsing import parse_count, parse_instant
@@ -13,58 +13,60 @@ from viewtide.sources.captures import captures, latest_of_day, sound
 from viewtide.sources.tables import read_table
 
 
-def _items(answers: DataFrame) -> DataFrame:
-    return answers.select("date_read", F.inline("items"))
+def _per_item(answers: DataFrame, **columns: Column | str) -> DataFrame:
+    """One row per item with ``columns``, each a path into the item or an expression, and the date."""
+    items = answers.select("date_read", F.inline("items"))
+    return items.select(*columns.values(), "date_read").toDF(*columns, "date_read")
 
 
 def search_rows(answers: DataFrame) -> DataFrame:
     """A channel's profile as a search showed it."""
-    return _items(answers).select(
-        F.col("snippet.channelId").alias("channel_id"),
-        F.col("snippet.channelTitle").alias("channel_title"),
-        F.col("snippet.description").alias("description"),
-        F.col("snippet.liveBroadcastContent").alias("live_broadcast_content"),
-        parse_instant(F.col("snippet.publishTime")).alias("publish_time"),
-        parse_instant(F.col("snippet.publishedAt")).alias("published_at"),
-        F.col("snippet.thumbnails.default.url").alias("thumbnail_url"),
-        "date_read",
+    return _per_item(
+        answers,
+        channel_id="snippet.channelId",
+        channel_title="snippet.channelTitle",
+        description="snippet.description",
+        live_broadcast_content="snippet.liveBroadcastContent",
+        publish_time=parse_instant("snippet.publishTime"),
+        published_at=parse_instant("snippet.publishedAt"),
+        thumbnail_url="snippet.thumbnails.default.url",
     )
 
 
 def channel_rows(answers: DataFrame) -> DataFrame:
     """A reading of a channel's lifetime counters."""
-    return _items(answers).select(
-        F.col("id").alias("channel_id"),
-        F.col("statistics.hiddenSubscriberCount").alias("hidden_subscriber_count"),
-        parse_count(F.col("statistics.subscriberCount")).alias("subscriber_count"),
-        parse_count(F.col("statistics.videoCount")).alias("video_count"),
-        parse_count(F.col("statistics.viewCount")).alias("view_count"),
-        F.col("topicDetails.topicCategories").alias("topic_categories"),
-        F.col("topicDetails.topicIds").alias("topic_ids"),
-        F.col("contentDetails.relatedPlaylists").alias("related_playlists"),
-        "date_read",
+    return _per_item(
+        answers,
+        channel_id="id",
+        hidden_subscriber_count="statistics.hiddenSubscriberCount",
+        subscriber_count=parse_count("statistics.subscriberCount"),
+        video_count=parse_count("statistics.videoCount"),
+        view_count=parse_count("statistics.viewCount"),
+        topic_categories="topicDetails.topicCategories",
+        topic_ids="topicDetails.topicIds",
+        related_playlists="contentDetails.relatedPlaylists",
     )
 
 
 def video_rows_with_language(answers: DataFrame) -> DataFrame:
     """A reading of a video, with the audio language that only newer captures carry."""
-    return _items(answers).select(
-        F.col("id").alias("video_id"),
-        F.col("snippet.channelId").alias("channel_id"),
-        F.col("snippet.channelTitle").alias("channel_title"),
-        F.col("snippet.title").alias("title"),
-        F.col("snippet.localized.description").alias("description"),
-        F.col("snippet.tags").alias("tags"),
-        parse_count(F.col("snippet.categoryId")).alias("category_id"),
-        F.col("snippet.liveBroadcastContent").alias("live_broadcast_content"),
-        parse_instant(F.col("snippet.publishedAt")).alias("published_at"),
-        F.col("snippet.thumbnails.medium.url").alias("thumbnail_url"),
-        F.col("contentDetails.duration").alias("duration"),
-        parse_count(F.col("statistics.viewCount")).alias("view_count"),
-        parse_count(F.col("statistics.likeCount")).alias("like_count"),
-        parse_count(F.col("statistics.commentCount")).alias("comment_count"),
-        "date_read",
-        F.col("snippet.defaultAudioLanguage").alias("default_audio_language"),
+    return _per_item(
+        answers,
+        video_id="id",
+        channel_id="snippet.channelId",
+        channel_title="snippet.channelTitle",
+        title="snippet.title",
+        description="snippet.localized.description",
+        tags="snippet.tags",
+        category_id=parse_count("snippet.categoryId"),
+        live_broadcast_content="snippet.liveBroadcastContent",
+        published_at=parse_instant("snippet.publishedAt"),
+        thumbnail_url="snippet.thumbnails.medium.url",
+        duration="contentDetails.duration",
+        view_count=parse_count("statistics.viewCount"),
+        like_count=parse_count("statistics.likeCount"),
+        comment_count=parse_count("statistics.commentCount"),
+        default_audio_language="snippet.defaultAudioLanguage",
     )
 
 
@@ -81,25 +83,26 @@ def silver_rows(files: DataFrame, kind: str) -> DataFrame:
     return FLATTEN[kind](sound(files, ITEMS[kind]))
 
 
+def landed_rows(landing: DataFrame, kind: str) -> DataFrame:
+    """The rows of all sound captures in one landing folder, second captures of a day included."""
+    return silver_rows(captures(landing, kind), kind)
+
+
 def winning_answers(landing: DataFrame, kind: str) -> DataFrame:
     """The parsed, latest-named sound capture per phrase and date in one landing folder."""
     return latest_of_day(sound(captures(landing, kind), ITEMS[kind]))
 
 
-def _flatten_landing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return silver_rows(captures(read_table(spark, data_dir, "landing_files"), kind), kind)
-
-
 def flatten_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every sound search capture as a typed row, repeats kept and nothing stored."""
-    return _flatten_landing(spark, data_dir, "search")
+    return landed_rows(read_table(spark, data_dir, "landing_files"), "search")
 
 
 def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every sound channel capture as a typed row, repeats kept and nothing stored."""
-    return _flatten_landing(spark, data_dir, "channels")
+    return landed_rows(read_table(spark, data_dir, "landing_files"), "channels")
 
 
 def flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every sound video capture as a typed row, repeats kept and nothing stored."""
-    return _flatten_landing(spark, data_dir, "videos")
+    return landed_rows(read_table(spark, data_dir, "landing_files"), "videos")

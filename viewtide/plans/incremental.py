@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.latest import greatest_row
 from viewtide.plans.aggregates import monthly_uploads
-from viewtide.plans.flatten import silver_rows
+from viewtide.plans.flatten import landed_rows
 from viewtide.session import scratch_folder
-from viewtide.sources.captures import captures
 from viewtide.sources.dated_table import distinct_dates
 from viewtide.sources.keyed_table import KeyedTable
 from viewtide.sources.tables import read_table
@@ -58,8 +57,7 @@ def channel_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     current = KeyedTable(spark, scratch_folder(spark, "channel_current"), ["channel_id"])
     upsert_counters(current, read_table(spark, data_dir, "channel_history"))
     before = current.read()
-    landed = captures(read_table(spark, data_dir, "landing_files"), "channels")
-    upsert_counters(current, silver_rows(landed, "channels"))
+    upsert_counters(current, landed_rows(read_table(spark, data_dir, "landing_files"), "channels"))
     return counter_changes(before, current.read())
 
 

@@ -1,9 +1,11 @@
-"""Where each layer lives under one root folder::
+"""Where each layer lives under one root folder.
 
-bronze/<date>/<kind>-<phrase>-<date>.json    one capture per kind, phrase and day, unchanged
-silver/<kind>/date_read=<date>/              typed, distinct rows
-gold/database/<table>/, gold/csv/<table>/    the published aggregates
-control/                                     watermarks, and where each bronze file came from
+::
+
+    bronze/<date>/<kind>-<phrase>-<date>.json    one capture per kind, phrase and day, unchanged
+    silver/<kind>/date_read=<date>/              typed, distinct rows
+    gold/database/, gold/csv/, gold/releases/    the published aggregates, and which release is current
+    control/                                     watermarks, manifests of bronze copies, stream checkpoints
 """
 
 from collections.abc import Mapping
@@ -13,15 +15,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewtide.schemas import KINDS, SILVER
+from viewtide.schemas import GOLD, KINDS, SILVER
 from viewtide.session import concurrently, scratch_folder
 from viewtide.sources.dated_table import DatedTable
-from viewtide.sources.journal import qualified
 from viewtide.sources.named_files import NamedFiles
-from viewtide.sources.watermarks import WatermarkStore
+from viewtide.sources.published_table import PublishedTable
+from viewtide.sources.storage import qualified
+from viewtide.sources.tables import history_paths
+from viewtide.sources.watermarks import WatermarkStore, read_watermarks
 
 GOLD_DATABASE = "aggregates"
 
+# The gold tables that are kept in order, and the column by which they descend.
+_HIGHEST_FIRST = {"growing_channels": "daily_views_grow"}
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -37,42 +44,52 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark, label))
 
     def create(
-        self, watermarks: Mapping[str, date] | None = None, history: Mapping[str, DataFrame] | None = None
+        self, watermarks: Mapping[str, date] | None = None, history: Mapping[str, str] | None = None
     ) -> "Lakehouse":
         """Create the watermarks and silver tables that are missing.
 
-        ``watermarks`` and ``history`` (distinct silver rows by kind) carry over an earlier system.
+        ``watermarks`` and ``history`` take over from an earlier system. The latter names, by kind,
+        Parquet data with silver rows, which silver then reads in place.
         """
-        self.copied.create(watermarks)
-        for kind in KINDS:
-            self.silver(kind).add_columns(StructType.fromDDL(SILVER[kind]))
-        concurrently(lambda kind: self.silver(kind).load(history[kind]), history or ())
+        self.watermarks.create(watermarks)
+        concurrently(lambda kind: self.create_silver(kind, (history or {}).get(kind)), KINDS)
         return self
 
+    def take_over(self, data_dir: str) -> "Lakehouse":
+        """``create`` with the watermarks and history tables in a folder of input tables."""
+        return self.create(read_watermarks(self.spark, data_dir), history_paths(data_dir))
+
+    @property
+    def watermarks(self) -> WatermarkStore:
+        """How far each landing folder has been copied to bronze."""
+        return WatermarkStore(self.spark, f"{self.root}/control/watermarks")
+
     @property
     def bronze(self) -> NamedFiles:
+        """The copied captures, in one folder per date so that a night lists only its own."""
         return NamedFiles(self.spark, f"{self.root}/bronze")
 
     @property
     def manifests(self) -> str:
+        """The folder in which each copy records the source of every bronze file it wrote."""
         return f"{self.root}/control/manifests"
 
-    @property
-    def copied(self) -> WatermarkStore:
-        """How far each landing folder has been copied to bronze."""
-        return WatermarkStore(self.spark, f"{self.root}/control/copied")
-
-    def merged(self, kind: str) -> WatermarkStore:
-        """How far ``kind`` has been merged into silver; a store each, as kinds merge side by side."""
-        return WatermarkStore(self.spark, f"{self.root}/control/merged-{kind}")
-
     def silver(self, kind: str) -> DatedTable:
+        """The silver table of one kind."""
         return DatedTable(self.spark, f"{self.root}/silver/{kind}")
 
+    def create_silver(self, kind: str, history: str | None = None) -> DatedTable:
+        """The silver table of one kind, created first if it is missing."""
+        table = self.silver(kind)
+        table.create(StructType.fromDDL(SILVER[kind]), history)
+        return table
+
     def read_silver(self) -> dict[str, DataFrame]:
+        """All silver rows, by kind."""
         return dict(zip(KINDS, concurrently(lambda kind: self.silver(kind).read(), KINDS)))
 
-    @property
-    def gold(self) -> str:
+    def gold(self, name: str) -> PublishedTable:
+        """One of the four gold tables."""
         # The catalog would resolve a relative location against its warehouse folder.
-        return qualified(self.spark, f"{self.root}/gold")
+        folder = qualified(self.spark, f"{self.root}/gold")
+        return PublishedTable(self.spark, folder, self.database, name, GOLD[name], _HIGHEST_FIRST.get(name))

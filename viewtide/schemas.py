@@ -7,10 +7,13 @@ type and never costs an extra pass.
 KINDS = ("search", "channels", "videos")
 
 # The fields of an API answer around its ``items`` array.
-HEADER = """
-    kind string, etag string, nextPageToken string, regionCode string,
-    pageInfo struct<totalResults string, resultsPerPage string>
-"""
+HEADER = {
+    "kind": "string",
+    "etag": "string",
+    "nextPageToken": "string",
+    "regionCode": "string",
+    "pageInfo": "struct<totalResults string, resultsPerPage string>",
+}
 
 # The fields read from one element of ``items``. Counts and times arrive as text.
 ITEMS = {
@@ -62,6 +65,20 @@ SILVER = {
     """,
 }
 
+GOLD = {
+    "pop_channels": """
+        channel_title string, channel_id string, video_count bigint, view_count bigint,
+        view_count_per_video double, subscriber_count bigint, description string,
+        thumbnail_url string
+    """,
+    "growing_channels": """
+        channel_title string, channel_id string, daily_views_grow double, description string,
+        thumbnail_url string
+    """,
+    "uploads_month": "channel_id string, channel_title string, year_published int, month_published int, videos bigint",
+    "uploads_week": "channel_id string, channel_title string, year_published int, week_published int, videos bigint",
+}
+
 # The input table that holds each kind's silver rows from earlier runs.
 HISTORY_TABLES = {"search": "search_history", "channels": "channel_history", "videos": "video_history"}
 

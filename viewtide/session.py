@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A landing row holds a whole file of up to a megabyte, so scan batches are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Captures are small files. By default a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python call site of each expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

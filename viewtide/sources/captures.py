@@ -20,13 +20,12 @@ NO_ITEM_FIELDS = "etag string"
 
 def with_lineage(files: DataFrame) -> DataFrame:
     """Add ``captured_at, date_read, phrase, bronze_name``, all null for a file that is no capture."""
-    name = F.col("file_name")
-    is_capture = F.col("captured_at").isNotNull()
-    return files.withColumn("captured_at", names.capture_time(F.col("folder"), name)).withColumns(
+    is_capture = F.isnotnull("captured_at")
+    return files.withColumn("captured_at", names.capture_time("folder", "file_name")).withColumns(
         {
             "date_read": utc_date("captured_at"),
-            "phrase": F.when(is_capture, names.capture_phrase(name)),
-            "bronze_name": F.when(is_capture, names.bronze_name(name)),
+            "phrase": F.when(is_capture, names.capture_phrase("file_name")),
+            "bronze_name": F.when(is_capture, names.bronze_name("file_name")),
         }
     )
 
@@ -35,18 +34,18 @@ def captures(files: DataFrame, *folders: str) -> DataFrame:
     """The captures, sound or not, with their lineage; only those in ``folders`` if any are named."""
     if folders:
         files = files.where(F.col("folder").isin(*folders))
-    return with_lineage(files).where(F.col("captured_at").isNotNull())
+    return with_lineage(files).where("captured_at IS NOT NULL")
 
 
 def with_answer(files: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
     """Add ``header``, null unless the body is a JSON object, and ``items``, null unless it is sound."""
     # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    return files.select("*", F.inline(F.array(parse_answer(F.col("body"), item_fields))))
+    return files.select("*", F.inline_outer(parse_answer("body", item_fields)))
 
 
 def sound(files: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
     """The files with a sound body, with its ``header`` and ``items``."""
-    return with_answer(files, item_fields).where(F.col("items").isNotNull())
+    return with_answer(files, item_fields).where("items IS NOT NULL")
 
 
 def latest_of_day(candidates: DataFrame) -> DataFrame:

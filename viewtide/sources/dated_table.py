@@ -4,12 +4,14 @@ import secrets
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewtide.operators.unions import union_all
 from viewtide.session import cached
-from viewtide.sources.journal import Journal, list_folder
+from viewtide.sources import storage
+from viewtide.sources.journal import Journal
 from viewtide.sources.tables import empty_table
 
 _PARTITION_PREFIX = "date_read="
@@ -20,17 +22,26 @@ def distinct_dates(rows: DataFrame) -> list[date]:
     return sorted(row.date_read for row in rows.select("date_read").distinct().collect())
 
 
+def read_on(dates: Collection[date]) -> Column:
+    """Whether ``date_read`` is one of ``dates``, in a form that reaches the Parquet scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"date_read IN ({listed})" if dates else "false")
+
+
+def dates_with_repeats(rows: DataFrame) -> list[date]:
+    """The dates on which a whole row may come twice. Only hashes are shuffled; a collision just adds a date."""
+    return distinct_dates(rows.groupBy("date_read", F.xxhash64(*rows.columns)).count().where("count > 1"))
+
+
 def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``incoming`` rows that ``stored`` lacks, matched by column name, nulls equal.
 
     One aggregation does the work of a distinct and an anti-join, and thins out copies of a row
     before they are shuffled.
     """
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-    )
-    columns = [column for column in both.columns if column != "_stored"]
-    return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+    both = union_all([stored.withColumn("_is_new", F.lit(False)), incoming.withColumn("_is_new", F.lit(True))])
+    columns = [column for column in both.columns if column != "_is_new"]
+    return both.groupBy(*columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 class DatedTable:
@@ -43,65 +54,84 @@ class DatedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schemas = Journal(spark, f"{path}/_schema")
-
-    def add_columns(self, schema: StructType) -> None:
-        """Create the table, or widen it by the fields it lacks. Stored rows read null in those."""
-        stored = self._schemas.latest()
-        known = StructType.fromJson(stored) if stored else StructType()
-        added = [field for field in schema.toNullable() if field.name not in known.names]
-        if added:
-            self._schemas.append(StructType(known.fields + added).jsonValue())
-
-    def schema(self) -> StructType:
-        stored = self._schemas.latest()
-        if stored is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return StructType.fromJson(stored)
-
-    def dates(self) -> list[date]:
-        partitions = (name for name in list_folder(self.spark, self.path) if name.startswith(_PARTITION_PREFIX))
-        return [date.fromisoformat(name.removeprefix(_PARTITION_PREFIX)) for name in partitions]
+        self._journal = Journal(spark, f"{path}/_journal")
+
+    def create(self, schema: StructType, inherited: str | None = None) -> None:
+        """Create the table unless it exists.
+
+        ``inherited`` names Parquet data of this schema that an earlier system left and no longer
+        changes. It becomes part of the table where it lies. Only dates on which it repeats a row
+        are copied, without the repeats.
+        """
+        if self.version():
+            return
+        state = {"schema": schema.toNullable().jsonValue(), "inherited": None, "through": None}
+        if inherited:
+            rows = self.spark.read.schema(schema).parquet(inherited)
+            copied = dates_with_repeats(rows)
+            if copied:
+                self._add_missing(rows.where(read_on(copied)), copied, state)
+            state["inherited"] = {"path": storage.qualified(self.spark, inherited), "except": list(map(str, copied))}
+        self._journal.append(state)
+
+    def version(self) -> int:
+        """A number that rises with every completed write; 0 if the table does not exist."""
+        return self._journal.count()
+
+    def merged_through(self) -> date:
+        """The ``through`` of the last merge that gave one, else the earliest possible date."""
+        return date.fromisoformat(self._journal.required()["through"] or str(date.min))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table, or just ``dates``, in which case no other partition is even listed."""
-        schema = self.schema()
-        if dates is None:
-            folders = [self.path]
-        else:
-            folders = [f"{self.path}/{_PARTITION_PREFIX}{day}" for day in sorted(set(dates) & set(self.dates()))]
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
-
-    def load(self, rows: DataFrame) -> None:
-        """Like ``merge`` for rows known to be distinct, which an empty table takes unchecked."""
-        if self.dates():
-            self.merge(rows)
-        else:
-            self.add_columns(rows.schema)
-            self._append(rows)
-
-    def merge(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        return self._read(self._journal.required(), dates)
+
+    def merge(self, rows: DataFrame, dates: Collection[date] | None = None, through: date | None = None) -> None:
         """Add each distinct row that the table lacks, reading only the dates that ``rows`` touch.
 
-        ``dates``, if given, must cover those of ``rows`` and saves a pass over them.
+        New columns widen the table, and stored rows read null in them. ``dates``, if given, must
+        cover those of ``rows`` and saves a pass over them. ``through`` is recorded on success.
         """
         if dates is None:
             with cached(rows):
-                self.merge(rows, distinct_dates(rows))
-            return
-        self.add_columns(rows.schema)
-        if dates:
-            self._append(missing_rows(rows, self.read(dates)))
-
-    def _append(self, rows: DataFrame) -> None:
+                self.merge(rows, distinct_dates(rows), through)
+        elif dates:
+            state = self._widen(self._journal.required(), rows.schema)
+            self._add_missing(rows, dates, state)
+            self._journal.append({**state, "through": str(through)} if through else state)
+
+    def _partitions(self) -> dict[date, str]:
+        return {
+            date.fromisoformat(name.removeprefix(_PARTITION_PREFIX)): f"{self.path}/{name}"
+            for name in storage.list_folder(self.spark, self.path)
+            if name.startswith(_PARTITION_PREFIX)
+        }
+
+    def _read(self, state: dict, dates: Collection[date] | None) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        parts = []
+        if inherited := state["inherited"]:
+            in_place = ~read_on([date.fromisoformat(day) for day in inherited["except"]])
+            wanted = in_place if dates is None else in_place & read_on(dates)
+            parts.append(self.spark.read.schema(schema).parquet(inherited["path"]).where(wanted))
+        if folders := [folder for day, folder in self._partitions().items() if dates is None or day in dates]:
+            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
+        return union_all(parts).select(*schema.names) if parts else empty_table(self.spark, schema)
+
+    def _widen(self, state: dict, schema: StructType) -> dict:
+        """Record the fields of ``schema`` that the table lacks, before any file holds them."""
+        known = StructType.fromJson(state["schema"])
+        if added := [field for field in schema.toNullable() if field.name not in known.names]:
+            state = {**state, "schema": StructType(known.fields + added).jsonValue()}
+            self._journal.append(state)
+        return state
+
+    def _add_missing(self, rows: DataFrame, dates: Collection[date], state: dict) -> None:
+        new = missing_rows(rows, self._read(state, dates))
+        if len(dates) > 1:
+            # Left as they are, the rows would make every task write a small file for every date.
+            new = new.hint("rebalance", "date_read")
         # Jobs share a staging folder unless their attempt ids differ, and one would then commit
         # the files that a killed predecessor left there along with its own.
-        (
-            rows.hint("rebalance", "date_read")
-            .write.mode("append")
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .partitionBy("date_read")
-            .parquet(self.path)
-        )
+        writer = new.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy("date_read").parquet(self.path)

@@ -1,72 +1,50 @@
-"""Small control records on any file system that Spark can reach."""
+"""A control record that is replaced all at once or not at all."""
 
 import json
-import re
-import uuid
-from dataclasses import dataclass
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
-_ENTRY_NAME = re.compile(r"(\d{12})\.json")
+from viewtide.sources import storage
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path as its object."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and working folder that Spark would give it."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside ``path``; none if it does not exist."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-@dataclass(frozen=True)
 class Journal:
-    """A JSON record that is replaced all at once, by adding a numbered file to a folder.
+    """A folder of JSON files numbered from 1 without gaps, of which the last is in force.
 
     An entry only gets its number once it is fully written, so a failed write leaves the previous
     entry in force. There must be one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def count(self) -> int:
+        """The number of entries, found by bisection because streams add one with every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._entry_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def latest(self) -> dict | None:
-        number = self._last_number()
-        if not number:
-            return None
-        system, location = _locate(self.spark, self._entry_path(number))
-        stream = system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        """The entry in force; None before the first."""
+        number = self.count()
+        return json.loads(storage.read_text(self.spark, self._entry_path(number))) if number else None
 
-    def append(self, entry: dict) -> None:
-        system, draft = _locate(self.spark, f"{self.path}/draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(entry, indent=2).encode())
-        finally:
-            stream.close()
-        _, target = _locate(self.spark, self._entry_path(self._last_number() + 1))
-        if not system.rename(draft, target):
-            raise OSError(f"could not commit {target.toString()}")
+    def required(self) -> dict:
+        """The entry in force, which must exist."""
+        entry = self.latest()
+        if entry is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.path} yet")
+        return entry
 
-    def _last_number(self) -> int:
-        matches = map(_ENTRY_NAME.fullmatch, list_folder(self.spark, self.path))
-        return max((int(match[1]) for match in matches if match), default=0)
+    def append(self, entry: dict) -> None:
+        """Put ``entry`` in force."""
+        storage.create_text(self.spark, self._entry_path(self.count() + 1), json.dumps(entry, indent=2))
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/{number:012d}.json"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtide.session import cached
-from viewtide.sources.journal import Journal, list_folder
+from viewtide.sources.journal import Journal
+from viewtide.sources.storage import list_folder
 from viewtide.sources.tables import empty_table
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -30,66 +31,62 @@ class KeyedTable:
         self.path = path
         self.keys = tuple(keys)
         self._empty = {"buckets": buckets or spark.sparkContext.defaultParallelism, "batch": None, "versions": {}}
-        self._commits = Journal(spark, f"{path}/_commits")
+        self._journal = Journal(spark, f"{path}/_journal")
 
     def create(self, schema: StructType) -> None:
         """Make the table readable before its first upsert. An existing table is left alone."""
-        if self._commits.latest() is None:
-            self._commits.append({**self._empty, "schema": schema.toNullable().jsonValue()})
+        if not self._journal.count():
+            self._journal.append({**self._empty, "schema": schema.toNullable().jsonValue()})
 
     def read(self) -> DataFrame:
-        commit = self._current()
-        return self._read_buckets(commit, commit["versions"])
+        """The rows as of now. Later upserts do not change what this DataFrame reads."""
+        state = self._journal.required()
+        return self._read_buckets(state, state["versions"])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the buckets of ``rows``: a superset of those with the same keys."""
-        commit = self._current()
-        touched = rows.select(self._bucket(commit)).distinct().collect()
-        return self._read_buckets(commit, {f"{_BUCKET_PREFIX}{row.bucket}" for row in touched})
+        state = self._journal.required()
+        touched = rows.select(self._bucket(state)).distinct().collect()
+        return self._read_buckets(state, {f"{_BUCKET_PREFIX}{row.bucket}" for row in touched})
 
     def upsert(self, changes: DataFrame, fold: Fold, batch: int | None = None) -> bool:
         """Store ``fold`` of the stored rows and ``changes`` together; false if skipped as a repeat.
 
-        ``fold`` gets rows with the columns of ``changes`` and must treat each key on its own.
-        ``batch`` numbers rise, and one that is not above the last applied changes nothing.
+        ``fold`` gets rows with the columns of ``changes``. It must treat each key on its own and
+        keep every stored key. ``batch`` numbers rise, and one that is not above the last applied
+        changes nothing.
         """
-        commit = self._commits.latest() or dict(self._empty)
+        state = self._journal.latest() or dict(self._empty)
         if batch is not None:
-            if commit["batch"] is not None and batch <= commit["batch"]:
+            if state["batch"] is not None and batch <= state["batch"]:
                 return False
-            commit["batch"] = batch
-        if commit["versions"]:
+            state["batch"] = batch
+        if state["versions"]:
             with cached(changes):
-                self._write(fold(self.read_near(changes).select(*changes.columns).unionByName(changes)), commit)
+                self._write(fold(self.read_near(changes).select(*changes.columns).unionByName(changes)), state)
         else:
-            self._write(fold(changes), commit)
+            self._write(fold(changes), state)
         return True
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job that runs between writes."""
-        used = set(self._current()["versions"].values())
+        used = set(self._journal.required()["versions"].values())
         folder = f"{self.path}/data"
         return [f"{folder}/{version}" for version in list_folder(self.spark, folder) if version not in used]
 
-    def _current(self) -> dict:
-        commit = self._commits.latest()
-        if commit is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return commit
+    def _bucket(self, state: dict) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), state["buckets"]).alias("bucket")
 
-    def _bucket(self, commit: dict) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), commit["buckets"]).alias("bucket")
-
-    def _read_buckets(self, commit: dict, buckets: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        versions = commit["versions"]
+    def _read_buckets(self, state: dict, buckets: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        versions = state["versions"]
         folders = [f"{self.path}/data/{versions[bucket]}/{bucket}" for bucket in versions if bucket in buckets]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
-    def _write(self, rows: DataFrame, commit: dict) -> None:
+    def _write(self, rows: DataFrame, state: dict) -> None:
         version = uuid.uuid4().hex
         folder = f"{self.path}/data/{version}"
-        rows.select("*", self._bucket(commit)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        rows.select("*", self._bucket(state)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
         written = {name: version for name in list_folder(self.spark, folder) if name.startswith(_BUCKET_PREFIX)}
         schema = rows.schema.toNullable().jsonValue()
-        self._commits.append({**commit, "schema": schema, "versions": {**commit["versions"], **written}})
+        self._journal.append({**state, "schema": schema, "versions": {**state["versions"], **written}})

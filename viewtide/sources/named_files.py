@@ -8,21 +8,24 @@ file becomes a Spark partition, ``folder=<folder>/file_name=<name>/part-*``. Rea
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.schemas import TABLES
-from viewtide.sources.journal import list_folder, qualified
+from viewtide.sources import storage
 from viewtide.sources.tables import empty_table
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_PLACE = ("folder", "file_name")
+_PLAIN_FORM = r"/([^/]*+)/([^/]*+)\z"
 _PARTITION_FORM = r"/folder=([^/]*)/file_name=([^/]*)/part-[^/]*\z"
 _FOLDER_PREFIX = "folder="
 
@@ -31,22 +34,24 @@ _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
 _LEADING_ESCAPES = {".": "%2E", "_": "%5F"}
 
 
-def _escape(name: Column) -> Column:
+def _escaped(name: str) -> str:
+    """SQL for ``name`` as it is spelled on storage."""
     for plain, escaped in _ESCAPES.items():
-        name = F.replace(name, F.lit(plain), F.lit(escaped))
+        name = f"replace({name}, '{plain}', '{escaped}')"
     for plain, escaped in _LEADING_ESCAPES.items():
-        name = F.regexp_replace(name, rf"\A[{plain}]", escaped)
+        name = f"regexp_replace({name}, '^[{plain}]', '{escaped}')"
     return name
 
 
-def _unescape(name: Column) -> Column:
+def _unescaped(name: str) -> str:
+    """SQL that undoes ``_escaped``."""
     for plain, escaped in reversed((_ESCAPES | _LEADING_ESCAPES).items()):
-        name = F.replace(name, F.lit(escaped), F.lit(plain))
+        name = f"replace({name}, '{escaped}', '{plain}')"
     return name
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _percent_decoded(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
 def file_rows(scan: DataFrame) -> DataFrame:
@@ -55,43 +60,52 @@ def file_rows(scan: DataFrame) -> DataFrame:
     Names come from the scan's metadata, so filters on them skip files without opening them.
     Spark does not list files of zero bytes.
     """
-    uri = F.col("_metadata.file_path")
-    is_partition = uri.rlike(_PARTITION_FORM)
-
-    def name(group: int) -> Column:
-        plain = _percent_decode(F.regexp_extract(uri, r"([^/]*)/([^/]*)\z", group))
-        partition = _percent_decode(_percent_decode(F.regexp_extract(uri, _PARTITION_FORM, group)))
-        return _unescape(F.when(is_partition, partition).otherwise(plain))
-
-    without_line_end = F.substring("content", 1, F.length("content") - 1)
-    return scan.select(
-        name(2).alias("file_name"),
-        name(1).alias("folder"),
-        F.col("modificationTime").alias("landed_at"),
-        F.when(is_partition, without_line_end).otherwise(F.col("content")).cast("string").alias("body"),
+    uri = "_metadata.file_path"
+    is_partition = f"{uri} RLIKE r'{_PARTITION_FORM}'"
+
+    def name(group: int) -> str:
+        plain = _percent_decoded(f"regexp_extract({uri}, r'{_PLAIN_FORM}', {group})")
+        partition = _percent_decoded(_percent_decoded(f"regexp_extract({uri}, r'{_PARTITION_FORM}', {group})"))
+        return _unescaped(f"if({is_partition}, {partition}, {plain})")
+
+    without_line_end = "substring(content, 1, length(content) - 1)"
+    return scan.selectExpr(
+        f"{name(2)} AS file_name",
+        f"{name(1)} AS folder",
+        "modificationTime AS landed_at",
+        f"string(if({is_partition}, {without_line_end}, content)) AS body",
     )
 
 
 def _file_writer(uri: str) -> Callable[[Iterator[pyarrow.RecordBatch]], Iterator[pyarrow.RecordBatch]]:
-    """A task that writes runs of rows with one name as one file. It needs no code of this package.
+    """A task that writes each run of rows with one name as a file, and passes them on without bodies.
 
-    A file gets its name only when it is complete, so lost and repeated tasks do no harm.
+    A file gets its name only when it is complete, so lost and repeated tasks do no harm. The task
+    is a closure, which executors can run without this package.
     """
 
     def write_files(batches):
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]))
-        made = set()
-        for (folder, file_name), pieces in groupby(rows, key=lambda row: row[:2]):
-            if folder not in made:
-                system.create_dir(f"{root}/{folder}")
-                made.add(folder)
+        make_folder = cache(lambda folder: system.create_dir(f"{root}/{folder}"))
+
+        @contextmanager
+        def new_file(folder, file_name):
+            make_folder(folder)
             draft = f"{root}/{folder}/.draft-{uuid.uuid4().hex}"
-            with system.open_output_stream(draft, compression=None) as stream:
-                for _, _, piece in pieces:
-                    stream.write(piece.as_buffer())
+            with system.open_output_stream(draft, compression=None) as opened:
+                yield opened
             system.move(draft, f"{root}/{folder}/{file_name}")
-        yield from ()
+
+        with ExitStack() as open_file:
+            stream = open_place = None
+            for batch in batches:
+                places = zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist())
+                for place, piece in zip(places, batch["body"]):
+                    if place != open_place:
+                        open_file.close()
+                        stream, open_place = open_file.enter_context(new_file(*place)), place
+                    stream.write(piece.as_buffer())
+                yield batch.drop_columns("body")
 
     return write_files
 
@@ -104,6 +118,7 @@ class NamedFiles:
     root: str
 
     def folders(self) -> list[str]:
+        """The names of the folders that exist."""
         return sorted({name.removeprefix(_FOLDER_PREFIX) for name in self._children()})
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
@@ -114,29 +129,34 @@ class NamedFiles:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return file_rows(reader.load([f"{self.root}/{name}" for name in wanted]))
 
-    def write(self, files: DataFrame, order: str | None = None) -> None:
+    def write(self, files: DataFrame, order: str | None = None, manifest: str | None = None) -> None:
         """Write each row's ``body`` unchanged as ``folder/file_name``. A null body is an empty file.
 
         With ``order``, rows of one name are pieces of one file, streamed to it in that order. In
-        the partition form a line break then stands between the pieces.
+        the partition form a line break then stands between the pieces. With ``manifest``, the
+        written rows are also stored without their bodies, as a new Parquet table at that path.
         """
-        names = ("folder", "file_name")
-        files = files.withColumns({name: _escape(F.col(name)) for name in names})
+        files = files.withColumns({name: F.expr(_escaped(name)) for name in _PLACE}).fillna("", ["body"])
         if order:
-            files = files.repartition(*names).sortWithinPartitions(*names, order)
-        files = files.select(*names, F.coalesce("body", F.lit("")).alias("body"))
+            files = files.repartition(*_PLACE).sortWithinPartitions(*_PLACE, order)
+        receipts = files.drop("body")
         if uri := self._arrow_uri():
-            files.mapInArrow(_file_writer(uri), "unused int").write.format("noop").mode("append").save()
+            receipts = files.mapInArrow(_file_writer(uri), receipts.schema.toNullable())
+            if not manifest:
+                receipts.write.format("noop").mode("append").save()
         else:
-            writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*names).text(self.root, compression="none", lineSep="\n")
+            writer = files.select(*_PLACE, "body").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*_PLACE).text(self.root, compression="none", lineSep="\n")
+        if manifest:
+            receipts.write.parquet(manifest)
 
     def _children(self) -> list[str]:
-        return [name for name in list_folder(self.spark, self.root) if not name.startswith(tuple(_LEADING_ESCAPES))]
+        names = storage.list_folder(self.spark, self.root)
+        return [name for name in names if not name.startswith(tuple(_LEADING_ESCAPES))]
 
     def _arrow_uri(self) -> str | None:
         """``root`` as Arrow names it, or None if Arrow cannot reach it."""
-        uri = quote(re.sub(r"\As3[an]:", "s3:", qualified(self.spark, self.root)), safe=":/@")
+        uri = quote(re.sub(r"\As3[an]:", "s3:", storage.qualified(self.spark, self.root)), safe=":/@")
         try:
             system, root = pyarrow.fs.FileSystem.from_uri(uri)
             system.create_dir(root)

@@ -7,8 +7,19 @@ from pyspark.sql.types import StructType
 from viewtide.schemas import HISTORY_TABLES, TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the named input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def history_paths(data_dir: str) -> dict[str, str]:
+    """Where the silver rows of earlier runs lie, by kind."""
+    return {kind: table_path(data_dir, name) for kind, name in HISTORY_TABLES.items()}
 
 
 def read_history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

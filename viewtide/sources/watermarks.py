@@ -1,4 +1,4 @@
-"""Watermarks: for each landing folder, the last date that a stage has dealt with."""
+"""Watermarks: for each landing folder, the last date that was copied to bronze."""
 
 import re
 from collections.abc import Mapping
@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from viewtide.schemas import KINDS
 from viewtide.sources.journal import Journal
+from viewtide.sources.tables import read_table
 
 EPOCH = date(1970, 1, 1)
 
+# A landing folder may keep its watermark in a file of this name: {"watermark": "yyyy-MM-dd"}.
+WATERMARK_FILE = "watermark.json"
+
 
 def parse_watermark(text: str | None) -> date:
     """``yyyy-MM-dd`` as a date. Anything else means that nothing was copied yet."""
@@ -22,18 +26,27 @@ def parse_watermark(text: str | None) -> date:
     return EPOCH
 
 
-def watermarks_of(table: DataFrame) -> dict[str, date]:
+def _by_kind(table: DataFrame) -> dict[str, date]:
     """The watermark of each kind in a ``(folder, watermark)`` table that lists a folder once."""
     stored = dict(table.where(F.col("folder").isin(*KINDS)).select("folder", "watermark").collect())
     return {kind: parse_watermark(stored.get(kind)) for kind in KINDS}
 
 
+def read_watermarks(spark: SparkSession, data_dir: str) -> dict[str, date]:
+    """The watermarks in the input table of that name."""
+    return _by_kind(read_table(spark, data_dir, "watermarks"))
+
+
+def landed_watermarks(landing: DataFrame) -> dict[str, date]:
+    """The watermarks that the landing folders keep in their own ``watermark.json``."""
+    files = landing.where(F.col("file_name") == WATERMARK_FILE)
+    return _by_kind(files.withColumn("watermark", F.get_json_object("body", "$.watermark")))
+
+
 def folder_watermark(watermarks: Mapping[str, date], column: str = "folder") -> Column:
-    """The watermark of the folder that ``column`` names; null for a folder without one."""
-    return F.coalesce(
-        *(F.when(F.col(column) == folder, F.lit(day)) for folder, day in watermarks.items()),
-        F.lit(None).cast("date"),
-    )
+    """The watermark of the folder that ``column`` names; null for any but the three landing folders."""
+    cases = " ".join(f"WHEN '{kind}' THEN DATE '{watermarks[kind]}'" for kind in KINDS)
+    return F.expr(f"CASE {column} {cases} END")
 
 
 class WatermarkStore:
@@ -44,14 +57,16 @@ class WatermarkStore:
 
     def create(self, watermarks: Mapping[str, date] | None = None) -> None:
         """Store the starting values, 1970-01-01 unless given. An existing store is left alone."""
-        if self._journal.latest() is None:
+        if not self._journal.count():
             self._write({**dict.fromkeys(KINDS, EPOCH), **(watermarks or {})})
 
     def read(self) -> dict[str, date]:
+        """The watermark of each landing folder."""
         stored = self._journal.latest() or {}
         return {kind: parse_watermark(stored.get(kind)) for kind in KINDS}
 
     def advance(self, reached: Mapping[str, date]) -> None:
+        """Raise the watermark of each folder in ``reached`` to that date, if it is later."""
         old = self.read()
         new = {kind: max(day, reached.get(kind, day)) for kind, day in old.items()}
         if new != old:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.operators.unions import stack
-from viewtide.plans.flatten import silver_rows
+from viewtide.plans.flatten import landed_rows
 from viewtide.plans.lakehouse import Lakehouse
 from viewtide.schemas import KINDS
 from viewtide.session import concurrently
-from viewtide.sources.captures import captures
 from viewtide.streaming.runner import start, stream_table
 
 
@@ -22,8 +21,8 @@ def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None)
     lake.create()
 
     def start_kind(kind: str) -> StreamingQuery:
-        rows = silver_rows(captures(landing, kind), kind)
-        return start(rows, f"{lake.root}/control/ingest-{kind}", lambda batch, _: lake.silver(kind).merge(batch), every)
+        checkpoint = f"{lake.root}/control/ingest-{kind}"
+        return start(landed_rows(landing, kind), checkpoint, lambda rows, _: lake.silver(kind).merge(rows), every)
 
     return [start_kind(kind) for kind in KINDS]
 

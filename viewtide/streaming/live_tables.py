@@ -16,7 +16,7 @@ from viewtide.channels.profiles import current_titles
 from viewtide.functions.measures import views_per_video
 from viewtide.functions.utc import utc_date, week_start
 from viewtide.operators.growth import latest_growth, observed_views
-from viewtide.plans.flatten import silver_rows
+from viewtide.plans.flatten import landed_rows
 from viewtide.plans.incremental import COUNTERS, newest_counters
 from viewtide.schemas import KINDS
 from viewtide.session import cached, materialize, scratch_folder
@@ -59,7 +59,7 @@ def start_growth(landing: DataFrame, table: KeyedTable, every: str | None = None
         both = rows.select("channel_id", F.inline(F.array(F.struct("date_read", "view_count"), previous)))
         return latest_growth(observed_views(both, CHANNEL_KEY), CHANNEL_KEY)
 
-    readings = silver_rows(captures(landing, "channels"), "channels").select("channel_id", "date_read", "view_count")
+    readings = landed_rows(landing, "channels").select("channel_id", "date_read", "view_count")
     changes = readings.dropna().withColumns(
         {"previous_date": F.lit(None).cast("date"), "previous_view_count": F.lit(None).cast("bigint")}
     )

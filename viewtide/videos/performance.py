@@ -63,7 +63,7 @@ def engagement(videos: DataFrame) -> DataFrame:
         return F.try_divide(wide_sum(F.when(has_both, F.col(count))), wide_sum(F.when(has_both, F.col("view_count"))))
 
     return (
-        per_video(by_duration, *measures, F.max(duration_seconds(F.col("duration"))).alias("seconds"))
+        per_video(by_duration, *measures, F.max(duration_seconds("duration")).alias("seconds"))
         .withColumn("length_band", F.explode(F.array(band, F.lit("all"))))
         .groupBy("category_id", "length_band")
         .agg(
