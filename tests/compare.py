@@ -1,16 +1,16 @@
 """Comparing Spark results with expected rows and with the SQL statements."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewtide.schemas import TABLES
-from viewtide.statements import statement
+from viewtide.sources.tables import table_path
 
 
 def _plain(value):
@@ -21,18 +21,21 @@ def _plain(value):
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 
 
-def _sorted(rows) -> list[tuple]:
+def _sorted(rows: Iterable) -> list[tuple]:
     """Rows in an order that tiny differences between floats cannot upset."""
 
     def key(row):
-        return repr([value for value in row if not isinstance(value, float)]), [v for v in row if isinstance(v, float)]
+        floats = [value for value in row if isinstance(value, float)]
+        return repr([float if isinstance(value, float) else value for value in row]), floats
 
     return sorted(map(_plain, rows), key=key)
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pyarrow.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with lists as tuples and instants in UTC."""
-    return _sorted(result.select(*(columns or "*")).toArrow().to_pylist())
+    if columns:
+        result = result.select(list(columns))
+    return _sorted((result.toArrow() if isinstance(result, DataFrame) else result).to_pylist())
 
 
 def _same(left, right) -> bool:
@@ -41,7 +44,7 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(result: DataFrame, expected) -> None:
+def assert_rows(result: DataFrame | pyarrow.Table, expected: Iterable) -> None:
     """``result`` holds exactly the ``expected`` rows, in any order."""
     actual, expected = rows_of(result), _sorted(expected)
     for got, wanted in zip(actual, expected):
@@ -49,15 +52,14 @@ def assert_rows(result: DataFrame, expected) -> None:
     assert len(actual) == len(expected), f"{actual[len(expected):][:3]} extra, {expected[len(actual):][:3]} missing"
 
 
-def run_sql(sql: str, data_dir: Path) -> pyarrow.Table:
-    with duckdb.connect() as connection:
+def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
+    """The result of DuckDB ``sql`` over the input tables in ``data_dir``."""
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in TABLES:
-            connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
+            connection.read_parquet(table_path(data_dir, table)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: Path) -> None:
-    """``result`` has the columns, types and rows of the named SQL statement."""
-    expected = run_sql(statement(name), data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(result, expected.to_pylist())
+def files_under(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
+    """Every matching file below ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}

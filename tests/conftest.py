@@ -3,27 +3,47 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.samples import write_tables
 from viewtide.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tiny data the JVM's optimising compiler costs more than it brings.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # viewfs://disk/data is storage that Hadoop can reach and Arrow cannot.
+        "spark.hadoop.fs.viewfs.mounttable.disk.link./data": tmp_path_factory.mktemp("mounted").as_uri(),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Input tables of realistic shape."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Small input tables full of nulls, ties, repeats and damaged files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Input tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

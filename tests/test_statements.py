@@ -1,15 +1,54 @@
-"""Every query that SQL can state, against that statement."""
+"""Every query that SQL can state, against that statement, on realistic, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.compare import assert_matches_statement
+from tests.compare import assert_rows, run_sql
 from viewtide import statements
 from viewtide.catalog import QUERIES
 
 STATED = [name for name in QUERIES if name in statements.names()]
 
+# These have no fixed output. They are tested against their error bounds instead.
+ESTIMATES = {
+    "approx_distinct_videos",
+    "approx_view_quantiles",
+    "forecast_channel_views",
+    "predict_video_views",
+    "classify_video_category",
+    "channel_segments",
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_set(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_set):
+    """Futures of each selected query's result and of its statement's. Small queries run best side by side."""
+    data_dir = request.getfixturevalue(f"{data_set}_dir")
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    selected = [test.callspec.params["name"] for test in tests if test.callspec.params["data_set"] == data_set]
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow(), run_sql(statements.statement(name), data_dir)
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_statement(QUERIES[name](spark, str(data_dir)), name, data_dir)
+def test_query_gives_the_columns_and_rows_of_its_statement(outcomes, data_set, name):
+    result, expected = outcomes[name].result()
+    assert from_arrow_schema(result.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_rows(result, expected.to_pylist())
+    assert expected.num_rows or data_set == "empty"
+
+
+def test_only_estimates_lack_a_statement():
+    assert set(QUERIES) - set(STATED) == ESTIMATES

@@ -12,81 +12,83 @@ from viewtide.search import network, positions
 from viewtide.streaming import ingest, live_tables
 from viewtide.videos import changes, performance, sketches, tags, uploads
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "landing_to_bronze": bronze.landing_to_bronze,
-    "advance_watermarks": bronze.advance_watermarks,
-    "incremental_batch": bronze.incremental_batch,
-    "bronze_collapse": bronze.bronze_collapse,
-    "read_envelopes": envelopes.read_envelopes,
-    "join_capture_pages": envelopes.join_capture_pages,
-    "flatten_search": flatten.flatten_search,
-    "flatten_channels": flatten.flatten_channels,
-    "flatten_videos": flatten.flatten_videos,
-    "bronze_to_silver": silver.bronze_to_silver,
-    "bronze_to_silver_search": silver.bronze_to_silver_search,
-    "bronze_to_silver_channels": silver.bronze_to_silver_channels,
-    "bronze_to_silver_videos": silver.bronze_to_silver_videos,
-    "silver_schema_evolution": silver.silver_schema_evolution,
-    "silver_backfill_days": silver.silver_backfill_days,
-    "silver_merge": silver.silver_merge,
-    "pop_channels": gold.pop_channels,
-    "growing_channels": gold.growing_channels,
-    "uploads_month": gold.uploads_month,
-    "uploads_week": gold.uploads_week,
-    "silver_to_gold": gold.silver_to_gold,
-    "publish_gold": gold.publish_gold,
-    "daily_run": nightly.daily_run,
-    "daily_run_restart": nightly.daily_run_restart,
-    "first_run_bootstrap": nightly.first_run_bootstrap,
-    "channel_current_upsert": incremental.channel_current_upsert,
-    "gold_incremental_refresh": incremental.gold_incremental_refresh,
-    "dashboard_panels": dashboard.dashboard_panels,
-    "file_lineage": landing.file_lineage,
-    "quarantine_landing_files": landing.quarantine_landing_files,
-    "missed_late_files": landing.missed_late_files,
-    "schema_drift_report": payloads.schema_drift_report,
-    "count_parse_audit": payloads.count_parse_audit,
-    "cross_table_audit": consistency.cross_table_audit,
-    "capture_lookup_chain": consistency.capture_lookup_chain,
-    "linked_keys": consistency.linked_keys,
-    "enrich_snapshots": profiles.enrich_snapshots,
-    "channel_profile_versions": profiles.channel_profile_versions,
-    "channel_daily_growth": series.channel_daily_growth,
-    "channel_series_filled": series.channel_series_filled,
-    "channel_view_anomalies": series.channel_view_anomalies,
-    "growing_channels_snapshot": series.growing_channels_snapshot,
-    "latest_snapshot": standings.latest_snapshot,
-    "channel_leaderboard": standings.channel_leaderboard,
-    "topic_popularity": standings.topic_popularity,
-    "channel_scorecard": standings.channel_scorecard,
-    "last_n_uploads": uploads.last_n_uploads,
-    "uploads_month_distinct": uploads.uploads_month_distinct,
-    "uploads_isoweek": uploads.uploads_isoweek,
-    "upload_cadence": uploads.upload_cadence,
-    "upload_view_lift": uploads.upload_view_lift,
-    "top_videos_per_channel": performance.top_videos_per_channel,
-    "growing_videos": performance.growing_videos,
-    "engagement_by_length": performance.engagement_by_length,
-    "publish_time_performance": performance.publish_time_performance,
-    "video_change_log": changes.video_change_log,
-    "approx_frequent_tags": tags.approx_frequent_tags,
-    "tag_pairs": tags.tag_pairs,
-    "similar_channels": tags.similar_channels,
-    "approx_distinct_videos": sketches.approx_distinct_videos,
-    "approx_view_quantiles": sketches.approx_view_quantiles,
-    "top_channels_per_phrase": positions.top_channels_per_phrase,
-    "search_position_changes": positions.search_position_changes,
-    "search_presence_spells": positions.search_presence_spells,
-    "channel_niches": network.channel_niches,
-    "channel_centrality": network.channel_centrality,
-    "stream_ingest": ingest.stream_ingest,
-    "stream_pop_channels": live_tables.stream_pop_channels,
-    "stream_growing_channels": live_tables.stream_growing_channels,
-    "stream_video_catalog": live_tables.stream_video_catalog,
-    "stream_run_completeness": live_tables.stream_run_completeness,
-    "stream_uploads_week": live_tables.stream_uploads_week,
-    "forecast_channel_views": forecast.forecast_channel_views,
-    "predict_video_views": expected_views.predict_video_views,
-    "classify_video_category": categories.classify_video_category,
-    "channel_segments": segments.channel_segments,
-}
+_FUNCTIONS = (
+    bronze.landing_to_bronze,
+    bronze.advance_watermarks,
+    bronze.incremental_batch,
+    bronze.bronze_collapse,
+    envelopes.read_envelopes,
+    envelopes.join_capture_pages,
+    flatten.flatten_search,
+    flatten.flatten_channels,
+    flatten.flatten_videos,
+    silver.bronze_to_silver,
+    silver.bronze_to_silver_search,
+    silver.bronze_to_silver_channels,
+    silver.bronze_to_silver_videos,
+    silver.silver_schema_evolution,
+    silver.silver_backfill_days,
+    silver.silver_merge,
+    gold.pop_channels,
+    gold.growing_channels,
+    gold.uploads_month,
+    gold.uploads_week,
+    gold.silver_to_gold,
+    gold.publish_gold,
+    nightly.daily_run,
+    nightly.daily_run_restart,
+    nightly.first_run_bootstrap,
+    incremental.channel_current_upsert,
+    incremental.gold_incremental_refresh,
+    dashboard.dashboard_panels,
+    landing.file_lineage,
+    landing.quarantine_landing_files,
+    landing.missed_late_files,
+    payloads.schema_drift_report,
+    payloads.count_parse_audit,
+    consistency.cross_table_audit,
+    consistency.capture_lookup_chain,
+    consistency.linked_keys,
+    profiles.enrich_snapshots,
+    profiles.channel_profile_versions,
+    series.channel_daily_growth,
+    series.channel_series_filled,
+    series.channel_view_anomalies,
+    series.growing_channels_snapshot,
+    standings.latest_snapshot,
+    standings.channel_leaderboard,
+    standings.topic_popularity,
+    standings.channel_scorecard,
+    uploads.last_n_uploads,
+    uploads.uploads_month_distinct,
+    uploads.uploads_isoweek,
+    uploads.upload_cadence,
+    uploads.upload_view_lift,
+    performance.top_videos_per_channel,
+    performance.growing_videos,
+    performance.engagement_by_length,
+    performance.publish_time_performance,
+    changes.video_change_log,
+    tags.approx_frequent_tags,
+    tags.tag_pairs,
+    tags.similar_channels,
+    sketches.approx_distinct_videos,
+    sketches.approx_view_quantiles,
+    positions.top_channels_per_phrase,
+    positions.search_position_changes,
+    positions.search_presence_spells,
+    network.channel_niches,
+    network.channel_centrality,
+    ingest.stream_ingest,
+    live_tables.stream_pop_channels,
+    live_tables.stream_growing_channels,
+    live_tables.stream_video_catalog,
+    live_tables.stream_run_completeness,
+    live_tables.stream_uploads_week,
+    forecast.forecast_channel_views,
+    expected_views.predict_video_views,
+    categories.classify_video_category,
+    segments.channel_segments,
+)
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {query.__name__: query for query in _FUNCTIONS}

@@ -22,6 +22,11 @@ def daily_counters(channels: DataFrame) -> DataFrame:
     return channels.groupBy("channel_id", "date_read").agg(*(F.max(count).alias(count) for count in COUNTS))
 
 
+def latest_counters(channels: DataFrame) -> DataFrame:
+    """One row per channel with the highest value of each counter on its own last date."""
+    return daily_counters(rows_on_latest_date(channels, ["channel_id"])).drop("date_read")
+
+
 def latest_readings(channels: DataFrame) -> DataFrame:
     """All readings on each channel's own last date, and the days by which that trails the table's."""
     return rows_on_latest_date(channels, ["channel_id"]).select(

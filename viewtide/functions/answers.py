@@ -1,43 +1,54 @@
-"""Strict parsing of API answers: one JSON object per file, with an ``items`` array."""
+"""Strict parsing of API answers: one JSON object per file, with an ``items`` array.
+
+``from_json`` alone is too forgiving to tell a sound file from a damaged one. It ignores whatever
+follows the first value, and it often reads on past a syntax error. So a body is parsed as the first
+of a ``pair`` whose second is a mark that only a whole body lets the parser reach, and any ``flaw``
+that the parser reports voids the result.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtide.schemas import HEADER
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 _END_MARK = "viewtide_end_of_document"
+_IS_WHOLE = f"it.flaw IS NULL AND size(it.pair) = 2 AND get(it.pair, 0) IS NOT NULL AND get(it.pair, 1).{_END_MARK}"
+_HEADER_FIELDS = [f"{field} {data_type}" for field, data_type in HEADER.items()]
 
 
 def parse_answer(body: str, item_fields: str) -> Column:
-    """An array that holds the answer in ``body``, or is empty unless that is one complete JSON object.
+    """A struct of ``header`` and ``items``; null unless ``body`` is exactly one complete JSON object.
 
-    The answer is a struct of ``header`` and ``items``, the latter typed by the DDL list
-    ``item_fields`` and null if there is no such array. An element that is no object keeps its
-    place, with null fields.
-    """
-    all_at_once = _whole_answer(body, f"struct<{item_fields}>", "pair[0].items")
-    item_by_item = _whole_answer(body, "string", f"transform(pair[0].items, item -> from_json(item, '{item_fields}'))")
-    # One element of the wrong type voids a typed array; only such files take the slower path.
-    return F.expr(f"""
-        array_compact(array(coalesce(
-            get(filter({all_at_once}, answer -> answer.items IS NOT NULL), 0),
-            get({item_by_item}, 0))))
-    """)
-
-
-def _whole_answer(body: str, element_type: str, items: str) -> str:
-    """SQL for an array of at most one answer, whose items are read as ``element_type``.
-
-    ``from_json`` stops after the first value and ignores the rest. So the body is parsed as the
-    first of a ``pair`` whose second is a mark, which only a whole body lets the parser reach.
-    Handing the pair to lambdas parses once, however often it is mentioned.
-    """
-    declared = ", ".join(f"{field} {data_type}" for field, data_type in HEADER.items())
-    schema = f"array<struct<{declared}, items array<{element_type}>, {_END_MARK} boolean>>"
-    pair = f"""from_json('[' || {body} || ',{{"{_END_MARK}":true}}]', '{schema}', {_STRICT})"""
-    header = ", ".join(f"pair[0].{field} AS {field}" for field in HEADER)
-    return f"""
-        transform(filter(array({pair}), pair -> size(pair) = 2 AND get(pair, 1).{_END_MARK}),
-                  pair -> struct(struct({header}) AS header, {items} AS items))
+    ``items`` is typed by the DDL list ``item_fields``, and is null if there is no such array. A value
+    of the wrong type becomes null, and an element that is no object keeps its place.
     """
+    typed = _let(
+        _strictly(body, *_HEADER_FIELDS, f"items array<struct<{item_fields}>>"),
+        f"if({_IS_WHOLE}, {_answer('it.pair[0]', 'it.pair[0].items')}, NULL)",
+    )
+    # A wrong type is a flaw too. The few flawed files are checked again for their syntax alone,
+    # and then typed item by item.
+    is_valid = _let(_strictly(body), _IS_WHOLE)
+    item_by_item = _let(
+        f"from_json({body}, '{', '.join(_HEADER_FIELDS)}, items array<string>')",
+        _answer("it", f"transform(it.items, item -> from_json(item, '{item_fields}'))"),
+    )
+    return F.expr(f"coalesce({typed}, if({is_valid}, {item_by_item}, NULL))")
+
+
+def _let(value: str, result: str) -> str:
+    """SQL for ``result``, in which ``it`` stands for ``value`` and is computed only once."""
+    return f"transform(array({value}), it -> {result})[0]"
+
+
+def _strictly(body: str, *fields: str) -> str:
+    """SQL for a struct of the ``pair`` and the parser's ``flaw``."""
+    element = ", ".join([*fields, f"{_END_MARK} boolean"])
+    marked = f"""'{{"pair":[' || {body} || ',{{"{_END_MARK}":true}}]}}'"""
+    return f"from_json({marked}, 'pair array<struct<{element}>>, flaw string', {_STRICT})"
+
+
+def _answer(document: str, items: str) -> str:
+    header = ", ".join(f"{document}.{field} AS {field}" for field in HEADER)
+    return f"struct(struct({header}) AS header, {items} AS items)"

@@ -12,6 +12,10 @@ from viewtide.schemas import KINDS
 _CAPTURE = rf"(?s)\A(?:{'|'.join(KINDS)})-(.+)-((?!0000)\d\d\d\d-\d\d-\d\d)-(\d\d)(\d\d)(\d\d)\.json\z"
 _BRONZE_DATE = r"-(\d{4}-\d\d-\d\d)\.json\z"
 
+# Characters that a path cannot hold, and leading ones that hide a file from Spark.
+_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
+_LEADING_ESCAPES = {".": "%2E", "_": "%5F"}
+
 
 def kind_of(name: str) -> Column:
     """The first word of a capture or bronze name."""
@@ -39,3 +43,19 @@ def bronze_name(name: str) -> Column:
 def bronze_date(name: str) -> Column:
     """The date in a bronze name; null if there is none."""
     return F.regexp_extract(name, _BRONZE_DATE, 1).try_cast("date")
+
+
+def stored_name(name: str) -> Column:
+    """A name as it is spelled on storage, where it can neither hide nor leave its folder."""
+    for plain, escaped in _ESCAPES.items():
+        name = f"replace({name}, '{plain}', '{escaped}')"
+    for plain, escaped in _LEADING_ESCAPES.items():
+        name = f"regexp_replace({name}, '^[{plain}]', '{escaped}')"
+    return F.expr(name)
+
+
+def original_name(name: str) -> Column:
+    """The inverse of ``stored_name``."""
+    for plain, escaped in reversed((_ESCAPES | _LEADING_ESCAPES).items()):
+        name = f"replace({name}, '{escaped}', '{plain}')"
+    return F.expr(name)

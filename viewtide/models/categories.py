@@ -1,56 +1,70 @@
-"""A video's category from the words of its title, description and tags.
+"""A video's category from the words of its titles, descriptions and tags.
 
-The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, ICML 2003), which learns in
-one pass and does not favour the few categories that hold most videos.
+The model is multinomial naive Bayes over each video's set of words. It is kept as a table of
+counts per word and category and applied by a join, so it learns in one pass and limits neither
+the vocabulary nor the number of categories.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.models.split import is_settled
+from viewtide.operators.joins import splittable_join
 from viewtide.session import materialize
 from viewtide.sources.tables import read_table
-from viewtide.videos.identity import first_published, highest, per_video
+from viewtide.videos.identity import VIDEO, first_published, highest, per_video
 
-# The model has a weight per category and hashed word, so these two limits bound its size. Videos
-# of rarer categories than these are still scored; their category is just never predicted.
-MAX_CATEGORIES = 256
-HASHED_WORDS = 2**16
+WORD = r"[\p{L}\p{M}\p{N}]+"
 SMOOTHING = 0.1
 
 
-def _word_vectors(videos: DataFrame) -> DataFrame:
-    """One row per video with the set of its words as a sparse vector."""
-    texts = per_video(
-        videos, first_published(), *(highest(column) for column in ("category_id", "title", "description", "tags"))
-    ).select(
-        "channel_id",
-        "video_id",
+def _video_words(videos: DataFrame) -> DataFrame:
+    """One row per video with its category, whether it ``is_training`` and the ``words`` of its newest text."""
+    facts = (first_published(), highest("category_id"))
+    # Readings mostly repeat a video's text, so they are collapsed before any text is compared.
+    versions = videos.groupBy(*VIDEO, F.concat_ws(" ", "title", "description", "tags").alias("text")).agg(
+        *facts, highest("date_read")
+    )
+    return per_video(versions, *facts, F.max(F.struct("date_read", "text"))["text"].alias("text")).select(
+        *VIDEO,
         "category_id",
-        (is_settled(videos) & F.col("category_id").isNotNull()).alias("is_training"),
-        F.concat_ws(" ", "title", "description", "tags").alias("text"),
+        (is_settled(videos) & F.isnotnull("category_id")).alias("is_training"),
+        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("words"),
+    )
+
+
+def _likeliest(scored: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The most likely ``label`` of each scored video, among those that share a word with it."""
+    counts = materialize(training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    labels = (
+        counts.groupBy("label")
+        .agg(F.sum("count").alias("words"))
+        .join(sizes, "label")
+        .withColumn("per_word", -F.log(F.col("words") / SMOOTHING + vocabulary))
     )
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False).transform(texts)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    return hashing.transform(words).drop("text", "words")
+    # Each word is first scored as if the category had never used it, and those it has used then add
+    # their ``gain``. So pairs of a word and a category that never met need no row.
+    gains = counts.select("word", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    words = scored.select(*VIDEO, F.size("words").alias("length"), F.explode("words").alias("word"))
+    gained = splittable_join(words, gains, ["word"]).groupBy(*VIDEO, "length", "label").agg(F.sum("gain").alias("gain"))
+    score = F.log("videos") + F.col("length") * F.col("per_word") + F.col("gain")
+    return per_video(splittable_join(gained, labels, ["label"]), F.max(F.struct(score, "label"))["label"].alias("label"))
 
 
 def predicted_categories(videos: DataFrame) -> DataFrame:
-    """Learn from settled, categorised videos and predict a category for all others; null without any to learn from."""
-    vectors = materialize(_word_vectors(videos))
-    training, scored = vectors.where("is_training"), vectors.where(~F.col("is_training"))
-    commonest = training.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").limit(MAX_CATEGORIES)
-    categories = [row.category_id for row in commonest.collect()]
-
-    predicted = F.lit(None).cast("bigint")
-    if categories:
-        known = F.lit(categories).cast("array<bigint>")
-        labelled = training.withColumn("label", F.array_position(known, F.col("category_id")) - 1).where("label >= 0")
-        scored = NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(labelled).transform(scored)
-        predicted = F.get(known, F.col("prediction").cast("int"))
-    return scored.select("channel_id", "video_id", "category_id", predicted.alias("predicted_category_id"))
+    """Learn from settled, categorised videos and predict a category for all others.
+
+    A video without a known word gets the commonest category, and null if there is nothing to learn from.
+    """
+    described = materialize(_video_words(videos))
+    training = described.where("is_training").withColumnRenamed("category_id", "label")
+    scored = described.where("NOT is_training")
+    sizes = training.groupBy("label").agg(F.count("*").alias("videos"))
+    commonest = sizes.agg(F.max(F.struct("videos", "label"))["label"]).scalar()
+    return scored.join(_likeliest(scored, training, sizes), list(VIDEO), "left").select(
+        "channel_id", "video_id", "category_id", F.coalesce("label", commonest).alias("predicted_category_id")
+    )
 
 
 def classify_video_category(spark: SparkSession, data_dir: str) -> DataFrame:

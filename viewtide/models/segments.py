@@ -5,8 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.channels.standings import daily_counters
-from viewtide.operators.latest import greatest_row
+from viewtide.channels.standings import latest_counters
 from viewtide.session import concurrently, materialize
 from viewtide.sources.tables import read_table
 
@@ -24,7 +23,7 @@ def size_segments(channels: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     Channels with a null or negative counter are left out.
     """
-    latest = greatest_row(daily_counters(channels), ["channel_id"], ["date_read", *COORDINATES]).drop("date_read")
+    latest = latest_counters(channels).select("channel_id", *COORDINATES)
     points = materialize(
         latest.where(F.forall(F.array(*COORDINATES), lambda count: count >= 0)).withColumn(
             "features", array_to_vector(F.array(*map(F.log1p, COORDINATES)))

@@ -1,27 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.joins import splittable_join
 from viewtide.session import materialize
 
+# The last passes would each cost several stages for next to no data, so this many edges go to one task.
+FINAL_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
     """``node, component`` for every node that the undirected ``edges`` (``a, b``) link to another.
 
     A component is named after one of its nodes. Each pass merges every node into a neighbour picked
     by a fresh hash, which shrinks even a long chain by a constant factor. So passes grow with the
-    logarithm of the size, and all of them together cost a few times the first.
+    logarithm of the size, and all of them together cost a few times the first. ``final_edges`` only
+    sets when the passes end and never changes which nodes are together.
     """
     merges = []
     edges = _simple(edges)
-    while not edges.isEmpty():
+    while edges.count() > final_edges:
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = _simple(_follow(_follow(edges, "a", leaders), "b", leaders))
 
-    labels = merges.pop() if merges else edges.toDF("node", "leader")
+    labels = _union_find(edges)
     for earlier in reversed(merges):
         labels = _follow(earlier, "leader", labels)
     return labels.select("node", F.col("leader").alias("component"))
@@ -29,8 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Without loops and repeats."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -46,5 +50,28 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    joined = splittable_join(rows, leaders.select(F.col("node").alias(column), F.col("leader").alias("_next")), [column], "left")
+    joined = splittable_join(rows, leaders.select("node", "leader").toDF(column, "_next"), [column], "left")
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
+def _union_find(few_edges: DataFrame) -> DataFrame:
+    """``node, leader`` with one leader per component, for edges known to fit one task."""
+
+    def label(batches):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if parents:
+            yield pyarrow.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
+    return few_edges.coalesce(1).mapInArrow(label, few_edges.schema).toDF("node", "leader")

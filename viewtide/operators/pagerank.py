@@ -21,35 +21,47 @@ from viewtide.session import materialize
 
 HUB_GROUPS = 32
 ITERATIONS_PER_CHECKPOINT = 4
+# A pool's total is a row of 24 bytes. Up to this many are broadcast, and more are joined by a shuffle.
+BROADCAST_POOLS = 500_000
 
 
 def shared_group_pagerank(
-    memberships: DataFrame, iterations: int, damping: float, hub_groups: int = HUB_GROUPS
+    memberships: DataFrame,
+    iterations: int,
+    damping: float,
+    hub_groups: int = HUB_GROUPS,
+    broadcast_pools: int = BROADCAST_POOLS,
 ) -> DataFrame:
     """``node, neighbours, score`` from distinct, non-null rows of ``node, group``.
 
     Scores start out equal and always add up to 1; nodes without neighbours spread theirs over all.
-    ``hub_groups`` only chooses between two exact methods for a node.
+    ``hub_groups`` and ``broadcast_pools`` only choose between exact methods.
     """
     flows = materialize(_flows(materialize(memberships), hub_groups))
-    pays = flows.where(F.col("sign") == 0).drop("sign")
-    draws = flows.where(F.col("sign") != 0)
+    pays, draws = flows.where("sign = 0").drop("sign"), flows.where("sign != 0")
+    few_pools = pays.select("pool").distinct().count() <= broadcast_pools
+    total, signed_total = F.sum("value").alias("value"), F.sum(F.col("sign") * F.col("value")).alias("value")
 
     def neighbour_sums(paid: DataFrame) -> DataFrame:
-        pools = paid.groupBy("pool").agg(F.sum("value").alias("value"))
-        drawn = splittable_join(draws, pools, ["pool"])
-        return drawn.groupBy("node").agg(F.sum(F.col("sign") * F.col("value")).alias("value"))
-
-    degrees = materialize(neighbour_sums(pays.withColumn("value", F.lit(1))).withColumnRenamed("value", "neighbours"))
-    nodes, isolated = degrees.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
+        pools = paid.groupBy("pool").agg(total)
+        if few_pools:
+            # Everything else then stays partitioned by node, and only pool totals are shuffled.
+            drawn = draws.repartition("node").join(F.broadcast(pools), "pool")
+        else:
+            drawn = splittable_join(draws, pools, ["pool"])
+        return drawn.groupBy("node").agg(signed_total)
+
+    degrees = materialize(neighbour_sums(pays.withColumn("value", F.lit(1))).toDF("node", "neighbours"))
+    nodes, isolated = degrees.selectExpr("greatest(count(*), 1)", "count_if(neighbours = 0)").first()
     shares = materialize(pays.join(degrees, "node"))
+    per_neighbour = F.zeroifnull(F.try_divide("score", "neighbours"))
 
     # Nodes without neighbours all hold exactly the base score, so their total needs no query.
-    base = 1 / max(nodes, 1)
+    base = 1 / nodes
     scores = degrees.select("node", F.lit(base).alias("score"))
     for iteration in range(1, iterations + 1):
-        base = (1 - damping + damping * isolated * base) / max(nodes, 1)
-        paid = shares.join(scores, "node").withColumn("value", F.zeroifnull(F.try_divide("score", "neighbours")))
+        base = (1 - damping + damping * isolated * base) / nodes
+        paid = shares.join(scores.hint("merge"), "node").withColumn("value", per_neighbour)
         scores = neighbour_sums(paid).select("node", (base + damping * F.col("value")).alias("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
@@ -57,6 +69,7 @@ def shared_group_pagerank(
 
 
 def _pool(kind: str, *names: str) -> Column:
+    """A 128-bit id for the pool of one ``kind`` that the named columns identify."""
     return F.unhex(F.md5(F.to_json(F.struct(F.lit(kind), *(F.col(n).alias(f"n{i}") for i, n in enumerate(names))))))
 
 

@@ -1,6 +1,6 @@
 -- uses: row_origins
 SELECT kind, date_read,
-       count(*) FILTER (is_stored) AS rows_before,
+       sum(in_history)::BIGINT AS rows_before,
        sum(in_winners)::BIGINT AS items_read,
        count(*) AS rows_after,
        count(DISTINCT channel_id) AS channels

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.operators.unions import union_all
 from viewtide.plans.gold import published_from_history
-from viewtide.plans.lakehouse import GOLD_DATABASE
+from viewtide.plans.lakehouse import Lakehouse
 
 # Panel: the gold table it reads and the figure that ranks its channels.
 LEADER_PANELS = {
@@ -24,10 +24,13 @@ TREND_PANELS = {
     "uploads_by_week": ("uploads_week", "week_published", "%04d-W%02d"),
 }
 
+PANELS = (*LEADER_PANELS, *TREND_PANELS)
+LEADERS = 10
+
 _LEADERS = """
     WITH leaders AS (
         SELECT channel_id, max(channel_title) AS label, {figure} AS figure
-        FROM IDENTIFIER(:source)
+        FROM {{published}}
         WHERE channel_id IS NOT NULL
         GROUP BY channel_id
         HAVING figure IS NOT NULL
@@ -43,33 +46,27 @@ _TREND = """
     SELECT :panel AS panel, row_number() OVER (ORDER BY year_published, {period}) AS position,
            CAST(NULL AS STRING) AS channel_id, format_string(:label, year_published, {period}) AS label,
            CAST(sum(videos) AS DOUBLE) AS value
-    FROM IDENTIFIER(:source)
+    FROM {{published}}
     WHERE year_published IS NOT NULL
     GROUP BY year_published, {period}
 """
 
 
-def panels(spark: SparkSession, database: str = GOLD_DATABASE, leaders: int = 10) -> dict[str, DataFrame]:
-    """Every panel as rows of ``panel, position, channel_id, label, value``.
+def panel(lake: Lakehouse, name: str, leaders: int = LEADERS) -> DataFrame:
+    """One of ``PANELS`` as rows of ``panel, position, channel_id, label, value``, from the current release.
 
     Leader panels list the top ``leaders`` channels. Trend panels have a row per month or week.
     """
-    ranked = {
-        panel: spark.sql(
-            _LEADERS.format(figure=figure), {"panel": panel, "source": f"{database}.{table}", "leaders": leaders}
-        )
-        for panel, (table, figure) in LEADER_PANELS.items()
-    }
-    trends = {
-        panel: spark.sql(
-            _TREND.format(period=period), {"panel": panel, "source": f"{database}.{table}", "label": label}
-        )
-        for panel, (table, period, label) in TREND_PANELS.items()
-    }
-    return ranked | trends
+    if name in LEADER_PANELS:
+        table, figure = LEADER_PANELS[name]
+        sql, values = _LEADERS.format(figure=figure), {"leaders": leaders}
+    else:
+        table, period, label = TREND_PANELS[name]
+        sql, values = _TREND.format(period=period), {"label": label}
+    return lake.spark.sql(sql, {"panel": name, **values}, published=lake.gold(table).read())
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold tables and return all dashboard panels, stacked."""
     lake = published_from_history(spark, data_dir)
-    return union_all(panels(spark, lake.database).values())
+    return union_all(panel(lake, name) for name in PANELS)

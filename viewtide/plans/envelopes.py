@@ -9,6 +9,7 @@ from viewtide.operators.unions import union_all
 from viewtide.schemas import ITEMS, KINDS
 from viewtide.session import materialize, scratch_folder
 from viewtide.sources.captures import captures, sound
+from viewtide.sources.landing import read_landing
 from viewtide.sources.named_files import NamedFiles
 from viewtide.sources.tables import read_table
 
@@ -97,7 +98,7 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the landing table into real folders of files, and read the items of those files."""
     folders = NamedFiles(spark, scratch_folder(spark, "landing"))
     folders.write(read_table(spark, data_dir, "landing_files").where("folder != '' AND file_name != ''"))
-    return envelope_items(folders.read(KINDS))
+    return envelope_items(folders.read() if folders.is_packed else read_landing(spark, folders.root))
 
 
 def join_capture_pages(spark: SparkSession, data_dir: str) -> DataFrame:

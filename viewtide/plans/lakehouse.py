@@ -3,9 +3,10 @@
 ::
 
     bronze/<date>/<kind>-<phrase>-<date>.json    one capture per kind, phrase and day, unchanged
+    bronze/_index/                               the bronze files and the landing file behind each
     silver/<kind>/date_read=<date>/              typed, distinct rows
     gold/database/, gold/csv/, gold/releases/    the published aggregates, and which release is current
-    control/                                     watermarks, manifests of bronze copies, stream checkpoints
+    control/                                     watermarks and stream checkpoints
 """
 
 from collections.abc import Mapping
@@ -21,7 +22,7 @@ from viewtide.sources.dated_table import DatedTable
 from viewtide.sources.named_files import NamedFiles
 from viewtide.sources.published_table import PublishedTable
 from viewtide.sources.storage import qualified
-from viewtide.sources.tables import history_paths
+from viewtide.sources.tables import history_path
 from viewtide.sources.watermarks import WatermarkStore, read_watermarks
 
 GOLD_DATABASE = "aggregates"
@@ -43,21 +44,15 @@ class Lakehouse:
         """An installation in a new folder of the cluster's shared space."""
         return cls(spark, scratch_folder(spark, label))
 
-    def create(
-        self, watermarks: Mapping[str, date] | None = None, history: Mapping[str, str] | None = None
-    ) -> "Lakehouse":
-        """Create the watermarks and silver tables that are missing.
-
-        ``watermarks`` and ``history`` take over from an earlier system. The latter names, by kind,
-        Parquet data with silver rows, which silver then reads in place.
-        """
+    def create(self, watermarks: Mapping[str, date] | None = None) -> None:
+        """Create the watermarks, at 1970-01-01 unless given, and the silver tables, as far as they are missing."""
         self.watermarks.create(watermarks)
-        concurrently(lambda kind: self.create_silver(kind, (history or {}).get(kind)), KINDS)
-        return self
+        concurrently(self.create_silver, KINDS)
 
-    def take_over(self, data_dir: str) -> "Lakehouse":
-        """``create`` with the watermarks and history tables in a folder of input tables."""
-        return self.create(read_watermarks(self.spark, data_dir), history_paths(data_dir))
+    def take_over(self, data_dir: str, as_is: bool = False) -> None:
+        """Start from the watermarks and history tables that an earlier system left in ``data_dir``."""
+        self.watermarks.create(read_watermarks(self.spark, data_dir))
+        concurrently(lambda kind: self.create_silver(kind, history_path(data_dir, kind), as_is), KINDS)
 
     @property
     def watermarks(self) -> WatermarkStore:
@@ -66,22 +61,17 @@ class Lakehouse:
 
     @property
     def bronze(self) -> NamedFiles:
-        """The copied captures, in one folder per date so that a night lists only its own."""
+        """The copied captures, in one folder per date so that a night reads only its own."""
         return NamedFiles(self.spark, f"{self.root}/bronze")
 
-    @property
-    def manifests(self) -> str:
-        """The folder in which each copy records the source of every bronze file it wrote."""
-        return f"{self.root}/control/manifests"
-
     def silver(self, kind: str) -> DatedTable:
         """The silver table of one kind."""
         return DatedTable(self.spark, f"{self.root}/silver/{kind}")
 
-    def create_silver(self, kind: str, history: str | None = None) -> DatedTable:
-        """The silver table of one kind, created first if it is missing."""
+    def create_silver(self, kind: str, history: str | None = None, as_is: bool = False) -> DatedTable:
+        """The silver table of one kind, created if missing, on top of ``history`` as in ``DatedTable.create``."""
         table = self.silver(kind)
-        table.create(StructType.fromDDL(SILVER[kind]), history)
+        table.create(StructType.fromDDL(SILVER[kind]), history, as_is)
         return table
 
     def read_silver(self) -> dict[str, DataFrame]:

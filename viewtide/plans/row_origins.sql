@@ -9,9 +9,11 @@ WITH all_rows AS (
     UNION ALL BY NAME SELECT 'videos' AS kind, * EXCLUDE (default_audio_language) FROM video_items
 ),
 distinct_rows AS (
-    SELECT * EXCLUDE (wins_day), bool_or(wins_day IS NULL) AS is_stored, count(*) FILTER (wins_day) AS in_winners
+    SELECT * EXCLUDE (wins_day), count(*) FILTER (wins_day IS NULL) AS in_history,
+           count(*) FILTER (wins_day) AS in_winners
     FROM all_rows
     GROUP BY ALL
 )
-SELECT kind, date_read, channel_id, is_stored, in_winners, date_read > watermark AS after_watermark
+SELECT kind, date_read, channel_id, in_history, in_history > 0 AS is_stored, in_winners,
+       date_read > watermark AS after_watermark
 FROM distinct_rows JOIN folder_watermarks ON folder = kind

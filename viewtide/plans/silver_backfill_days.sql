@@ -1,8 +1,8 @@
 -- uses: row_origins
 SELECT kind, date_read,
-       count(*) FILTER (is_stored) AS rows_before,
+       sum(in_history)::BIGINT AS rows_before,
        count(*) FILTER (NOT is_stored) AS rows_added,
-       count(*) AS rows_after
+       rows_before + rows_added AS rows_after
 FROM row_origins
 WHERE is_stored OR NOT after_watermark
 GROUP BY ALL

@@ -40,7 +40,7 @@ def captures(files: DataFrame, *folders: str) -> DataFrame:
 def with_answer(files: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
     """Add ``header``, null unless the body is a JSON object, and ``items``, null unless it is sound."""
     # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    return files.select("*", F.inline_outer(parse_answer("body", item_fields)))
+    return files.select("*", F.inline(F.array(parse_answer("body", item_fields))))
 
 
 def sound(files: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:

@@ -56,19 +56,19 @@ class DatedTable:
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
 
-    def create(self, schema: StructType, inherited: str | None = None) -> None:
+    def create(self, schema: StructType, inherited: str | None = None, as_is: bool = False) -> None:
         """Create the table unless it exists.
 
         ``inherited`` names Parquet data of this schema that an earlier system left and no longer
         changes. It becomes part of the table where it lies. Only dates on which it repeats a row
-        are copied, without the repeats.
+        are copied, without the repeats; ``as_is`` skips that check and takes every row as it is.
         """
         if self.version():
             return
         state = {"schema": schema.toNullable().jsonValue(), "inherited": None, "through": None}
         if inherited:
             rows = self.spark.read.schema(schema).parquet(inherited)
-            copied = dates_with_repeats(rows)
+            copied = [] if as_is else dates_with_repeats(rows)
             if copied:
                 self._add_missing(rows.where(read_on(copied)), copied, state)
             state["inherited"] = {"path": storage.qualified(self.spark, inherited), "except": list(map(str, copied))}
@@ -95,8 +95,9 @@ class DatedTable:
         if dates is None:
             with cached(rows):
                 self.merge(rows, distinct_dates(rows), through)
-        elif dates:
-            state = self._widen(self._journal.required(), rows.schema)
+            return
+        state = self._widen(self._journal.required(), rows.schema)
+        if dates:
             self._add_missing(rows, dates, state)
             self._journal.append({**state, "through": str(through)} if through else state)
 

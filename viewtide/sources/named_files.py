@@ -1,165 +1,158 @@
-"""Folders of whole text files with chosen names, as rows of ``(folder, file_name, body)``.
+"""Folders of whole text files with chosen names, written and read by Spark tasks.
 
-Spark's writers choose their own file names, so tasks write these files themselves through Arrow's
-file systems (mounted disks, S3, GCS, HDFS and others). On storage that only Hadoop can reach, each
-file becomes a Spark partition, ``folder=<folder>/file_name=<name>/part-*``. Readers take both forms.
+Spark's writers choose their own file names, and its readers keep the list of all files in one
+process, which billions of small files would overwhelm. So tasks write and open the files through
+Arrow's file systems (mounted disks, S3, GCS, HDFS and others), and the list is a Parquet index
+beside them. On storage that only Hadoop can reach, the index holds the bodies too.
 """
 
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import cache
-from urllib.parse import quote
+from functools import cache, cached_property
+from urllib.parse import quote, unquote
 
 import pyarrow
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.schemas import TABLES
+from viewtide.functions.names import stored_name
+from viewtide.operators.ranking import first_per_group
 from viewtide.sources import storage
 from viewtide.sources.tables import empty_table
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_TASK = 4_000
+FILES_PER_ARROW_BATCH = 32
 
 _PLACE = ("folder", "file_name")
-_PLAIN_FORM = r"/([^/]*+)/([^/]*+)\z"
-_PARTITION_FORM = r"/folder=([^/]*)/file_name=([^/]*)/part-[^/]*\z"
-_FOLDER_PREFIX = "folder="
+_FILES = "folder string, file_name string, source string, body string"
+_PARTITION_PREFIX = "folder="
 
-# Characters that a path cannot hold, and leading ones that hide a file from Spark.
-_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
-_LEADING_ESCAPES = {".": "%2E", "_": "%5F"}
 
+class NamedFiles:
+    """The files that were written to the folders directly under ``root``."""
 
-def _escaped(name: str) -> str:
-    """SQL for ``name`` as it is spelled on storage."""
-    for plain, escaped in _ESCAPES.items():
-        name = f"replace({name}, '{plain}', '{escaped}')"
-    for plain, escaped in _LEADING_ESCAPES.items():
-        name = f"regexp_replace({name}, '^[{plain}]', '{escaped}')"
-    return name
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._index = f"{root}/_index"
 
+    @property
+    def is_packed(self) -> bool:
+        """Whether the bodies lie in the index, because tasks cannot write named files to this storage."""
+        return self._arrow_uri is None
 
-def _unescaped(name: str) -> str:
-    """SQL that undoes ``_escaped``."""
-    for plain, escaped in reversed((_ESCAPES | _LEADING_ESCAPES).items()):
-        name = f"replace({name}, '{escaped}', '{plain}')"
-    return name
+    def folders(self) -> list[str]:
+        """The names of the folders that hold any file."""
+        return list(self._partitions())
 
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """``folder, file_name, source, body`` of each file, in all folders or only the given ones.
 
-def _percent_decoded(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+        A file is only opened if its body is used and its name passes the query's filters.
+        """
+        paths = [path for folder, path in self._partitions().items() if folders is None or folder in folders]
+        if not paths:
+            return empty_table(self.spark, _FILES)
+        reader = self.spark.read.schema(f"{_FILES}, written_at timestamp").option("basePath", self._index)
+        entries = reader.parquet(*paths)
+        # Spark sizes tasks by the bytes of the index, which say nothing of the work behind them.
+        tasks = max(self.spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_TASK)
+        files = first_per_group(entries.repartition(tasks, *_PLACE), _PLACE, [F.desc("written_at")])
+        body = F.col("body") if self.is_packed else _file_reader(self._arrow_uri)(_relative_path()).cast("string")
+        return files.select(*_PLACE, "source", body.alias("body"))
+
+    def write(self, files: DataFrame, order: str | None = None) -> None:
+        """Write each row's ``body`` unchanged as ``folder/file_name``. A null body is an empty file.
 
+        A ``source`` column, if there is one, is kept in the index. With ``order``, rows of one name
+        are pieces of one file, streamed to it in that order.
+        """
+        files = files.fillna("", ["body"])
+        if not self.is_packed:
+            if order:
+                files = files.repartition(*_PLACE).sortWithinPartitions(*_PLACE, order).drop(order)
+            entries = files.drop("body").schema.toNullable()
+            files = files.withColumn("path", _relative_path()).mapInArrow(_file_writer(self._arrow_uri), entries)
+        elif order:
+            pieces = F.sort_array(F.collect_list(F.struct(order, "body")))["body"]
+            files = files.groupBy(*_PLACE).agg(F.array_join(pieces, "").alias("body"))
+        stamped = files.withColumn("written_at", F.current_timestamp()).hint("rebalance", "folder")
+        stamped.write.mode("append").partitionBy("folder").parquet(self._index)
+
+    def _partitions(self) -> dict[str, str]:
+        return {
+            unquote(name.removeprefix(_PARTITION_PREFIX)): f"{self._index}/{name}"
+            for name in storage.list_folder(self.spark, self._index)
+            if name.startswith(_PARTITION_PREFIX)
+        }
+
+    @cached_property
+    def _arrow_uri(self) -> str | None:
+        """``root`` as Arrow names it, or None if Arrow has no file system for it."""
+        uri = quote(re.sub(r"\As3[an]:", "s3:", storage.qualified(self.spark, self.root)), safe=":/@")
+        try:
+            pyarrow.fs.FileSystem.from_uri(uri)
+        except (OSError, pyarrow.ArrowException):
+            return None
+        return uri
 
-def file_rows(scan: DataFrame) -> DataFrame:
-    """Turn a batch or streaming ``binaryFile`` scan into ``file_name, folder, landed_at, body``.
 
-    Names come from the scan's metadata, so filters on them skip files without opening them.
-    Spark does not list files of zero bytes.
-    """
-    uri = "_metadata.file_path"
-    is_partition = f"{uri} RLIKE r'{_PARTITION_FORM}'"
+def _relative_path() -> Column:
+    return F.concat_ws("/", *map(stored_name, _PLACE))
 
-    def name(group: int) -> str:
-        plain = _percent_decoded(f"regexp_extract({uri}, r'{_PLAIN_FORM}', {group})")
-        partition = _percent_decoded(_percent_decoded(f"regexp_extract({uri}, r'{_PARTITION_FORM}', {group})"))
-        return _unescaped(f"if({is_partition}, {partition}, {plain})")
 
-    without_line_end = "substring(content, 1, length(content) - 1)"
-    return scan.selectExpr(
-        f"{name(2)} AS file_name",
-        f"{name(1)} AS folder",
-        "modificationTime AS landed_at",
-        f"string(if({is_partition}, {without_line_end}, content)) AS body",
-    )
+# Both tasks below are closures, which executors can run without this package.
 
 
 def _file_writer(uri: str) -> Callable[[Iterator[pyarrow.RecordBatch]], Iterator[pyarrow.RecordBatch]]:
-    """A task that writes each run of rows with one name as a file, and passes them on without bodies.
+    """A task that writes each run of rows with one ``path`` as a file, and passes on their other columns.
 
-    A file gets its name only when it is complete, so lost and repeated tasks do no harm. The task
-    is a closure, which executors can run without this package.
+    A file gets its name only when it is complete, so lost and repeated tasks do no harm.
     """
 
     def write_files(batches):
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        make_folder = cache(lambda folder: system.create_dir(f"{root}/{folder}"))
+        make_folder = cache(system.create_dir)
 
         @contextmanager
-        def new_file(folder, file_name):
+        def new_file(path):
+            folder = posixpath.dirname(path)
             make_folder(folder)
-            draft = f"{root}/{folder}/.draft-{uuid.uuid4().hex}"
+            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
             with system.open_output_stream(draft, compression=None) as opened:
                 yield opened
-            system.move(draft, f"{root}/{folder}/{file_name}")
+            system.move(draft, path)
 
         with ExitStack() as open_file:
-            stream = open_place = None
+            stream = open_path = None
             for batch in batches:
-                places = zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist())
-                for place, piece in zip(places, batch["body"]):
-                    if place != open_place:
+                for path, piece in zip(batch["path"].to_pylist(), batch["body"]):
+                    if path != open_path:
                         open_file.close()
-                        stream, open_place = open_file.enter_context(new_file(*place)), place
+                        stream, open_path = open_file.enter_context(new_file(f"{root}/{path}")), path
                     stream.write(piece.as_buffer())
-                yield batch.drop_columns("body")
+                yield batch.drop_columns(["path", "body"])
 
     return write_files
 
 
-@dataclass(frozen=True)
-class NamedFiles:
-    """The files in the folders directly under ``root``."""
+def _file_reader(uri: str) -> Callable[[Column], Column]:
+    """A column function from a file's relative path to its bytes."""
 
-    spark: SparkSession
-    root: str
+    def read_files(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
 
-    def folders(self) -> list[str]:
-        """The names of the folders that exist."""
-        return sorted({name.removeprefix(_FOLDER_PREFIX) for name in self._children()})
+        def content(path):
+            with system.open_input_file(f"{root}/{path}") as file:
+                return file.read()
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """One row per file, in all folders or only the given ones. Missing folders are empty."""
-        wanted = [name for name in self._children() if folders is None or name.removeprefix(_FOLDER_PREFIX) in folders]
-        if not wanted:
-            return empty_table(self.spark, TABLES["landing_files"])
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return file_rows(reader.load([f"{self.root}/{name}" for name in wanted]))
-
-    def write(self, files: DataFrame, order: str | None = None, manifest: str | None = None) -> None:
-        """Write each row's ``body`` unchanged as ``folder/file_name``. A null body is an empty file.
-
-        With ``order``, rows of one name are pieces of one file, streamed to it in that order. In
-        the partition form a line break then stands between the pieces. With ``manifest``, the
-        written rows are also stored without their bodies, as a new Parquet table at that path.
-        """
-        files = files.withColumns({name: F.expr(_escaped(name)) for name in _PLACE}).fillna("", ["body"])
-        if order:
-            files = files.repartition(*_PLACE).sortWithinPartitions(*_PLACE, order)
-        receipts = files.drop("body")
-        if uri := self._arrow_uri():
-            receipts = files.mapInArrow(_file_writer(uri), receipts.schema.toNullable())
-            if not manifest:
-                receipts.write.format("noop").mode("append").save()
-        else:
-            writer = files.select(*_PLACE, "body").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*_PLACE).text(self.root, compression="none", lineSep="\n")
-        if manifest:
-            receipts.write.parquet(manifest)
-
-    def _children(self) -> list[str]:
-        names = storage.list_folder(self.spark, self.root)
-        return [name for name in names if not name.startswith(tuple(_LEADING_ESCAPES))]
+        for paths in batches:
+            for start in range(0, len(paths), FILES_PER_ARROW_BATCH):
+                few = paths.slice(start, FILES_PER_ARROW_BATCH).to_pylist()
+                yield pyarrow.array([content(path) for path in few], pyarrow.binary())
 
-    def _arrow_uri(self) -> str | None:
-        """``root`` as Arrow names it, or None if Arrow cannot reach it."""
-        uri = quote(re.sub(r"\As3[an]:", "s3:", storage.qualified(self.spark, self.root)), safe=":/@")
-        try:
-            system, root = pyarrow.fs.FileSystem.from_uri(uri)
-            system.create_dir(root)
-        except (OSError, pyarrow.ArrowException):
-            return None
-        return uri
+    return F.arrow_udf(read_files, "binary")

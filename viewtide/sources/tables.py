@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def history_paths(data_dir: str) -> dict[str, str]:
-    """Where the silver rows of earlier runs lie, by kind."""
-    return {kind: table_path(data_dir, name) for kind, name in HISTORY_TABLES.items()}
+def history_path(data_dir: str, kind: str) -> str:
+    """Where one kind's silver rows of earlier runs lie."""
+    return table_path(data_dir, HISTORY_TABLES[kind])
 
 
 def read_history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -8,8 +8,7 @@ from viewtide.operators.unions import stack
 from viewtide.plans.flatten import landed_rows
 from viewtide.plans.lakehouse import Lakehouse
 from viewtide.schemas import KINDS
-from viewtide.session import concurrently
-from viewtide.streaming.runner import start, stream_table
+from viewtide.streaming.runner import await_all, start, stream_table
 
 
 def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -30,7 +29,7 @@ def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None)
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into empty silver tables, and count what is stored per date and channel."""
     lake = Lakehouse.scratch(spark, "stream_ingest")
-    concurrently(StreamingQuery.awaitTermination, start_ingest(lake, stream_table(spark, data_dir, "landing_files")))
+    await_all(start_ingest(lake, stream_table(spark, data_dir, "landing_files")))
     return (
         stack(lake.read_silver(), "kind")
         .groupBy("kind", "date_read", "channel_id")

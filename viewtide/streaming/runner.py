@@ -1,12 +1,14 @@
 """Opening file streams and running them into a sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from viewtide.schemas import TABLES
-from viewtide.sources.named_files import BINARY_FILE_SCHEMA, file_rows
+from viewtide.session import concurrently
+from viewtide.sources.landing import BINARY_FILE_SCHEMA, file_rows, is_table
+from viewtide.sources.tables import table_path
 
 FILES_PER_BATCH = 10_000
 
@@ -17,15 +19,22 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStrea
     return spark.readStream.schema(schema).options(**options)
 
 
+def _stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+    # The braces make the path a pattern, which unlike a plain path may name a single file too.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return _reader(spark, schema, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its Parquet files, including any that are added later."""
-    # The braces make the path a pattern, which unlike a plain path may name a single file too.
-    return _reader(spark, TABLES[name], files_per_batch).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return _stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
 
 
-def stream_landing_folders(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that arrive in the folders under ``root``, as a stream of landing rows."""
-    return file_rows(_reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(root))
+def stream_landing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """What ``read_landing`` reads, as a stream that goes on with the files that arrive later."""
+    if is_table(path):
+        return _stream_parquet(spark, path, TABLES["landing_files"], files_per_batch)
+    return file_rows(_reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(path))
 
 
 def start(
@@ -38,3 +47,17 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(store).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all ``queries``. If one fails, stop the others too and raise its error."""
+
+    def wait(query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        except Exception:
+            for other in queries:
+                other.stop()
+            raise
+
+    concurrently(wait, queries)

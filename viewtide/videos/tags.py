@@ -20,18 +20,29 @@ MIN_JACCARD = Fraction(1, 2)
 PAIR_BLOCK = 32
 
 
+def _tag_lists(videos: DataFrame, *keys: str) -> DataFrame:
+    """Each key's ``tags``, trimmed and lower-cased, as one list per version that its readings showed."""
+    # Readings mostly repeat a list, so lists are made distinct before they are cleaned.
+    lists = videos.where("size(tags) > 0").select(*keys, "tags").distinct()
+    return lists.withColumn("tags", F.expr("filter(transform(tags, tag -> lower(trim(tag))), tag -> tag != '')"))
+
+
 def tags_of(videos: DataFrame, *keys: str) -> DataFrame:
-    """The distinct tags per key over all readings: trimmed, lower-cased and not empty."""
-    # Readings mostly repeat a list, so lists are made distinct before they are taken apart.
-    lists = videos.where(F.size("tags") > 0).select(*keys, "tags").distinct()
-    tags = lists.select(*keys, F.explode("tags").alias("tag")).withColumn("tag", F.lower(F.trim("tag")))
-    return tags.where(F.col("tag") != "").distinct()
+    """One row per key and distinct ``tag`` over all readings: trimmed, lower-cased and not empty."""
+    return _tag_lists(videos, *keys).select(*keys, F.explode("tags").alias("tag")).distinct()
+
+
+def _marked_video_tags(videos: DataFrame) -> DataFrame:
+    """``tags_of`` each video, and a null tag on every tagged video, by which these are counted too."""
+    marked = F.when(F.size("tags") > 0, F.array_append("tags", F.lit(None).cast("string")))
+    return _tag_lists(videos, *VIDEO).select(*VIDEO, F.explode(marked).alias("tag")).distinct()
 
 
-def _tag_counts(video_tags: DataFrame) -> DataFrame:
+def _tag_counts(marked_tags: DataFrame) -> DataFrame:
     """``videos`` per tag, and in every row the number of ``tagged_videos``."""
-    tagged = video_tags.select(*VIDEO).distinct().agg(F.count("*")).scalar()
-    return video_tags.groupBy("tag").agg(F.count("*").alias("videos")).withColumn("tagged_videos", tagged)
+    counts = materialize(marked_tags.groupBy("tag").agg(F.count("*").alias("videos")))
+    tagged = counts.where("tag IS NULL").select("videos").scalar()
+    return counts.where("tag IS NOT NULL").withColumn("tagged_videos", tagged)
 
 
 def frequent_tags(videos: DataFrame, share: Fraction = FREQUENT_SHARE) -> DataFrame:
@@ -39,7 +50,7 @@ def frequent_tags(videos: DataFrame, share: Fraction = FREQUENT_SHARE) -> DataFr
 
     Removing repeated readings is the real work. Exact counts cost no more than a sketch after that.
     """
-    counts = _tag_counts(materialize(tags_of(videos, *VIDEO)))
+    counts = _tag_counts(_marked_video_tags(videos))
     return counts.where(F.col("videos") * share.denominator >= F.col("tagged_videos") * share.numerator)
 
 
@@ -49,8 +60,8 @@ def cooccurring_tags(videos: DataFrame, min_videos: int = MIN_PAIR_VIDEOS) -> Da
     Tags too rare to be in any such pair are dropped before pairing, and a channel's videos with the
     same tags are paired once, with a weight.
     """
-    video_tags = materialize(tags_of(videos, *VIDEO))
-    counts = materialize(_tag_counts(video_tags).where(F.col("videos") >= min_videos))
+    video_tags = materialize(_marked_video_tags(videos))
+    counts = _tag_counts(video_tags).where(F.col("videos") >= min_videos)
     lists = (
         splittable_join(video_tags, counts.select("tag"), ["tag"], "left_semi")
         .groupBy(*VIDEO)

@@ -17,6 +17,9 @@ from viewtide.videos.identity import dated_videos, first_published, per_video
 RECENT_UPLOADS = 200
 LIFT_DAYS = 7
 
+# A channel's uploads are put in order hour by hour, so that a very large one spreads over many tasks.
+SORT_SPAN_MICROS = MICROS_PER_DAY // 24
+
 
 def recent_uploads(videos: DataFrame, search: DataFrame, limit: int = RECENT_UPLOADS) -> DataFrame:
     """The ``limit`` newest videos of each channel that a search has found; undated ones come last."""
@@ -60,7 +63,7 @@ def videos_per_iso_week(videos: DataFrame) -> DataFrame:
 def cadence(videos: DataFrame) -> DataFrame:
     """Per channel, the mean, median and longest pause between consecutive videos, in days."""
     times = materialize(dated_videos(videos).select("channel_id", F.unix_micros("published_at").alias("micros")))
-    gaps = materialize(consecutive_gaps(times, ["channel_id"], "micros", span=7 * MICROS_PER_DAY))
+    gaps = materialize(consecutive_gaps(times, ["channel_id"], "micros", span=SORT_SPAN_MICROS))
     spans = times.groupBy("channel_id").agg(
         F.count("*").alias("videos"), F.min("micros").alias("first"), F.max("micros").alias("last")
     )
