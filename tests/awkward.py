@@ -184,8 +184,15 @@ def _item(random: Random, kind: str, channels: list):
         categoryId=random.choice(RAW_COUNTS),
         defaultAudioLanguage=random.choice([None, "", "en", "EN"]),
     )
-    item_id = {"channelId": "ignored"} if kind == "search" else _video_id(random)
-    return _some_of(random, etag=random.choice(TEXTS), id=item_id, snippet=snippet, statistics=statistics)
+    blocked = random.choice([None, [], ["AA"], ["AA", "BB", "AA", None]])
+    return _some_of(
+        random,
+        etag=random.choice(TEXTS),
+        id={"channelId": "ignored"} if kind == "search" else _video_id(random),
+        snippet=snippet,
+        statistics=statistics,
+        contentDetails={"duration": random.choice(DURATIONS), "regionRestriction": {"blocked": blocked}},
+    )
 
 
 def _body(random: Random, kind: str, channels: list) -> str:

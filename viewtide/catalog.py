@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.audits import consistency, landing, payloads
+from viewtide.audits import completeness, consistency, landing, payloads
 from viewtide.channels import profiles, series, standings
 from viewtide.models import categories, expected_views, forecast, segments
 from viewtide.plans import bronze, dashboard, envelopes, flatten, gold, incremental, nightly, silver
 from viewtide.search import network, positions
 from viewtide.streaming import ingest, live_tables
-from viewtide.videos import changes, performance, sketches, tags, uploads
+from viewtide.videos import changes, performance, regions, sketches, tags, uploads
 
 _FUNCTIONS = (
     bronze.landing_to_bronze,
@@ -49,6 +49,8 @@ _FUNCTIONS = (
     consistency.cross_table_audit,
     consistency.capture_lookup_chain,
     consistency.linked_keys,
+    completeness.silver_null_rates,
+    completeness.upload_coverage,
     profiles.enrich_snapshots,
     profiles.channel_profile_versions,
     series.channel_daily_growth,
@@ -66,9 +68,11 @@ _FUNCTIONS = (
     uploads.upload_view_lift,
     performance.top_videos_per_channel,
     performance.growing_videos,
+    performance.view_decay,
     performance.engagement_by_length,
     performance.publish_time_performance,
     changes.video_change_log,
+    regions.region_restrictions,
     tags.approx_frequent_tags,
     tags.tag_pairs,
     tags.similar_channels,
@@ -77,8 +81,10 @@ _FUNCTIONS = (
     positions.top_channels_per_phrase,
     positions.search_position_changes,
     positions.search_presence_spells,
+    positions.search_retention,
     network.channel_niches,
     network.channel_centrality,
+    network.phrase_yield,
     ingest.stream_ingest,
     live_tables.stream_pop_channels,
     live_tables.stream_growing_channels,

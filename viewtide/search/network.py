@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from viewtide.operators.components import connected_components
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.pagerank import shared_group_pagerank
+from viewtide.operators.unions import union_all
 from viewtide.search.hits import search_results
 from viewtide.session import materialize
+from viewtide.sources.captures import captures
 from viewtide.sources.tables import read_table
 
 ITERATIONS = 20
@@ -44,6 +46,25 @@ def centrality(members: DataFrame, iterations: int = ITERATIONS, damping: float
     return shared_group_pagerank(memberships, iterations, damping).withColumnRenamed("node", "channel_id")
 
 
+def cost_and_reach(landing: DataFrame) -> DataFrame:
+    """Per phrase: its captures of all kinds and their bytes, the channels it finds, and those no other finds."""
+    members = materialize(phrase_members(landing))
+    only_phrases = members.groupBy("channel_id").agg(F.count("*").alias("phrases"), F.min("phrase").alias("phrase"))
+    tallies = union_all(
+        [
+            captures(landing).selectExpr("phrase", "1 AS captures", "octet_length(body) AS body_bytes"),
+            members.selectExpr("phrase", "1 AS channels"),
+            only_phrases.where("phrases = 1").selectExpr("phrase", "1 AS exclusive_channels"),
+        ]
+    )
+    return tallies.fillna(0).groupBy("phrase").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+
+
+def phrase_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search phrase costs to capture, and how many channels would be lost without it."""
+    return cost_and_reach(read_table(spark, data_dir, "landing_files"))
+
+
 def channel_niches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels grouped into niches by the search phrases they share."""
     return niches(phrase_members(read_table(spark, data_dir, "landing_files")))

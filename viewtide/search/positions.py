@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtide.functions.utc import week_start
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.latest import greatest_row
 from viewtide.operators.ranking import first_per_group, top_per_group
@@ -91,6 +92,19 @@ def presence_spells(search: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(search: DataFrame) -> DataFrame:
+    """Of the channels that searches first found in each ISO week, how many they found again in each later one."""
+    weeks = search.select("channel_id", week_start("date_read").alias("week")).distinct()
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    cohort_size = F.max("channels").over(Window.partitionBy("cohort_week"))
+    return (
+        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("channel_id")))
+        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("channels"))
+        .withColumn("retained_share", F.col("channels") / cohort_size)
+    )
+
+
 def top_channels_per_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most popular channels for each tracked search phrase."""
     return most_popular_hits(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "channel_history"))
@@ -104,3 +118,8 @@ def search_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches in which each channel stayed in the search results."""
     return presence_spells(read_table(spark, data_dir, "search_history"))
+
+
+def search_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long newly found channels stay in the search results, by the week they were first found."""
+    return cohort_retention(read_table(spark, data_dir, "search_history"))

@@ -1,4 +1,6 @@
-"""How videos do: the most viewed, the fastest growing, and what length and timing have to do with it."""
+"""How videos do: the most viewed, the fastest growing, and what age, length and timing have to do with it."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.measures import wide_sum
 from viewtide.functions.parsing import duration_seconds
 from viewtide.functions.utc import utc_date, utc_hour
-from viewtide.operators.growth import latest_growth
+from viewtide.operators.growth import latest_growth, with_growth
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.latest import greatest_row
 from viewtide.operators.medians import grouped_median
@@ -31,15 +33,38 @@ def most_viewed(videos: DataFrame, limit: int = TOP_VIDEOS) -> DataFrame:
     return top.join(totals, "channel_id").select("channel_id", "view_rank", "video_id", "title", "view_count", share)
 
 
-def fastest_growing(videos: DataFrame, limit: int = TOP_GROWERS) -> DataFrame:
-    """Per category, the ``limit`` videos that gained most views per day between their last two counts."""
-    series = (
+def _view_series(videos: DataFrame, **facts: Callable[[str], Column]) -> DataFrame:
+    """A video's views on each date that has any, with each of ``facts`` aggregated over all its readings."""
+    all_dates = Window.partitionBy(*VIDEO)
+    return (
         videos.groupBy(*VIDEO, "date_read")
-        .agg(highest("view_count"), highest("category_id"))
-        .withColumn("category_id", F.max("category_id").over(Window.partitionBy(*VIDEO)))
-        .where(F.col("view_count").isNotNull())
+        .agg(highest("view_count"), *(aggregate(column).alias(column) for column, aggregate in facts.items()))
+        .withColumns({column: aggregate(column).over(all_dates) for column, aggregate in facts.items()})
+        .where("view_count IS NOT NULL")
     )
-    growers = latest_growth(series, VIDEO).where(F.col("previous_date").isNotNull())
+
+
+def gain_by_age(videos: DataFrame) -> DataFrame:
+    """Per category and band of age, the views that a video gains on an average day.
+
+    The gain between two readings counts for the video's age at the later one. A band reaches from
+    ``age_days_from`` to just under twice that.
+    """
+    steps = with_growth(_view_series(videos, category_id=F.max, published_at=F.min), VIDEO)
+    age = F.datediff("date_read", utc_date("published_at"))
+    # The half keeps the logarithm of an exact power of two from landing just below a whole number.
+    band = F.pow(2, F.floor(F.log2(age + 0.5))).cast("int")
+    gained, days = F.col("view_count") - F.col("previous_view_count"), F.datediff("date_read", "previous_date")
+    return (
+        steps.where(F.isnotnull("previous_date") & (age > 0))
+        .groupBy("category_id", band.alias("age_days_from"))
+        .agg(F.count_distinct(*VIDEO).alias("videos"), (wide_sum(gained) / F.sum(days)).alias("daily_views_grow"))
+    )
+
+
+def fastest_growing(videos: DataFrame, limit: int = TOP_GROWERS) -> DataFrame:
+    """Per category, the ``limit`` videos that gained most views per day between their last two counts."""
+    growers = latest_growth(_view_series(videos, category_id=F.max), VIDEO).where("previous_date IS NOT NULL")
     return top_per_group(growers, ["category_id"], [F.desc("daily_views_grow"), *VIDEO], limit, "growth_rank").select(
         "category_id", "growth_rank", "channel_id", "video_id", "date_read", "view_count", "daily_views_grow"
     )
@@ -106,6 +131,11 @@ def growing_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_growing(read_table(spark, data_dir, "video_history"))
 
 
+def view_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the daily views of each category's videos fall off as they age."""
+    return gain_by_age(read_table(spark, data_dir, "video_history"))
+
+
 def engagement_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, likes and comments compared across categories and video lengths."""
     return engagement(read_table(spark, data_dir, "video_history"))
