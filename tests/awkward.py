@@ -34,7 +34,7 @@ DURATIONS = [None, "", "P", "P0D", "PT1S", "PT1M", "PT61S", "PT20M", "PT20M1S",
 HISTORY_DAYS = [-20, -19, -18, -15, -14, -9, -8, -2, -1, 0, 1, 2, 3, 4, 5, 9, 10, 11, 12]
 
 PHRASES = ["one", "One", "three-word-phrase", "top-10-2024-01-01-000000", "c++ 100%: a_b [x]*", "ünï😀", "-"]
-RAW_COUNTS = [None, "0", "007", "12", 12, 12.5, "", "n/a", "1,204", "-3", "+3", " 3", "3\n", "٣", "2147483648", "9" * 21]
+RAW_COUNTS = [None, "0", "007", "12", 12, 12.5, "", "n/a", "1,204", "-3", "+3", " 3", "3\n", "٣", 2**31, "9" * 21]
 RAW_INSTANTS = [
     None,
     "",

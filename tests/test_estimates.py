@@ -8,7 +8,6 @@ from tests.compare import assert_rows, rows_of, run_sql
 from tests.samples import channel_row, day, frame, utc, video_row
 from viewtide.catalog import QUERIES
 from viewtide.models import categories, expected_views, forecast, segments
-from viewtide.sources.tables import read_table
 from viewtide.statements import names, statement
 from viewtide.videos import sketches
 

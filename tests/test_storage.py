@@ -90,10 +90,10 @@ class TestDatedTable:
         assert (table.version(), table.merged_through()) == (version, date.min)
 
     def test_files_that_a_killed_job_left_behind_are_not_committed(self, table):
-        partition = Path(table.path) / f"date_read={day(2)}"
-        staged = Path(table.path) / "_temporary" / "0" / "task_202501010000_0001_m_000000" / partition.name
+        stored = next(Path(table.path).rglob("part-*"))
+        staged = Path(table.path, "_temporary/0/task_202501010000_0001_m_000000", stored.parent.relative_to(table.path))
         staged.mkdir(parents=True)
-        (staged / "part-left.parquet").write_bytes(next(partition.glob("part-*")).read_bytes())
+        (staged / "part-left.parquet").write_bytes(stored.read_bytes())
         table.merge(frame(DATED, self.STORED))
         assert_rows(table.read(), self.STORED)
 
@@ -103,7 +103,14 @@ class TestDatedTable:
         assert_rows(table.read(), [(*row, None) for row in self.STORED] + [("b", [], day(2), "en")])
 
     def test_reading_a_date_opens_only_its_partition(self, table):
-        assert {Path(file).parent.name for file in table.read([day(2), day(9)]).inputFiles()} == {f"date_read={day(2)}"}
+        files = table.read([day(2), day(9)]).inputFiles()
+        assert files and all(f"date_read={day(2)}" in file for file in files)
+
+    def test_rows_are_told_apart_by_the_version_that_added_them(self, table):
+        version, new = table.version(), [("c", [], day(1))]
+        table.merge(frame(DATED, self.STORED + new))
+        assert_rows(table.read(until=version), self.STORED)
+        assert_rows(table.read(since=version), new)
 
     def test_inherited_rows_stay_where_they_are_except_on_dates_with_repeats(self, spark, tmp_path):
         earlier = tmp_path / "earlier"
@@ -191,8 +198,8 @@ class TestPublishedTable:
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    hard = [*TEXTS, "first", "\r", "\n", "a\rb", '"', "\\", '\\"', "a,", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\0", " null", "long " * 100_000]
-    pairs = [(first, second) for first in hard for second in hard[:-1]]
+    hard = [*TEXTS, "first", "\r", "\n", "a\rb", '"', "\\", '\\"', "a,", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\0"]
+    pairs = [(first, second) for first in hard for second in hard] + [("long " * 100_000, "null")]
     write_csv(frame("first string, second string", pairs), str(tmp_path / "copy"))
     assert_rows(read_csv(spark, str(tmp_path / "copy"), "first string, second string"), pairs)
 

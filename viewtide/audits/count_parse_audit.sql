@@ -6,7 +6,8 @@ WITH fields AS (
     FROM captured_items
 ),
 typed AS (
-    SELECT *, item ->> ('$.statistics.' || field_name) AS raw, try_cast(regexp_extract(raw, '^\d+$') AS BIGINT) AS number
+    SELECT *, item ->> ('$.statistics.' || field_name) AS raw,
+           try_cast(regexp_extract(raw, '^\d+$') AS BIGINT) AS number
     FROM fields
 )
 SELECT folder, date_read, field_name,

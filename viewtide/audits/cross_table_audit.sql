@@ -1,8 +1,10 @@
 WITH seen AS (
     SELECT date_read, channel_id, coalesce(s, 0) AS s, coalesce(c, 0) AS c, coalesce(v, 0) AS v
     FROM (SELECT date_read, channel_id, count(*) AS s FROM search_history GROUP BY ALL)
-    FULL JOIN (SELECT date_read, channel_id, count(*) AS c FROM channel_history GROUP BY ALL) USING (date_read, channel_id)
-    FULL JOIN (SELECT date_read, channel_id, count(*) AS v FROM video_history GROUP BY ALL) USING (date_read, channel_id)
+    FULL JOIN (SELECT date_read, channel_id, count(*) AS c FROM channel_history GROUP BY ALL)
+        USING (date_read, channel_id)
+    FULL JOIN (SELECT date_read, channel_id, count(*) AS v FROM video_history GROUP BY ALL)
+        USING (date_read, channel_id)
 ),
 calendar AS (
     SELECT unnest(generate_series(min(date_read), max(date_read), INTERVAL 1 DAY))::DATE AS date_read FROM seen

@@ -2,11 +2,13 @@
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import chain
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from viewtide.functions.parsing import parse_count
 from viewtide.operators.joins import splittable_join
@@ -21,52 +23,45 @@ COUNT_FIELDS = {
 }
 MAX_INT32 = 2**31 - 1
 
-_FIELD_COUNTS = "folder string, date_read date, field_path string, json_type string, items bigint"
+_FIELD_COUNTS = pyarrow.list_(pyarrow.struct({"field_path": "string", "json_type": "string", "items": "int64"}))
 
 
-def _field_counter() -> Callable[[Iterator[pyarrow.RecordBatch]], Iterator[pyarrow.RecordBatch]]:
-    """A task that counts, per file, the items having each field. It needs no code of this package.
+def _field_counter() -> Callable[[str], Column]:
+    """A column function that counts, in a sound body, the items that have each field.
 
-    No built-in function descends to an unknown depth. A row without a path counts all item objects.
+    An entry without a path counts all item objects. No built-in function descends to an unknown
+    depth. This one is a closure, which executors can run without this package.
     """
     type_names = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
-    def fields_of(item):
-        found, pending = {(None, None)}, [("", item)]
+    def fields_of(item: dict) -> set[tuple]:
+        found, pending = set(), [("", item)]
         while pending:
             prefix, node = pending.pop()
             for key, value in node.items():
-                if type(value) is dict:
+                if isinstance(value, dict):
                     pending.append((f"{prefix}{key}.", value))
                 else:
                     found.add((prefix + key, type_names[type(value)]))
         return found
 
-    def count_fields(batches):
-        for batch in batches:
-            rows = []
-            for index, body in enumerate(batch["body"]):
-                counts = Counter()
-                for item in json.loads(body.as_buffer().to_pybytes().decode(errors="replace"), parse_int=float)["items"]:
-                    if type(item) is dict:
-                        counts.update(fields_of(item))
-                rows += [(index, path and path.encode(errors="replace"), kind, n) for (path, kind), n in counts.items()]
-            if rows:
-                indexes, paths, kinds, items = zip(*rows)
-                yield (
-                    batch.select(["folder", "date_read"])
-                    .take(list(indexes))
-                    .append_column("field_path", pyarrow.array(paths, pyarrow.string()))
-                    .append_column("json_type", pyarrow.array(kinds, pyarrow.string()))
-                    .append_column("items", pyarrow.array(items, pyarrow.int64()))
-                )
-
-    return count_fields
+    def count_fields(body: str) -> list[tuple]:
+        objects = [item for item in json.loads(body, parse_int=float)["items"] if isinstance(item, dict)]
+        counts = Counter(chain.from_iterable(map(fields_of, objects)))
+        # JSON can spell half a surrogate pair, which UTF-8 cannot.
+        fields = [(path.encode(errors="replace").decode(), kind, items) for (path, kind), items in counts.items()]
+        return [*fields, (None, None, len(objects))]
+
+    def count_batch(bodies: pyarrow.Array) -> pyarrow.Array:
+        texts = (body.as_buffer().to_pybytes().decode(errors="replace") for body in bodies)
+        return pyarrow.array([count_fields(text) for text in texts], _FIELD_COUNTS)
+
+    return F.arrow_udf(count_batch, from_arrow_type(_FIELD_COUNTS))
 
 
 def field_inventory(landing: DataFrame) -> DataFrame:
     """Every field path and JSON type in captured items, declared or not, with its frequency and dates."""
-    per_file = sound(captures(landing)).select("folder", "date_read", "body").mapInArrow(_field_counter(), _FIELD_COUNTS)
+    per_file = sound(captures(landing)).select("folder", "date_read", F.inline(_field_counter()("body")))
     fields = materialize(
         per_file.groupBy("folder", "field_path", "json_type").agg(
             F.sum("items").alias("item_count"),
@@ -92,7 +87,7 @@ def count_outcomes(landing: DataFrame) -> DataFrame:
         "folder", "date_read", F.inline("items")
     )
 
-    def named_values(fields: tuple[str, ...]):
+    def named_values(fields: tuple[str, ...]) -> Column:
         return F.array(*(F.struct(F.lit(f).alias("field_name"), F.col("statistics")[f].alias("text")) for f in fields))
 
     values = F.coalesce(*(F.when(F.col("folder") == kind, named_values(fs)) for kind, fs in COUNT_FIELDS.items()))

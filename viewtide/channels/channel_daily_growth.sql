@@ -1,6 +1,7 @@
 -- uses: channel_views
 WITH steps AS (
-    SELECT *, (date_read - lag(date_read) OVER dates)::INTEGER AS elapsed, view_count - lag(view_count) OVER dates AS gained
+    SELECT *, (date_read - lag(date_read) OVER dates)::INTEGER AS elapsed,
+           view_count - lag(view_count) OVER dates AS gained
     FROM channel_views
     WINDOW dates AS (PARTITION BY channel_id ORDER BY date_read)
 )

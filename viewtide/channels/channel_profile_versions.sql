@@ -7,7 +7,8 @@ WITH days AS (
         ORDER BY channel_title DESC NULLS LAST, description DESC NULLS LAST, thumbnail_url DESC NULLS LAST)
 ),
 marked AS (
-    SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY channel_id ORDER BY date_read) AS starts FROM days
+    SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY channel_id ORDER BY date_read) AS starts
+    FROM days
 ),
 numbered AS (
     SELECT *, sum(starts::INTEGER) OVER (PARTITION BY channel_id ORDER BY date_read)::INTEGER AS version_no FROM marked

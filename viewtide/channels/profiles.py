@@ -44,7 +44,8 @@ def profile_versions(search: DataFrame) -> DataFrame:
 
 def enrich_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel reading with every search profile of its channel."""
-    return enriched_readings(read_table(spark, data_dir, "channel_history"), read_table(spark, data_dir, "search_history"))
+    channels = read_table(spark, data_dir, "channel_history")
+    return enriched_readings(channels, read_table(spark, data_dir, "search_history"))
 
 
 def channel_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where each channel stands now: its latest readings, its ranks, its topics and its scorecard."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.channels.profiles import current_titles
@@ -54,10 +54,12 @@ def leaderboard(channels: DataFrame, lookback_days: int = RANK_LOOKBACK_DAYS) ->
         .agg(F.max(reading).alias("now"), F.max(F.when(F.col("is_old"), reading)).alias("old"))
         .select("channel_id", "now.view_count", "now.subscriber_count", F.col("old.view_count").alias("old_views"))
     )
+    # The three rankings run as three groups of one, and are then turned back into columns.
     rank_names = {"view_count": "view_rank", "subscriber_count": "subscriber_rank", "old_views": "view_rank_before"}
-    ranked = competition_rank(newest.unpivot("channel_id", list(rank_names), "measure", "value"), ["measure"], "value", "rank")
+    values = newest.unpivot("channel_id", list(rank_names), "measure", "value")
+    ranked = competition_rank(values, ["measure"], "value", "rank")
 
-    def of(measure: str, column: str):
+    def of(measure: str, column: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(column)))
 
     return (
@@ -76,8 +78,12 @@ def topic_totals(channels: DataFrame) -> DataFrame:
     A channel counts fully in each of its topics, and in the null topic if it has none.
     """
     latest = rows_on_latest_date(channels, ["channel_id"])
-    sizes = latest.groupBy("channel_id").agg(F.max("subscriber_count").alias("subscribers"), F.max("view_count").alias("views"))
+    sizes = latest.groupBy("channel_id").agg(
+        F.max("subscriber_count").alias("subscribers"), F.max("view_count").alias("views")
+    )
     topics = latest.select("channel_id", F.explode("topic_categories").alias("topic")).dropna().distinct()
+    # Flipping the bits reverses the order of the views and, unlike a minus, cannot overflow.
+    most_views_then_id = F.struct(F.bitwise_not("views"), "channel_id")
     return (
         sizes.fillna(0)
         .join(topics, "channel_id", "left")
@@ -86,7 +92,7 @@ def topic_totals(channels: DataFrame) -> DataFrame:
             F.count("*").alias("channels"),
             F.sum("subscribers").alias("subscribers"),
             F.sum("views").alias("views"),
-            F.min(F.struct(F.bitwise_not("views"), "channel_id"))["channel_id"].alias("top_channel_id"),
+            F.min_by("channel_id", most_views_then_id).alias("top_channel_id"),
             F.try_divide(F.max("views"), F.sum("views")).alias("top_share"),
         )
     )

@@ -51,9 +51,9 @@ def ingest(options: argparse.Namespace) -> None:
 
 
 def publish(options: argparse.Namespace) -> None:
-    """Rebuild the gold tables whose silver tables have changed."""
+    """Refresh the gold tables whose silver tables have changed."""
     lake = _lake(options)
-    concurrently(lambda name: refresh_gold(lake, name), GOLD)
+    concurrently(lambda name: refresh_gold(lake, name, options.from_scratch), GOLD)
 
 
 def status(options: argparse.Namespace) -> None:
@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(backfill, lake, landing)
     add(ingest, lake, landing).add_argument("--every", help="keep polling at this interval, such as '1 minute'")
-    add(publish, lake)
+    add(publish, lake).add_argument("--from-scratch", action="store_true", help="rebuild all, from all of silver")
     add(status, lake)
     add(panel, lake, output).add_argument("name", choices=dashboard.PANELS)
 

@@ -9,10 +9,12 @@ MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date on which ``instant`` falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The hour of ``instant``, from 0 to 23."""
     return (F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 
 

@@ -1,4 +1,4 @@
-"""A video's category from the words of its titles, descriptions and tags.
+"""A video's category from the words of its title, description and tags.
 
 The model is multinomial naive Bayes over each video's set of words. It is kept as a table of
 counts per word and category and applied by a join, so it learns in one pass and limits neither
@@ -49,7 +49,8 @@ def _likeliest(scored: DataFrame, training: DataFrame, sizes: DataFrame) -> Data
     words = scored.select(*VIDEO, F.size("words").alias("length"), F.explode("words").alias("word"))
     gained = splittable_join(words, gains, ["word"]).groupBy(*VIDEO, "length", "label").agg(F.sum("gain").alias("gain"))
     score = F.log("videos") + F.col("length") * F.col("per_word") + F.col("gain")
-    return per_video(splittable_join(gained, labels, ["label"]), F.max(F.struct(score, "label"))["label"].alias("label"))
+    best = F.max_by("label", F.struct(score, "label")).alias("label")
+    return per_video(splittable_join(gained, labels, ["label"]), best)
 
 
 def predicted_categories(videos: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ _MAX_LOG_VIEWS = math.log(2**63)
 
 
 def _video_facts(videos: DataFrame) -> DataFrame:
+    """One row per video that has a time and a count, with its first and last reading."""
     views = F.when(F.col("view_count") >= 0, F.col("view_count"))
     facts = per_video(
         videos,
@@ -36,11 +37,12 @@ def _video_facts(videos: DataFrame) -> DataFrame:
 
 
 def _channel_facts(settled: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per channel: the sum of its ``settled`` videos' log views, and its log ``lifetime`` views per video."""
     track_record = settled.groupBy("channel_id").agg(
         F.count("*").alias("peers"), F.sum(F.log1p("actual_views")).alias("peer_log_views")
     )
-    per_video_views = F.try_divide(F.max("view_count"), F.max("video_count"))
-    lifetime = channels.groupBy("channel_id").agg(F.when(per_video_views > 0, F.log1p(per_video_views)).alias("lifetime"))
+    mean_views = F.try_divide(F.max("view_count"), F.max("video_count"))
+    lifetime = channels.groupBy("channel_id").agg(F.when(mean_views > 0, F.log1p(mean_views)).alias("lifetime"))
     return track_record.join(lifetime, "channel_id", "full")
 
 
@@ -57,7 +59,8 @@ def _features(peers: Column, peer_log_views: Column, read_on: str) -> Column:
 def expected_views(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """The actual and predicted views of each new video; the prediction is 0 if there is nothing to learn from."""
     facts = materialize(_video_facts(videos))
-    known = materialize(splittable_join(facts, _channel_facts(facts.where("settled"), channels), ["channel_id"], "left"))
+    per_channel = _channel_facts(facts.where("settled"), channels)
+    known = materialize(splittable_join(facts, per_channel, ["channel_id"], "left"))
     settled, new = known.where("settled"), known.where(~F.col("settled"))
     identity = ("channel_id", "video_id", "actual_views")
     if settled.isEmpty():

@@ -19,9 +19,9 @@ def forecast_views(channels: DataFrame, cutoff: Column, horizon_days: int = HORI
     gain of its last ``TREND_STEPS`` readings, which a one-off spike or correction does not move.
     """
     known = observed_views(channels.where(F.col("date_read") <= cutoff), ["channel_id"])
-    by_date = Window.partitionBy("channel_id").orderBy("date_read")
+    is_recent = F.lead("date_read", TREND_STEPS).over(Window.partitionBy("channel_id").orderBy("date_read")).isNull()
     trends = (
-        with_growth(known.withColumn("is_recent", F.lead("date_read", TREND_STEPS).over(by_date).isNull()), ["channel_id"])
+        with_growth(known.withColumn("is_recent", is_recent), ["channel_id"])
         .groupBy("channel_id")
         .agg(
             F.count("*").alias("dates"),

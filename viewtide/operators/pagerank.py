@@ -24,6 +24,9 @@ ITERATIONS_PER_CHECKPOINT = 4
 # A pool's total is a row of 24 bytes. Up to this many are broadcast, and more are joined by a shuffle.
 BROADCAST_POOLS = 500_000
 
+# What a node does with a pool. The last two are the signs with which it draws on it.
+_PAYS, _ADDS, _TAKES_OFF = 0, 1, -1
+
 
 def shared_group_pagerank(
     memberships: DataFrame,
@@ -38,7 +41,7 @@ def shared_group_pagerank(
     ``hub_groups`` and ``broadcast_pools`` only choose between exact methods.
     """
     flows = materialize(_flows(materialize(memberships), hub_groups))
-    pays, draws = flows.where("sign = 0").drop("sign"), flows.where("sign != 0")
+    pays, draws = flows.where(F.col("sign") == _PAYS).drop("sign"), flows.where(F.col("sign") != _PAYS)
     few_pools = pays.select("pool").distinct().count() <= broadcast_pools
     total, signed_total = F.sum("value").alias("value"), F.sum(F.col("sign") * F.col("value")).alias("value")
 
@@ -73,16 +76,24 @@ def _pool(kind: str, *names: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(F.lit(kind), *(F.col(n).alias(f"n{i}") for i, n in enumerate(names))))))
 
 
+def _flow(nodes: DataFrame, pool: Column, *signs: int) -> DataFrame:
+    return nodes.select("node", pool.alias("pool"), F.explode(F.lit(list(signs))).alias("sign"))
+
+
 def _flows(memberships: DataFrame, hub_groups: int) -> DataFrame:
-    """Rows of ``node, pool, sign``: 0 where the node pays in, 1 or -1 where it draws."""
+    """Rows of ``node, pool, sign`` for every pool that a node pays into, adds or takes off."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     nodes = memberships.groupBy("node").agg((F.count("*") > hub_groups).alias("is_hub"))
     members = materialize(splittable_join(splittable_join(memberships, sizes, ["group"]), nodes, ["node"]))
+    without_itself = _flow(nodes, _pool("own", "node"), _PAYS, _TAKES_OFF)
+    return union_all([without_itself, *_group_flows(members.where("NOT is_hub")), *_hub_flows(members)])
+
 
+def _group_flows(members: DataFrame) -> list[DataFrame]:
+    """The flows by which each of these nodes sums up, once each, all that share a group with it."""
     largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
     seats = materialize(
-        members.where(~F.col("is_hub"))
-        .groupBy("node")
+        members.groupBy("node")
         .agg(largest_first.alias("groups"))
         .select("node", "groups", F.posexplode("groups").alias("place", "group"))
         .select("node", "group", F.slice("groups", 1, "place").alias("earlier"))
@@ -91,19 +102,19 @@ def _flows(memberships: DataFrame, hub_groups: int) -> DataFrame:
     cohorts = in_cohorts.select("group", "cohort", F.explode("earlier").alias("shared")).distinct()
     overlaps = blocked_join(cohorts, cohorts.withColumnRenamed("cohort", "other"), ["group", "shared"])
     counted_earlier = splittable_join(in_cohorts, overlaps.select("cohort", "other").distinct(), ["cohort"])
+    return [
+        _flow(seats, _pool("group", "group"), _PAYS, _ADDS),
+        _flow(in_cohorts, F.col("cohort"), _PAYS),
+        _flow(counted_earlier, F.col("other"), _TAKES_OFF),
+    ]
 
+
+def _hub_flows(members: DataFrame) -> list[DataFrame]:
+    """The flows along links with a hub: it sums up all nodes near it, and the others among them add it."""
     hubs = members.where("is_hub").select("group", F.col("node").alias("hub"))
-    hub_links = blocked_join(members.drop("size"), hubs, ["group"]).select("node", "is_hub", "hub").distinct()
-
-    flows = (
-        (nodes, _pool("own", "node"), [0, -1]),
-        (seats, _pool("group", "group"), [0, 1]),
-        (in_cohorts, F.col("cohort"), [0]),
-        (counted_earlier, F.col("other"), [-1]),
-        (hub_links, _pool("near", "hub"), [0]),
-        (nodes.where("is_hub"), _pool("near", "node"), [1]),
-        (hub_links.where(~F.col("is_hub")), _pool("own", "hub"), [1]),
-    )
-    return union_all(
-        rows.select("node", pool.alias("pool"), F.explode(F.lit(signs)).alias("sign")) for rows, pool, signs in flows
-    )
+    links = blocked_join(members.drop("size"), hubs, ["group"]).select("node", "is_hub", "hub").distinct()
+    return [
+        _flow(links, _pool("near", "hub"), _PAYS),
+        _flow(hubs.select("hub").distinct().toDF("node"), _pool("near", "node"), _ADDS),
+        _flow(links.where("NOT is_hub"), _pool("own", "hub"), _ADDS),
+    ]

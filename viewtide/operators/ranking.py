@@ -23,6 +23,7 @@ def top_per_group(
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 

@@ -48,12 +48,15 @@ def _reaches(count: Column, share: Fraction, total: Column) -> Column:
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` as one side of a self-join: every column but ``item`` gets the suffix."""
     return rows.withColumnsRenamed({column: f"{column}_{side}" for column in rows.columns if column != "item"})
 
 
 def _order_by_rarity(items: DataFrame) -> DataFrame:
     """The items that several sets share, with ``left``: at least the set's items from this one on."""
     frequencies = items.groupBy("item").agg(F.count("*").alias("sets"))
+    # Any order is correct if all sets use the same one. A coarse one, by band of frequency and then
+    # by hash, fits a single digit of the ranking. Items that tie all take the earliest place.
     band = F.least(F.floor(4 * F.log2("sets")), F.lit(2**_FREQUENCY_BITS - 1))
     tie_break = F.pmod(F.xxhash64("item"), 2 ** (DIGIT_BITS - _FREQUENCY_BITS))
     rarity = -(F.shiftleft(band, DIGIT_BITS - _FREQUENCY_BITS) + tie_break)
@@ -80,6 +83,7 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _count_shared(candidates: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Add to each candidate pair the exact number of ``shared`` items, by looking up those of the smaller set."""
     items = ordered.select("set", "item")
     of_smaller = splittable_join(candidates, _side(items, "a"), ["set_a"])
     of_both = splittable_join(of_smaller, _side(items, "b"), ["set_b", "item"], "left_semi")
@@ -89,9 +93,7 @@ def _count_shared(candidates: DataFrame, ordered: DataFrame) -> DataFrame:
 def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of their owners, and add the owners of one and the same set."""
     copies = owners.groupBy("set", "size").count().where(F.col("count") > 1)
-    identical = copies.select(
-        F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.col("size").alias("shared"), F.lit(1.0).alias("jaccard")
-    )
+    identical = copies.selectExpr("set AS set_a", "set AS set_b", "size AS shared", "double(1) AS jaccard")
     owners = owners.drop("size")
     half_named = splittable_join(_side(owners, "a"), matches.unionByName(identical), ["set_a"])
     return (

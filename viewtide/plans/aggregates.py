@@ -70,3 +70,8 @@ def monthly_uploads(videos: DataFrame) -> DataFrame:
 def weekly_uploads(videos: DataFrame) -> DataFrame:
     """Titled readings per channel, calendar year and ISO week number of publication."""
     return _readings_per(videos, F.weekofyear, "week_published")
+
+
+def sum_uploads(counts: DataFrame) -> DataFrame:
+    """Add up monthly or weekly counts that were made from separate sets of readings."""
+    return counts.groupBy(*counts.drop("videos").columns).agg(F.sum("videos").alias("videos"))

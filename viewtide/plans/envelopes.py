@@ -39,47 +39,46 @@ def envelope_items(landing: DataFrame) -> DataFrame:
 
 
 def _without_brackets(json_text: Column) -> Column:
-    return F.substring(json_text, 2, F.length(json_text) - 2)
+    return F.regexp_extract(json_text, r"(?s)\A.(.*).\z", 1)
+
+
+def _piece_of_document() -> Column:
+    """A page's part of its day's document: its items, after the header if it is the first page.
+
+    Both stay JSON text, so fields that no schema declares survive.
+    """
+    at = F.col("captured_at")
+    header = F.to_json(F.map_filter(F.from_json("body", "map<string, variant>"), lambda key, _: key != "items"))
+    opening = F.concat_ws(",", F.nullif(_without_brackets(header), F.lit("")), F.lit('"items":['))
+    return F.concat_ws(
+        "",
+        F.when(at == F.col("first_at"), F.concat(F.lit("{"), opening)),
+        F.when(F.col("has_items") & (at > F.col("first_items_at")), ","),
+        _without_brackets(F.get_json_object("body", "$.items")),
+        F.when(at == F.col("last_at"), "]}"),
+    )
 
 
 def write_joined_pages(landing: DataFrame, documents: NamedFiles) -> DataFrame:
     """Write one document per kind, phrase and day, and return each one's number of ``pages``.
 
     A document has the header of the day's first sound capture and the items of all of them in time
-    order. Both travel as JSON text, so fields that no schema declares survive, and each page is a
-    piece of its own, so a day is never held in memory as a whole.
+    order. Pages are streamed to it one by one, so a day is never held in memory as a whole. A day's
+    only page is its document as it stands.
     """
-    fields = F.from_json("body", "map<string, variant>")
-    pages = materialize(
-        sound(captures(landing)).select(
-            "bronze_name",
-            "date_read",
-            "captured_at",
-            (F.size("items") > 0).alias("has_items"),
-            F.to_json(F.map_filter(fields, lambda key, _: key != "items")).alias("header_json"),
-            F.get_json_object("body", "$.items").alias("items_json"),
-        )
-    )
-    at = F.col("captured_at")
+    has_items = (F.size("items") > 0).alias("has_items")
+    pages = materialize(sound(captures(landing)).select("bronze_name", "date_read", "captured_at", has_items, "body"))
     days = pages.groupBy("bronze_name").agg(
         F.count("*").cast("int").alias("pages"),
-        F.min(at).alias("first_at"),
-        F.min(F.when(F.col("has_items"), at)).alias("first_items_at"),
-        F.max(at).alias("last_at"),
-    )
-    header = F.nullif(_without_brackets(F.col("header_json")), F.lit(""))
-    piece = F.concat_ws(
-        "",
-        F.when(at == F.col("first_at"), F.concat(F.lit("{"), F.concat_ws(",", header, F.lit('"items":[')))),
-        F.when(F.col("has_items") & (at > F.col("first_items_at")), ","),
-        _without_brackets(F.col("items_json")),
-        F.when(at == F.col("last_at"), "]}"),
+        F.min("captured_at").alias("first_at"),
+        F.min(F.when(F.col("has_items"), F.col("captured_at"))).alias("first_items_at"),
+        F.max("captured_at").alias("last_at"),
     )
-    pieces = splittable_join(pages, days, ["bronze_name"]).select(
+    pieces = splittable_join(pages, days, ["bronze_name"], "left").select(
         F.col("date_read").cast("string").alias("folder"),
         F.col("bronze_name").alias("file_name"),
         "captured_at",
-        piece.alias("body"),
+        F.when(F.col("pages") == 1, F.col("body")).otherwise(_piece_of_document()).alias("body"),
     )
     documents.write(pieces, order="captured_at")
     return days.select("bronze_name", "pages")

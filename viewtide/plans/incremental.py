@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.operators.latest import greatest_row
-from viewtide.plans.aggregates import monthly_uploads
+from viewtide.plans.aggregates import monthly_uploads, sum_uploads
 from viewtide.plans.flatten import landed_rows
 from viewtide.session import scratch_folder
 from viewtide.sources.dated_table import distinct_dates, read_on
@@ -45,11 +45,7 @@ def add_monthly_counts(counts: KeyedTable, new_readings: DataFrame, through: dat
 
     Counts cannot tell a repeat, so a batch whose date was already reached is skipped, giving false.
     """
-    return counts.upsert(
-        monthly_uploads(new_readings),
-        lambda rows: rows.groupBy(*MONTH_KEYS).agg(F.sum("videos").alias("videos")),
-        batch=through.toordinal(),
-    )
+    return counts.upsert(monthly_uploads(new_readings), sum_uploads, batch=through.toordinal())
 
 
 def channel_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def niches(members: DataFrame) -> DataFrame:
     homes = members.groupBy("channel_id").agg(F.min("phrase").alias("home"))
     edges = splittable_join(members, homes, ["channel_id"]).select(F.col("phrase").alias("a"), F.col("home").alias("b"))
     linked = materialize(connected_components(edges).withColumnRenamed("node", "phrase"))
-    placed = splittable_join(members, linked, ["phrase"], "left").withColumn("component", F.coalesce("component", "phrase"))
+    component = F.coalesce("component", "phrase")
+    placed = splittable_join(members, linked, ["phrase"], "left").withColumn("component", component)
     sizes = placed.groupBy("component").agg(
         F.min("channel_id").alias("niche_id"),
         F.count_distinct("channel_id").alias("niche_channels"),

@@ -107,7 +107,8 @@ def cohort_retention(search: DataFrame) -> DataFrame:
 
 def top_channels_per_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most popular channels for each tracked search phrase."""
-    return most_popular_hits(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "channel_history"))
+    landing = read_table(spark, data_dir, "landing_files")
+    return most_popular_hits(landing, read_table(spark, data_dir, "channel_history"))
 
 
 def search_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: sound_captures, search_hits
 WITH steps AS (
-    SELECT phrase, date_read, file_name, lag(date_read) OVER days AS previous_date, lag(file_name) OVER days AS previous_file
+    SELECT phrase, date_read, file_name,
+           lag(date_read) OVER days AS previous_date, lag(file_name) OVER days AS previous_file
     FROM sound_captures
     WHERE folder = 'search' AND wins_day
     WINDOW days AS (PARTITION BY phrase ORDER BY date_read)

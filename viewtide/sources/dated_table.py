@@ -45,10 +45,11 @@ def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 class DatedTable:
-    """A table that only ever gains files.
+    """A table that only ever gains files, in folders ``date_read=<date>/added_in=<version>``.
 
-    Stored files are never rewritten, so a failed write leaves the table readable, and repeating
-    the write adds exactly the rows that are still missing. There must be one writer at a time.
+    Stored files are never rewritten, and readers only see a version once its write is complete. So
+    a failed write leaves the table as it was, and repeating it adds exactly the rows that are still
+    missing. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,8 +61,8 @@ class DatedTable:
         """Create the table unless it exists.
 
         ``inherited`` names Parquet data of this schema that an earlier system left and no longer
-        changes. It becomes part of the table where it lies. Only dates on which it repeats a row
-        are copied, without the repeats; ``as_is`` skips that check and takes every row as it is.
+        changes. It becomes version 1 where it lies. Only dates on which it repeats a row are
+        copied, without the repeats; ``as_is`` skips that check and takes every row as it is.
         """
         if self.version():
             return
@@ -82,9 +83,14 @@ class DatedTable:
         """The ``through`` of the last merge that gave one, else the earliest possible date."""
         return date.fromisoformat(self._journal.required()["through"] or str(date.min))
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The whole table, or just ``dates``, in which case no other partition is even listed."""
-        return self._read(self._journal.required(), dates)
+    def read(self, dates: Collection[date] | None = None, since: int = 0, until: int | None = None) -> DataFrame:
+        """The rows added after version ``since`` and up to ``until``, by default all there are.
+
+        With ``dates``, no other partition is even listed.
+        """
+        until = self.version() if until is None else until
+        stored = self._stored(self._journal.required(), dates)
+        return stored.where(F.col("added_in").between(since + 1, until)).drop("added_in")
 
     def merge(self, rows: DataFrame, dates: Collection[date] | None = None, through: date | None = None) -> None:
         """Add each distinct row that the table lacks, reading only the dates that ``rows`` touch.
@@ -108,13 +114,14 @@ class DatedTable:
             if name.startswith(_PARTITION_PREFIX)
         }
 
-    def _read(self, state: dict, dates: Collection[date] | None) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
+    def _stored(self, state: dict, dates: Collection[date] | None) -> DataFrame:
+        """All rows on storage with their ``added_in``, including any that a failed write left there."""
+        schema = StructType.fromJson(state["schema"]).add("added_in", "integer")
         parts = []
         if inherited := state["inherited"]:
             in_place = ~read_on([date.fromisoformat(day) for day in inherited["except"]])
-            wanted = in_place if dates is None else in_place & read_on(dates)
-            parts.append(self.spark.read.schema(schema).parquet(inherited["path"]).where(wanted))
+            rows = self.spark.read.schema(schema).parquet(inherited["path"]).withColumn("added_in", F.lit(1))
+            parts.append(rows.where(in_place if dates is None else in_place & read_on(dates)))
         if folders := [folder for day, folder in self._partitions().items() if dates is None or day in dates]:
             parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
         return union_all(parts).select(*schema.names) if parts else empty_table(self.spark, schema)
@@ -128,11 +135,12 @@ class DatedTable:
         return state
 
     def _add_missing(self, rows: DataFrame, dates: Collection[date], state: dict) -> None:
-        new = missing_rows(rows, self._read(state, dates))
+        stored = self._stored(state, dates).drop("added_in")
+        new = missing_rows(rows, stored).withColumn("added_in", F.lit(self.version() + 1))
         if len(dates) > 1:
             # Left as they are, the rows would make every task write a small file for every date.
             new = new.hint("rebalance", "date_read")
         # Jobs share a staging folder unless their attempt ids differ, and one would then commit
         # the files that a killed predecessor left there along with its own.
         writer = new.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.partitionBy("date_read").parquet(self.path)
+        writer.partitionBy("date_read", "added_in").parquet(self.path)

@@ -62,7 +62,8 @@ class KeyedTable:
                 return False
             state["batch"] = batch
         if state["versions"]:
-            with cached(changes):
+            # Adaptive execution does not merge the partitions of a cached result, however small.
+            with cached(changes.coalesce(state["buckets"])) as changes:
                 self._write(fold(self.read_near(changes).select(*changes.columns).unionByName(changes)), state)
         else:
             self._write(fold(changes), state)

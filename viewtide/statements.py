@@ -18,6 +18,7 @@ def _texts() -> dict[str, str]:
 
 
 def names() -> set[str]:
+    """The names of all statements: those of queries, and those that others use."""
     return set(_texts())
 
 

@@ -40,14 +40,16 @@ def _start_upserts(changes: DataFrame, table: KeyedTable, fold: Fold, every: str
     return start(changes, f"{table.path}/_checkpoint", lambda rows, batch: table.upsert(rows, fold, batch), every)
 
 
-def start_popularity(readings: DataFrame, search: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+def start_popularity(
+    readings: DataFrame, search: DataFrame, table: KeyedTable, every: str | None = None
+) -> StreamingQuery:
     """Keep the newest reading and the current title of each channel that the static ``search`` rows know."""
+    titles = materialize(current_titles(search))
 
     def fold(rows: DataFrame) -> DataFrame:
         titled = newest_counters(rows).join(titles, "channel_id")
         return titled.select("channel_id", "channel_title", *COUNTERS, views_per_video())
 
-    titles = materialize(current_titles(search))
     return _start_upserts(readings.select("channel_id", *COUNTERS), table, fold, every)
 
 
@@ -122,16 +124,21 @@ def start_weekly_uploads(readings: DataFrame, table: KeyedTable, every: str | No
         return rows.groupBy(*WEEK_KEY).agg(F.count("video_id").alias("videos"), *span)
 
     def fold_weeks(rows: DataFrame) -> DataFrame:
+        # The list only grows, so of two counts for a week the higher is the newer.
         return rows.groupBy(*WEEK_KEY).agg(F.max("videos").alias("videos"), *span)
 
     def store(rows: DataFrame, batch: int) -> None:
-        with cached(fold_videos(rows)) as videos:
+        with cached(fold_videos(rows).coalesce(table.spark.sparkContext.defaultParallelism)) as videos:
             listed.upsert(videos, fold_videos, batch)
             table.upsert(count_weeks(listed.read_near(videos)), fold_weeks, batch)
 
     at = F.col("published_at")
     changes = readings.where(at.isNotNull()).select(
-        "channel_id", week_start(utc_date(at)).alias("week_start"), "video_id", at.alias("first_upload"), at.alias("last_upload")
+        "channel_id",
+        week_start(utc_date(at)).alias("week_start"),
+        "video_id",
+        at.alias("first_upload"),
+        at.alias("last_upload"),
     )
     table.create(count_weeks(changes).schema)
     return start(changes, f"{table.path}/_checkpoint", store, every)

@@ -1,7 +1,8 @@
 -- uses: distinct_videos
 WITH units AS (
     SELECT channel_id, video_id,
-           regexp_extract(duration, '^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$', ['d', 'h', 'm', 's']) AS unit
+           regexp_extract(duration, '^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$',
+                          ['d', 'h', 'm', 's']) AS unit
     FROM video_history
 ),
 lengths AS (

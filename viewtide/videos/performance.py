@@ -114,9 +114,8 @@ def publish_slots(videos: DataFrame) -> DataFrame:
         )
     )
     norms = grouped_median(known, ["channel_id"], "view_count", "norm")
-    relative = materialize(
-        splittable_join(known, norms, ["channel_id"]).select(*slot, F.try_divide("view_count", "norm").alias("relative"))
-    )
+    to_norm = F.try_divide("view_count", "norm").alias("relative")
+    relative = materialize(splittable_join(known, norms, ["channel_id"]).select(*slot, to_norm))
     sizes = known.groupBy(*slot).agg(F.count("*").alias("videos"), F.count_distinct("channel_id").alias("channels"))
     return sizes.join(grouped_median(relative, slot, "relative", "median_relative_views"), slot, "left")
 

@@ -9,7 +9,7 @@ from viewtide.operators.joins import splittable_join
 from viewtide.operators.set_similarity import similar_sets
 from viewtide.session import materialize
 from viewtide.sources.tables import read_table
-from viewtide.videos.identity import VIDEO
+from viewtide.videos.identity import VIDEO, per_video
 
 FREQUENT_SHARE = Fraction(1, 100)
 MIN_PAIR_VIDEOS = 5
@@ -54,28 +54,35 @@ def frequent_tags(videos: DataFrame, share: Fraction = FREQUENT_SHARE) -> DataFr
     return counts.where(F.col("videos") * share.denominator >= F.col("tagged_videos") * share.numerator)
 
 
-def cooccurring_tags(videos: DataFrame, min_videos: int = MIN_PAIR_VIDEOS) -> DataFrame:
-    """Pairs of tags that share at least ``min_videos`` videos, with their lift over chance.
+def _pairs(lists: DataFrame) -> DataFrame:
+    """``channel_id, tag_a, tag_b, videos`` for the pairs within each video's sorted ``tags``.
 
-    Tags too rare to be in any such pair are dropped before pairing, and a channel's videos with the
-    same tags are paired once, with a weight.
+    A list is cut into tails that start ``PAIR_BLOCK`` tags apart, and a tail pairs only its first
+    block with what follows. Counting equal tails first pairs a channel's standard list just once,
+    and sends the tails of a very long list to different tasks.
     """
-    video_tags = materialize(_marked_video_tags(videos))
-    counts = _tag_counts(video_tags).where(F.col("videos") >= min_videos)
-    lists = (
-        splittable_join(video_tags, counts.select("tag"), ["tag"], "left_semi")
-        .groupBy(*VIDEO)
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    )
     tails = (
         lists.where(F.size("tags") > 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags") - 1, F.lit(PAIR_BLOCK))))
         .groupBy("channel_id", F.slice("tags", "start", F.size("tags")).alias("tail"))
         .agg(F.count("*").alias("videos"))
     )
+    firsts = tails.select("*", F.posexplode(F.slice("tail", 1, PAIR_BLOCK)).alias("place", "tag_a"))
+    later = F.slice("tail", F.col("place") + 2, F.size("tail"))
+    return firsts.select("channel_id", "tag_a", F.explode(later).alias("tag_b"), "videos")
+
+
+def cooccurring_tags(videos: DataFrame, min_videos: int = MIN_PAIR_VIDEOS) -> DataFrame:
+    """Pairs of tags that share at least ``min_videos`` videos, with their lift over chance.
+
+    Only the tags of one video are ever paired, never the videos of a tag, and tags too rare to be
+    in any such pair are dropped first.
+    """
+    video_tags = materialize(_marked_video_tags(videos))
+    counts = _tag_counts(video_tags).where(F.col("videos") >= min_videos)
+    common = splittable_join(video_tags, counts.select("tag"), ["tag"], "left_semi")
     pairs = (
-        tails.select("*", F.posexplode(F.slice("tail", 1, PAIR_BLOCK)).alias("place", "tag_a"))
-        .withColumn("tag_b", F.explode(F.slice("tail", F.col("place") + 2, F.size("tail"))))
+        _pairs(per_video(common, F.sort_array(F.collect_list("tag")).alias("tags")))
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("videos").alias("videos"), F.count_distinct("channel_id").alias("channels"))
         .where(F.col("videos") >= min_videos)

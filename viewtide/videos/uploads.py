@@ -24,7 +24,8 @@ SORT_SPAN_MICROS = MICROS_PER_DAY // 24
 def recent_uploads(videos: DataFrame, search: DataFrame, limit: int = RECENT_UPLOADS) -> DataFrame:
     """The ``limit`` newest videos of each channel that a search has found; undated ones come last."""
     catalog = per_video(videos, first_published(), newest_text("title"))
-    recent = top_per_group(catalog, ["channel_id"], [F.desc_nulls_last("published_at"), "video_id"], limit, "recency_rank")
+    newest_first = [F.desc_nulls_last("published_at"), "video_id"]
+    recent = top_per_group(catalog, ["channel_id"], newest_first, limit, "recency_rank")
     return recent.join(search.select("channel_id").distinct(), "channel_id").select(
         "channel_id", "recency_rank", "video_id", "published_at", "title"
     )
