@@ -3,7 +3,7 @@
 import statistics
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, count, islice, pairwise
 from random import Random
 
 import pytest
@@ -114,15 +114,30 @@ def test_pagerank_equals_that_of_the_listed_edges(hub_groups, broadcast_pools):
     assert_rows(scores, pagerank_by_edges(memberships, 5, 0.85))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)])
-def test_similar_sets_misses_no_pair(threshold):
-    random = Random(5)
-    sets = {owner: {0, *random.sample(range(14), random.randrange(9))} for owner in range(60)}
-    sets |= {60: set(range(100, 400)), 61: set(range(200, 500)), 62: {7, 90}, 63: {7, 90}, 64: {7, 90}}
+def assert_finds_all_similar(sets: dict[int, set], threshold: Fraction, min_size: int) -> None:
     members = frame("owner int, item int", [(owner, item) for owner, items in sets.items() for item in items])
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
-        for a, b in combinations([owner for owner in sets if len(sets[owner]) >= 2], 2)
+        for a, b in combinations([owner for owner in sets if len(sets[owner]) >= min_size], 2)
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
     ]
-    assert_rows(similar_sets(members, threshold, min_size=2), expected)
+    assert_rows(similar_sets(members, threshold, min_size), expected)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)], ids=str)
+def test_similar_sets_misses_no_pair(threshold):
+    random = Random(5)
+    sets = {owner: {0, *random.sample(range(14), random.randrange(9))} for owner in range(60)}
+    sets |= {60: set(range(100, 400)), 61: set(range(200, 500)), 62: {7, 90}, 63: {7, 90}, 64: {7, 90}}
+    assert_finds_all_similar(sets, threshold, min_size=2)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2)], ids=str)
+def test_similar_sets_finds_pairs_that_only_just_qualify_by_their_commonest_items(threshold):
+    unused_items, sets = count(), []
+    for shared in range(1, 70):
+        unshared = int(shared / threshold) - shared
+        for in_first in {0, unshared // 3, unshared // 2}:
+            both = set(islice(unused_items, shared))
+            sets += [both | set(islice(unused_items, own)) for own in (in_first, unshared - in_first)]
+    assert_finds_all_similar(dict(enumerate(sets)), threshold, min_size=1)

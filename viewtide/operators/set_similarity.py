@@ -1,8 +1,13 @@
-"""An exact Jaccard self-join by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+"""An exact Jaccard self-join that compares few pairs and misses none.
 
-With the items of every set ordered from rare to common, two similar sets must share an item near
-the front of both. Only such pairs are compared, so common items bring no candidates, yet no pair
-is missed. Sets stay rows throughout and are never gathered into arrays.
+Two filters pick the pairs whose items are then counted. Sets stay rows throughout and are never
+gathered into arrays.
+
+* With the items of every set ordered from rare to common, two similar sets must share several near
+  the front of both (the extended prefix filter of Wang, Li and Feng, SIGMOD 2012). Sets meet only
+  under a *signature* of two such items, so neither a common item nor a single rare one pairs them up.
+* Each item flips one bit of its set's *bitmap*, so two sets differ in at least as many items as
+  their bitmaps do in bits (Sandes, Teodoro and Melo, Information Systems 2020).
 """
 
 from fractions import Fraction
@@ -15,6 +20,7 @@ from viewtide.operators.ranking import DIGIT_BITS, competition_rank
 from viewtide.session import materialize
 
 _FREQUENCY_BITS = 8
+_BITMAP_WORDS = 4
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -26,18 +32,15 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     members = materialize(members)
-    # Owners of the same items get the same 128-bit set id, so copies are searched for only once.
-    set_id = F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in (1, 2)))
-    owners = materialize(
-        members.groupBy("owner").agg(set_id.alias("set"), F.count("*").alias("size")).where(F.col("size") >= min_size)
-    )
-    items = splittable_join(members, owners, ["owner"]).select("set", "size", "item").distinct()
-    ordered = materialize(_order_by_rarity(items))
+    owners = materialize(_describe_sets(members).where(F.col("size") >= min_size))
+    ordered = materialize(_order_by_rarity(splittable_join(members, owners, ["owner"]).drop("owner").distinct()))
+    candidates = _candidates(materialize(_signatures(ordered, threshold)), threshold)
 
-    overlaps = _count_shared(_candidates(ordered, threshold), ordered)
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    matches = overlaps.where(_reaches(F.col("shared"), threshold, either)).select(
-        "set_a", "set_b", "shared", (F.col("shared") / either).alias("jaccard")
+    matches = (
+        _count_shared(candidates, ordered)
+        .where(_reaches(F.col("shared"), threshold, either))
+        .select("set_a", "set_b", "shared", (F.col("shared") / either).alias("jaccard"))
     )
     return _owner_pairs(matches, owners)
 
@@ -47,9 +50,18 @@ def _reaches(count: Column, share: Fraction, total: Column) -> Column:
     return count * share.denominator >= total * share.numerator
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    """``rows`` as one side of a self-join: every column but ``item`` gets the suffix."""
-    return rows.withColumnsRenamed({column: f"{column}_{side}" for column in rows.columns if column != "item"})
+def _side(rows: DataFrame, side: str, key: str | None = None) -> DataFrame:
+    """``rows`` as one side of a self-join: every column but ``key`` gets the suffix."""
+    return rows.withColumnsRenamed({column: f"{column}_{side}" for column in rows.columns if column != key})
+
+
+def _describe_sets(members: DataFrame) -> DataFrame:
+    """Each owner's ``size``, ``bitmap`` and a 128-bit ``set`` id, by which copies are searched for only once."""
+    set_id = F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in (1, 2)))
+    bit = f"pmod(hash(item), {64 * _BITMAP_WORDS})"
+    words = (F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit}), 0))") for word in range(_BITMAP_WORDS))
+    bitmap = F.array(*words).alias("bitmap")
+    return members.groupBy("owner").agg(set_id.alias("set"), F.count("*").alias("size"), bitmap)
 
 
 def _order_by_rarity(items: DataFrame) -> DataFrame:
@@ -63,19 +75,56 @@ def _order_by_rarity(items: DataFrame) -> DataFrame:
     rated = splittable_join(items, frequencies, ["item"]).withColumn("rarity", rarity)
     return (
         competition_rank(rated, ["set"], "rarity", "place", bits=DIGIT_BITS)
-        .where(F.col("sets") > 1)
-        .select("set", "size", "item", (F.col("size") - F.col("place") + 1).alias("left"))
+        .where("sets > 1")
+        .selectExpr("set", "size", "bitmap", "item", "size - place + 1 AS left")
     )
 
 
-def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets, the smaller as ``a``, that share an item early enough to still reach ``threshold``."""
-    of_both_sizes = threshold / (1 + threshold)
-    smaller = ordered.where(_reaches(F.col("left"), 2 * of_both_sizes, F.col("size")))
-    larger = ordered.where(_reaches(F.col("left"), threshold, F.col("size")))
+def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's signatures. A similar pair has one in common that the smaller set marks ``as_smaller``.
+
+    Items are hashed into ``classes``, of which there are fewer than the pair must share. So two of
+    its first ``classes + 1`` shared items are in one class, and only such items need pairing up.
+    Larger sets take more classes, which keeps the signatures per item constant. The smaller set
+    decides how many, so each set signs for all sizes that a smaller partner can have. Where one
+    shared item may be enough, there are no classes and an item is a signature by itself.
+    """
+    of_smaller = 2 * threshold / (1 + threshold)
+    size, classes = F.col("size"), F.col("classes")
+
+    def level(share: Fraction) -> Column:
+        must_share = F.ceil(size * share.numerator / share.denominator)
+        return F.when(must_share > 1, F.greatest(F.log2(must_share).cast("int") - 1, F.lit(1))).otherwise(0)
+
+    fronts = (
+        ordered.withColumn("level", F.explode(F.sequence(level(threshold * of_smaller), level(of_smaller))))
+        .withColumn("classes", F.expr("shiftleft(1L, level) div 2"))
+        .where(_reaches(F.col("left") + classes, threshold, size))
+        .withColumn("class", F.pmod(F.hash("item"), F.greatest(classes, F.lit(1))))
+    )
+    partners = fronts.selectExpr("set", "level", "class", "item AS other", "left AS other_left")
+    is_early = _reaches(F.least("left", "other_left") + classes, of_smaller, size)
     return (
-        blocked_join(_side(smaller, "a"), _side(larger, "b"), ["item"])
-        .where(_reaches(F.least("left_a", "left_b"), of_both_sizes, F.col("size_a") + F.col("size_b")))
+        fronts.join(partners, ["set", "level", "class"])
+        .where("if(classes = 0, item = other, item < other)")
+        .select(
+            F.xxhash64("level", "item", "other").alias("signature"),
+            "set",
+            "size",
+            "bitmap",
+            (is_early & (F.col("level") == level(of_smaller))).alias("as_smaller"),
+        )
+    )
+
+
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets, the smaller as ``a``, with a common signature and bitmaps that are near enough."""
+    smaller, larger = _side(signatures.where("as_smaller"), "a", "signature"), _side(signatures, "b", "signature")
+    differing = F.expr(" + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(_BITMAP_WORDS)))
+    both_sizes = F.col("size_a") + F.col("size_b")
+    return (
+        blocked_join(smaller, larger, ["signature"])
+        .where(_reaches(both_sizes - differing, threshold, both_sizes + differing))
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
@@ -85,24 +134,19 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 def _count_shared(candidates: DataFrame, ordered: DataFrame) -> DataFrame:
     """Add to each candidate pair the exact number of ``shared`` items, by looking up those of the smaller set."""
     items = ordered.select("set", "item")
-    of_smaller = splittable_join(candidates, _side(items, "a"), ["set_a"])
-    of_both = splittable_join(of_smaller, _side(items, "b"), ["set_b", "item"], "left_semi")
+    of_smaller = splittable_join(candidates, _side(items, "a", "item"), ["set_a"])
+    of_both = splittable_join(of_smaller, _side(items, "b", "item"), ["set_b", "item"], "left_semi")
     return of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
 
 
 def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of their owners, and add the owners of one and the same set."""
-    copies = owners.groupBy("set", "size").count().where(F.col("count") > 1)
+    copies = owners.groupBy("set", "size").count().where("count > 1")
     identical = copies.selectExpr("set AS set_a", "set AS set_b", "size AS shared", "double(1) AS jaccard")
-    owners = owners.drop("size")
+    owners = owners.select("owner", "set")
     half_named = splittable_join(_side(owners, "a"), matches.unionByName(identical), ["set_a"])
     return (
         blocked_join(_side(owners, "b"), half_named, ["set_b"])
-        .where((F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b")))
-        .select(
-            F.least("owner_a", "owner_b").alias("owner_a"),
-            F.greatest("owner_a", "owner_b").alias("owner_b"),
-            "shared",
-            "jaccard",
-        )
+        .where("set_a != set_b OR owner_a < owner_b")
+        .selectExpr("least(owner_a, owner_b) AS owner_a", "greatest(owner_a, owner_b) AS owner_b", "shared", "jaccard")
     )
