@@ -105,15 +105,21 @@ def pagerank_by_edges(memberships: set, iterations: int, damping: float) -> list
     return [(node, len(near[node]), scores[node]) for node in groups]
 
 
-@pytest.mark.parametrize(("hub_groups", "broadcast_pools"), [(32, 10_000), (3, 0)])
-def test_pagerank_equals_that_of_the_listed_edges(hub_groups, broadcast_pools):
+@pytest.mark.parametrize(("max_seats", "broadcast_pools"), [(32, 10_000), (3, 0)])
+def test_pagerank_equals_that_of_the_listed_edges(max_seats, broadcast_pools):
     random = Random(4)
     memberships = {(node, random.choice([0, random.randrange(12)])) for node in range(40) for _ in range(node % 9 + 1)}
     memberships |= {(100, 50), (101, 60), (101, 61), (101, 62), (101, 63)}
-    scores = shared_group_pagerank(frame("node int, group int", memberships), 5, 0.85, hub_groups, broadcast_pools)
+    scores = shared_group_pagerank(frame("node int, group int", memberships), 5, 0.85, max_seats, broadcast_pools)
     assert_rows(scores, pagerank_by_edges(memberships, 5, 0.85))
 
 
+def test_pagerank_does_not_list_the_billions_of_links_in_a_large_group(spark):
+    memberships = spark.range(50_000).selectExpr("id AS node", "explode(array(-1, id div 5)) AS group")
+    scores = shared_group_pagerank(memberships, 1, 0.85, max_seats=1)
+    assert_rows(scores.groupBy("neighbours").agg(F.count("*"), F.max("score")), [(49_999, 50_000, 1 / 50_000)])
+
+
 def assert_finds_all_similar(sets: dict[int, set], threshold: Fraction, min_size: int) -> None:
     members = frame("owner int, item int", [(owner, item) for owner, items in sets.items() for item in items])
     expected = [

@@ -22,6 +22,7 @@ from viewtide.sources.landing import read_landing
 from viewtide.sources.named_files import NamedFiles
 from viewtide.sources.published_table import PublishedTable
 from viewtide.sources.watermarks import EPOCH, WatermarkStore, landed_watermarks, parse_watermark
+from viewtide.streaming.runner import stream_landing
 
 DATED = "name string, tags array<string>, date_read date"
 COUNTS = "name string, total bigint"
@@ -239,8 +240,20 @@ class TestNamedFiles:
         assert rows_of(store.read(), "file_name") == [("kept.json",), ("lost.json",)]
         assert rows_of(store.read().where("file_name LIKE 'k%'"), "body") == [("é\r\n",)]
 
+    def test_files_that_cannot_be_opened_are_an_error_and_not_empty(self, spark, tmp_path, monkeypatch):
+        store = NamedFiles(spark, str(tmp_path))
+        store.write(frame(FILES, [("one", "file", "real")]))
+        with monkeypatch.context() as patch:
+            patch.setattr(NamedFiles, "is_packed", True)
+            store.write(frame(FILES, [("one", "row", "packed")]))
+            with pytest.raises(PySparkException, match="no file system"):
+                store.read().collect()
+        assert rows_of(store.read(), "body") == [("packed",), ("real",)]
+
 
 def test_a_missing_landing_area_is_an_error_but_missing_folders_are_empty(spark, tmp_path):
     assert read_landing(spark, str(tmp_path)).isEmpty()
-    with pytest.raises(FileNotFoundError):
-        read_landing(spark, str(tmp_path / "misspelt"))
+    for read in (read_landing, stream_landing):
+        for name in ("misspelt", "misspelt.parquet"):
+            with pytest.raises(FileNotFoundError):
+                read(spark, str(tmp_path / name))

@@ -4,22 +4,24 @@ A group of n nodes stands for n squared edges. Values travel through *pools* ins
 pays into a few pools and draws on a few, with a sign, such that what it draws is exactly the sum
 over its distinct neighbours.
 
-* A node draws on the pool of each of its groups, and takes its own value off again.
+* A node has a *seat* in each of its groups. It draws on their pools, and takes its own value off.
 * That counts a neighbour once per shared group. With all groups ordered from large to small, the
   members of a group that have the same earlier groups form a *cohort*, and a node takes off every
   cohort that shares an earlier group with it. Each neighbour is left in the first shared group
   only. The largest group has no cohorts, the next at most one, and so on.
-* A *hub* is in too many groups to spell out its cohorts, so its links are listed one by one.
+* A node in very many groups has seats in only the largest of them. The neighbours that its small
+  groups bring beyond those are listed one by one, so none is lost.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.joins import blocked_join, splittable_join
+from viewtide.operators.ranking import top_per_group
 from viewtide.operators.unions import union_all
 from viewtide.session import materialize
 
-HUB_GROUPS = 32
+MAX_SEATS = 32
 ITERATIONS_PER_CHECKPOINT = 4
 # A pool's total is a row of 24 bytes. Up to this many are broadcast, and more are joined by a shuffle.
 BROADCAST_POOLS = 500_000
@@ -32,15 +34,15 @@ def shared_group_pagerank(
     memberships: DataFrame,
     iterations: int,
     damping: float,
-    hub_groups: int = HUB_GROUPS,
+    max_seats: int = MAX_SEATS,
     broadcast_pools: int = BROADCAST_POOLS,
 ) -> DataFrame:
     """``node, neighbours, score`` from distinct, non-null rows of ``node, group``.
 
     Scores start out equal and always add up to 1; nodes without neighbours spread theirs over all.
-    ``hub_groups`` and ``broadcast_pools`` only choose between exact methods.
+    ``max_seats`` and ``broadcast_pools`` only choose between exact methods.
     """
-    flows = materialize(_flows(materialize(memberships), hub_groups))
+    flows = materialize(_flows(materialize(memberships), max_seats))
     pays, draws = flows.where(F.col("sign") == _PAYS).drop("sign"), flows.where(F.col("sign") != _PAYS)
     few_pools = pays.select("pool").distinct().count() <= broadcast_pools
     total, signed_total = F.sum("value").alias("value"), F.sum(F.col("sign") * F.col("value")).alias("value")
@@ -80,23 +82,23 @@ def _flow(nodes: DataFrame, pool: Column, *signs: int) -> DataFrame:
     return nodes.select("node", pool.alias("pool"), F.explode(F.lit(list(signs))).alias("sign"))
 
 
-def _flows(memberships: DataFrame, hub_groups: int) -> DataFrame:
+def _flows(memberships: DataFrame, max_seats: int) -> DataFrame:
     """Rows of ``node, pool, sign`` for every pool that a node pays into, adds or takes off."""
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    nodes = memberships.groupBy("node").agg((F.count("*") > hub_groups).alias("is_hub"))
-    members = materialize(splittable_join(splittable_join(memberships, sizes, ["group"]), nodes, ["node"]))
+    sized = splittable_join(memberships, memberships.groupBy("group").count(), ["group"])
+    nodes = materialize(
+        top_per_group(sized, ["node"], [F.desc("count"), "group"], max_seats, "place")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("seats"))
+    )
     without_itself = _flow(nodes, _pool("own", "node"), _PAYS, _TAKES_OFF)
-    return union_all([without_itself, *_group_flows(members.where("NOT is_hub")), *_hub_flows(members)])
+    listed = _flow(_unseated_links(memberships, nodes), _pool("own", "other"), _ADDS)
+    return union_all([without_itself, *_seated_flows(nodes), listed])
 
 
-def _group_flows(members: DataFrame) -> list[DataFrame]:
-    """The flows by which each of these nodes sums up, once each, all that share a group with it."""
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    seats = materialize(
-        members.groupBy("node")
-        .agg(largest_first.alias("groups"))
-        .select("node", "groups", F.posexplode("groups").alias("place", "group"))
-        .select("node", "group", F.slice("groups", 1, "place").alias("earlier"))
+def _seated_flows(nodes: DataFrame) -> list[DataFrame]:
+    """The flows by which a node sums up, once each, all nodes with a seat beside one of its own."""
+    seats = nodes.select("node", "seats", F.posexplode("seats").alias("place", "group")).select(
+        "node", "group", F.slice("seats", 1, "place").alias("earlier")
     )
     in_cohorts = seats.where(F.size("earlier") > 0).withColumn("cohort", _pool("cohort", "group", "earlier"))
     cohorts = in_cohorts.select("group", "cohort", F.explode("earlier").alias("shared")).distinct()
@@ -109,12 +111,9 @@ def _group_flows(members: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _hub_flows(members: DataFrame) -> list[DataFrame]:
-    """The flows along links with a hub: it sums up all nodes near it, and the others among them add it."""
-    hubs = members.where("is_hub").select("group", F.col("node").alias("hub"))
-    links = blocked_join(members.drop("size"), hubs, ["group"]).select("node", "is_hub", "hub").distinct()
-    return [
-        _flow(links, _pool("near", "hub"), _PAYS),
-        _flow(hubs.select("hub").distinct().toDF("node"), _pool("near", "node"), _ADDS),
-        _flow(links.where("NOT is_hub"), _pool("own", "hub"), _ADDS),
-    ]
+def _unseated_links(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, other``, in both directions, for the neighbours that have no seats in a common group."""
+    members = splittable_join(memberships, nodes, ["node"])
+    unseated = members.where("NOT array_contains(seats, group)").selectExpr("group", "node AS other", "seats AS others")
+    links = blocked_join(members, unseated, ["group"]).where(~F.arrays_overlap("seats", "others"))
+    return links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))").distinct()

@@ -11,8 +11,10 @@ from viewtide.operators.growth import daily_views, latest_growth
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.latest import rows_on_latest_date
 
+# The silver columns that the aggregates use: of a search row, a channel reading and a video reading.
 PROFILE = ("channel_title", "description", "publish_time", "published_at", "thumbnail_url")
 READING = ("subscriber_count", "video_count", "view_count", "topic_categories", "topic_ids")
+UPLOAD_COLUMNS = ("channel_id", "channel_title", "title", "published_at")
 
 
 def with_profiles(rows: DataFrame, search: DataFrame) -> DataFrame:

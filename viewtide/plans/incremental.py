@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.operators.latest import greatest_row
-from viewtide.plans.aggregates import monthly_uploads, sum_uploads
+from viewtide.plans.aggregates import UPLOAD_COLUMNS, monthly_uploads, sum_uploads
 from viewtide.plans.flatten import landed_rows
-from viewtide.session import scratch_folder
+from viewtide.session import materialize, scratch_folder
 from viewtide.sources.dated_table import distinct_dates, read_on
 from viewtide.sources.keyed_table import KeyedTable
 from viewtide.sources.tables import read_table
@@ -65,12 +65,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     videos = read_table(spark, data_dir, "video_history")
     dates = distinct_dates(videos)
     settled, new_days = dates[:-REFRESHED_DAYS], dates[-REFRESHED_DAYS:]
+    # The history need not be partitioned by date, so the new days are set apart in one pass.
+    arrivals = materialize(videos.where(read_on(new_days)).select("date_read", *UPLOAD_COLUMNS))
 
     counts = KeyedTable(spark, scratch_folder(spark, "monthly_counts"), MONTH_KEYS)
     add_monthly_counts(counts, videos.where(~read_on(new_days)), max(settled, default=date.min))
     before = counts.read().withColumnRenamed("videos", "videos_before")
     for day in new_days + new_days[-1:]:
-        add_monthly_counts(counts, videos.where(read_on([day])), day)
+        add_monthly_counts(counts, arrivals.where(read_on([day])), day)
 
     both = before.unionByName(counts.read(), allowMissingColumns=True).fillna(0, ["videos_before", "videos"])
     return both.groupBy(*MONTH_KEYS).agg(*(F.sum(name).alias(name) for name in ("videos_before", "videos")))

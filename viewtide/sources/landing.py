@@ -37,10 +37,9 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is the parent of the folders search, channels and videos, or a table into which an
     upstream job packs them. The table spares Spark the listing of very many small files.
     """
+    storage.require(spark, path)
     if is_table(path):
         return spark.read.schema(TABLES["landing_files"]).parquet(path)
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"no landing area at {path}")
     folders = [f"{path}/{kind}" for kind in KINDS if storage.exists(spark, f"{path}/{kind}")]
     if not folders:
         return empty_table(spark, TABLES["landing_files"])

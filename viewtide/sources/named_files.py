@@ -62,8 +62,11 @@ class NamedFiles:
         # Spark sizes tasks by the bytes of the index, which say nothing of the work behind them.
         tasks = max(self.spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_TASK)
         files = first_per_group(entries.repartition(tasks, *_PLACE), _PLACE, [F.desc("written_at")])
-        body = F.col("body") if self.is_packed else _file_reader(self._arrow_uri)(_relative_path()).cast("string")
-        return files.select(*_PLACE, "source", body.alias("body"))
+        if self.is_packed:
+            opened = F.raise_error(f"{self.root} holds files, but Arrow has no file system to open them with")
+        else:
+            opened = _file_reader(self._arrow_uri)(F.when(F.isnull("body"), _relative_path()))
+        return files.select(*_PLACE, "source", F.coalesce("body", opened.cast("string")).alias("body"))
 
     def write(self, files: DataFrame, order: str | None = None) -> None:
         """Write each row's ``body`` unchanged as ``folder/file_name``. A null body is an empty file.
@@ -141,7 +144,7 @@ def _file_writer(uri: str) -> Callable[[Iterator[pyarrow.RecordBatch]], Iterator
 
 
 def _file_reader(uri: str) -> Callable[[Column], Column]:
-    """A column function from a file's relative path to its bytes."""
+    """A column function from a file's relative path to its bytes; null for null."""
 
     def read_files(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -153,6 +156,6 @@ def _file_reader(uri: str) -> Callable[[Column], Column]:
         for paths in batches:
             for start in range(0, len(paths), FILES_PER_ARROW_BATCH):
                 few = paths.slice(start, FILES_PER_ARROW_BATCH).to_pylist()
-                yield pyarrow.array([content(path) for path in few], pyarrow.binary())
+                yield pyarrow.array([path and content(path) for path in few], pyarrow.binary())
 
     return F.arrow_udf(read_files, "binary")

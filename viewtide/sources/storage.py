@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` exists, so that a misspelt input is not taken for an empty one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside ``path``; none if it does not exist. Not for folders of data files."""
     system, location = _locate(spark, path)

@@ -5,24 +5,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from viewtide.schemas import TABLES
+from viewtide.schemas import KINDS, TABLES
 from viewtide.session import concurrently
+from viewtide.sources import storage
 from viewtide.sources.landing import BINARY_FILE_SCHEMA, file_rows, is_table
 from viewtide.sources.tables import table_path
 
 FILES_PER_BATCH = 10_000
 
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+def _file_stream(spark: SparkSession, pattern: str, form: str, schema: str, files_per_batch: int) -> DataFrame:
     # By default Spark ignores a file that is a week older than the newest it has seen.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-    return spark.readStream.schema(schema).options(**options)
+    return spark.readStream.format(form).schema(schema).options(**options).load(pattern)
 
 
 def _stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+    storage.require(spark, path)
     # The braces make the path a pattern, which unlike a plain path may name a single file too.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return _reader(spark, schema, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+    return _file_stream(spark, f"{parent}{slash}{{{name}}}", "parquet", schema, files_per_batch)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -31,10 +33,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def stream_landing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """What ``read_landing`` reads, as a stream that goes on with the files that arrive later."""
+    """What ``read_landing`` reads, as a stream that goes on with the files that arrive later.
+
+    A file is read once, so it must be complete by the time it gets its name.
+    """
     if is_table(path):
         return _stream_parquet(spark, path, TABLES["landing_files"], files_per_batch)
-    return file_rows(_reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(path))
+    storage.require(spark, path)
+    folders = f"{path}/{{{','.join(KINDS)}}}"
+    return file_rows(_file_stream(spark, folders, "binaryFile", BINARY_FILE_SCHEMA, files_per_batch))
 
 
 def start(
