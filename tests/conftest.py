@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # viewfs://disk/data is storage that Hadoop can reach and Arrow cannot.
         "spark.hadoop.fs.viewfs.mounttable.disk.link./data": tmp_path_factory.mktemp("mounted").as_uri(),
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for every task that fails.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,8 +6,9 @@ import pytest
 
 from tests.compare import rows_of
 from tests.samples import capture, channel_item, channel_row, land, search_item, write_tables
-from viewtide.catalog import QUERIES
+from viewtide.catalog import QUERIES, REPORTS, report_inputs
 from viewtide.cli import main
+from viewtide.schemas import KINDS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -55,6 +56,23 @@ def test_from_earlier_tables_and_a_streamed_landing_table_to_gold(spark, tmp_pat
     assert rows_of(spark.table("taken_over.growing_channels"), "daily_views_grow") == [(7.0,)]
 
 
+def test_a_report_reads_silver_and_landing(spark, tmp_path, run):
+    tables = write_tables(tmp_path / "tables", channel_history=[channel_row("a", 1, view_count=10)])
+    landing = land(tmp_path / "landing", [capture("search", 2, [search_item("a")])])
+    run("init", "--lake", tmp_path / "lake", "--tables", tables)
+    report = ("report", "top_channels_per_phrase", "--lake", tmp_path / "lake", "--output", tmp_path / "top")
+    with pytest.raises(SystemExit, match="needs --landing"):
+        run(*report)
+    run(*report, "--landing", landing)
+    assert rows_of(spark.read.parquet(str(tmp_path / "top")), "phrase", "view_count") == [("made-up", 10)]
+
+
+def test_every_report_is_what_its_query_calls_and_has_known_inputs():
+    for name, report in REPORTS.items():
+        assert report.__name__ in QUERIES[name].__code__.co_names
+        assert report_inputs(name) and set(report_inputs(name)) <= {*KINDS, "landing", "playlist_items"}
+
+
 def test_queries_are_listed_and_shown(sample_dir, run):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)
     assert "days_stale" in run("query", "latest_snapshot", "--tables", sample_dir)

@@ -1,11 +1,13 @@
 """The stored forms: what they read back, and what a failed write leaves behind."""
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tests.awkward import TEXTS
 from tests.compare import assert_rows, files_under, rows_of
-from tests.samples import PLANTED_FAILURE, capture, day, failing, frame, land
+from tests.samples import PLANTED_FAILURE, capture, configured, day, failing, frame, land
 from viewtide.sources.csv_copy import read_csv, write_csv
 from viewtide.sources.dated_table import DatedTable
 from viewtide.sources.journal import Journal
@@ -189,6 +191,12 @@ class TestPublishedTable:
             table.publish(failing(frame(COUNTS, [("new", 2)]), "name"))
         self.assert_all_forms(table, [("old", 1)])
 
+    def test_a_catalog_table_with_other_columns_is_not_taken_over(self, table):
+        other = replace(table, folder=f"{table.folder}/other", schema="label string, total bigint")
+        with pytest.raises(ValueError, match="other columns"):
+            other.publish(frame(other.schema, [("new", 2)]))
+        self.assert_all_forms(table, [("old", 1)])
+
     def test_the_copy_is_plain_csv_in_the_order_of_the_table(self, table):
         table.publish(frame(COUNTS, [("low", -1), ("unknown", None), ('high, "very"\nmuch', 9)]))
         rows = []
@@ -232,6 +240,18 @@ class TestNamedFiles:
         whole = "".join(f"{place}," for place in range(12_000))
         assert rows_of(store.read(), "file_name", "body") == [("a", whole), ("b", whole)]
 
+    def test_a_task_that_dies_halfway_is_repeated_without_harm(self, spark, store):
+        def die_on_first_attempt(batches):
+            for batch in batches:
+                yield batch
+                if TaskContext.get().attemptNumber() == 0:
+                    raise OSError(PLANTED_FAILURE)
+
+        files = spark.range(0, 40, 1, 2).selectExpr("'one' AS folder", "string(id) AS file_name", "hex(id) AS body")
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+            store.write(files.mapInArrow(die_on_first_attempt, FILES))
+        assert_rows(store.read().drop("source"), rows_of(files))
+
     def test_files_are_real_and_only_opened_when_needed(self, spark, tmp_path):
         store = NamedFiles(spark, str(tmp_path))
         store.write(frame(FILES, [("one", "kept.json", "é\r\n"), ("one", "lost.json", "x")]))

@@ -1,7 +1,5 @@
 """Checks for what silver is missing: columns that have gone empty, and uploads that were never captured."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from viewtide.sources.tables import read_history, read_table
 from viewtide.videos.identity import dated_videos
 
 
-def null_rates(silver: Mapping[str, DataFrame]) -> DataFrame:
+def null_rates(search: DataFrame, channels: DataFrame, videos: DataFrame) -> DataFrame:
     """Per kind, date and column: the share of nulls, and that share over all earlier dates.
 
     Flattening turns a renamed or retyped field into nulls without failing. This is where it shows.
@@ -23,6 +21,7 @@ def null_rates(silver: Mapping[str, DataFrame]) -> DataFrame:
         counted = rows.groupBy("date_read").agg(F.count("*").alias("row_count"), *nulls)
         return counted.unpivot(["date_read", "row_count"], columns, "column_name", "null_count")
 
+    silver = {"search": search, "channels": channels, "videos": videos}
     earlier = Window.partitionBy("kind", "column_name").orderBy("date_read").rowsBetween(Window.unboundedPreceding, -1)
     return stack({kind: per_column(rows) for kind, rows in silver.items()}, "kind").select(
         "kind",
@@ -65,7 +64,7 @@ def uploads_against_counter(channels: DataFrame, videos: DataFrame) -> DataFrame
 
 def silver_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every silver column on every date, beside its share before."""
-    return null_rates(read_history(spark, data_dir))
+    return null_rates(**read_history(spark, data_dir))
 
 
 def upload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

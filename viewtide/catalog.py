@@ -1,5 +1,6 @@
-"""Every ready-made query by name. Each takes a session and the folder of input tables."""
+"""Every ready-made query by name."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtide.audits import completeness, consistency, landing, payloads
 from viewtide.channels import profiles, series, standings
 from viewtide.models import categories, expected_views, forecast, segments
-from viewtide.plans import bronze, dashboard, envelopes, flatten, gold, incremental, nightly, silver
+from viewtide.plans import aggregates, bronze, dashboard, envelopes, flatten, gold, incremental, nightly, silver
 from viewtide.search import network, positions
 from viewtide.streaming import ingest, live_tables
 from viewtide.videos import changes, performance, regions, sketches, tags, uploads
 
-_FUNCTIONS = (
+# Queries that run, or preview, a job of the lakehouse.
+_JOBS = (
     bronze.landing_to_bronze,
     bronze.advance_watermarks,
     bronze.incremental_batch,
@@ -41,60 +43,74 @@ _FUNCTIONS = (
     incremental.channel_current_upsert,
     incremental.gold_incremental_refresh,
     dashboard.dashboard_panels,
-    landing.file_lineage,
     landing.quarantine_landing_files,
-    landing.missed_late_files,
-    payloads.schema_drift_report,
-    payloads.count_parse_audit,
-    consistency.cross_table_audit,
-    consistency.capture_lookup_chain,
-    consistency.linked_keys,
-    completeness.silver_null_rates,
-    completeness.upload_coverage,
-    profiles.enrich_snapshots,
-    profiles.channel_profile_versions,
-    series.channel_daily_growth,
-    series.channel_series_filled,
-    series.channel_view_anomalies,
-    series.growing_channels_snapshot,
-    standings.latest_snapshot,
-    standings.channel_leaderboard,
-    standings.topic_popularity,
-    standings.channel_scorecard,
-    uploads.last_n_uploads,
-    uploads.uploads_month_distinct,
-    uploads.uploads_isoweek,
-    uploads.upload_cadence,
-    uploads.upload_view_lift,
-    performance.top_videos_per_channel,
-    performance.growing_videos,
-    performance.view_decay,
-    performance.engagement_by_length,
-    performance.publish_time_performance,
-    changes.video_change_log,
-    regions.region_restrictions,
-    tags.approx_frequent_tags,
-    tags.tag_pairs,
-    tags.similar_channels,
-    sketches.approx_distinct_videos,
-    sketches.approx_view_quantiles,
-    positions.top_channels_per_phrase,
-    positions.search_position_changes,
-    positions.search_presence_spells,
-    positions.search_retention,
-    network.channel_niches,
-    network.channel_centrality,
-    network.phrase_yield,
     ingest.stream_ingest,
     live_tables.stream_pop_channels,
     live_tables.stream_growing_channels,
     live_tables.stream_video_catalog,
     live_tables.stream_run_completeness,
     live_tables.stream_uploads_week,
-    forecast.forecast_channel_views,
-    expected_views.predict_video_views,
-    categories.classify_video_category,
-    segments.channel_segments,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {query.__name__: query for query in _FUNCTIONS}
+# Queries that only read, each with the function of DataFrames that it calls.
+_REPORTS = {
+    landing.file_lineage: landing.lineage,
+    landing.missed_late_files: landing.never_copied,
+    payloads.schema_drift_report: payloads.field_inventory,
+    payloads.count_parse_audit: payloads.count_outcomes,
+    consistency.cross_table_audit: consistency.daily_agreement,
+    consistency.capture_lookup_chain: consistency.lookup_chain,
+    consistency.linked_keys: consistency.linked_videos,
+    completeness.silver_null_rates: completeness.null_rates,
+    completeness.upload_coverage: completeness.uploads_against_counter,
+    profiles.enrich_snapshots: aggregates.enriched_readings,
+    profiles.channel_profile_versions: profiles.profile_versions,
+    series.channel_daily_growth: series.growth_series,
+    series.channel_series_filled: series.filled_series,
+    series.channel_view_anomalies: series.view_anomalies,
+    series.growing_channels_snapshot: aggregates.channel_growth,
+    standings.latest_snapshot: standings.latest_readings,
+    standings.channel_leaderboard: standings.leaderboard,
+    standings.topic_popularity: standings.topic_totals,
+    standings.channel_scorecard: standings.scorecard,
+    uploads.last_n_uploads: uploads.recent_uploads,
+    uploads.uploads_month_distinct: uploads.videos_per_month,
+    uploads.uploads_isoweek: uploads.videos_per_iso_week,
+    uploads.upload_cadence: uploads.cadence,
+    uploads.upload_view_lift: uploads.view_lift,
+    performance.top_videos_per_channel: performance.most_viewed,
+    performance.growing_videos: performance.fastest_growing,
+    performance.view_decay: performance.gain_by_age,
+    performance.engagement_by_length: performance.engagement,
+    performance.publish_time_performance: performance.publish_slots,
+    changes.video_change_log: changes.change_feed,
+    regions.region_restrictions: regions.blocked_by_region,
+    tags.approx_frequent_tags: tags.frequent_tags,
+    tags.tag_pairs: tags.cooccurring_tags,
+    tags.similar_channels: tags.channels_with_similar_tags,
+    sketches.approx_distinct_videos: sketches.trailing_distinct,
+    sketches.approx_view_quantiles: sketches.view_quantiles,
+    positions.top_channels_per_phrase: positions.most_popular_hits,
+    positions.search_position_changes: positions.position_moves,
+    positions.search_presence_spells: positions.presence_spells,
+    positions.search_retention: positions.cohort_retention,
+    network.channel_niches: network.niches,
+    network.channel_centrality: network.centrality,
+    network.phrase_yield: network.cost_and_reach,
+    forecast.forecast_channel_views: forecast.backtest,
+    expected_views.predict_video_views: expected_views.expected_views,
+    categories.classify_video_category: categories.predicted_categories,
+    segments.channel_segments: segments.size_segments,
+}
+
+# Each takes a session and a folder of input tables.
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {query.__name__: query for query in (*_JOBS, *_REPORTS)}
+
+# Each takes DataFrames from anywhere, such as a lakehouse, under the names that ``report_inputs`` gives.
+REPORTS: dict[str, Callable[..., DataFrame]] = {query.__name__: report for query, report in _REPORTS.items()}
+
+
+def report_inputs(name: str) -> list[str]:
+    """What a report needs: ``landing``, ``playlist_items``, or the silver rows of a kind."""
+    parameters = inspect.signature(REPORTS[name]).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.annotation is DataFrame]

@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.catalog import QUERIES
+from viewtide.catalog import QUERIES, REPORTS, report_inputs
 from viewtide.plans import dashboard, silver
 from viewtide.plans.gold import refresh_gold
 from viewtide.plans.lakehouse import GOLD_DATABASE, Lakehouse
 from viewtide.plans.nightly import STOP_POINTS, run_nightly
-from viewtide.schemas import GOLD, KINDS
+from viewtide.schemas import GOLD, KINDS, TABLES
 from viewtide.session import build_session, concurrently
 from viewtide.sources.landing import read_landing
 from viewtide.sources.watermarks import landed_watermarks
@@ -72,6 +72,24 @@ def panel(options: argparse.Namespace) -> None:
     _deliver(dashboard.panel(_lake(options), options.name), options.output)
 
 
+def report(options: argparse.Namespace) -> None:
+    """Run an audit, report or model on a lakehouse."""
+    inputs = report_inputs(options.name)
+    for name in inputs:
+        if name not in KINDS and not getattr(options, name):
+            raise SystemExit(f"{options.name} needs --{name.replace('_', '-')}")
+    lake = _lake(options)
+
+    def read(name: str) -> DataFrame:
+        if name == "landing":
+            return read_landing(lake.spark, options.landing)
+        if name == "playlist_items":
+            return lake.spark.read.schema(TABLES[name]).parquet(options.playlist_items)
+        return lake.silver(name).read()
+
+    _deliver(REPORTS[options.name](*map(read, inputs)), options.output)
+
+
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(QUERIES[options.name](_session(options), options.tables), options.output)
@@ -80,7 +98,7 @@ def query(options: argparse.Namespace) -> None:
 def queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, function in QUERIES.items():
-        print(f"{name:28}{_summary(function)}")
+        print(f"{name:28}{'report' if name in REPORTS else 'job':8}{_summary(function)}")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -132,6 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     add(status, lake)
     add(panel, lake, output).add_argument("name", choices=dashboard.PANELS)
 
+    command = add(report, lake, output)
+    command.add_argument("name", choices=REPORTS, metavar="name", help="one of those that 'queries' lists as reports")
+    command.add_argument("--landing", help="the landing area, for reports on captures")
+    command.add_argument("--playlist-items", help="Parquet table of walked playlist entries, for reports that need it")
+
     command = add(query, output)
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'queries' lists")
     command.add_argument("--tables", required=True, help="folder of input tables")

@@ -21,13 +21,13 @@ def phrase_members(landing: DataFrame) -> DataFrame:
     return search_results(landing).select(F.explode("channel_ids").alias("channel_id"), "phrase").dropna().distinct()
 
 
-def niches(members: DataFrame) -> DataFrame:
+def niches(landing: DataFrame) -> DataFrame:
     """Each channel's niche: all channels that a chain of shared phrases links, named by the smallest id.
 
     Components are found among the phrases. A channel ties each of its phrases to its first one, so
     there are never more edges than memberships.
     """
-    members = materialize(members)
+    members = materialize(phrase_members(landing))
     homes = members.groupBy("channel_id").agg(F.min("phrase").alias("home"))
     edges = splittable_join(members, homes, ["channel_id"]).select(F.col("phrase").alias("a"), F.col("home").alias("b"))
     linked = materialize(connected_components(edges).withColumnRenamed("node", "phrase"))
@@ -41,9 +41,9 @@ def niches(members: DataFrame) -> DataFrame:
     return splittable_join(placed.select("channel_id", "component").distinct(), sizes, ["component"]).drop("component")
 
 
-def centrality(members: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
+def centrality(landing: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each channel's number of distinct neighbours and its PageRank score."""
-    memberships = members.select(F.col("channel_id").alias("node"), F.col("phrase").alias("group"))
+    memberships = phrase_members(landing).toDF("node", "group")
     return shared_group_pagerank(memberships, iterations, damping).withColumnRenamed("node", "channel_id")
 
 
@@ -68,9 +68,9 @@ def phrase_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_niches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels grouped into niches by the search phrases they share."""
-    return niches(phrase_members(read_table(spark, data_dir, "landing_files")))
+    return niches(read_table(spark, data_dir, "landing_files"))
 
 
 def channel_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each channel is among those that searches return together with it."""
-    return centrality(phrase_members(read_table(spark, data_dir, "landing_files")))
+    return centrality(read_table(spark, data_dir, "landing_files"))

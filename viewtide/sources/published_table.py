@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtide.sources import storage
 from viewtide.sources.csv_copy import read_csv, write_csv
@@ -80,4 +81,6 @@ class PublishedTable:
         sql = self.spark.sql
         sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", database)
         sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}) USING parquet LOCATION :folder", table)
+        if self.spark.table(table["name"]).columns != StructType.fromDDL(self.schema).names:
+            raise ValueError(f"the catalog already has a table {table['name']} with other columns")
         sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", table)
