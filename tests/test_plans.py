@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data cannot show but a cluster depends on."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -94,3 +95,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "job").startswith(shared)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "job")

@@ -24,8 +24,11 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_r
 
     Skew detection looks at input sizes and misses a key whose modest inputs multiply. Here each
     key's left rows are salted into blocks of about ``block_rows``, and its right rows visit every
-    block. Keys that fit one block are not copied.
+    block. So a task gives at most about ``block_rows`` rows for each that it gets, even after
+    Spark has merged small partitions. Keys that fit one block are not copied. Null keys match nothing.
     """
+    # Said here once, this filter is the same in all uses of ``left``, which lets Spark compute it once.
+    left = left.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     blocks = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     salted = splittable_join(left, blocks, keys).withColumn("_block", F.pmod(F.xxhash64(*left.columns), "_blocks"))
     copied = splittable_join(right, blocks, keys).withColumn(

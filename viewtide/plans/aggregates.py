@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.measures import views_per_video
 from viewtide.functions.utc import utc_date
 from viewtide.operators.growth import daily_views, latest_growth
-from viewtide.operators.joins import splittable_join
+from viewtide.operators.joins import blocked_join, splittable_join
 from viewtide.operators.latest import rows_on_latest_date
 
 # The silver columns that the aggregates use: of a search row, a channel reading and a video reading.
@@ -16,11 +16,13 @@ PROFILE = ("channel_title", "description", "publish_time", "published_at", "thum
 READING = ("subscriber_count", "video_count", "view_count", "topic_categories", "topic_ids")
 UPLOAD_COLUMNS = ("channel_id", "channel_title", "title", "published_at")
 
+# An ordinary channel has fewer readings than this on one date, and so its profiles are not copied.
+READINGS_PER_BLOCK = 8
 
-def with_profiles(rows: DataFrame, search: DataFrame) -> DataFrame:
-    """Each row once per distinct profile that searches ever showed for its channel; none without one."""
-    profiles = search.where(F.col("channel_id").isNotNull()).select("channel_id", *PROFILE).distinct()
-    return splittable_join(rows, profiles, ["channel_id"])
+
+def _profiles(search: DataFrame) -> DataFrame:
+    """The distinct profiles that searches ever showed of each channel."""
+    return search.where("channel_id IS NOT NULL").select("channel_id", *PROFILE).distinct()
 
 
 def enriched_readings(channels: DataFrame, search: DataFrame) -> DataFrame:
@@ -28,12 +30,15 @@ def enriched_readings(channels: DataFrame, search: DataFrame) -> DataFrame:
 
     Both sides are made distinct before they multiply, so the result needs no such step.
     """
-    return with_profiles(channels.select("channel_id", "date_read", *READING).distinct(), search)
+    readings = channels.select("channel_id", "date_read", *READING).distinct()
+    return splittable_join(readings, _profiles(search), ["channel_id"])
 
 
 def popularity(channels: DataFrame, search: DataFrame) -> DataFrame:
-    """Each channel's counters on its own last date and its views per video, once per profile."""
-    return enriched_readings(rows_on_latest_date(channels, ["channel_id"]), search).select(
+    """Each channel's distinct readings on its own last date with their views per video, once per profile."""
+    latest = rows_on_latest_date(channels, ["channel_id"]).select("channel_id", *READING).distinct()
+    # Both sides are by now too small to look skewed, however far one channel's rows multiply.
+    return blocked_join(latest, _profiles(search), ["channel_id"], READINGS_PER_BLOCK).select(
         "channel_title",
         "channel_id",
         "video_count",
@@ -52,7 +57,7 @@ def channel_growth(channels: DataFrame) -> DataFrame:
 
 def growth(channels: DataFrame, search: DataFrame) -> DataFrame:
     """Each channel's latest growth, once per profile. Profiles join last and cannot distort it."""
-    return with_profiles(channel_growth(channels), search).select(
+    return splittable_join(_profiles(search), channel_growth(channels), ["channel_id"]).select(
         "channel_title", "channel_id", "daily_views_grow", "description", "thumbnail_url"
     )
 

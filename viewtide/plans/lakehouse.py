@@ -4,7 +4,7 @@
 
     bronze/<date>/<kind>-<phrase>-<date>.json    one capture per kind, phrase and day, unchanged
     bronze/_index/                               the bronze files and the landing file behind each
-    silver/<kind>/date_read=<date>/              typed, distinct rows
+    silver/<kind>/date_read=<date>/              typed, distinct rows, in one folder per merge
     gold/database/, gold/csv/, gold/releases/    the published aggregates, and which release is current
     control/                                     watermarks and stream checkpoints
 """

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark drop the intermediate results of this session once nothing uses them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A landing row holds a whole file of up to a megabyte, so scan batches are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Captures are small files. By default a task would get only 32 of them.
@@ -60,15 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def concurrently(job: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
     """Submit ``job`` for all arguments at once, wait for all, and raise the first failure."""
     arguments = list(arguments)

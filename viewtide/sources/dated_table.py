@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtide.operators.unions import union_all
-from viewtide.session import cached
+from viewtide.session import materialize
 from viewtide.sources import storage
 from viewtide.sources.journal import Journal
 from viewtide.sources.tables import empty_table
@@ -99,9 +99,8 @@ class DatedTable:
         cover those of ``rows`` and saves a pass over them. ``through`` is recorded on success.
         """
         if dates is None:
-            with cached(rows):
-                self.merge(rows, distinct_dates(rows), through)
-            return
+            rows = materialize(rows)
+            dates = distinct_dates(rows)
         state = self._widen(self._journal.required(), rows.schema)
         if dates:
             self._add_missing(rows, dates, state)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.session import cached
+from viewtide.session import materialize
 from viewtide.sources.journal import Journal
 from viewtide.sources.storage import list_folder
 from viewtide.sources.tables import empty_table
@@ -62,11 +62,9 @@ class KeyedTable:
                 return False
             state["batch"] = batch
         if state["versions"]:
-            # Adaptive execution does not merge the partitions of a cached result, however small.
-            with cached(changes.coalesce(state["buckets"])) as changes:
-                self._write(fold(self.read_near(changes).select(*changes.columns).unionByName(changes)), state)
-        else:
-            self._write(fold(changes), state)
+            changes = materialize(changes)
+            changes = self.read_near(changes).select(*changes.columns).unionByName(changes)
+        self._write(fold(changes), state)
         return True
 
     def superseded_folders(self) -> list[str]:

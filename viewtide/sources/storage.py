@@ -1,4 +1,7 @@
-"""Paths and small control files on any file system that Spark can reach."""
+"""Paths and small control files on any file system that Spark can reach.
+
+PySpark has no file API of its own, so this module, and only this one, calls Hadoop's in the JVM.
+"""
 
 import uuid
 

@@ -19,7 +19,7 @@ from viewtide.operators.growth import latest_growth, observed_views
 from viewtide.plans.flatten import landed_rows
 from viewtide.plans.incremental import COUNTERS, newest_counters
 from viewtide.schemas import KINDS
-from viewtide.session import cached, materialize, scratch_folder
+from viewtide.session import materialize, scratch_folder
 from viewtide.sources.captures import captures, with_answer
 from viewtide.sources.keyed_table import Fold, KeyedTable
 from viewtide.sources.tables import empty_table, read_table
@@ -128,9 +128,9 @@ def start_weekly_uploads(readings: DataFrame, table: KeyedTable, every: str | No
         return rows.groupBy(*WEEK_KEY).agg(F.max("videos").alias("videos"), *span)
 
     def store(rows: DataFrame, batch: int) -> None:
-        with cached(fold_videos(rows).coalesce(table.spark.sparkContext.defaultParallelism)) as videos:
-            listed.upsert(videos, fold_videos, batch)
-            table.upsert(count_weeks(listed.read_near(videos)), fold_weeks, batch)
+        videos = materialize(fold_videos(rows))
+        listed.upsert(videos, fold_videos, batch)
+        table.upsert(count_weeks(listed.read_near(videos)), fold_weeks, batch)
 
     at = F.col("published_at")
     changes = readings.where(at.isNotNull()).select(
