@@ -98,6 +98,7 @@ _REPORTS = {
     network.channel_centrality: network.centrality,
     network.phrase_yield: network.cost_and_reach,
     forecast.forecast_channel_views: forecast.backtest,
+    forecast.channel_view_outlook: forecast.outlook,
     expected_views.predict_video_views: expected_views.expected_views,
     categories.classify_video_category: categories.predicted_categories,
     segments.channel_segments: segments.size_segments,

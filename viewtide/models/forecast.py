@@ -39,6 +39,12 @@ def forecast_views(channels: DataFrame, cutoff: Column, horizon_days: int = HORI
     )
 
 
+def outlook(channels: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the ``horizon_days`` after the last date on which any views were read."""
+    counted = channels.where(F.col("view_count").isNotNull())
+    return forecast_views(counted, last_date_read(counted), horizon_days)
+
+
 def backtest(channels: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Hold back the last ``horizon_days``, forecast them, and set the views that were read beside it."""
     counted = channels.where(F.col("view_count").isNotNull())
@@ -54,3 +60,8 @@ def backtest(channels: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame
 def forecast_channel_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's forecast for the last week read, beside what was really read."""
     return backtest(read_table(spark, data_dir, "channel_history"))
+
+
+def channel_view_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's forecast for the week that has not been read yet."""
+    return outlook(read_table(spark, data_dir, "channel_history"))
