@@ -10,7 +10,7 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import answer, capture, channel_row, day, frame, search_item, utc, video_item, video_row
 from viewtide.audits import completeness, landing, payloads
 from viewtide.channels import profiles, series, standings
-from viewtide.plans.envelopes import write_joined_pages
+from viewtide.plans.envelopes import document_item_ids, write_joined_pages
 from viewtide.search import network, positions
 from viewtide.sources.named_files import NamedFiles
 from viewtide.videos import changes, performance, regions, tags, uploads
@@ -67,6 +67,19 @@ class TestLandingFiles:
         ((document,),) = rows_of(documents.read(), "body")
         assert json.loads(document) == {**json.loads(bodies[0]), "items": [item, item, None]}
 
+    def test_repeated_keys_lose_no_header_and_fail_no_report(self, spark, tmp_path):
+        bodies = {
+            "in-item": '{"etag": "h", "items": [{"id": "a", "x": 1, "x": 2}]}',
+            "in-header": '{"etag": "h", "extra": {"x": 1, "x": 2}, "items": [{"id": "a"}]}',
+            "items": '{"etag": "h", "items": [{"id": "a"}], "items": 5}',
+        }
+        times = ("010000", "020000")
+        files = [capture("videos", 1, phrase=name, time=time, body=bodies[name]) for name in bodies for time in times]
+        documents = NamedFiles(spark, str(tmp_path))
+        write_joined_pages(frame("landing_files", files), documents)
+        assert rows_of(document_item_ids(documents.read()), "etag", "item_ids") == [("h", ("a", "a"))] * 3
+        assert rows_of(payloads.field_inventory(frame("landing_files", files)), "field_path") == [("id",), ("x",)]
+
     def test_drift_counts_each_type_of_a_field_apart(self):
         files = [capture("videos", 1, [{"a": {"b": "1"}, "empty": {}}, 7]), capture("videos", 2, [{"a": {"b": 1}}] * 3)]
         assert_rows(

@@ -46,7 +46,9 @@ def _field_counter() -> Callable[[str], Column]:
         return found
 
     def count_fields(body: str) -> list[tuple]:
-        objects = [item for item in json.loads(body, parse_int=float)["items"] if isinstance(item, dict)]
+        # A sound body can repeat the key with a value that is no array, and Python keeps the last.
+        elements = json.loads(body, parse_int=float)["items"]
+        objects = [item for item in elements if isinstance(item, dict)] if isinstance(elements, list) else []
         counts = Counter(chain.from_iterable(map(fields_of, objects)))
         # JSON can spell half a surrogate pair, which UTF-8 cannot.
         fields = [(path.encode(errors="replace").decode(), kind, items) for (path, kind), items in counts.items()]

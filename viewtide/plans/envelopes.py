@@ -42,19 +42,27 @@ def _without_brackets(json_text: Column) -> Column:
     return F.regexp_extract(json_text, r"(?s)\A.(.*).\z", 1)
 
 
+def _header_json(items_json: Column) -> Column:
+    """A page's ``body`` without its items, as JSON text."""
+    emptied = F.replace(F.get_json_object("body", "$"), F.concat(F.lit('"items":'), items_json), F.lit('"items":[]'))
+    fields = F.map_filter(F.from_json(emptied, "map<string, variant>"), lambda key, _: key != "items")
+    # A variant cannot hold an object that repeats a key. Such a header keeps its emptied array, and
+    # the items that follow override it.
+    return F.coalesce(F.to_json(fields), emptied)
+
+
 def _piece_of_document() -> Column:
     """A page's part of its day's document: its items, after the header if it is the first page.
 
     Both stay JSON text, so fields that no schema declares survive.
     """
-    at = F.col("captured_at")
-    header = F.to_json(F.map_filter(F.from_json("body", "map<string, variant>"), lambda key, _: key != "items"))
-    opening = F.concat_ws(",", F.nullif(_without_brackets(header), F.lit("")), F.lit('"items":['))
+    at, items_json = F.col("captured_at"), F.get_json_object("body", "$.items")
+    header_fields = F.nullif(_without_brackets(_header_json(items_json)), F.lit(""))
     return F.concat_ws(
         "",
-        F.when(at == F.col("first_at"), F.concat(F.lit("{"), opening)),
+        F.when(at == F.col("first_at"), F.concat(F.lit("{"), F.concat_ws(",", header_fields, F.lit('"items":[')))),
         F.when(F.col("has_items") & (at > F.col("first_items_at")), ","),
-        _without_brackets(F.get_json_object("body", "$.items")),
+        _without_brackets(items_json),
         F.when(at == F.col("last_at"), "]}"),
     )
 
