@@ -126,6 +126,13 @@ class TestDatedTable:
         assert [folder.name for folder in Path(table.path).glob("date_read=*")] == [f"date_read={day(2)}"]
         assert files_under(earlier) == before
 
+    def test_data_with_other_column_names_is_not_inherited(self, spark, tmp_path):
+        frame(DATED, self.STORED).withColumnRenamed("name", "label").write.parquet(str(tmp_path / "earlier"))
+        table = DatedTable(spark, str(tmp_path / "table"))
+        with pytest.raises(ValueError, match="lacks the columns name"):
+            table.create(StructType.fromDDL(DATED), str(tmp_path / "earlier"))
+        assert table.version() == 0
+
 
 def add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("name").agg(F.sum("total").alias("total"))

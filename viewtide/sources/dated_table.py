@@ -68,6 +68,8 @@ class DatedTable:
             return
         state = {"schema": schema.toNullable().jsonValue(), "inherited": None, "through": None}
         if inherited:
+            if missing := set(schema.names) - set(self.spark.read.parquet(inherited).columns):
+                raise ValueError(f"{inherited} lacks the columns {', '.join(sorted(missing))}")
             rows = self.spark.read.schema(schema).parquet(inherited)
             copied = [] if as_is else dates_with_repeats(rows)
             if copied:
