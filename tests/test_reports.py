@@ -7,7 +7,18 @@ from itertools import combinations
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import answer, capture, channel_row, day, frame, search_item, utc, video_item, video_row
+from tests.samples import (
+    answer,
+    capture,
+    channel_item,
+    channel_row,
+    day,
+    frame,
+    search_item,
+    utc,
+    video_item,
+    video_row,
+)
 from viewtide.audits import completeness, landing, payloads
 from viewtide.channels import profiles, series, standings
 from viewtide.plans.envelopes import document_item_ids, write_joined_pages
@@ -87,6 +98,12 @@ class TestLandingFiles:
             [("a.b", "string", 1, 1, day(1), 0.25), ("a.b", "number", 3, 1, day(2), 0.75)],
         )
 
+    def test_the_greatest_32_bit_count_does_not_overflow(self):
+        items = [channel_item("a", count) for count in (str(2**31 - 1), 2**31, "", None)]
+        outcomes = payloads.count_outcomes(frame("landing_files", [capture("channels", 1, items)]))
+        view_counts = outcomes.where("field_name = 'viewCount'")
+        assert rows_of(view_counts, "missing", "parsed", "malformed", "over_32_bits") == [(1, 2, 1, 1)]
+
 
 class TestChannels:
     def test_the_trailing_mean_spans_calendar_days_and_not_rows(self):
@@ -164,6 +181,11 @@ class TestVideos:
         pairs = tags.cooccurring_tags(frame("video_history", rows))
         assert_rows(pairs, [(a, b, 5, 1, 1.2) for a, b in combinations(many, 2)])
 
+    def test_channels_with_fewer_than_five_tags_are_not_compared(self):
+        sizes = {"four": 4, "five": 5, "ten": 10}
+        rows = [video_row("v", name, 1, tags=[str(tag) for tag in range(size)]) for name, size in sizes.items()]
+        assert rows_of(tags.channels_with_similar_tags(frame("video_history", rows))) == [("five", "ten", 5, 0.5)]
+
     def test_a_lifted_block_does_not_count(self):
         def blocked_in(*codes: str) -> dict:
             return {**video_item("v", "a", "40"), "contentDetails": {"regionRestriction": {"blocked": codes}}}
@@ -182,6 +204,11 @@ class TestSearches:
             [("a", 3, "down"), ("b", 1, "up"), ("a", None, "left"), ("b", None, "left")],
         )
 
+    def test_a_channel_listed_twice_takes_the_place_and_title_of_its_first_hit(self):
+        hits = [search_item("unmeasured"), search_item("a", "First"), search_item("a", "Second")]
+        top = positions.most_popular_hits(frame("landing_files", [capture("search", 1, hits)]), views({1: 10}))
+        assert rows_of(top, "popularity_rank", "search_position", "channel_title") == [(1, 2, "First")]
+
     def test_only_a_day_on_which_others_were_found_breaks_a_spell(self):
         rows = frame("search_history", [channel_row("a", on) for on in (1, 5, 7)] + [channel_row("b", 6)])
         spells = positions.presence_spells(rows).where("channel_id = 'a'").drop("channel_id")
