@@ -1,14 +1,20 @@
 """The Spark session, shared scratch space, and running independent jobs side by side."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.sources import storage
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -27,6 +33,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``master`` defaults to what ``spark-submit`` set."""
@@ -61,6 +70,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, whether or not it is installed on their machines."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came in an archive, which Spark has passed on already.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{scratch_folder(spark, package.name)}.zip"
+        storage.create_file(spark, path, content.getvalue())
+        context.addPyFile(storage.qualified(spark, path))
+        _shipped_to.add(context.applicationId)
+
+
 def concurrently(job: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
     """Submit ``job`` for all arguments at once, wait for all, and raise the first failure."""
     arguments = list(arguments)

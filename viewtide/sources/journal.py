@@ -44,7 +44,7 @@ class Journal:
 
     def append(self, entry: dict) -> None:
         """Put ``entry`` in force."""
-        storage.create_text(self.spark, self._entry_path(self.count() + 1), json.dumps(entry, indent=2))
+        storage.create_file(self.spark, self._entry_path(self.count() + 1), json.dumps(entry, indent=2).encode())
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/{number:012d}.json"

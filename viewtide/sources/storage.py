@@ -51,13 +51,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which gets its name only once it is complete."""
     system, target = _locate(spark, path)
     draft = target.suffix(f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
