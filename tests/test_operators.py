@@ -86,12 +86,11 @@ def test_rows_are_repeated_across_blocks():
     assert rows_of(repeated, "key") == [("a",)] + [("b",)] * 3 + [("c",)] * 7
 
 
-@pytest.mark.parametrize("final_edges", [0, 30, 1_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(final_edges):
+def test_components_of_a_long_chain_a_star_and_a_pair():
     chain = Random(3).sample(range(200), 200)
     star = [(1_000, leaf) for leaf in range(1_001, 1_100)]
     edges = frame("a int, b int", [*pairwise(chain), *star, (-1, -2), (-2, -1), (5_000, 5_000)])
-    labels = rows_of(connected_components(edges, final_edges), "component", "node")
+    labels = rows_of(connected_components(edges), "component", "node")
     assert sorted(grouped(labels).values()) == [[-2, -1], list(range(200)), list(range(1_000, 1_100))]
 
 
