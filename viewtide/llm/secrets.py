@@ -5,13 +5,14 @@ candidate, and it is a secret if some window of it has the entropy of random cha
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_letters, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.llm.expressions import let, running
 from viewtide.llm.tables import identified_texts, or_empty, read_corpus, whole_row, with_text
 
 
@@ -98,8 +99,8 @@ def redact_secrets(
         rest = between(F.element_at(covered, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
 
-    covered_to = _running(F.array_prepend(spans["end"], 0), F.greatest)
-    redacted = _let(F.split(text, ""), lambda characters: _let(covered_to, lambda ends: rewrite(characters, ends)))
+    covered_to = running(F.array_prepend(spans["end"], 0), F.greatest)
+    redacted = let(F.split(text, ""), lambda characters: let(covered_to, lambda ends: rewrite(characters, ends)))
     return with_text(found, F.when(F.size(spans) > 0, redacted).otherwise(text))
 
 
@@ -147,7 +148,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         indexes = F.transform(codes, lambda _, index: index)
         return F.aggregate(indexes, empty, step, lambda last: math.log2(window) - last.least / window)
 
-    return _let(F.transform(F.split(candidate, ""), lambda one: F.instr(F.lit(alphabet), one) - 1), sweep)
+    return let(F.transform(F.split(candidate, ""), lambda one: F.instr(F.lit(alphabet), one) - 1), sweep)
 
 
 def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
@@ -163,7 +164,7 @@ def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence
         kinds = [source.kind for source in (*PATTERNS, *classes)]
         return F.sort_array(F.concat(*map(labelled, ranges, range(len(kinds)), kinds)))
 
-    return _let(F.array(*(_pattern_ranges(text, pattern) for pattern in PATTERNS)), combine)
+    return let(F.array(*(_pattern_ranges(text, pattern) for pattern in PATTERNS)), combine)
 
 
 def _pattern_ranges(text: Column, pattern: Pattern) -> Column:
@@ -196,25 +197,7 @@ def _matches(text: Column, regex: str) -> Column:
 
     def locate(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.slice(F.split(text, regex), 1, F.size(values))).otherwise(values)
-        ends = _running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), F.try_add)
+        ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), F.try_add)
         return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
 
-    return _let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of non-negative numbers. Doubling strides keep this from being quadratic."""
-
-    def widen(partial: Column, power: Column) -> Column:
-        stride = F.pow(2.0, power).cast("int")
-        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - stride), F.lit(0))))
-
-    def scan(start: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
-
-    return _let(values, scan)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda Spark would compute it at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
