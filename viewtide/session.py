@@ -70,6 +70,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """As ``materialize``, but through a Parquet table: smaller, read by column, and of a size that Spark knows.
+
+    A checkpoint inherits the size estimate of its plan, which grows without bound from one self-join to the next.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this package, whether or not it is installed on their machines."""
     context, package = spark.sparkContext, Path(__file__).parent
