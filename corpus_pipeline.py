@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm import near_duplicates, packing, quality, repeats, secrets
-from viewtide.llm.tables import read_corpus, stored
+from viewtide.llm.tables import read_corpus
 from viewtide.llm.token_cache import tokenizer_file
+from viewtide.session import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
