@@ -20,11 +20,11 @@ from xxhash import xxh3_128_digest
 
 from viewtide.llm.bag_minhash import overlaps, shingle_bags, signatures
 from viewtide.llm.batches import map_slices, scramble
-from viewtide.llm.tables import ROW_KEY, identified_texts, or_empty, read_corpus, row_key, stored, whole_row
+from viewtide.llm.tables import ROW_KEY, identified_texts, or_empty, read_corpus, row_key, whole_row
 from viewtide.operators.components import connected_components
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.ranking import first_per_group
-from viewtide.session import materialize
+from viewtide.session import materialize, stored
 
 _SLICE_BYTES = 256 << 10
 _ROUNDING = 1e-9

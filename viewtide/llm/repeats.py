@@ -25,10 +25,10 @@ from viewtide.llm.batches import map_slices, places, raw_bytes
 from viewtide.llm.expressions import let
 from viewtide.llm.induced_sort import SEPARATOR, descending_suffixes
 from viewtide.llm.spill import GrowingArray, Workspace
-from viewtide.llm.tables import ROW_KEY, identified_texts, read_corpus, row_key, stored, whole_row, with_text
+from viewtide.llm.tables import ROW_KEY, identified_texts, read_corpus, row_key, whole_row, with_text
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.unions import union_all
-from viewtide.session import materialize, shared_folder
+from viewtide.session import materialize, shared_folder, stored
 from viewtide.sources import storage
 
 # Beyond this many, shards grow instead of multiplying.

@@ -1,9 +1,8 @@
-"""The corpus tables, and intermediate tables that outlive any executor."""
+"""The corpus tables, and the columns by which operators keep their rows apart."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.session import scratch_folder
 from viewtide.sources.tables import table_path
 
 SCHEMAS = {
@@ -23,13 +22,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` as read back from a new compressed table in the shared folder."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def or_empty(name: str) -> Column:
     """The named text column with the empty text for null."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
