@@ -5,7 +5,7 @@ substrings of some fixed length, so equal windows have equal anchors. Consecutiv
 anchor form a *segment*. Dealing segments to shards by anchor therefore brings all occurrences of a
 window together, and there they are neighbours in the suffix array.
 
-Text moves only where it must. A segment whose anchor no other has cannot repeat. Identical segments
+Text moves only where it must. A segment whose anchor occurs only once cannot repeat. Identical segments
 (by a 128-bit digest) are counted beforehand and enter a shard once, so copies make no shard large.
 An anchor with too many different segments is split by anchoring their windows on longer substrings.
 """
@@ -130,33 +130,37 @@ def _parts(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _segments(pieces: DataFrame, min_bytes: int, reach: int) -> DataFrame:
-    """``anchor``, ``digest`` and range of each segment, when a window picks its anchor from ``reach`` substrings."""
+    """``anchor, digest, periodic`` and range of each segment, with ``reach`` substrings to pick an anchor from."""
 
     def cut(batch: pa.RecordBatch) -> list:
         data, offsets = raw_bytes(batch["data"])
-        anchors, starts, ends = _cut(data, offsets, min_bytes, min(reach, min_bytes - 7))
+        anchors, periodic, starts, ends = _cut(data, offsets, min_bytes, min(reach, min_bytes - 7))
         owners = np.searchsorted(offsets, starts, "right") - 1
         content = memoryview(data)
         digests = [xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         shift = (batch["start"].to_numpy() - offsets[:-1])[owners]
-        return [anchors, digests, *(batch[name].take(owners) for name in ROW_KEY), starts + shift, ends + shift]
+        keys = [batch[name].take(owners) for name in ROW_KEY]
+        return [anchors, digests, periodic, *keys, starts + shift, ends + shift]
 
-    schema = f"anchor long, digest binary, {_RANGE_SCHEMA}"
+    schema = f"anchor long, digest binary, periodic boolean, {_RANGE_SCHEMA}"
     return stored(map_slices(pieces.select(*ROW_KEY, "start", "data"), cut, schema, "data", _PART_BYTES), "segments")
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray, min_bytes: int, reach: int) -> tuple[np.ndarray, ...]:
-    """``anchors, starts, ends`` of the segments of texts laid end to end, each of which holds a window."""
+    """``anchors, periodic, starts, ends`` of the segments of texts laid end to end, each of which holds a window.
+
+    A segment is periodic if its anchor occurs in it more than once. Only then can it repeat a window of its own.
+    """
 
     def stir(hashes: np.ndarray) -> np.ndarray:
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> 29
         return hashes
 
-    anchors = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
+    substrings = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
     for step in _doubling(8, min_bytes - reach + 1):
-        anchors = stir(anchors[:-step]) + anchors[step:]
-    anchors = stir(anchors).view(np.int64)
+        substrings = stir(substrings[:-step]) + substrings[step:]
+    anchors = substrings = stir(substrings).view(np.int64)
     for step in _doubling(1, reach):
         anchors = np.minimum(anchors[:-step], anchors[step:])
 
@@ -169,7 +173,10 @@ def _cut(data: np.ndarray, offsets: np.ndarray, min_bytes: int, reach: int) -> t
     # Only periodic text keeps an anchor for more windows than the reach.
     shares = -((firsts - stops) // reach)
     starts = np.repeat(firsts, shares) + reach * places(shares)
-    return anchors[starts], starts, np.minimum(starts + reach, np.repeat(stops, shares)) + min_bytes - 1
+    lasts = np.minimum(starts + reach, np.repeat(stops, shares)) - 1
+    leaving = np.flatnonzero(substrings[: len(anchors)] == anchors)
+    periodic = np.searchsorted(leaving, starts) < np.searchsorted(leaving, lasts)
+    return anchors[starts], periodic, starts, lasts + min_bytes
 
 
 def _doubling(span: int, goal: int) -> Iterator[int]:
@@ -182,20 +189,21 @@ def _doubling(span: int, goal: int) -> Iterator[int]:
 def _weigh(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ranges of segments that have copies, and one occurrence of each segment that must be sorted.
 
-    Sorting is needed under every anchor where a segment without copies meets a different one.
+    Sorting is needed under every anchor where a segment without copies is periodic or meets a different one.
     """
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    recurs = (F.count("*") > 1) | F.bool_or("periodic")
+    shared = segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor")
     candidates = stored(splittable_join(segments, shared, ["anchor"]), "candidates")
     distinct = materialize(
-        candidates.groupBy("anchor", "digest")
+        candidates.groupBy("anchor", "digest", "periodic")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*_RANGE)).alias("first"))
-        .select("anchor", "digest", "copies", "first.*")
+        .select("anchor", "digest", "periodic", "copies", "first.*")
     )
     open_anchors = (
         distinct.groupBy("anchor")
         .agg(
             F.sum(F.col("end") - F.col("start")).alias("anchor_bytes"),
-            ((F.count("*") > 1) & (F.min("copies") == 1)).alias("open"),
+            (recurs & (F.min("copies") == 1)).alias("open"),
         )
         .where("open")
     )
