@@ -1,8 +1,10 @@
 """Arrays and priority queues that move to disk when they outgrow a task's memory."""
 
+import sys
 import tempfile
 from collections import deque
 from dataclasses import dataclass
+from itertools import groupby
 from typing import IO
 
 import numpy as np
@@ -85,7 +87,10 @@ class BandQueue:
         cuts = np.searchsorted(tuples[:, 0], self.bounds)
         add = deque.appendleft if in_front else deque.append
         for band in np.flatnonzero(np.diff(cuts)).tolist():
-            add(self._bands[band], self._keep(tuples[cuts[band] : cuts[band + 1]]))
+            add(self._bands[band], block := tuples[cuts[band] : cuts[band + 1]].copy())
+            self._held_bytes += sys.getsizeof(block)
+        if self._workspace.overflows(self._held_bytes):
+            self._spill()
 
     def pop(self, band: int, enough: float = np.inf) -> np.ndarray:
         """Remove the first blocks of ``band``, until they hold ``enough`` tuples or none are left."""
@@ -100,16 +105,24 @@ class BandQueue:
         if self._file:
             self._file.close()
 
-    def _keep(self, block: np.ndarray) -> np.ndarray | tuple[int, int]:
-        if not self._workspace.overflows(self._held_bytes + block.nbytes):
-            self._held_bytes += block.nbytes
-            return block.copy()
+    def _spill(self) -> None:
+        """Write out all blocks in memory. Neighbours are joined, so that few offsets remain to be remembered."""
         self._file = self._file or self._workspace.file()
-        return self._file.seek(0, 2), self._file.write(block.tobytes())
+        self._file.seek(0, 2)
+        step = self._workspace.block_rows
+        for band, blocks in enumerate(self._bands):
+            self._bands[band] = spilled = deque()
+            for in_memory, run in groupby(blocks, lambda block: isinstance(block, np.ndarray)):
+                if in_memory:
+                    joined = np.concatenate(list(run))
+                    parts = (joined[first : first + step] for first in range(0, len(joined), step))
+                    run = [(self._file.tell(), self._file.write(part)) for part in parts]
+                spilled += run
+        self._held_bytes = 0
 
     def _fetch(self, kept: np.ndarray | tuple[int, int]) -> np.ndarray:
         if isinstance(kept, np.ndarray):
-            self._held_bytes -= kept.nbytes
+            self._held_bytes -= sys.getsizeof(kept)
             return kept
         offset, n_bytes = kept
         self._file.seek(offset)
