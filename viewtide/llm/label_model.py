@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 50
+_MAX_ROUNDS = 1_000
+_SETTLED = 1e-6
 _SMOOTHING = 1.0
 
 
@@ -43,9 +44,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray,
 
     The beliefs of the ``known`` patterns are labels and stay. The tree is chosen anew in every round.
     """
-    for _ in range(_ROUNDS):
+    for _ in range(_MAX_ROUNDS):
         model = _most_likely(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
-        beliefs = np.where(known, beliefs, model.posterior(votes))
+        before, beliefs = beliefs, np.where(known, beliefs, model.posterior(votes))
+        if counts @ np.abs(beliefs - before) <= _SETTLED * counts.sum():
+            break
     return model
 
 
