@@ -82,7 +82,8 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list, html=[0])
         # Formatting outlasts the block it was opened in, so it wraps each later text instead of being open.
         self._formatting: list[Element] = []
-        self._read(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+        html = html.removeprefix("\N{BYTE ORDER MARK}")
+        self._read(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
 
     def _read(self, html: str) -> None:
         at = 0

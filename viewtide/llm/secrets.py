@@ -56,7 +56,7 @@ CLASSES = (
 ALLOW_LIST = (
     r"^[0-9]+$",  # numbers
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
-    r"^(?:[A-Z]?[a-z]{3,}+|[+/_-])++$",  # words, also in camel case
+    r"^(?:[A-Za-z][a-z]{2,}+|[+/_-])++$",  # words, also in camel case
     r"^[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|$))++$",  # paths, slugs and constants
     r"(?i)example|placeholder|changeme|x{6}",  # stand-ins from documentation
     r"(?i)abcdefgh|01234567",  # alphabets
