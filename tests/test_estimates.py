@@ -97,6 +97,14 @@ class TestForecast:
         )
 
 
+def test_young_channels_get_an_outlook_but_no_backtest():
+    dates = {"one": [21], "five": range(17, 22), "thirteen": range(2, 22), "fourteen": range(1, 22)}
+    rows = frame("channel_history", [channel_row(name, on, view_count=10 * on) for name in dates for on in dates[name]])
+    expected = [(name, day(on), 210, 210.0 if name == "one" else 10.0 * on) for name in dates for on in range(22, 29)]
+    assert_rows(forecast.outlook(rows), expected)
+    assert rows_of(forecast.backtest(rows), "channel_id") == [("fourteen",)] * 7
+
+
 class TestExpectedViews:
     def test_it_beats_the_mean_of_the_training_videos(self, spark, sample_dir):
         ((mean,),) = rows_of(run_sql(f"SELECT avg(ln(1 + view_count)) FROM ({VIDEOS}) WHERE settled", sample_dir))
@@ -141,6 +149,17 @@ class TestCategories:
         labels = dict(rows_of(predicted, "video_id", "predicted_category_id"))
         assert labels == {"mislabelled": 2**40, "last word": 2**40, "no text": 10}
 
+    def test_a_word_of_an_older_reading_decides_too(self):
+        old = {"published_at": utc(2020, 1, 1)}
+        videos = [
+            *(video_row(name, "a", 1, category_id=10, title="guitar", **old) for name in "12"),
+            video_row("3", "a", 1, category_id=17, title="goal", **old),
+            video_row("3", "a", 2, category_id=17, title="renamed", **old),
+            video_row("emptied", "a", 1, title="goal"),
+            video_row("emptied", "a", 2),
+        ]
+        assert rows_of(categories.predicted_categories(frame("video_history", videos))) == [("a", "emptied", None, 17)]
+
     def test_nothing_is_predicted_without_training_videos(self):
         videos = frame("video_history", [video_row("v", "a", 1, category_id=1, title="words")])
         assert rows_of(categories.predicted_categories(videos)) == [("a", "v", 1, None)]

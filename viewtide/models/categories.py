@@ -18,24 +18,23 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 SMOOTHING = 0.1
 
 
-def _video_words(videos: DataFrame) -> DataFrame:
-    """One row per video with its category, whether it ``is_training`` and the ``words`` of its newest text."""
+def _described(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each video with its category and whether it ``is_training``, and every ``word`` of all its readings."""
     facts = (first_published(), highest("category_id"))
-    # Readings mostly repeat a video's text, so they are collapsed before any text is compared.
-    versions = videos.groupBy(*VIDEO, F.concat_ws(" ", "title", "description", "tags").alias("text")).agg(
-        *facts, highest("date_read")
-    )
-    return per_video(versions, *facts, F.max(F.struct("date_read", "text"))["text"].alias("text")).select(
-        *VIDEO,
-        "category_id",
-        (is_settled(videos) & F.isnotnull("category_id")).alias("is_training"),
-        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("words"),
+    # Readings mostly repeat a video's text, so they are collapsed before any text is split.
+    versions = materialize(
+        videos.groupBy(*VIDEO, F.concat_ws(" ", "title", "description", "tags").alias("text")).agg(*facts)
     )
+    is_training = (is_settled(videos) & F.isnotnull("category_id")).alias("is_training")
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))).alias("word")
+    described = per_video(versions, *facts).select(*VIDEO, "category_id", is_training)
+    return materialize(described), versions.select(*VIDEO, word)
 
 
-def _likeliest(scored: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+def _likeliest(scored: DataFrame, training: DataFrame, words: DataFrame, sizes: DataFrame) -> DataFrame:
     """The most likely ``label`` of each scored video, among those that share a word with it."""
-    counts = materialize(training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    labelled = splittable_join(words, training.select(*VIDEO, "label"), VIDEO).distinct()
+    counts = materialize(labelled.groupBy("word", "label").count())
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     labels = (
         counts.groupBy("label")
@@ -46,8 +45,9 @@ def _likeliest(scored: DataFrame, training: DataFrame, sizes: DataFrame) -> Data
     # Each word is first scored as if the category had never used it, and those it has used then add
     # their ``gain``. So pairs of a word and a category that never met need no row.
     gains = counts.select("word", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
-    words = scored.select(*VIDEO, F.size("words").alias("length"), F.explode("words").alias("word"))
-    gained = splittable_join(words, gains, ["word"]).groupBy(*VIDEO, "length", "label").agg(F.sum("gain").alias("gain"))
+    words = splittable_join(words, scored, VIDEO, "left_semi").distinct()
+    gained = splittable_join(words, gains, ["word"]).groupBy(*VIDEO, "label").agg(F.sum("gain").alias("gain"))
+    gained = gained.join(per_video(words, F.count("*").alias("length")), list(VIDEO))
     score = F.log("videos") + F.col("length") * F.col("per_word") + F.col("gain")
     best = F.max_by("label", F.struct(score, "label")).alias("label")
     return per_video(splittable_join(gained, labels, ["label"]), best)
@@ -58,12 +58,12 @@ def predicted_categories(videos: DataFrame) -> DataFrame:
 
     A video without a known word gets the commonest category, and null if there is nothing to learn from.
     """
-    described = materialize(_video_words(videos))
+    described, words = _described(videos)
     training = described.where("is_training").withColumnRenamed("category_id", "label")
     scored = described.where("NOT is_training")
     sizes = training.groupBy("label").agg(F.count("*").alias("videos"))
     commonest = sizes.agg(F.max(F.struct("videos", "label"))["label"]).scalar()
-    return scored.join(_likeliest(scored, training, sizes), list(VIDEO), "left").select(
+    return scored.join(_likeliest(scored, training, words, sizes), list(VIDEO), "left").select(
         "channel_id", "video_id", "category_id", F.coalesce("label", commonest).alias("predicted_category_id")
     )
 

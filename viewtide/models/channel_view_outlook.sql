@@ -6,10 +6,9 @@ WITH recent AS (
 ),
 trends AS (
     SELECT channel_id, max(date_read) AS last_date, arg_max(view_count, date_read) AS last_views,
-           median(daily_views_grow) AS trend
+           coalesce(median(daily_views_grow), 0) AS trend
     FROM recent
     GROUP BY channel_id
-    HAVING count(*) = 14
 ),
 days AS (
     SELECT *, (SELECT max(date_read) FROM recent) + unnest([1, 2, 3, 4, 5, 6, 7]) AS forecast_date FROM trends

@@ -8,15 +8,18 @@ from viewtide.operators.latest import last_date_read
 from viewtide.sources.tables import read_table
 
 HORIZON_DAYS = 7
+# The backtest only judges channels with this much history.
 MIN_DATES = 14
 TREND_STEPS = 14
 
 
-def forecast_views(channels: DataFrame, cutoff: Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_views(
+    channels: DataFrame, cutoff: Column, horizon_days: int = HORIZON_DAYS, min_dates: int = 1
+) -> DataFrame:
     """Predicted views on each of the ``horizon_days`` after ``cutoff``, from readings up to it only.
 
-    A channel needs ``MIN_DATES`` dates with views. Its last count is carried on at the median daily
-    gain of its last ``TREND_STEPS`` readings, which a one-off spike or correction does not move.
+    A channel's last count is carried on at the median daily gain of its last ``TREND_STEPS`` readings, which a
+    one-off spike or correction does not move. With one date the trend is flat. It needs ``min_dates`` with views.
     """
     known = observed_views(channels.where(F.col("date_read") <= cutoff), ["channel_id"])
     is_recent = F.lead("date_read", TREND_STEPS).over(Window.partitionBy("channel_id").orderBy("date_read")).isNull()
@@ -29,9 +32,9 @@ def forecast_views(channels: DataFrame, cutoff: Column, horizon_days: int = HORI
             F.max_by("view_count", "date_read").alias("last_views"),
             F.median(F.when(F.col("is_recent"), F.col("daily_views_grow"))).alias("trend"),
         )
-        .where(F.col("dates") >= MIN_DATES)
+        .where(F.col("dates") >= min_dates)
     )
-    predicted = F.col("last_views") + F.col("trend") * F.datediff("forecast_date", "last_date")
+    predicted = F.col("last_views") + F.zeroifnull("trend") * F.datediff("forecast_date", "last_date")
     return (
         trends.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .withColumn("forecast_date", F.date_add(cutoff, "days_ahead"))
@@ -40,7 +43,7 @@ def forecast_views(channels: DataFrame, cutoff: Column, horizon_days: int = HORI
 
 
 def outlook(channels: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the ``horizon_days`` after the last date on which any views were read."""
+    """For every channel with any views, forecast the ``horizon_days`` after the last date on which some were read."""
     counted = channels.where(F.col("view_count").isNotNull())
     return forecast_views(counted, last_date_read(counted), horizon_days)
 
@@ -51,7 +54,7 @@ def backtest(channels: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame
     cutoff = F.date_sub(last_date_read(counted), horizon_days)
     actual = observed_views(counted.where(F.col("date_read") > cutoff), ["channel_id"])
     return (
-        forecast_views(counted, cutoff, horizon_days)
+        forecast_views(counted, cutoff, horizon_days, MIN_DATES)
         .join(actual.toDF("channel_id", "forecast_date", "actual_views"), ["channel_id", "forecast_date"], "left")
         .select("channel_id", "forecast_date", "last_views", "actual_views", "predicted_views")
     )
