@@ -9,6 +9,7 @@ from viewtide.operators.latest import greatest_row
 from viewtide.operators.ranking import first_per_group, top_per_group
 from viewtide.operators.sequences import run_key
 from viewtide.search.hits import search_results
+from viewtide.session import materialize
 from viewtide.sources.captures import latest_of_day
 from viewtide.sources.tables import read_table
 
@@ -93,15 +94,31 @@ def presence_spells(search: DataFrame) -> DataFrame:
 
 
 def cohort_retention(search: DataFrame) -> DataFrame:
-    """Of the channels that searches first found in each ISO week, how many they found again in each later one."""
+    """Of the channels that searches first found in an ISO week, how many they found in each week up to the last.
+
+    The ``opening_cohort`` holds all that the first week found, which need not have been new then. A week that was
+    not ``captured`` at all has a share of 0 that says nothing about the channels.
+    """
     weeks = search.select("channel_id", week_start("date_read").alias("week")).distinct()
-    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
-    cohort_size = F.max("channels").over(Window.partitionBy("cohort_week"))
-    return (
+    found = materialize(
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("channel_id")))
-        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .groupBy("cohort_week", "week")
         .agg(F.count("*").alias("channels"))
-        .withColumn("retained_share", F.col("channels") / cohort_size)
+    )
+    calendar = F.col("calendar")
+    grid = (
+        found.where("week = cohort_week")
+        .selectExpr("cohort_week", "channels AS cohort_size")
+        .withColumn("calendar", found.agg(F.collect_set("week")).scalar())
+        .withColumn("week", F.explode(F.sequence("cohort_week", F.array_max(calendar), F.expr("INTERVAL 7 DAYS"))))
+    )
+    return grid.join(found, ["cohort_week", "week"], "left").select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"),
+        F.zeroifnull("channels").alias("channels"),
+        (F.zeroifnull("channels") / F.col("cohort_size")).alias("retained_share"),
+        (F.col("cohort_week") == F.array_min(calendar)).alias("opening_cohort"),
+        F.array_contains(calendar, F.col("week")).alias("captured"),
     )
 
 
