@@ -1,16 +1,14 @@
 """PageRank on the graph that links two nodes whenever they share a group, without listing its edges.
 
-A group of n nodes stands for n squared edges. Values travel through *pools* instead: every node
-pays into a few pools and draws on a few, with a sign, such that what it draws is exactly the sum
-over its distinct neighbours.
-
-* A node has a *seat* in each of its groups. It draws on their pools, and takes its own value off.
-* That counts a neighbour once per shared group. With all groups ordered from large to small, the
-  members of a group that have the same earlier groups form a *cohort*, and a node takes off every
-  cohort that shares an earlier group with it. Each neighbour is left in the first shared group
-  only. The largest group has no cohorts, the next at most one, and so on.
-* A node in very many groups has seats in only the largest of them. The neighbours that its small
-  groups bring beyond those are listed one by one, so none is lost.
+Nodes with the same groups have the same score, so each such set of *twins* is ranked once. A group of
+n nodes stands for n squared edges. Values travel through *pools* instead: a node pays into some pools
+and draws on some, with a factor, such that what it draws is exactly the sum over its neighbours.
+
+* A node has a *seat* in its largest groups, and there is a pool for every subset of its seats. By
+  inclusion and exclusion over those, it counts each node that has a seat beside one of its own once.
+  That costs the same per node however large the groups are.
+* Each further seat doubles that cost. So a node in very many groups has no seat in the smaller ones, and
+  the neighbours that only those bring are listed one by one. None is lost.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +19,13 @@ from viewtide.operators.ranking import top_per_group
 from viewtide.operators.unions import union_all
 from viewtide.session import materialize
 
-MAX_SEATS = 32
+MAX_SEATS = 16
+# A seat is taken while the pools that it adds are at most this many for each member of its group.
+POOLS_PER_MEMBER = 32
 ITERATIONS_PER_CHECKPOINT = 4
 # A pool's total is a row of 24 bytes. Up to this many are broadcast, and more are joined by a shuffle.
 BROADCAST_POOLS = 500_000
 
-# What a node does with a pool. The last two are the signs with which it draws on it.
-_PAYS, _ADDS, _TAKES_OFF = 0, 1, -1
-
 
 def shared_group_pagerank(
     memberships: DataFrame,
@@ -42,78 +39,73 @@ def shared_group_pagerank(
     Scores start out equal and always add up to 1; nodes without neighbours spread theirs over all.
     ``max_seats`` and ``broadcast_pools`` only choose between exact methods.
     """
-    flows = materialize(_flows(materialize(memberships), max_seats))
-    pays, draws = flows.where(F.col("sign") == _PAYS).drop("sign"), flows.where(F.col("sign") != _PAYS)
+    twins, flows = pool_flows(memberships, max_seats)
+    pays, draws = flows.where("pays != 0").drop("draws"), flows.drop("pays")
     few_pools = pays.select("pool").distinct().count() <= broadcast_pools
-    total, signed_total = F.sum("value").alias("value"), F.sum(F.col("sign") * F.col("value")).alias("value")
 
     def neighbour_sums(paid: DataFrame) -> DataFrame:
-        pools = paid.groupBy("pool").agg(total)
+        pools = paid.groupBy("pool").agg(F.sum(F.col("pays") * F.col("value")).alias("value"))
         if few_pools:
             # Everything else then stays partitioned by node, and only pool totals are shuffled.
-            drawn = draws.repartition("node").join(F.broadcast(pools), "pool")
+            drawn = draws.repartition("twins").join(F.broadcast(pools), "pool")
         else:
             drawn = splittable_join(draws, pools, ["pool"])
-        return drawn.groupBy("node").agg(signed_total)
+        return drawn.groupBy("twins").agg(F.sum(F.col("draws") * F.col("value")).alias("value"))
 
-    degrees = materialize(neighbour_sums(pays.withColumn("value", F.lit(1))).toDF("node", "neighbours"))
-    nodes, isolated = degrees.selectExpr("greatest(count(*), 1)", "count_if(neighbours = 0)").first()
-    shares = materialize(pays.join(degrees, "node"))
+    degrees = materialize(neighbour_sums(pays.withColumn("value", F.lit(1))).toDF("twins", "neighbours"))
+    # A node with a twin has a neighbour, so each row without any is one node.
+    nodes, isolated = twins.count() or 1, degrees.where("neighbours = 0").count()
+    shares = materialize(pays.join(degrees, "twins"))
     per_neighbour = F.zeroifnull(F.try_divide("score", "neighbours"))
 
     # Nodes without neighbours all hold exactly the base score, so their total needs no query.
     base = 1 / nodes
-    scores = degrees.select("node", F.lit(base).alias("score"))
+    scores = degrees.select("twins", F.lit(base).alias("score"))
     for iteration in range(1, iterations + 1):
         base = (1 - damping + damping * isolated * base) / nodes
-        paid = shares.join(scores.hint("merge"), "node").withColumn("value", per_neighbour)
-        scores = neighbour_sums(paid).select("node", (base + damping * F.col("value")).alias("score"))
+        paid = shares.join(scores.hint("merge"), "twins").withColumn("value", per_neighbour)
+        scores = neighbour_sums(paid).select("twins", (base + damping * F.col("value")).alias("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return degrees.join(scores, "node")
-
-
-def _pool(kind: str, *names: str) -> Column:
-    """A 128-bit id for the pool of one ``kind`` that the named columns identify."""
-    return F.unhex(F.md5(F.to_json(F.struct(F.lit(kind), *(F.col(n).alias(f"n{i}") for i, n in enumerate(names))))))
-
-
-def _flow(nodes: DataFrame, pool: Column, *signs: int) -> DataFrame:
-    return nodes.select("node", pool.alias("pool"), F.explode(F.lit(list(signs))).alias("sign"))
-
-
-def _flows(memberships: DataFrame, max_seats: int) -> DataFrame:
-    """Rows of ``node, pool, sign`` for every pool that a node pays into, adds or takes off."""
-    sized = splittable_join(memberships, memberships.groupBy("group").count(), ["group"])
-    nodes = materialize(
-        top_per_group(sized, ["node"], [F.desc("count"), "group"], max_seats, "place")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("seats"))
+    return splittable_join(twins, degrees.join(scores, "twins"), ["twins"]).drop("twins")
+
+
+def pool_flows(memberships: DataFrame, max_seats: int = MAX_SEATS) -> tuple[DataFrame, DataFrame]:
+    """``node, twins``, and ``twins, pool, pays, draws``: the factors of one twin's value and of the pool's total."""
+    memberships = materialize(memberships)
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"half_{seed}") for seed in (1, 2)))
+    twins = materialize(memberships.groupBy("node").agg(digest.alias("twins")))
+    leaders = twins.groupBy("twins").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
+    merged = materialize(splittable_join(memberships, leaders, ["node"]).drop("node"))
+
+    sized = splittable_join(merged, merged.groupBy("group").count(), ["group"])
+    seated = materialize(
+        top_per_group(sized, ["twins"], [F.desc("count"), "group"], max_seats, "place")
+        .where(F.pow(2, F.col("place") - 1) <= POOLS_PER_MEMBER * F.col("count"))
+        .groupBy("twins", "nodes")
+        .agg(F.sort_array(F.collect_list("group")).alias("seats"))
     )
-    without_itself = _flow(nodes, _pool("own", "node"), _PAYS, _TAKES_OFF)
-    listed = _flow(_unseated_links(memberships, nodes), _pool("own", "other"), _ADDS)
-    return union_all([without_itself, *_seated_flows(nodes), listed])
+    subset = F.expr("filter(seats, (seat, place) -> getbit(mask, place) = 1)")
+    subsets = seated.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(seats)) - 1)")))
+    flows = [
+        subsets.select("twins", _pool(subset), "nodes", F.expr("bit_count(mask) % 2 * 2 - 1")),
+        seated.select("twins", _pool(F.col("twins")), F.lit(1), F.lit(-1)),
+        _unseated_links(merged, seated).select("twins", _pool(F.col("other")), F.lit(0), "others"),
+    ]
+    return twins, materialize(union_all(flow.toDF("twins", "pool", "pays", "draws") for flow in flows))
 
 
-def _seated_flows(nodes: DataFrame) -> list[DataFrame]:
-    """The flows by which a node sums up, once each, all nodes with a seat beside one of its own."""
-    seats = nodes.select("node", "seats", F.posexplode("seats").alias("place", "group")).select(
-        "node", "group", F.slice("seats", 1, "place").alias("earlier")
-    )
-    in_cohorts = seats.where(F.size("earlier") > 0).withColumn("cohort", _pool("cohort", "group", "earlier"))
-    cohorts = in_cohorts.select("group", "cohort", F.explode("earlier").alias("shared")).distinct()
-    overlaps = blocked_join(cohorts, cohorts.withColumnRenamed("cohort", "other"), ["group", "shared"])
-    counted_earlier = splittable_join(in_cohorts, overlaps.select("cohort", "other").distinct(), ["cohort"])
-    return [
-        _flow(seats, _pool("group", "group"), _PAYS, _ADDS),
-        _flow(in_cohorts, F.col("cohort"), _PAYS),
-        _flow(counted_earlier, F.col("other"), _TAKES_OFF),
-    ]
+def _pool(name: Column) -> Column:
+    """A 128-bit id for the pool of an array of groups, or the own pool of some twins."""
+    return F.unhex(F.md5(F.to_json(name)))
 
 
-def _unseated_links(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, other``, in both directions, for the neighbours that have no seats in a common group."""
-    members = splittable_join(memberships, nodes, ["node"])
-    unseated = members.where("NOT array_contains(seats, group)").selectExpr("group", "node AS other", "seats AS others")
-    links = blocked_join(members, unseated, ["group"]).where(~F.arrays_overlap("seats", "others"))
-    return links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))").distinct()
+def _unseated_links(merged: DataFrame, seated: DataFrame) -> DataFrame:
+    """``twins``, ``other`` and the number of the ``others``, both ways, for neighbours without a common seat."""
+    members = splittable_join(merged, seated.drop("nodes"), ["twins"])
+    unseated = members.where("NOT array_contains(seats, group)").selectExpr(
+        "group", "twins AS other", "nodes AS others", "seats AS other_seats"
+    )
+    links = blocked_join(members, unseated, ["group"]).where(~F.arrays_overlap("seats", "other_seats"))
+    both_ways = "array(struct(twins, other, others), struct(other AS twins, twins AS other, nodes AS others))"
+    return links.selectExpr(f"inline({both_ways})").distinct()
