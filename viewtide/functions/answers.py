@@ -6,13 +6,16 @@ of a ``pair`` whose second is a mark that only a whole body lets the parser reac
 that the parser reports voids the result.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtide.schemas import HEADER
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
-_END_MARK = "viewtide_end_of_document"
+# Drawn at random, so that no body can hold it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _IS_WHOLE = f"it.flaw IS NULL AND size(it.pair) = 2 AND get(it.pair, 0) IS NOT NULL AND get(it.pair, 1).{_END_MARK}"
 _HEADER_FIELDS = [f"{field} {data_type}" for field, data_type in HEADER.items()]
 
