@@ -6,6 +6,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.samples import write_tables
 from viewtide.session import build_session
+from viewtide.sources import storage
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +33,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def restart(monkeypatch):
+    """A function after whose call everything on storage counts as written by an earlier run."""
+    return lambda: monkeypatch.setattr(storage, "_own", set())
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Input tables of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -4,10 +4,12 @@ import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
 
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,6 +102,21 @@ def failing(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(2).withColumn(column, failure.otherwise(F.col(column)))
 
 
+@contextmanager
+def failing_call(monkeypatch, owner: object, name: str, after: int = 0, error: type = OSError) -> Iterator[None]:
+    """Expect the block to fail, because one call of ``owner.name`` does once ``after`` have succeeded."""
+    original, calls = getattr(owner, name), count()
+
+    def call(*arguments, **options):
+        if next(calls) == after:
+            raise error(PLANTED_FAILURE)
+        return original(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(error, match=PLANTED_FAILURE):
+        patch.setattr(owner, name, call)
+        yield
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session ``settings`` inside the block."""

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import files_under, rows_of
 from tests.samples import capture, channel_item, channel_row, land, search_item, write_tables
 from viewtide.catalog import QUERIES, REPORTS, report_inputs
 from viewtide.cli import main
@@ -31,7 +31,8 @@ def test_from_landing_folders_with_their_own_watermarks_to_a_panel(spark, tmp_pa
     ]
     lake, landing = ("--lake", tmp_path / "lake"), ("--landing", land(tmp_path / "landing", files))
     run("init", *lake, *landing)
-    run("nightly", *lake, *landing)
+    run("nightly", *lake, *landing, "--write-watermarks")
+    assert (tmp_path / "landing" / "channels" / "watermark.json").read_text() == '{"watermark":"2025-01-03"}'
     copied = {file.name for file in (tmp_path / "lake" / "bronze").glob("*/*.json")}
     assert copied == {"channels-made-up-2025-01-03.json", "search-made-up-2025-01-03.json"}
     assert json.loads(run("status", *lake))["watermarks"]["channels"] == "2025-01-03"
@@ -56,6 +57,21 @@ def test_from_earlier_tables_and_a_streamed_landing_table_to_gold(spark, tmp_pat
     assert rows_of(spark.table("taken_over.growing_channels"), "daily_views_grow") == [(7.0,)]
 
 
+def test_upkeep_lists_what_earlier_runs_left_and_removes_none_of_it(spark, tmp_path, run, restart):
+    rows = [channel_row("stale", 1), channel_row("read", 9)]
+    tables = write_tables(tmp_path / "tables", search_history=rows, channel_history=rows)
+    lake = ("--lake", tmp_path / "lake", "--database", "kept_up")
+    run("init", *lake, "--tables", tables)
+    run("publish", *lake)
+    restart()
+    before = {file.name for file in files_under(tmp_path / "lake", "part-*")}
+    run("compact", *lake)
+    run("purge", *lake, "--stale-days", 7)
+    assert rows_of(spark.table("kept_up.pop_channels"), "channel_id") == [("read",)]
+    assert before < {file.name for file in files_under(tmp_path / "lake", "part-*")}
+    assert len(run("superseded", *lake).splitlines()) == 6
+
+
 def test_a_report_reads_silver_and_landing(spark, tmp_path, run):
     tables = write_tables(tmp_path / "tables", channel_history=[channel_row("a", 1, view_count=10)])
     landing = land(tmp_path / "landing", [capture("search", 2, [search_item("a")])])

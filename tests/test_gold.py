@@ -1,10 +1,13 @@
 """The gold aggregates on rows small enough to work out by hand."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import channel_row, frame, utc, video_row
-from viewtide.plans import aggregates, gold
+from tests.samples import channel_row, day, frame, utc, video_row, write_tables
+from viewtide.plans import aggregates, dashboard, gold
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -28,6 +31,21 @@ def test_popularity_takes_each_channels_own_last_date():
     )
 
 
+def test_every_distinct_reading_meets_every_distinct_profile_of_its_channel():
+    readings = [
+        channel_row("a", 1, topic_ids=["x", "y"], hidden_subscriber_count=True),
+        channel_row("a", 1, topic_ids=["x", "y"], hidden_subscriber_count=False),
+        channel_row("a", 1, topic_ids=["y", "x"]),
+        channel_row("never searched", 1),
+    ]
+    search = [*(channel_row("a", on, channel_title="Same") for on in (5, 6)), channel_row("a", 7), channel_row("b", 1)]
+    enriched = aggregates.enriched_readings(frame("channel_history", readings), frame("search_history", search))
+    assert_rows(
+        enriched.select("channel_id", "date_read", "topic_ids", "channel_title"),
+        [("a", day(1), topics, title) for topics in (["x", "y"], ["y", "x"]) for title in ("Same", None)],
+    )
+
+
 def test_growth_is_per_day_between_the_last_two_dates():
     views = {
         "gap": [(1, 0), (2, 10), (6, 20), (6, 15)],
@@ -75,3 +93,36 @@ def test_the_growth_table_is_in_the_catalog_and_comes_fastest_first(spark, awkwa
     known = sorted((value for value in growth if value is not None), reverse=True)
     assert known and growth == known + [None] * (len(growth) - len(known))
     assert rows_of(spark.table("aggregates.growing_channels")) == rows_of(table)
+
+
+def test_reconciling_notices_a_damaged_copy(spark, tmp_path):
+    videos = [video_row("v", channel, 1, title="Video") for channel in ("first", "second")]
+    lake = gold.published_from_history(spark, write_tables(tmp_path, video_history=videos))
+    # Deliberately corrupted for the test: one record changes, and its checksum file goes.
+    for part in Path(urlparse(lake.gold("uploads_week").csv_path).path).glob("part-*"):
+        part.write_text(part.read_text().replace("second", "altered"))
+        part.with_name(f".{part.name}.crc").unlink()
+    sound = [("pop_channels", 0, 0, 0), ("growing_channels", 0, 0, 0), ("uploads_month", 2, 2, 0)]
+    assert_rows(gold.reconcile_copies(lake), [*sound, ("uploads_week", 2, 2, 2)])
+
+
+def test_panels_read_the_catalog_and_show_current_titles(spark, tmp_path, capsys):
+    tables = write_tables(
+        tmp_path,
+        search_history=[channel_row("a", 1, channel_title="Zebra"), channel_row("a", 2, channel_title="Aardvark")],
+        channel_history=[channel_row("a", 2, view_count=5)],
+        video_history=[video_row("v", "a", on, title="Video", published_at=utc(2024, 3, 5)) for on in (1, 2)],
+    )
+    panels = dashboard.dashboard_panels(spark, tables)
+    assert_rows(
+        panels,
+        [
+            ("most_viewed", 1, "a", "Aardvark", 5.0),
+            ("most_video_readings", 1, "a", "Aardvark", 2.0),
+            *(("video_readings_by_month", 1, series, "2024-03", 2.0) for series in ("a", None)),
+            *(("video_readings_by_week", 1, series, "2024-W10", 2.0) for series in ("a", None)),
+        ],
+    )
+    panels.explain()
+    plan = capsys.readouterr().out
+    assert all(f"aggregates.{name}" in plan for name in gold.RECIPES)

@@ -7,15 +7,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.samples import capture, configured, land
+from tests.samples import capture, channel_row, configured, frame, land
 from viewtide.catalog import QUERIES
 from viewtide.operators.joins import blocked_join, splittable_join
+from viewtide.operators.pagerank import pool_flows
+from viewtide.plans.aggregates import enriched_readings
 from viewtide.plans.flatten import landed_rows
 from viewtide.plans.gold import build_gold
 from viewtide.schemas import GOLD
 from viewtide.session import materialize, scratch_folder
+from viewtide.sources.captures import captures, sound_winners
+from viewtide.sources.dated_table import missing_rows
 from viewtide.sources.landing import read_landing
-from viewtide.sources.tables import read_history
+from viewtide.sources.tables import read_history, read_table
 
 # What a cluster would decide on large data: nothing fits a broadcast, and little counts as skew.
 AS_IF_LARGE = {
@@ -90,6 +94,43 @@ def test_a_key_whose_rows_multiply_is_spread_over_tasks(spark):
         assert largest_task_share(blocked_join(rows, rows.toDF("key", "other"), ["key"], block_rows=10), "id") < 0.2
 
 
+def test_a_channel_with_many_readings_and_many_profiles_is_spread_over_tasks(spark):
+    others = [channel_row(str(number), 1, view_count=1) for number in range(2_000)]
+    readings = frame("channel_history", [channel_row("hot", 1, view_count=n + 1) for n in range(3_000)] + others)
+    search = frame("search_history", [channel_row("hot", 1, description=str(n)) for n in range(1_000)] + others)
+    with configured(spark, AS_IF_LARGE):
+        enriched = enriched_readings(readings, search)
+        assert enriched.count() == 3_002_000 and largest_task_share(enriched, "view_count") < 0.2
+
+
+def test_ordinary_channels_are_not_salted(spark, sample_dir, plan_of):
+    assert "_block" not in plan_of(build_gold("pop_channels", read_history(spark, sample_dir)))
+
+
+def test_flows_grow_in_proportion_to_the_channels_under_many_large_phrases(spark):
+    def flows(nodes: int) -> int:
+        everywhere = spark.range(nodes).selectExpr("id AS node", "explode(sequence(1, 24)) AS group")
+        return pool_flows(everywhere.where("pmod(xxhash64(node, group), 3) = 0"))[1].count()
+
+    assert flows(1_000) < 2.5 * flows(500)
+
+
+def test_the_only_capture_of_a_day_reaches_bronze_without_a_shuffle(spark, sample_dir, plan_of):
+    winners = sound_winners(captures(read_table(spark, sample_dir, "landing_files")))
+    alone = plan_of(winners.select("bronze_name", "body")).partition("BroadcastHashJoin LeftAnti")[0]
+    assert "Generate" in alone and not re.search("Exchange|Sort|Window", alone)
+
+
+def test_envelopes_are_found_through_the_index_and_not_by_listing_files(spark, sample_dir):
+    files = QUERIES["read_envelopes"](spark, sample_dir).inputFiles()
+    assert files and all("/_index/" in file for file in files)
+
+
+def test_a_merge_shuffles_its_rows_once(spark, sample_dir, plan_of):
+    videos = read_table(spark, sample_dir, "video_history")
+    assert plan_of(missing_rows(videos, videos, tasks_per_date=4)).count("hashpartitioning") == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert materialize(spark.range(3)).count() == 3

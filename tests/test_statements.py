@@ -11,8 +11,9 @@ from viewtide.catalog import QUERIES
 
 STATED = [name for name in QUERIES if name in statements.names()]
 
-# These have no fixed output. They are tested against their error bounds instead.
+# These have no fixed output. They are tested against their bounds instead.
 ESTIMATES = {
+    "silver_compaction",
     "approx_distinct_videos",
     "approx_view_quantiles",
     "forecast_channel_views",

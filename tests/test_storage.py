@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -15,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from tests.awkward import TEXTS
 from tests.compare import assert_rows, files_under, rows_of
-from tests.samples import PLANTED_FAILURE, capture, configured, day, failing, frame, land
+from tests.samples import PLANTED_FAILURE, capture, configured, day, failing, failing_call, frame, land
+from viewtide.sources import storage
 from viewtide.sources.csv_copy import read_csv, write_csv
 from viewtide.sources.dated_table import DatedTable
 from viewtide.sources.journal import Journal
-from viewtide.sources.keyed_table import KeyedTable
+from viewtide.sources.keyed_table import MERGED_AT_ONCE, KeyedTable
 from viewtide.sources.landing import read_landing
 from viewtide.sources.named_files import NamedFiles
 from viewtide.sources.published_table import PublishedTable
@@ -120,12 +122,32 @@ class TestDatedTable:
         frame(DATED, self.STORED + self.STORED[2:]).write.parquet(str(earlier))
         before = files_under(earlier)
         table = DatedTable(spark, str(tmp_path / "table"))
-        table.create(StructType.fromDDL(DATED), str(earlier))
+        table.create(StructType.fromDDL(DATED), str(earlier), in_place=True)
         table.merge(frame(DATED, self.STORED))
         assert_rows(table.read(), self.STORED)
         assert [folder.name for folder in Path(table.path).glob("date_read=*")] == [f"date_read={day(2)}"]
         assert files_under(earlier) == before
 
+    @pytest.mark.parametrize("as_is", [False, True])
+    def test_imported_history_is_plain_parquet_that_outlives_its_source(self, spark, tmp_path, as_is):
+        history, new = self.STORED + self.STORED[2:], [("c", [], day(2))]
+        frame(DATED, history).write.parquet(str(tmp_path / "earlier"))
+        table = DatedTable(spark, str(tmp_path / "table"))
+        table.create(StructType.fromDDL(DATED), str(tmp_path / "earlier"), as_is)
+        (tmp_path / "earlier").rename(tmp_path / "elsewhere")
+        table.merge(frame(DATED, self.STORED + new))
+        for rows in (table.read(), spark.read.parquet(table.path).drop("added_in")):
+            assert_rows(rows, (history if as_is else self.STORED) + new)
+
+    def test_an_import_that_stopped_before_its_record_is_not_doubled(self, spark, tmp_path, monkeypatch, restart):
+        frame(DATED, self.STORED).write.parquet(str(tmp_path / "earlier"))
+        table = DatedTable(spark, str(tmp_path / "table"))
+        with failing_call(monkeypatch, Journal, "append"):
+            table.create(StructType.fromDDL(DATED), str(tmp_path / "earlier"))
+        restart()
+        table.create(StructType.fromDDL(DATED), str(tmp_path / "earlier"))
+        assert_rows(table.read(), self.STORED)
+
     def test_data_with_other_column_names_is_not_inherited(self, spark, tmp_path):
         frame(DATED, self.STORED).withColumnRenamed("name", "label").write.parquet(str(tmp_path / "earlier"))
         table = DatedTable(spark, str(tmp_path / "table"))
@@ -134,6 +156,84 @@ class TestDatedTable:
         assert table.version() == 0
 
 
+class TestRewritingDates:
+    ROWS = [("a", None, day(1)), ("a", None, day(2)), (None, [], day(2)), ("b", ["x"], day(2))]
+
+    @pytest.fixture
+    def table(self, spark, tmp_path) -> DatedTable:
+        """One file for each row."""
+        table = DatedTable(spark, str(tmp_path / "a table"))
+        table.create(StructType.fromDDL(DATED))
+        for row in self.ROWS:
+            table.merge(frame(DATED, [row]), [row[2]])
+        return table
+
+    @staticmethod
+    def files_of(table: DatedTable, on: int) -> dict:
+        return files_under(f"{table.path}/date_read={day(on)}", "part-*")
+
+    @staticmethod
+    def assert_holds(table: DatedTable, expected: list) -> None:
+        assert_rows(table.read(), expected)
+        assert_rows(table.spark.read.parquet(table.path).drop("added_in"), expected)
+
+    def test_compacting_changes_no_row_no_version_and_no_other_date(self, table):
+        version, untouched = table.version(), self.files_of(table, 1)
+        table.compact()
+        self.assert_holds(table, self.ROWS)
+        assert (table.version(), self.files_of(table, 1)) == (version, untouched)
+        compacted = files_under(table.path)
+        assert len(files_under(table.path, "part-*")) == 2
+        table.compact()
+        assert files_under(table.path) == compacted
+
+        table.merge(frame(DATED, self.ROWS + [("c", [], day(2))]))
+        assert_rows(table.read(since=version), [("c", [], day(2))])
+        with pytest.raises(ValueError, match="no longer tells apart"):
+            table.read(since=version - 1)
+
+    def test_a_large_file_is_left_alone(self, table):
+        small, large = self.files_of(table, 2), [(str(number**5), [], day(2)) for number in range(3_000)]
+        with configured(table.spark, {"spark.sql.shuffle.partitions": "1"}):
+            table.merge(frame(DATED, large))
+        kept = self.files_of(table, 2).items() - small.items()
+        table.compact(small_bytes=10_000)
+        self.assert_holds(table, self.ROWS + large)
+        assert kept < self.files_of(table, 2).items() and len(self.files_of(table, 2)) == 2
+
+    @pytest.mark.parametrize("stop", [(Journal, "append", 1), (storage, "discard", 1)], ids=["written", "half removed"])
+    def test_a_stopped_compaction_loses_and_doubles_nothing(self, table, monkeypatch, stop):
+        with failing_call(monkeypatch, *stop):
+            table.compact()
+        assert_rows(table.read(), self.ROWS)
+        table.merge(frame(DATED, self.ROWS))
+        self.assert_holds(table, self.ROWS)
+
+    def test_rows_of_an_unrecorded_merge_still_count_as_a_change(self, table, monkeypatch):
+        version, new = table.version(), [("c", [], day(2))]
+        with failing_call(monkeypatch, Journal, "append"):
+            table.merge(frame(DATED, new))
+        table.compact()
+        self.assert_holds(table, self.ROWS + new)
+        assert table.oldest_version() == table.version() > version
+
+    def test_files_of_an_earlier_run_are_set_aside_and_not_removed(self, table, restart):
+        restart()
+        table.compact()
+        self.assert_holds(table, self.ROWS)
+        (aside,) = table.superseded_folders()
+        assert len(files_under(aside, "part-*")) == 3 and not storage.discard(table.spark, aside)
+
+    def test_deleting_rewrites_only_the_dates_concerned_and_may_empty_them(self, table):
+        version, untouched = table.version(), self.files_of(table, 1)
+        table.delete(frame("name string", [("b",), (None,)]))
+        self.assert_holds(table, self.ROWS[:2])
+        assert self.files_of(table, 1) == untouched and table.oldest_version() > version
+        table.delete(frame("name string", [("a",)]))
+        assert table.read().isEmpty() and not files_under(table.path, "part-*")
+        table.compact()
+
+
 def add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
@@ -143,34 +243,45 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:
-        table = KeyedTable(spark, str(tmp_path), ["name"], buckets=4)
-        table.upsert(frame(COUNTS, self.STORED.items()), add_up, batch=0)
+        table = KeyedTable(spark, str(tmp_path), add_up)
+        table.upsert(frame(COUNTS, self.STORED.items()), batch=0)
         return table
 
-    def test_an_upsert_rewrites_only_its_buckets_and_spares_open_readers(self, table):
-        before = table.read()
-        table.upsert(frame(COUNTS, [(None, 2)]), add_up)
+    def test_an_upsert_writes_only_its_batch_and_spares_open_readers(self, spark, table):
+        before, files = table.read(), files_under(table.path)
+        table.upsert(frame(COUNTS, [(None, 1), (None, 1)]))
         assert_rows(table.read(), {**self.STORED, None: 3}.items())
-        assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1 < len(before.inputFiles())
+        assert_rows(spark.read.parquet(*set(table.read().inputFiles()) - set(before.inputFiles())), [(None, 2)])
+        assert files.items() < files_under(table.path).items()
         assert_rows(before, self.STORED.items())
 
+    def test_small_layers_are_merged_with_each_other_and_not_with_a_large_one(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), add_up)
+        table.upsert(spark.range(20_000).selectExpr("string(id) AS name", "id AS total"))
+        large = set(table.read().inputFiles())
+        for _ in range(MERGED_AT_ONCE):
+            table.upsert(frame(COUNTS, [("0", 1)]))
+        assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(large) + 1
+        assert_rows(table.read().where("name = '0'"), [("0", MERGED_AT_ONCE)])
+
     def test_a_replayed_batch_is_skipped(self, table):
-        assert not table.upsert(frame(COUNTS, self.STORED.items()), add_up, batch=0)
+        assert not table.upsert(frame(COUNTS, self.STORED.items()), batch=0)
         assert_rows(table.read(), self.STORED.items())
 
     def test_a_failed_batch_changes_nothing_and_can_come_again(self, table):
         changes = frame(COUNTS, [("a", 2)])
         with planted_failure():
-            table.upsert(changes, lambda rows: failing(add_up(rows), "name"), batch=1)
+            table.upsert(failing(changes, "name"), batch=1)
         assert_rows(table.read(), self.STORED.items())
-        assert table.upsert(changes, add_up, batch=1)
+        assert table.upsert(changes, batch=1)
         assert_rows(table.read(), {**self.STORED, "a": 3}.items())
 
-    def test_a_folder_is_superseded_once_none_of_its_buckets_is_used(self, table):
-        table.upsert(frame(COUNTS, [("a", 1)]), add_up)
+    def test_a_layer_is_superseded_once_it_is_merged(self, table):
+        table.upsert(frame(COUNTS, [("a", 1)]))
         assert table.superseded_folders() == []
-        table.upsert(frame(COUNTS, self.STORED.items()), add_up)
+        table.compact()
         assert len(table.superseded_folders()) == 2
+        assert_rows(table.read(), {**self.STORED, "a": 2}.items())
 
 
 class TestPublishedTable:
@@ -182,7 +293,8 @@ class TestPublishedTable:
 
     @staticmethod
     def assert_all_forms(table: PublishedTable, expected: list) -> None:
-        for form in (table.read(), table.read_copy(), table.spark.table("releases.totals")):
+        plain = table.spark.read.csv(f"{table.folder}/csv/totals", COUNTS, header=True, recursiveFileLookup=True)
+        for form in (table.read(), table.read_copy(), plain, table.spark.table("releases.totals")):
             assert_rows(form, expected)
 
     def test_a_release_replaces_table_and_copy_and_spares_open_readers(self, spark, table):
@@ -191,7 +303,24 @@ class TestPublishedTable:
         table.publish(frame(COUNTS, [("new", 2)]))
         self.assert_all_forms(table, [("new", 2)])
         assert_rows(open_reader, [("old", 1)])
-        assert table.superseded_folders() == [old_release["parquet"], old_release["csv"]]
+        old_table, old_copy = table.superseded_folders()
+        assert old_table == old_release["parquet"] and table.release()["csv"] == old_release["csv"]
+        assert_rows(read_csv(spark, old_copy, COUNTS), [("old", 1)])
+
+    def test_a_swap_that_fails_puts_the_old_copy_back(self, table, monkeypatch):
+        with failing_call(monkeypatch, storage, "move", after=1):
+            table.publish(frame(COUNTS, [("new", 2)]))
+        assert_rows(table.read_copy(), [("old", 1)])
+        table.register()
+        self.assert_all_forms(table, [("new", 2)])
+
+    def test_a_restart_finishes_a_swap_that_was_killed_halfway(self, table, monkeypatch, restart):
+        with failing_call(monkeypatch, storage, "move", after=1, error=SystemExit):
+            table.publish(frame(COUNTS, [("new", 2)]))
+        assert not storage.exists(table.spark, table.csv_path)
+        restart()
+        table.register()
+        self.assert_all_forms(table, [("new", 2)])
 
     def test_a_failed_release_leaves_the_last_one_in_force(self, table):
         with planted_failure():
@@ -221,13 +350,24 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 
 class TestNamedFiles:
-    ROWS = [("one", "a b+%.json", "é\r\n"), ("one", "../up:", ""), ("..", "_x", "😀" * 300_000)]
+    ROWS = [
+        ("one", "a b+%.json", "é\r\n"),
+        ("one", "../up:", ""),
+        ("..", "_x", "😀" * 300_000),
+        ("..", "é" * 300, "a name too long for a disk"),
+    ]
 
     @pytest.fixture(params=["files", "packed"])
     def store(self, request, spark, tmp_path) -> NamedFiles:
-        store = NamedFiles(spark, f"viewfs://disk/data/{tmp_path.name}" if request.param == "packed" else str(tmp_path))
-        assert store.is_packed == (request.param == "packed")
-        return store
+        if request.param == "packed":
+            return NamedFiles(spark, f"viewfs://disk/data/{tmp_path.name}", packed=True)
+        return NamedFiles(spark, str(tmp_path))
+
+    def test_storage_that_tasks_cannot_write_to_is_an_error_unless_packing_is_asked_for(self, spark, tmp_path):
+        store = NamedFiles(spark, f"viewfs://disk/data/{tmp_path.name}")
+        with pytest.raises((OSError, pyarrow.ArrowException)):
+            store.write(frame(FILES, self.ROWS))
+        assert store.folders() == []
 
     def test_names_and_bodies_read_back_unchanged(self, store):
         assert store.read().isEmpty()
@@ -241,11 +381,14 @@ class TestNamedFiles:
             store.write(frame(f"{FILES}, source string", [("one", "a.json", text, text)]))
         assert_rows(store.read(), [("one", "a.json", "new", "new")])
 
-    def test_pieces_are_joined_in_order(self, store):
+    def test_pieces_are_joined_in_order(self, spark, tmp_path):
+        store = NamedFiles(spark, str(tmp_path))
         pieces = [("one", name, f"{place},", place) for place in reversed(range(12_000)) for name in "ab"]
         store.write(frame(f"{FILES}, place int", pieces), order="place")
         whole = "".join(f"{place}," for place in range(12_000))
         assert rows_of(store.read(), "file_name", "body") == [("a", whole), ("b", whole)]
+        with pytest.raises(ValueError, match="cannot stream"):
+            NamedFiles(spark, str(tmp_path), packed=True).write(frame(f"{FILES}, place int", pieces), order="place")
 
     def test_a_task_that_dies_halfway_is_repeated_without_harm(self, spark, store):
         def die_on_first_attempt(batches):
@@ -267,14 +410,12 @@ class TestNamedFiles:
         assert rows_of(store.read(), "file_name") == [("kept.json",), ("lost.json",)]
         assert rows_of(store.read().where("file_name LIKE 'k%'"), "body") == [("é\r\n",)]
 
-    def test_files_that_cannot_be_opened_are_an_error_and_not_empty(self, spark, tmp_path, monkeypatch):
-        store = NamedFiles(spark, str(tmp_path))
+    def test_files_that_cannot_be_opened_are_an_error_and_not_empty(self, spark, tmp_path):
+        store, packed = NamedFiles(spark, str(tmp_path)), NamedFiles(spark, str(tmp_path), packed=True)
         store.write(frame(FILES, [("one", "file", "real")]))
-        with monkeypatch.context() as patch:
-            patch.setattr(NamedFiles, "is_packed", True)
-            store.write(frame(FILES, [("one", "row", "packed")]))
-            with pytest.raises(PySparkException, match="no file system"):
-                store.read().collect()
+        packed.write(frame(FILES, [("one", "row", "packed")]))
+        with pytest.raises(PySparkException, match="does not open"):
+            packed.read().collect()
         assert rows_of(store.read(), "body") == [("packed",), ("real",)]
 
 

@@ -7,8 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.compare import assert_rows, rows_of, run_sql
-from tests.samples import PLANTED_FAILURE, capture, channel_item, day, land, write_part
+from tests.compare import assert_rows, files_under, rows_of, run_sql
+from tests.samples import (
+    PLANTED_FAILURE,
+    capture,
+    channel_item,
+    channel_row,
+    day,
+    frame,
+    land,
+    utc,
+    video_row,
+    write_part,
+)
 from viewtide.plans.lakehouse import Lakehouse
 from viewtide.sources.dated_table import DatedTable
 from viewtide.sources.keyed_table import KeyedTable
@@ -16,19 +27,28 @@ from viewtide.sources.tables import read_table
 from viewtide.statements import statement
 from viewtide.streaming import live_tables
 from viewtide.streaming.ingest import start_ingest
-from viewtide.streaming.runner import await_all, stream_landing, stream_table
-from viewtide.videos.identity import VIDEO
+from viewtide.streaming.runner import stream_landing, stream_table
 
-# Query: the job that it starts, the key of its table, the streamed table and any static ones.
+# Query: the job that it starts, the fold of its table, and the streamed table.
 LIVE_TABLES = {
-    "stream_pop_channels": (live_tables.start_popularity, live_tables.CHANNEL_KEY, "channel_history", "search_history"),
-    "stream_growing_channels": (live_tables.start_growth, live_tables.CHANNEL_KEY, "landing_files"),
-    "stream_video_catalog": (live_tables.start_catalog, VIDEO, "video_history"),
-    "stream_run_completeness": (live_tables.start_run_status, live_tables.RUN_KEY, "landing_files"),
-    "stream_uploads_week": (live_tables.start_weekly_uploads, live_tables.WEEK_KEY, "video_history"),
+    "stream_pop_channels": (live_tables.start_popularity, live_tables.fold_popularity, "channel_history"),
+    "stream_growing_channels": (live_tables.start_growth, live_tables.fold_growth, "landing_files"),
+    "stream_video_catalog": (live_tables.start_catalog, live_tables.fold_catalog, "video_history"),
+    "stream_run_completeness": (live_tables.start_run_status, live_tables.fold_run_status, "landing_files"),
+    "stream_uploads_week": (live_tables.start_weekly_uploads, live_tables.fold_weekly_uploads, "video_history"),
 }
 
 
+def deliver(spark, folder: Path, name: str, *batches: list) -> KeyedTable:
+    """Add the ``batches`` to a job's input in ``folder``, and let it take them one by one."""
+    start, fold, streamed = LIVE_TABLES[name]
+    for batch in batches:
+        write_part(folder, streamed, batch)
+    table = KeyedTable(spark, str(folder / "table"), fold)
+    start(stream_table(spark, str(folder), streamed, files_per_batch=1), table).awaitTermination()
+    return table
+
+
 def forget_last_commit(checkpoint: Path) -> int:
     """Leave a checkpoint as a stop between storing a batch and committing it would. Gives that batch's number."""
     last = max(int(commit.name) for commit in (checkpoint / "commits").glob("[0-9]*"))
@@ -39,38 +59,56 @@ def forget_last_commit(checkpoint: Path) -> int:
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_arrival_order_batches_and_a_replay_do_not_matter(spark, tmp_path, awkward_dir, name):
-    start, keys, streamed, *static = LIVE_TABLES[name]
-    table = KeyedTable(spark, str(tmp_path / "table"), keys)
-    rows = awkward_tables()[streamed]
+    rows = awkward_tables()[LIVE_TABLES[name][2]]
     Random(1).shuffle(rows)
-
-    def deliver(*batches: list) -> None:
-        for batch in batches:
-            write_part(tmp_path, streamed, batch)
-        stream = stream_table(spark, str(tmp_path), streamed, files_per_batch=1)
-        start(stream, *(read_table(spark, awkward_dir, other) for other in static), table).awaitTermination()
-
-    deliver(rows[1::2])
+    deliver(spark, tmp_path, name, rows[1::2])
     forget_last_commit(tmp_path / "table" / "_checkpoint")
-    deliver(rows[2::2], rows[:1])
+    table = deliver(spark, tmp_path, name, rows[2::2], rows[:1])
     assert forget_last_commit(tmp_path / "table" / "_checkpoint") == 2
-    assert_rows(table.read(), run_sql(statement(name), awkward_dir).to_pylist())
+
+    search, expected = read_table(spark, awkward_dir, "search_history"), run_sql(statement(name), awkward_dir)
+    for _ in ("layered", "compacted"):
+        result = live_tables.titled_popularity(table, search) if name == "stream_pop_channels" else table.read()
+        assert_rows(result, expected.to_pylist())
+        table.compact()
+
+
+def test_a_channel_that_search_finds_later_keeps_its_newest_reading(spark, tmp_path):
+    batches = [channel_row("a", 9, view_count=90)], [channel_row("a", 1, view_count=10)]
+    table = deliver(spark, tmp_path, "stream_pop_channels", *batches)
+    assert live_tables.titled_popularity(table, frame("search_history", [])).isEmpty()
+    found = frame("search_history", [channel_row("a", 10, channel_title="Found")])
+    assert rows_of(live_tables.titled_popularity(table, found), "channel_title", "view_count") == [("Found", 90)]
+
+
+@pytest.mark.parametrize("name", ["stream_video_catalog", "stream_uploads_week"])
+def test_a_batch_of_many_keys_in_one_week_touches_no_stored_file(spark, tmp_path, name):
+    def uploads(month: int) -> list[dict]:
+        return [video_row(str(month), str(channel), 1, published_at=utc(2024, month, 3)) for channel in range(50)]
+
+    table = deliver(spark, tmp_path, name, [row for month in range(1, 12) for row in uploads(month)])
+    before = files_under(table.path, "part-*")
+    deliver(spark, tmp_path, name, uploads(12))
+    assert before.items() < files_under(table.path, "part-*").items()
+    assert spark.read.parquet(table.data_folder, recursiveFileLookup=True).count() == table.read().count() == 600
 
 
 def test_ingest_takes_late_and_second_captures_once_across_a_restart(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "lake"))
 
-    def deliver(*files: dict) -> None:
-        await_all(start_ingest(lake, stream_landing(spark, land(tmp_path / "landing", files))))
+    def ingest(*files: dict) -> None:
+        query = start_ingest(lake, stream_landing(spark, land(tmp_path / "landing", files)))
+        query.awaitTermination()
+        assert len(query.lastProgress.sources) == 1
 
-    deliver(
+    ingest(
         capture("channels", 9, [channel_item("a", "90")]),
         capture("channels", 9, time="070000", body=""),
         capture("channels", 9, time="080000", body='{"items": ['),
         capture("channels", 9, [channel_item("stray", "1")], file_name="channels-x-2025-01-09-090000.json.tmp"),
     )
-    forget_last_commit(tmp_path / "lake" / "control" / "ingest-channels")
-    deliver(
+    forget_last_commit(tmp_path / "lake" / "control" / "ingest")
+    ingest(
         capture("channels", 9, [channel_item("a", "90"), channel_item("a", "91")], time="180000"),
         capture("channels", 1, [channel_item("a", "10")], phrase="c++ 100%"),
     )
@@ -78,14 +116,14 @@ def test_ingest_takes_late_and_second_captures_once_across_a_restart(spark, tmp_
     assert stored == [(day(1), 10), (day(9), 90), (day(9), 91)]
 
 
-def test_one_failing_query_stops_the_others(spark, tmp_path, monkeypatch):
-    def merge(table: DatedTable, _) -> None:
+def test_a_failing_merge_of_one_kind_stops_the_ingest(spark, tmp_path, monkeypatch):
+    def merge(table: DatedTable, *_) -> None:
         if table.path.endswith("videos"):
             raise OSError(PLANTED_FAILURE)
 
     monkeypatch.setattr(DatedTable, "merge", merge)
     landing = stream_landing(spark, land(tmp_path / "landing", [capture("videos", 1)]))
-    queries = start_ingest(Lakehouse(spark, str(tmp_path / "lake")), landing, every="1 second")
+    query = start_ingest(Lakehouse(spark, str(tmp_path / "lake")), landing, every="1 second")
     with pytest.raises(StreamingQueryException, match=PLANTED_FAILURE):
-        await_all(queries)
-    assert not any(query.isActive for query in queries)
+        query.awaitTermination()
+    assert not query.isActive

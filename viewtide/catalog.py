@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtide.audits import completeness, consistency, landing, payloads
 from viewtide.channels import profiles, series, standings
 from viewtide.models import categories, expected_views, forecast, segments
-from viewtide.plans import aggregates, bronze, dashboard, envelopes, flatten, gold, incremental, nightly, silver
+from viewtide.plans import (
+    aggregates,
+    bronze,
+    dashboard,
+    envelopes,
+    flatten,
+    gold,
+    incremental,
+    maintenance,
+    nightly,
+    silver,
+)
 from viewtide.search import network, positions
 from viewtide.streaming import ingest, live_tables
 from viewtide.videos import changes, performance, regions, sketches, tags, uploads
@@ -40,6 +51,10 @@ _JOBS = (
     nightly.daily_run,
     nightly.daily_run_restart,
     nightly.first_run_bootstrap,
+    nightly.carry_new_fields,
+    maintenance.silver_compaction,
+    maintenance.storage_retention,
+    maintenance.purge_stale_channels,
     incremental.channel_current_upsert,
     incremental.gold_incremental_refresh,
     dashboard.dashboard_panels,

@@ -9,23 +9,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.catalog import QUERIES, REPORTS, report_inputs
-from viewtide.plans import dashboard, silver
+from viewtide.plans import dashboard, maintenance, silver
 from viewtide.plans.gold import refresh_gold
 from viewtide.plans.lakehouse import GOLD_DATABASE, Lakehouse
 from viewtide.plans.nightly import STOP_POINTS, run_nightly
 from viewtide.schemas import GOLD, KINDS, TABLES
-from viewtide.session import build_session, concurrently
-from viewtide.sources.landing import read_landing
-from viewtide.sources.watermarks import landed_watermarks
+from viewtide.session import build_session
+from viewtide.sources.dated_table import SMALL_FILE_BYTES
+from viewtide.sources.landing import is_table, read_landing
+from viewtide.sources.watermarks import landed_watermarks, write_landed_watermarks
 from viewtide.streaming.ingest import start_ingest
-from viewtide.streaming.runner import await_all, stream_landing
+from viewtide.streaming.runner import FOREVER, stream_landing
 
 
 def init(options: argparse.Namespace) -> None:
     """Create a lakehouse, empty or on top of what an earlier system left."""
     lake = _lake(options)
     if options.tables:
-        lake.take_over(options.tables)
+        lake.take_over(options.tables, in_place=options.in_place)
     elif options.landing:
         lake.create(landed_watermarks(read_landing(lake.spark, options.landing)))
     else:
@@ -34,8 +35,12 @@ def init(options: argparse.Namespace) -> None:
 
 def nightly(options: argparse.Namespace) -> None:
     """Copy new captures to bronze, merge them into silver and publish gold."""
+    if options.write_watermarks and is_table(options.landing):
+        raise SystemExit("--write-watermarks needs landing folders, not a table")
     lake = _lake(options)
     run_nightly(lake, read_landing(lake.spark, options.landing), options.folders, options.stop_after)
+    if options.write_watermarks:
+        write_landed_watermarks(lake.spark, options.landing, lake.watermarks.read())
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -47,13 +52,29 @@ def backfill(options: argparse.Namespace) -> None:
 def ingest(options: argparse.Namespace) -> None:
     """Stream landing files straight into silver."""
     lake = _lake(options)
-    await_all(start_ingest(lake, stream_landing(lake.spark, options.landing), options.every))
+    landing = stream_landing(lake.spark, options.landing, max_file_age=options.max_file_age)
+    start_ingest(lake, landing, options.every).awaitTermination()
 
 
 def publish(options: argparse.Namespace) -> None:
     """Refresh the gold tables whose silver tables have changed."""
-    lake = _lake(options)
-    concurrently(lambda name: refresh_gold(lake, name, options.from_scratch), GOLD)
+    refresh_gold(_lake(options), from_scratch=options.from_scratch)
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small files in silver's date partitions."""
+    maintenance.compact_silver(_lake(options), options.small_bytes)
+
+
+def purge(options: argparse.Namespace) -> None:
+    """Take the channels that are no longer read out of silver and gold."""
+    maintenance.purge_stale(_lake(options), options.stale_days)
+
+
+def superseded(options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more, and that can be deleted."""
+    for folder in maintenance.superseded_folders(_lake(options)):
+        print(folder)
 
 
 def status(options: argparse.Namespace) -> None:
@@ -106,7 +127,7 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _lake(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(_session(options), options.lake, options.database)
+    return Lakehouse(_session(options), options.lake, options.database, options.keep_new_fields, options.packed_bronze)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -133,20 +154,31 @@ def _parser() -> argparse.ArgumentParser:
     lake, landing, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
     lake.add_argument("--database", default=GOLD_DATABASE, help="catalog database of the gold tables")
+    lake.add_argument("--keep-new-fields", action="store_true", help="add a silver column for each field captures gain")
+    lake.add_argument("--packed-bronze", action="store_true", help="keep bronze in Parquet instead of named files")
     landing.add_argument("--landing", required=True, help="parent of the landing folders, or a .parquet table of them")
     output.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
 
-    earlier = add(init, lake).add_mutually_exclusive_group()
+    command = add(init, lake)
+    command.add_argument("--in-place", action="store_true", help="read the history where it lies instead of copying it")
+    earlier = command.add_mutually_exclusive_group()
     earlier.add_argument("--tables", help="folder of input tables whose history and watermarks to take over")
     earlier.add_argument("--landing", help="landing folders whose watermark.json files to take over")
 
     command = add(nightly, lake, landing)
     command.add_argument("--folders", nargs="+", choices=KINDS, default=KINDS, help="landing folders to copy")
     command.add_argument("--stop-after", choices=STOP_POINTS, default=STOP_POINTS[-1], help="last thing to write")
+    command.add_argument("--write-watermarks", action="store_true", help="update each landing folder's watermark.json")
+
+    command = add(ingest, lake, landing)
+    command.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    command.add_argument("--max-file-age", default=FOREVER, help="forget and ignore files older than this, such as 30d")
 
     add(backfill, lake, landing)
-    add(ingest, lake, landing).add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     add(publish, lake).add_argument("--from-scratch", action="store_true", help="rebuild all, from all of silver")
+    add(compact, lake).add_argument("--small-bytes", type=int, default=SMALL_FILE_BYTES, help="size of a small file")
+    add(purge, lake).add_argument("--stale-days", type=int, default=maintenance.STALE_DAYS, help="days to keep unread")
+    add(superseded, lake)
     add(status, lake)
     add(panel, lake, output).add_argument("name", choices=dashboard.PANELS)
 

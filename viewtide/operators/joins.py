@@ -36,3 +36,17 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_r
     )
     # A broadcast would leave the blocks of one key together in the task that made them.
     return salted.drop("_blocks").join(copied.drop("_blocks").hint("merge"), [*keys, "_block"]).drop("_block")
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+    """As ``blocked_join``, but only for the keys that have more than ``block_rows`` right rows.
+
+    All others multiply their left rows by less than that, so skew detection is enough for them. ``right`` is read
+    once to find those keys, and should be stored.
+    """
+    right = right.dropna(subset=list(keys))
+    wide = right.groupBy(*keys).count().where(F.col("count") > block_rows).select(*keys)
+    if wide.isEmpty():
+        return splittable_join(left, right, keys)
+    salted = blocked_join(*(splittable_join(side, wide, keys, "left_semi") for side in (left, right)), keys, block_rows)
+    return splittable_join(left, splittable_join(right, wide, keys, "left_anti"), keys).unionByName(salted)

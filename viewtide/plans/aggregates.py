@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from viewtide.functions.measures import views_per_video
 from viewtide.functions.utc import utc_date
 from viewtide.operators.growth import daily_views, latest_growth
-from viewtide.operators.joins import blocked_join, splittable_join
+from viewtide.operators.joins import multiplying_join, splittable_join
 from viewtide.operators.latest import rows_on_latest_date
+from viewtide.session import materialize
 
 # The silver columns that the aggregates use: of a search row, a channel reading and a video reading.
 PROFILE = ("channel_title", "description", "publish_time", "published_at", "thumbnail_url")
 READING = ("subscriber_count", "video_count", "view_count", "topic_categories", "topic_ids")
 UPLOAD_COLUMNS = ("channel_id", "channel_title", "title", "published_at")
 
-# An ordinary channel has fewer readings than this on one date, and so its profiles are not copied.
-READINGS_PER_BLOCK = 8
+# The readings of a channel with more profiles than this are joined to them in blocks of this size.
+READINGS_PER_BLOCK = 32
 
 
 def _profiles(search: DataFrame) -> DataFrame:
@@ -31,14 +32,33 @@ def enriched_readings(channels: DataFrame, search: DataFrame) -> DataFrame:
     Both sides are made distinct before they multiply, so the result needs no such step.
     """
     readings = channels.select("channel_id", "date_read", *READING).distinct()
-    return splittable_join(readings, _profiles(search), ["channel_id"])
+    return multiplying_join(readings, materialize(_profiles(search)), ["channel_id"], READINGS_PER_BLOCK)
 
 
 def popularity(channels: DataFrame, search: DataFrame) -> DataFrame:
     """Each channel's distinct readings on its own last date with their views per video, once per profile."""
+    return _popularity(channels, materialize(_profiles(search)))
+
+
+def channel_growth(channels: DataFrame) -> DataFrame:
+    """One row per channel: its last two dates, its views on them, and the views gained per day."""
+    return latest_growth(daily_views(channels, ["channel_id"]), ["channel_id"])
+
+
+def growth(channels: DataFrame, search: DataFrame) -> DataFrame:
+    """Each channel's latest growth, once per profile. Profiles join last and cannot distort it."""
+    return _growth(channels, _profiles(search))
+
+
+def popularity_and_growth(channels: DataFrame, search: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, from one pass over the search rows."""
+    profiles = materialize(_profiles(search))
+    return _popularity(channels, profiles), _growth(channels, profiles)
+
+
+def _popularity(channels: DataFrame, profiles: DataFrame) -> DataFrame:
     latest = rows_on_latest_date(channels, ["channel_id"]).select("channel_id", *READING).distinct()
-    # Both sides are by now too small to look skewed, however far one channel's rows multiply.
-    return blocked_join(latest, _profiles(search), ["channel_id"], READINGS_PER_BLOCK).select(
+    return multiplying_join(latest, profiles, ["channel_id"], READINGS_PER_BLOCK).select(
         "channel_title",
         "channel_id",
         "video_count",
@@ -50,33 +70,32 @@ def popularity(channels: DataFrame, search: DataFrame) -> DataFrame:
     )
 
 
-def channel_growth(channels: DataFrame) -> DataFrame:
-    """One row per channel: its last two dates, its views on them, and the views gained per day."""
-    return latest_growth(daily_views(channels, ["channel_id"]), ["channel_id"])
-
-
-def growth(channels: DataFrame, search: DataFrame) -> DataFrame:
-    """Each channel's latest growth, once per profile. Profiles join last and cannot distort it."""
-    return splittable_join(_profiles(search), channel_growth(channels), ["channel_id"]).select(
+def _growth(channels: DataFrame, profiles: DataFrame) -> DataFrame:
+    return splittable_join(profiles, channel_growth(channels), ["channel_id"]).select(
         "channel_title", "channel_id", "daily_views_grow", "description", "thumbnail_url"
     )
 
 
-def _readings_per(videos: DataFrame, period: Callable[[Column], Column], name: str) -> DataFrame:
+def _readings_per(videos: DataFrame, **periods: Callable[[Column], Column]) -> DataFrame:
     day = utc_date("published_at")
-    return videos.groupBy(
-        "channel_id", "channel_title", F.year(day).alias("year_published"), period(day).alias(name)
-    ).agg(F.count("title").alias("videos"))
+    parts = (part(day).alias(name) for name, part in {"year_published": F.year, **periods}.items())
+    return videos.groupBy("channel_id", "channel_title", *parts).agg(F.count("title").alias("videos"))
 
 
 def monthly_uploads(videos: DataFrame) -> DataFrame:
     """Titled readings per channel and month of publication. A video read n times counts n times."""
-    return _readings_per(videos, F.month, "month_published")
+    return _readings_per(videos, month_published=F.month)
 
 
 def weekly_uploads(videos: DataFrame) -> DataFrame:
     """Titled readings per channel, calendar year and ISO week number of publication."""
-    return _readings_per(videos, F.weekofyear, "week_published")
+    return _readings_per(videos, week_published=F.weekofyear)
+
+
+def monthly_and_weekly_uploads(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, rolled up from one pass over the videos."""
+    counts = materialize(_readings_per(videos, month_published=F.month, week_published=F.weekofyear))
+    return sum_uploads(counts.drop("week_published")), sum_uploads(counts.drop("month_published"))
 
 
 def sum_uploads(counts: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
-"""The channel dashboard: Spark SQL over the four published gold tables.
+"""The channel dashboard: Spark SQL over the four gold tables in the catalog.
 
-Gold repeats a channel once per profile, so every panel first reduces it to one row.
+Gold repeats a channel once per profile, so every panel first reduces it to one row. Its upload tables count
+readings of videos by their time of publication, and the panels on them are named accordingly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.channels.profiles import current_titles
 from viewtide.operators.unions import union_all
-from viewtide.plans.gold import published_from_history
+from viewtide.plans.gold import refresh_gold
 from viewtide.plans.lakehouse import Lakehouse
 
 # Panel: the gold table it reads and the figure that ranks its channels.
@@ -15,13 +17,13 @@ LEADER_PANELS = {
     "most_subscribed": ("pop_channels", "max(subscriber_count)"),
     "most_views_per_video": ("pop_channels", "max(view_count_per_video)"),
     "fastest_growing": ("growing_channels", "max(daily_views_grow)"),
-    "most_uploads": ("uploads_month", "sum(videos)"),
+    "most_video_readings": ("uploads_month", "sum(videos)"),
 }
 
 # Panel: the gold table it reads, that table's period column and the format of a period's label.
 TREND_PANELS = {
-    "uploads_by_month": ("uploads_month", "month_published", "%04d-%02d"),
-    "uploads_by_week": ("uploads_week", "week_published", "%04d-W%02d"),
+    "video_readings_by_month": ("uploads_month", "month_published", "%04d-%02d"),
+    "video_readings_by_week": ("uploads_week", "week_published", "%04d-W%02d"),
 }
 
 PANELS = (*LEADER_PANELS, *TREND_PANELS)
@@ -29,44 +31,54 @@ LEADERS = 10
 
 _LEADERS = """
     WITH leaders AS (
-        SELECT channel_id, max(channel_title) AS label, {figure} AS figure
-        FROM {{published}}
+        SELECT channel_id, {figure} AS figure
+        FROM IDENTIFIER(:table)
         WHERE channel_id IS NOT NULL
         GROUP BY channel_id
         HAVING figure IS NOT NULL
         ORDER BY figure DESC, channel_id
         LIMIT :leaders
     )
+"""
+
+_RANKING = """
     SELECT :panel AS panel, row_number() OVER (ORDER BY figure DESC, channel_id) AS position,
-           channel_id, label, CAST(figure AS DOUBLE) AS value
-    FROM leaders
+           channel_id, channel_title AS label, CAST(figure AS DOUBLE) AS value
+    FROM leaders LEFT JOIN {titles} USING (channel_id)
 """
 
 _TREND = """
-    SELECT :panel AS panel, row_number() OVER (ORDER BY year_published, {period}) AS position,
-           CAST(NULL AS STRING) AS channel_id, format_string(:label, year_published, {period}) AS label,
+    SELECT :panel AS panel, row_number() OVER (PARTITION BY series ORDER BY year_published, {period}) AS position,
+           series AS channel_id, format_string(:label, year_published, {period}) AS label,
            CAST(sum(videos) AS DOUBLE) AS value
-    FROM {{published}}
+    FROM (
+        SELECT CAST(NULL AS STRING) AS series, * FROM IDENTIFIER(:table)
+        UNION ALL SELECT channel_id, * FROM IDENTIFIER(:table) WHERE channel_id IN (SELECT channel_id FROM leaders)
+    )
     WHERE year_published IS NOT NULL
-    GROUP BY year_published, {period}
+    GROUP BY series, year_published, {period}
 """
 
 
 def panel(lake: Lakehouse, name: str, leaders: int = LEADERS) -> DataFrame:
     """One of ``PANELS`` as rows of ``panel, position, channel_id, label, value``, from the current release.
 
-    Leader panels list the top ``leaders`` channels. Trend panels have a row per month or week.
+    Leader panels list the top ``leaders`` channels under their current titles. Trend panels have a row per month or
+    week for all channels together, with a null ``channel_id``, and for each of the ``leaders`` most active.
     """
-    if name in LEADER_PANELS:
-        table, figure = LEADER_PANELS[name]
-        sql, values = _LEADERS.format(figure=figure), {"leaders": leaders}
-    else:
-        table, period, label = TREND_PANELS[name]
-        sql, values = _TREND.format(period=period), {"label": label}
-    return lake.spark.sql(sql, {"panel": name, **values}, published=lake.gold(table).read())
+    table, *details = (LEADER_PANELS | TREND_PANELS)[name]
+    values = {"panel": name, "leaders": leaders, "table": f"{lake.database}.{table}"}
+    with lake.gold(table).in_catalog():
+        if name in LEADER_PANELS:
+            titles = current_titles(lake.silver("search").read())
+            return lake.spark.sql(_LEADERS.format(figure=details[0]) + _RANKING, values, titles=titles)
+        period, values["label"] = details
+        return lake.spark.sql(_LEADERS.format(figure="sum(videos)") + _TREND.format(period=period), values)
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold tables and return all dashboard panels, stacked."""
-    lake = published_from_history(spark, data_dir)
+    lake = Lakehouse.scratch(spark, "dashboard_panels")
+    lake.take_over(data_dir, as_is=True, in_place=True)
+    refresh_gold(lake)
     return union_all(panel(lake, name) for name in PANELS)

@@ -1,5 +1,7 @@
 """Whole API answers as files: reading their items, and joining the pages of one day."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from viewtide.operators.unions import union_all
 from viewtide.schemas import ITEMS, KINDS
 from viewtide.session import materialize, scratch_folder
 from viewtide.sources.captures import captures, sound
-from viewtide.sources.landing import read_landing
 from viewtide.sources.named_files import NamedFiles
 from viewtide.sources.tables import read_table
 
 _ID_FIELDS = "id string, snippet struct<channelId string>"
 
+# Spark's JSON functions respell numbers. So they pass through them as strings that start with a random mark.
+_NUMBER_MARK = uuid.uuid4().hex
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'
+
 
 def envelope_items(landing: DataFrame) -> DataFrame:
     """One row per item of each sound capture, with its file, its place from 1 and the header."""
@@ -43,8 +48,8 @@ def _without_brackets(json_text: Column) -> Column:
 
 
 def _header_json(items_json: Column) -> Column:
-    """A page's ``body`` without its items, as JSON text."""
-    emptied = F.replace(F.get_json_object("body", "$"), F.concat(F.lit('"items":'), items_json), F.lit('"items":[]'))
+    """A ``page`` without its items, as JSON text."""
+    emptied = F.replace(F.get_json_object("page", "$"), F.concat(F.lit('"items":'), items_json), F.lit('"items":[]'))
     fields = F.map_filter(F.from_json(emptied, "map<string, variant>"), lambda key, _: key != "items")
     # A variant cannot hold an object that repeats a key. Such a header keeps its emptied array, and
     # the items that follow override it.
@@ -54,17 +59,18 @@ def _header_json(items_json: Column) -> Column:
 def _piece_of_document() -> Column:
     """A page's part of its day's document: its items, after the header if it is the first page.
 
-    Both stay JSON text, so fields that no schema declares survive.
+    Both stay JSON text, so fields that no schema declares survive, and numbers keep their spelling.
     """
-    at, items_json = F.col("captured_at"), F.get_json_object("body", "$.items")
+    at, items_json = F.col("captured_at"), F.get_json_object("page", "$.items")
     header_fields = F.nullif(_without_brackets(_header_json(items_json)), F.lit(""))
-    return F.concat_ws(
+    piece = F.concat_ws(
         "",
         F.when(at == F.col("first_at"), F.concat(F.lit("{"), F.concat_ws(",", header_fields, F.lit('"items":[')))),
         F.when(F.col("has_items") & (at > F.col("first_items_at")), ","),
         _without_brackets(items_json),
         F.when(at == F.col("last_at"), "]}"),
     )
+    return F.regexp_replace(piece, f'"{_NUMBER_MARK}([^"]+)"', "$1")
 
 
 def write_joined_pages(landing: DataFrame, documents: NamedFiles) -> DataFrame:
@@ -82,7 +88,9 @@ def write_joined_pages(landing: DataFrame, documents: NamedFiles) -> DataFrame:
         F.min(F.when(F.col("has_items"), F.col("captured_at"))).alias("first_items_at"),
         F.max("captured_at").alias("last_at"),
     )
-    pieces = splittable_join(pages, days, ["bronze_name"], "left").select(
+    joined = splittable_join(pages, days, ["bronze_name"], "left")
+    marked = F.when(F.col("pages") > 1, F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+    pieces = joined.withColumn("page", marked).select(
         F.col("date_read").cast("string").alias("folder"),
         F.col("bronze_name").alias("file_name"),
         "captured_at",
@@ -105,7 +113,7 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the landing table into real folders of files, and read the items of those files."""
     folders = NamedFiles(spark, scratch_folder(spark, "landing"))
     folders.write(read_table(spark, data_dir, "landing_files").where("folder != '' AND file_name != ''"))
-    return envelope_items(folders.read() if folders.is_packed else read_landing(spark, folders.root))
+    return envelope_items(folders.read())
 
 
 def join_capture_pages(spark: SparkSession, data_dir: str) -> DataFrame:

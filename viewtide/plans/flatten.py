@@ -1,86 +1,85 @@
 """From the nested items of parsed captures to typed silver rows.
 
-Each function takes rows of ``items`` (typed by ``schemas.ITEMS``) and ``date_read``, in batch or
-streaming form, and gives one row per item. What is missing or does not parse becomes null.
+Every item gives one row, in batch or streaming form. What is missing or does not parse becomes null.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.parsing import parse_count, parse_instant
+from viewtide.plans.new_fields import field_column, open_items
 from viewtide.schemas import ITEMS
-from viewtide.sources.captures import captures, latest_of_day, sound
+from viewtide.sources.captures import captures, sound
 from viewtide.sources.tables import read_table
 
 
-def _per_item(answers: DataFrame, **columns: Column | str) -> DataFrame:
-    """One row per item with ``columns``, each a path into the item or an expression, and the date."""
-    items = answers.select("date_read", F.inline("items"))
-    return items.select(*columns.values(), "date_read").toDF(*columns, "date_read")
-
-
-def search_rows(answers: DataFrame) -> DataFrame:
+def _search_columns() -> dict[str, Column]:
     """A channel's profile as a search showed it."""
-    return _per_item(
-        answers,
-        channel_id="snippet.channelId",
-        channel_title="snippet.channelTitle",
-        description="snippet.description",
-        live_broadcast_content="snippet.liveBroadcastContent",
+    return dict(
+        channel_id=F.col("snippet.channelId"),
+        channel_title=F.col("snippet.channelTitle"),
+        description=F.col("snippet.description"),
+        live_broadcast_content=F.col("snippet.liveBroadcastContent"),
         publish_time=parse_instant("snippet.publishTime"),
         published_at=parse_instant("snippet.publishedAt"),
-        thumbnail_url="snippet.thumbnails.default.url",
+        thumbnail_url=F.col("snippet.thumbnails.default.url"),
     )
 
 
-def channel_rows(answers: DataFrame) -> DataFrame:
+def _channel_columns() -> dict[str, Column]:
     """A reading of a channel's lifetime counters."""
-    return _per_item(
-        answers,
-        channel_id="id",
-        hidden_subscriber_count="statistics.hiddenSubscriberCount",
+    return dict(
+        channel_id=F.col("id"),
+        hidden_subscriber_count=F.col("statistics.hiddenSubscriberCount"),
         subscriber_count=parse_count("statistics.subscriberCount"),
         video_count=parse_count("statistics.videoCount"),
         view_count=parse_count("statistics.viewCount"),
-        topic_categories="topicDetails.topicCategories",
-        topic_ids="topicDetails.topicIds",
-        related_playlists="contentDetails.relatedPlaylists",
+        topic_categories=F.col("topicDetails.topicCategories"),
+        topic_ids=F.col("topicDetails.topicIds"),
+        related_playlists=F.col("contentDetails.relatedPlaylists"),
     )
 
 
-def video_rows_with_language(answers: DataFrame) -> DataFrame:
-    """A reading of a video, with the audio language that only newer captures carry."""
-    return _per_item(
-        answers,
-        video_id="id",
-        channel_id="snippet.channelId",
-        channel_title="snippet.channelTitle",
-        title="snippet.title",
-        description="snippet.localized.description",
-        tags="snippet.tags",
+def _video_columns() -> dict[str, Column]:
+    """A reading of a video."""
+    return dict(
+        video_id=F.col("id"),
+        channel_id=F.col("snippet.channelId"),
+        channel_title=F.col("snippet.channelTitle"),
+        title=F.col("snippet.title"),
+        description=F.col("snippet.localized.description"),
+        tags=F.col("snippet.tags"),
         category_id=parse_count("snippet.categoryId"),
-        live_broadcast_content="snippet.liveBroadcastContent",
+        live_broadcast_content=F.col("snippet.liveBroadcastContent"),
         published_at=parse_instant("snippet.publishedAt"),
-        thumbnail_url="snippet.thumbnails.medium.url",
-        duration="contentDetails.duration",
+        thumbnail_url=F.col("snippet.thumbnails.medium.url"),
+        duration=F.col("contentDetails.duration"),
         view_count=parse_count("statistics.viewCount"),
         like_count=parse_count("statistics.likeCount"),
         comment_count=parse_count("statistics.commentCount"),
-        default_audio_language="snippet.defaultAudioLanguage",
     )
 
 
-def video_rows(answers: DataFrame) -> DataFrame:
-    """A reading of a video."""
-    return video_rows_with_language(answers).drop("default_audio_language")
+_COLUMNS = {"search": _search_columns, "channels": _channel_columns, "videos": _video_columns}
 
 
-FLATTEN = {"search": search_rows, "channels": channel_rows, "videos": video_rows}
+def item_rows(answers: DataFrame, kind: str, new_fields: Collection[str] = ()) -> DataFrame:
+    """The silver rows of parsed ``answers`` (``body, items, date_read``), with a column for each of ``new_fields``."""
+    items = F.col("items")
+    if new_fields:
+        items = F.zip_with(items, open_items(kind), lambda typed, opened: typed.withField("opened", opened))
+    return answers.select("date_read", F.inline(items)).select(
+        *(column.alias(name) for name, column in _COLUMNS[kind]().items()),
+        "date_read",
+        *(field_column(F.col("opened"), path) for path in new_fields),
+    )
 
 
-def silver_rows(files: DataFrame, kind: str) -> DataFrame:
+def silver_rows(files: DataFrame, kind: str, new_fields: Collection[str] = ()) -> DataFrame:
     """The rows of all sound ``files`` of one kind, given as ``body`` and ``date_read``."""
-    return FLATTEN[kind](sound(files, ITEMS[kind]))
+    return item_rows(sound(files, ITEMS[kind]), kind, new_fields)
 
 
 def landed_rows(landing: DataFrame, kind: str) -> DataFrame:
@@ -88,11 +87,6 @@ def landed_rows(landing: DataFrame, kind: str) -> DataFrame:
     return silver_rows(captures(landing, kind), kind)
 
 
-def winning_answers(landing: DataFrame, kind: str) -> DataFrame:
-    """The parsed, latest-named sound capture per phrase and date in one landing folder."""
-    return latest_of_day(sound(captures(landing, kind), ITEMS[kind]))
-
-
 def flatten_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every sound search capture as a typed row, repeats kept and nothing stored."""
     return landed_rows(read_table(spark, data_dir, "landing_files"), "search")

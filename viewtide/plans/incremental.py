@@ -25,8 +25,8 @@ def newest_counters(readings: DataFrame) -> DataFrame:
 
 
 def upsert_counters(current: KeyedTable, readings: DataFrame) -> None:
-    """Let newer readings replace stored ones. Order, batching and repeats make no difference."""
-    current.upsert(newest_counters(readings), newest_counters)
+    """Let newer readings replace those in a table folded by ``newest_counters``. Order and repeats do not matter."""
+    current.upsert(readings.select("channel_id", *COUNTERS))
 
 
 def counter_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -41,16 +41,16 @@ def counter_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def add_monthly_counts(counts: KeyedTable, new_readings: DataFrame, through: date) -> bool:
-    """Add the video readings dated after the last batch and up to ``through``.
+    """Add the video readings dated after the last batch and up to ``through`` to a table folded by ``sum_uploads``.
 
     Counts cannot tell a repeat, so a batch whose date was already reached is skipped, giving false.
     """
-    return counts.upsert(monthly_uploads(new_readings), sum_uploads, batch=through.toordinal())
+    return counts.upsert(monthly_uploads(new_readings), batch=through.toordinal())
 
 
 def channel_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each channel's current counters, upsert the landed readings, and show what that changed."""
-    current = KeyedTable(spark, scratch_folder(spark, "channel_current"), ["channel_id"])
+    current = KeyedTable(spark, scratch_folder(spark, "channel_current"), newest_counters)
     upsert_counters(current, read_table(spark, data_dir, "channel_history"))
     before = current.read()
     upsert_counters(current, landed_rows(read_table(spark, data_dir, "landing_files"), "channels"))
@@ -68,7 +68,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # The history need not be partitioned by date, so the new days are set apart in one pass.
     arrivals = materialize(videos.where(read_on(new_days)).select("date_read", *UPLOAD_COLUMNS))
 
-    counts = KeyedTable(spark, scratch_folder(spark, "monthly_counts"), MONTH_KEYS)
+    counts = KeyedTable(spark, scratch_folder(spark, "monthly_counts"), sum_uploads)
     add_monthly_counts(counts, videos.where(~read_on(new_days)), max(settled, default=date.min))
     before = counts.read().withColumnRenamed("videos", "videos_before")
     for day in new_days + new_days[-1:]:

@@ -5,7 +5,8 @@
     bronze/<date>/<kind>-<phrase>-<date>.json    one capture per kind, phrase and day, unchanged
     bronze/_index/                               the bronze files and the landing file behind each
     silver/<kind>/date_read=<date>/              typed, distinct rows, in one folder per merge
-    gold/database/, gold/csv/, gold/releases/    the published aggregates, and which release is current
+    gold/csv/<table>/                            the CSV copy of each published aggregate
+    gold/database/, staging/, releases/          their releases, and which is current
     control/                                     watermarks and stream checkpoints
 """
 
@@ -33,26 +34,32 @@ _HIGHEST_FIRST = {"growing_channels": "daily_views_grow"}
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """One installation. It holds no state of its own; everything is read from ``root``."""
+    """One installation. It holds no state of its own; everything is read from ``root``.
+
+    With ``keeps_new_fields``, merges give silver a column for every field that captures gain. ``packed_bronze``
+    keeps the captures inside Parquet files, for storage on which tasks cannot write named files.
+    """
 
     spark: SparkSession
     root: str
     database: str = GOLD_DATABASE
+    keeps_new_fields: bool = False
+    packed_bronze: bool = False
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, label: str, keeps_new_fields: bool = False) -> "Lakehouse":
         """An installation in a new folder of the cluster's shared space."""
-        return cls(spark, scratch_folder(spark, label))
+        return cls(spark, scratch_folder(spark, label), keeps_new_fields=keeps_new_fields)
 
     def create(self, watermarks: Mapping[str, date] | None = None) -> None:
         """Create the watermarks, at 1970-01-01 unless given, and the silver tables, as far as they are missing."""
         self.watermarks.create(watermarks)
         concurrently(self.create_silver, KINDS)
 
-    def take_over(self, data_dir: str, as_is: bool = False) -> None:
+    def take_over(self, data_dir: str, as_is: bool = False, in_place: bool = False) -> None:
         """Start from the watermarks and history tables that an earlier system left in ``data_dir``."""
         self.watermarks.create(read_watermarks(self.spark, data_dir))
-        concurrently(lambda kind: self.create_silver(kind, history_path(data_dir, kind), as_is), KINDS)
+        concurrently(lambda kind: self.create_silver(kind, history_path(data_dir, kind), as_is, in_place), KINDS)
 
     @property
     def watermarks(self) -> WatermarkStore:
@@ -62,16 +69,18 @@ class Lakehouse:
     @property
     def bronze(self) -> NamedFiles:
         """The copied captures, in one folder per date so that a night reads only its own."""
-        return NamedFiles(self.spark, f"{self.root}/bronze")
+        return NamedFiles(self.spark, f"{self.root}/bronze", self.packed_bronze)
 
     def silver(self, kind: str) -> DatedTable:
         """The silver table of one kind."""
         return DatedTable(self.spark, f"{self.root}/silver/{kind}")
 
-    def create_silver(self, kind: str, history: str | None = None, as_is: bool = False) -> DatedTable:
+    def create_silver(
+        self, kind: str, history: str | None = None, as_is: bool = False, in_place: bool = False
+    ) -> DatedTable:
         """The silver table of one kind, created if missing, on top of ``history`` as in ``DatedTable.create``."""
         table = self.silver(kind)
-        table.create(StructType.fromDDL(SILVER[kind]), history, as_is)
+        table.create(StructType.fromDDL(SILVER[kind]), history, as_is, in_place)
         return table
 
     def read_silver(self) -> dict[str, DataFrame]:

@@ -1,12 +1,3 @@
--- Search items as silver rows, with whether their file wins its day.
--- uses: typed_items
-SELECT item ->> '$.snippet.channelId' AS channel_id,
-       item ->> '$.snippet.channelTitle' AS channel_title,
-       item ->> '$.snippet.description' AS description,
-       item ->> '$.snippet.liveBroadcastContent' AS live_broadcast_content,
-       times['snippet.publishTime'] AS publish_time,
-       times['snippet.publishedAt'] AS published_at,
-       item ->> '$.snippet.thumbnails.default.url' AS thumbnail_url,
-       date_read, wins_day
-FROM typed_items
-WHERE folder = 'search'
+-- Search items as silver rows without their new fields.
+-- uses: wide_search_items
+SELECT * EXCLUDE (new_fields) FROM wide_search_items

@@ -37,8 +37,7 @@ ITEMS = {
         snippet struct<
             channelId string, channelTitle string, title string, tags array<string>,
             categoryId string, liveBroadcastContent string, publishedAt string,
-            defaultAudioLanguage string, localized struct<description string>,
-            thumbnails struct<medium struct<url string>>>,
+            localized struct<description string>, thumbnails struct<medium struct<url string>>>,
         contentDetails struct<duration string>,
         statistics struct<viewCount string, likeCount string, commentCount string>
     """,

@@ -3,7 +3,7 @@
 Landing files are rows of ``file_name, folder, landed_at, body``. A *capture* is a file named
 ``<folder>-<phrase>-<yyyy-MM-dd>-<HHmmss>.json`` in the folder search, channels or videos. It is
 *sound* if its body is one complete JSON object with an ``items`` array. Apart from
-``latest_of_day``, everything here works on streams too.
+``latest_of_day`` and ``sound_winners``, everything here works on streams too.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,8 @@ from viewtide.operators.ranking import first_per_group
 
 # Enough of an item to tell whether its file is sound; the parser skips the other fields.
 NO_ITEM_FIELDS = "etag string"
+# Days with several captures are broadcast as hashes of their names below this bound.
+CONTEST_SLOTS = 1 << 22
 
 
 def with_lineage(files: DataFrame) -> DataFrame:
@@ -51,3 +53,14 @@ def sound(files: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
 def latest_of_day(candidates: DataFrame) -> DataFrame:
     """Of the given captures, the one with the latest time in its name per kind, phrase and date."""
     return first_per_group(candidates, ["bronze_name"], [F.desc("captured_at")])
+
+
+def sound_winners(candidates: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
+    """``latest_of_day(sound(candidates))``, without shuffling the body of a day's only capture.
+
+    Names alone say which days have several captures. Only those, and any that share a slot with one, are ranked.
+    """
+    slotted = candidates.withColumn("slot", F.pmod(F.xxhash64("bronze_name"), CONTEST_SLOTS))
+    contested = F.broadcast(slotted.groupBy("slot").count().where("count > 1").select("slot"))
+    alone, rivals = (slotted.join(contested, "slot", how).drop("slot") for how in ("left_anti", "left_semi"))
+    return sound(alone, item_fields).unionByName(latest_of_day(sound(rivals, item_fields)))

@@ -21,8 +21,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows that ``write_csv`` wrote to ``path``."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """The rows that ``write_csv`` wrote to one or several folders."""
     # Spark reads empty fields and any text equal to ``nullValue`` as null. Its default is the
     # empty text, so it is set to something that no file holds.
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)

@@ -1,4 +1,4 @@
-"""An append-only Parquet table of distinct rows, partitioned by ``date_read``."""
+"""A Parquet table of distinct rows, partitioned by ``date_read``."""
 
 import secrets
 from collections.abc import Collection
@@ -8,24 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewtide.operators.joins import splittable_join
 from viewtide.operators.unions import union_all
 from viewtide.session import materialize
 from viewtide.sources import storage
 from viewtide.sources.journal import Journal
+from viewtide.sources.landing import BINARY_FILE_SCHEMA
 from viewtide.sources.tables import empty_table
 
+SMALL_FILE_BYTES = 32 << 20
 _PARTITION_PREFIX = "date_read="
 
 
-def distinct_dates(rows: DataFrame) -> list[date]:
-    """The ``date_read`` values of ``rows``, of which there is at most one per calendar day."""
-    return sorted(row.date_read for row in rows.select("date_read").distinct().collect())
+def distinct_dates(rows: DataFrame, column: Column | str = "date_read") -> list[date]:
+    """The values of a date column, of which there is at most one per calendar day."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def read_on(dates: Collection[date]) -> Column:
-    """Whether ``date_read`` is one of ``dates``, in a form that reaches the Parquet scan."""
+def read_on(dates: Collection[date], column: str = "date_read") -> Column:
+    """Whether ``column`` is one of ``dates``, in a form that reaches the Parquet scan."""
     listed = ", ".join(f"DATE '{day}'" for day in dates)
-    return F.expr(f"date_read IN ({listed})" if dates else "false")
+    return F.expr(f"{column} IN ({listed})" if dates else "false")
 
 
 def dates_with_repeats(rows: DataFrame) -> list[date]:
@@ -33,23 +36,26 @@ def dates_with_repeats(rows: DataFrame) -> list[date]:
     return distinct_dates(rows.groupBy("date_read", F.xxhash64(*rows.columns)).count().where("count > 1"))
 
 
-def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def missing_rows(incoming: DataFrame, stored: DataFrame, tasks_per_date: int | None = None) -> DataFrame:
     """The distinct ``incoming`` rows that ``stored`` lacks, matched by column name, nulls equal.
 
-    One aggregation does the work of a distinct and an anti-join, and thins out copies of a row
-    before they are shuffled.
+    One aggregation does the work of a distinct and an anti-join. With ``tasks_per_date``, its one shuffle also
+    gathers each date in that many tasks, ready to be written in few files.
     """
     both = union_all([stored.withColumn("_is_new", F.lit(False)), incoming.withColumn("_is_new", F.lit(True))])
     columns = [column for column in both.columns if column != "_is_new"]
-    return both.groupBy(*columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+    if tasks_per_date:
+        both = both.withColumn("_salt", F.pmod(F.xxhash64(*columns), tasks_per_date)).repartition("date_read", "_salt")
+        columns.append("_salt")
+    return both.groupBy(*columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new", "_salt")
 
 
 class DatedTable:
-    """A table that only ever gains files, in folders ``date_read=<date>/added_in=<version>``.
+    """A table in folders ``date_read=<date>/added_in=<version>``, which any Parquet reader can read.
 
-    Stored files are never rewritten, and readers only see a version once its write is complete. So
-    a failed write leaves the table as it was, and repeating it adds exactly the rows that are still
-    missing. There must be one writer at a time.
+    A merge only adds files, and ``read`` only sees a version once its write is complete. So a failed
+    write leaves the table as it was, and repeating it adds exactly the rows that are still missing.
+    There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,29 +63,42 @@ class DatedTable:
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
 
-    def create(self, schema: StructType, inherited: str | None = None, as_is: bool = False) -> None:
-        """Create the table unless it exists.
+    def create(
+        self, schema: StructType, history: str | None = None, as_is: bool = False, in_place: bool = False
+    ) -> None:
+        """Create the table unless it exists, with the Parquet data at ``history`` as version 1.
 
-        ``inherited`` names Parquet data of this schema that an earlier system left and no longer
-        changes. It becomes version 1 where it lies. Only dates on which it repeats a row are
-        copied, without the repeats; ``as_is`` skips that check and takes every row as it is.
+        Repeated rows are dropped, unless ``as_is``; only the dates that have any are shuffled. With ``in_place``
+        the other dates are not copied but read where they lie, so the history must then stay as it is.
         """
-        if self.version():
+        if self._journal.count():
             return
         state = {"schema": schema.toNullable().jsonValue(), "inherited": None, "through": None}
-        if inherited:
-            if missing := set(schema.names) - set(self.spark.read.parquet(inherited).columns):
-                raise ValueError(f"{inherited} lacks the columns {', '.join(sorted(missing))}")
-            rows = self.spark.read.schema(schema).parquet(inherited)
-            copied = [] if as_is else dates_with_repeats(rows)
-            if copied:
-                self._add_missing(rows.where(read_on(copied)), copied, state)
-            state["inherited"] = {"path": storage.qualified(self.spark, inherited), "except": list(map(str, copied))}
-        self._journal.append(state)
+        if history:
+            if missing := set(schema.names) - set(self.spark.read.parquet(history).columns):
+                raise ValueError(f"{history} lacks the columns {', '.join(sorted(missing))}")
+            rows = self.spark.read.schema(schema).parquet(history)
+            repeating = [] if as_is else dates_with_repeats(rows)
+            self._clear(F.col("added_in") == 1)
+            if repeating:
+                self._add_missing(rows.where(read_on(repeating)), repeating, state)
+            if in_place:
+                state["inherited"] = {"path": storage.qualified(self.spark, history), "except": [*map(str, repeating)]}
+            else:
+                self._write(rows.where(~read_on(repeating)), 1)
+        self._commit(state)
 
     def version(self) -> int:
-        """A number that rises with every completed write; 0 if the table does not exist."""
-        return self._journal.count()
+        """A number that rises with every completed write that may change rows; 0 if the table does not exist."""
+        return (self._journal.latest() or {}).get("version") or self._journal.count()
+
+    def oldest_version(self) -> int:
+        """The oldest version whose rows can still be told from later ones. Compacting and deleting mix them."""
+        return self._journal.required().get("oldest_version", 0)
+
+    def schema(self) -> StructType:
+        """The columns, including those that merges have added."""
+        return StructType.fromJson(self._journal.required()["schema"])
 
     def merged_through(self) -> date:
         """The ``through`` of the last merge that gave one, else the earliest possible date."""
@@ -90,9 +109,14 @@ class DatedTable:
 
         With ``dates``, no other partition is even listed.
         """
-        until = self.version() if until is None else until
-        stored = self._stored(self._journal.required(), dates)
-        return stored.where(F.col("added_in").between(since + 1, until)).drop("added_in")
+        until = self._journal.count() if until is None else until
+        state = self._journal.required()
+        if (since or until) < state.get("oldest_version", 0):
+            raise ValueError(f"{self.path} no longer tells apart versions before {state['oldest_version']}")
+        # Rewritten rows are as old as the oldest version, whatever their folder is called.
+        rewritten = state.get("rewritten_in", 0)
+        added = F.col("added_in").between(since and max(since, rewritten) + 1, max(until, rewritten))
+        return self._stored(state, dates).where(added).drop("added_in")
 
     def merge(self, rows: DataFrame, dates: Collection[date] | None = None, through: date | None = None) -> None:
         """Add each distinct row that the table lacks, reading only the dates that ``rows`` touch.
@@ -103,10 +127,43 @@ class DatedTable:
         if dates is None:
             rows = materialize(rows)
             dates = distinct_dates(rows)
-        state = self._widen(self._journal.required(), rows.schema)
+        state = self._widen(self._settled(), rows.schema)
         if dates:
             self._add_missing(rows, dates, state)
-            self._journal.append({**state, "through": str(through)} if through else state)
+            self._commit({**state, "through": str(through)} if through else state)
+
+    def files(self) -> DataFrame:
+        """``path, length, date_read, added_in`` of the data files as of now. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.path) if self._partitions() else empty_table(self.spark, BINARY_FILE_SCHEMA)
+        day, number = (F.regexp_extract("path", r"=([^/]+)/added_in=([^/]+)/[^/]+$", group) for group in (1, 2))
+        return files.select("path", "length", day.cast("date").alias("date_read"), number.cast("int").alias("added_in"))
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the files below ``small_bytes`` until no date has two. No row and no other file changes."""
+        self._adopt_unrecorded()
+        while True:
+            small = self.files().where(F.col("length") < small_bytes).groupBy("date_read")
+            crowded = small.agg(F.sum("length"), F.count("*").alias("files")).where("files > 1").drop("files").collect()
+            if not crowded:
+                return
+            shares = {day: max(length // (4 * small_bytes), 1) for day, length in crowded}
+            rows = self._scan(self._journal.required(), shares, below=small_bytes).drop("added_in")
+            of_date = " ".join(f"WHEN DATE '{day}' THEN {files}" for day, files in shares.items())
+            salt = F.pmod(F.xxhash64(*rows.columns), F.expr(f"CASE date_read {of_date} END"))
+            self._replace(rows.repartition(sum(shares.values()), "date_read", salt), shares, below=small_bytes)
+
+    def delete(self, unwanted: DataFrame) -> None:
+        """Rewrite, without them, the dates that have rows equal to one of ``unwanted`` in its columns."""
+        self._adopt_unrecorded()
+        if dates := distinct_dates(splittable_join(self.read(), unwanted, unwanted.columns, "left_semi")):
+            kept = splittable_join(self.read(dates), unwanted, unwanted.columns, "left_anti")
+            self._replace(kept.hint("rebalance", "date_read"), dates)
+
+    def superseded_folders(self) -> list[str]:
+        """Where replaced files lie that were set aside rather than removed, because an earlier run wrote them."""
+        aside = f"{self.path}/_superseded"
+        return [f"{aside}/{name}" for name in storage.list_folder(self.spark, aside)]
 
     def _partitions(self) -> dict[date, str]:
         return {
@@ -115,33 +172,109 @@ class DatedTable:
             if name.startswith(_PARTITION_PREFIX)
         }
 
-    def _stored(self, state: dict, dates: Collection[date] | None) -> DataFrame:
-        """All rows on storage with their ``added_in``, including any that a failed write left there."""
+    def _scan(self, state: dict, dates: Collection[date] | None, below: int | None = None) -> DataFrame:
+        """The rows in the table's own files, or those ``below`` a size, including any that a failed merge left."""
         schema = StructType.fromJson(state["schema"]).add("added_in", "integer")
-        parts = []
-        if inherited := state["inherited"]:
-            in_place = ~read_on([date.fromisoformat(day) for day in inherited["except"]])
-            rows = self.spark.read.schema(schema).parquet(inherited["path"]).withColumn("added_in", F.lit(1))
-            parts.append(rows.where(in_place if dates is None else in_place & read_on(dates)))
-        if folders := [folder for day, folder in self._partitions().items() if dates is None or day in dates]:
-            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
-        return union_all(parts).select(*schema.names) if parts else empty_table(self.spark, schema)
+        folders = [folder for day, folder in self._partitions().items() if dates is None or day in dates]
+        if not folders:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if below:
+            rows = rows.where(F.col("_metadata.file_size") < below)
+        if state.get("swap"):
+            rows = rows.where(~_swapped_out(state["swap"], "_metadata.file_size"))
+        return rows.select(*schema.names)
+
+    def _stored(self, state: dict, dates: Collection[date] | None) -> DataFrame:
+        own = self._scan(state, dates)
+        if not (inherited := state["inherited"]):
+            return own
+        in_place = ~read_on(inherited["except"])
+        rows = self.spark.read.schema(own.schema).parquet(inherited["path"]).withColumn("added_in", F.lit(1))
+        return rows.where(in_place if dates is None else in_place & read_on(dates)).unionByName(own)
+
+    def _commit(self, state: dict) -> None:
+        self._journal.append({**state, "version": self._journal.count() + 1})
 
     def _widen(self, state: dict, schema: StructType) -> dict:
         """Record the fields of ``schema`` that the table lacks, before any file holds them."""
         known = StructType.fromJson(state["schema"])
         if added := [field for field in schema.toNullable() if field.name not in known.names]:
             state = {**state, "schema": StructType(known.fields + added).jsonValue()}
-            self._journal.append(state)
+            self._commit(state)
         return state
 
     def _add_missing(self, rows: DataFrame, dates: Collection[date], state: dict) -> None:
-        stored = self._stored(state, dates).drop("added_in")
-        new = missing_rows(rows, stored).withColumn("added_in", F.lit(self.version() + 1))
-        if len(dates) > 1:
-            # Left as they are, the rows would make every task write a small file for every date.
-            new = new.hint("rebalance", "date_read")
+        # Every date gets at least an eighth of the tasks, since one may hold a large share of the rows.
+        tasks_per_date = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // min(len(dates), 8))
+        new = missing_rows(rows, self._stored(state, dates).drop("added_in"), tasks_per_date)
+        self._write(new, self._journal.count() + 1, dates)
+
+    def _write(self, rows: DataFrame, number: int, dates: Collection[date] = ()) -> None:
+        """Add the folders ``added_in=<number>``. ``dates`` must cover those of ``rows`` that the table has already."""
+        root, before = storage.qualified(self.spark, self.path), self._partitions()
+
+        def folder(day: date) -> str:
+            return f"{root}/{_PARTITION_PREFIX}{day}/added_in={number}"
+
+        fresh = [day for day in dates if day in before and not storage.exists(self.spark, folder(day))]
         # Jobs share a staging folder unless their attempt ids differ, and one would then commit
         # the files that a killed predecessor left there along with its own.
-        writer = new.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), "maxRecordsPerFile": 0}
+        writer = rows.withColumn("added_in", F.lit(number)).write.mode("append").options(**options)
         writer.partitionBy("date_read", "added_in").parquet(self.path)
+        storage.claim(*map(folder, [*fresh, *self._partitions().keys() - before.keys()]))
+
+    def _replace(self, rows: DataFrame, dates: Collection[date], below: int | None = None) -> None:
+        """Put ``rows`` in the place of the files of ``dates``: all of them, or those ``below`` a size.
+
+        The journal hides first the new files and then the old ones, so ``read`` sees each row once at any moment.
+        """
+        state, number = self._journal.required(), self._journal.count() + 1
+        swap = {"added_in": number, "dates": list(map(str, dates)), "below": below, "written": False}
+        state["version"] = self.version()
+        self._journal.append({**state, "swap": swap})
+        self._write(rows, number, dates)
+        if not below:
+            state["version"] = number + 1
+            if state["inherited"]:
+                state["inherited"]["except"] += swap["dates"]
+        done = {"swap": {**swap, "written": True}, "oldest_version": state["version"], "rewritten_in": number}
+        self._journal.append({**state, **done})
+        self._settled()
+
+    def _settled(self) -> dict:
+        """The state in force, once the files that a swap hides are gone."""
+        state = self._journal.required()
+        if swap := state.pop("swap", None):
+            self._clear(_swapped_out(swap, "length"))
+            self._journal.append(state)
+        return state
+
+    def _adopt_unrecorded(self) -> None:
+        """Give the rows of a merge that stopped before its record a version, so that no rewrite takes their number."""
+        state = self._settled()
+        if not self.files().where(F.col("added_in") > self._journal.count()).isEmpty():
+            self._commit(state)
+
+    def _clear(self, chosen: Column) -> None:
+        """Take the ``chosen`` files out of the table: remove those of this run, and set the others aside."""
+        if not self._partitions():
+            return
+        root = storage.qualified(self.spark, self.path)
+        aside = f"{root}/_superseded/{secrets.token_hex(8)}"
+        paths = [file.path for file in self.files().where(chosen).collect()]
+        for path in paths:
+            if not storage.discard(self.spark, path):
+                storage.move(self.spark, path, aside + path.removeprefix(root))
+        for folder in {path.rpartition("/")[0] for path in paths}:
+            if not storage.list_folder(self.spark, folder):
+                storage.discard(self.spark, folder)
+
+
+def _swapped_out(swap: dict, size: str) -> Column:
+    """Whether a file is hidden by a swap: as not yet in force, or as replaced."""
+    if not swap["written"]:
+        return F.col("added_in") == swap["added_in"]
+    replaced = read_on(swap["dates"]) & (F.col("added_in") < swap["added_in"])
+    return replaced & (F.col(size) < swap["below"]) if swap["below"] else replaced

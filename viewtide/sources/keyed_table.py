@@ -1,91 +1,92 @@
-"""A Parquet table that takes upserts atomically and exactly once."""
+"""A Parquet table that takes upserts atomically and exactly once, at the cost of the batch."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewtide.session import materialize
+from viewtide.sources import storage
 from viewtide.sources.journal import Journal
-from viewtide.sources.storage import list_folder
 from viewtide.sources.tables import empty_table
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_BUCKET_PREFIX = "bucket="
+MERGED_AT_ONCE = 8
 
 
 class KeyedTable:
-    """Rows hashed by ``keys`` into buckets, of which an upsert rewrites only those it touches.
+    """One row per key, stored as a layer of changes per batch that ``fold`` combines on reading.
 
-    Rewritten buckets go to a new folder, and one journal entry then switches to all of them and
-    records the batch. So readers see a batch entirely or not at all, and a failed write changes
-    nothing. ``buckets`` is fixed by the first write and defaults to the cluster's parallelism.
-    There must be one writer at a time.
+    ``fold`` reduces any mix of changes and its own results to one row per key, however they are grouped. An upsert
+    writes only its own folded batch. Once ``MERGED_AT_ONCE`` layers have gathered, of which the oldest is no larger
+    than the others together, they are merged. So layers stay few, and a row is rewritten only as the table doubles.
+
+    One journal entry adds a layer and records its batch. So readers see a batch entirely or not at all, and a failed
+    write changes nothing. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, fold: Fold):
         self.spark = spark
         self.path = path
-        self.keys = tuple(keys)
-        self._empty = {"buckets": buckets or spark.sparkContext.defaultParallelism, "batch": None, "versions": {}}
+        self.fold = fold
+        self.data_folder = f"{storage.qualified(spark, path)}/data"
         self._journal = Journal(spark, f"{path}/_journal")
 
-    def create(self, schema: StructType) -> None:
-        """Make the table readable before its first upsert. An existing table is left alone."""
+    def create(self, changes: StructType) -> None:
+        """Make the table readable before the first ``changes`` of this schema. An existing table is left alone."""
         if not self._journal.count():
-            self._journal.append({**self._empty, "schema": schema.toNullable().jsonValue()})
+            schema = self.fold(empty_table(self.spark, changes)).schema
+            self._journal.append({"schema": schema.toNullable().jsonValue(), "batch": None, "layers": {}})
 
     def read(self) -> DataFrame:
         """The rows as of now. Later upserts do not change what this DataFrame reads."""
         state = self._journal.required()
-        return self._read_buckets(state, state["versions"])
+        rows = self._read_layers(state, state["layers"])
+        return self.fold(rows) if len(state["layers"]) > 1 else rows
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the buckets of ``rows``: a superset of those with the same keys."""
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> bool:
+        """Fold ``changes`` in. ``batch`` numbers rise; one that is not above the last is skipped, giving false."""
+        self.create(changes.schema)
         state = self._journal.required()
-        touched = rows.select(self._bucket(state)).distinct().collect()
-        return self._read_buckets(state, {f"{_BUCKET_PREFIX}{row.bucket}" for row in touched})
-
-    def upsert(self, changes: DataFrame, fold: Fold, batch: int | None = None) -> bool:
-        """Store ``fold`` of the stored rows and ``changes`` together; false if skipped as a repeat.
-
-        ``fold`` gets rows with the columns of ``changes``. It must treat each key on its own and
-        keep every stored key. ``batch`` numbers rise, and one that is not above the last applied
-        changes nothing.
-        """
-        state = self._journal.latest() or dict(self._empty)
         if batch is not None:
             if state["batch"] is not None and batch <= state["batch"]:
                 return False
             state["batch"] = batch
-        if state["versions"]:
-            changes = materialize(changes)
-            changes = self.read_near(changes).select(*changes.columns).unionByName(changes)
-        self._write(fold(changes), state)
+        state = self._put(changes, state, kept=len(state["layers"]))
+        sizes = list(state["layers"].values())
+        for first in range(len(sizes) - MERGED_AT_ONCE + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._merge(state, first)
+                break
         return True
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, for a retention job that runs between writes."""
-        used = set(self._journal.required()["versions"].values())
-        folder = f"{self.path}/data"
-        return [f"{folder}/{version}" for version in list_folder(self.spark, folder) if version not in used]
+    def compact(self) -> None:
+        """Merge all layers, so that each key is stored once."""
+        state = self._journal.required()
+        if len(state["layers"]) > 1:
+            self._merge(state, 0)
 
-    def _bucket(self, state: dict) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), state["buckets"]).alias("bucket")
+    def superseded_folders(self) -> list[str]:
+        """The folders of merged layers and failed writes."""
+        used = self._journal.required()["layers"]
+        layers = storage.list_folder(self.spark, self.data_folder)
+        return [f"{self.data_folder}/{layer}" for layer in layers if layer not in used]
 
-    def _read_buckets(self, state: dict, buckets: Collection[str]) -> DataFrame:
+    def _read_layers(self, state: dict, layers: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
-        versions = state["versions"]
-        folders = [f"{self.path}/data/{versions[bucket]}/{bucket}" for bucket in versions if bucket in buckets]
+        folders = [f"{self.data_folder}/{layer}" for layer in layers]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
-    def _write(self, rows: DataFrame, state: dict) -> None:
-        version = uuid.uuid4().hex
-        folder = f"{self.path}/data/{version}"
-        rows.select("*", self._bucket(state)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-        written = {name: version for name in list_folder(self.spark, folder) if name.startswith(_BUCKET_PREFIX)}
-        schema = rows.schema.toNullable().jsonValue()
-        self._journal.append({**state, "schema": schema, "versions": {**state["versions"], **written}})
+    def _merge(self, state: dict, first: int) -> None:
+        self._put(self._read_layers(state, list(state["layers"])[first:]), state, kept=first)
+
+    def _put(self, rows: DataFrame, state: dict, kept: int) -> dict:
+        """Store the folded ``rows`` as the layer after the ``kept`` oldest, and give the new state."""
+        layer = uuid.uuid4().hex
+        folder = f"{self.data_folder}/{layer}"
+        storage.claim(folder)
+        self.fold(rows).write.parquet(folder)
+        layers = dict(list(state["layers"].items())[:kept]) | {layer: storage.size(self.spark, folder)}
+        self._journal.append({**state, "layers": layers})
+        return {**state, "layers": layers}

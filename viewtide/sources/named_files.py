@@ -3,7 +3,7 @@
 Spark's writers choose their own file names, and its readers keep the list of all files in one
 process, which billions of small files would overwhelm. So tasks write and open the files through
 Arrow's file systems (mounted disks, S3, GCS, HDFS and others), and the list is a Parquet index
-beside them. On storage that only Hadoop can reach, the index holds the bodies too.
+beside them. For storage that only Hadoop can reach, a *packed* store keeps the bodies in the index too.
 """
 
 import posixpath
@@ -26,6 +26,7 @@ from viewtide.sources.tables import empty_table
 
 FILES_PER_TASK = 4_000
 FILES_PER_ARROW_BATCH = 32
+MAX_NAME_BYTES = 255
 
 _PLACE = ("folder", "file_name")
 _FILES = "folder string, file_name string, source string, body string"
@@ -33,18 +34,17 @@ _PARTITION_PREFIX = "folder="
 
 
 class NamedFiles:
-    """The files that were written to the folders directly under ``root``."""
+    """The files that were written to the folders directly under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Storage that Arrow cannot reach is an error, unless the store is asked to be ``packed``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, packed: bool = False):
         self.spark = spark
         self.root = root
+        self.packed = packed
         self._index = f"{root}/_index"
 
-    @property
-    def is_packed(self) -> bool:
-        """Whether the bodies lie in the index, because tasks cannot write named files to this storage."""
-        return self._arrow_uri is None
-
     def folders(self) -> list[str]:
         """The names of the folders that hold any file."""
         return list(self._partitions())
@@ -62,8 +62,8 @@ class NamedFiles:
         # Spark sizes tasks by the bytes of the index, which say nothing of the work behind them.
         tasks = max(self.spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_TASK)
         files = first_per_group(entries.repartition(tasks, *_PLACE), _PLACE, [F.desc("written_at")])
-        if self.is_packed:
-            opened = F.raise_error(f"{self.root} holds files, but Arrow has no file system to open them with")
+        if self.packed:
+            opened = F.raise_error(f"{self.root} holds named files, which a packed store does not open")
         else:
             opened = _file_reader(self._arrow_uri)(F.when(F.isnull("body"), _relative_path()))
         return files.select(*_PLACE, "source", F.coalesce("body", opened.cast("string")).alias("body"))
@@ -74,15 +74,14 @@ class NamedFiles:
         A ``source`` column, if there is one, is kept in the index. With ``order``, rows of one name
         are pieces of one file, streamed to it in that order.
         """
+        if order and self.packed:
+            raise ValueError("a packed store cannot stream pieces to a file")
         files = files.fillna("", ["body"])
-        if not self.is_packed:
-            if order:
-                files = files.repartition(*_PLACE).sortWithinPartitions(*_PLACE, order).drop(order)
+        if order:
+            files = files.repartition(*_PLACE).sortWithinPartitions(*_PLACE, order).drop(order)
+        if not self.packed:
             entries = files.drop("body").schema.toNullable()
             files = files.withColumn("path", _relative_path()).mapInArrow(_file_writer(self._arrow_uri), entries)
-        elif order:
-            pieces = F.sort_array(F.collect_list(F.struct(order, "body")))["body"]
-            files = files.groupBy(*_PLACE).agg(F.array_join(pieces, "").alias("body"))
         stamped = files.withColumn("written_at", F.current_timestamp()).hint("rebalance", "folder")
         stamped.write.mode("append").partitionBy("folder").parquet(self._index)
 
@@ -94,18 +93,21 @@ class NamedFiles:
         }
 
     @cached_property
-    def _arrow_uri(self) -> str | None:
-        """``root`` as Arrow names it, or None if Arrow has no file system for it."""
+    def _arrow_uri(self) -> str:
+        """``root`` as Arrow names it. Opening its file system here fails sooner and more clearly than in a task."""
         uri = quote(re.sub(r"\As3[an]:", "s3:", storage.qualified(self.spark, self.root)), safe=":/@")
-        try:
-            pyarrow.fs.FileSystem.from_uri(uri)
-        except (OSError, pyarrow.ArrowException):
-            return None
+        pyarrow.fs.FileSystem.from_uri(uri)
         return uri
 
 
 def _relative_path() -> Column:
-    return F.concat_ws("/", *map(stored_name, _PLACE))
+    """A name too long for a disk is stored as its start and a digest. The index has it in full."""
+
+    def fitted(name: Column) -> Column:
+        shortened = F.concat_ws("~", F.substring(name, 1, 40), F.sha2(name, 256))
+        return F.when(F.octet_length(name) > MAX_NAME_BYTES, shortened).otherwise(name)
+
+    return F.concat_ws("/", *(fitted(stored_name(part)) for part in _PLACE))
 
 
 # Both tasks below are closures, which executors can run without this package.

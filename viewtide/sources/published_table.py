@@ -1,7 +1,9 @@
 """A catalog table with a CSV copy, both replaced as a whole and at once."""
 
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +14,18 @@ from viewtide.sources import storage
 from viewtide.sources.csv_copy import read_csv, write_csv
 from viewtide.sources.journal import Journal
 
+# Threads share the session's catalog.
+_catalog = threading.RLock()
+
 
 @dataclass(frozen=True)
 class PublishedTable:
     """The table ``database.name``, kept under the fully qualified ``folder``.
 
     Every release is written to new folders, and readers are switched over only when both forms are
-    complete. So dashboards never find the table missing or half written, a query that is under way
-    keeps its files, and a failed write leaves the last release in force.
+    complete: the table by its location, and the copy by renaming its folder to ``csv_path``. So a query
+    of the table that is under way keeps its files, and a failed write leaves the last release in force.
+    If the process stops amid the renaming, the next ``publish`` or ``register`` finishes it.
     """
 
     spark: SparkSession
@@ -29,38 +35,60 @@ class PublishedTable:
     schema: str
     highest_first: str | None = None
 
+    @property
+    def csv_path(self) -> str:
+        """Where the CSV copy lies, release after release."""
+        return f"{self.folder}/csv/{self.name}"
+
     def publish(self, rows: DataFrame, built_from: Mapping[str, int] | None = None) -> None:
         """Replace table and copy by ``rows``, which are computed once, and note the input versions."""
+        self._swap_copy()
         release = uuid.uuid4().hex
-        parquet, csv = (f"{parent}/{release}" for parent in self._release_parents)
+        parquet, staged = (f"{parent}/{release}" for parent in self._release_parents)
+        storage.claim(parquet, staged)
         self._in_order(rows).write.parquet(parquet)
-        write_csv(self._in_order(self.spark.read.schema(self.schema).parquet(parquet)), csv)
-        self._journal.append({"parquet": parquet, "csv": csv, "built_from": built_from})
-        self._point_catalog_at(parquet)
+        write_csv(self._in_order(self.spark.read.schema(self.schema).parquet(parquet)), staged)
+        self._journal.append({"parquet": parquet, "csv": self.csv_path, "staged": staged, "built_from": built_from})
+        self.register()
 
     def register(self) -> None:
-        """Enter the current release in this session's catalog, creating the database if need be."""
-        self._point_catalog_at(self._journal.required()["parquet"])
+        """Put the current release's copy in place, and its table in this session's catalog."""
+        self._swap_copy()
+        with _catalog:
+            self._point_catalog_at(self._journal.required()["parquet"])
+
+    @contextmanager
+    def in_catalog(self) -> Iterator[None]:
+        """Within the block, the table's name in this session's catalog stands for the current release."""
+        with _catalog:
+            self._point_catalog_at(self._journal.required()["parquet"])
+            yield
 
     def release(self) -> dict:
         """The ``parquet`` and ``csv`` folders in force and what they were ``built_from``; empty at first."""
         return self._journal.latest() or {}
 
     def read(self) -> DataFrame:
-        """The current rows, in the table's order if it has one. No catalog is needed."""
-        return self._in_order(self.spark.read.schema(self.schema).parquet(self._journal.required()["parquet"]))
+        """The current rows. No catalog is needed."""
+        return self.spark.read.schema(self.schema).parquet(self._journal.required()["parquet"])
+
+    def read_in_order(self) -> DataFrame:
+        """The current rows, sorted if the table has an order."""
+        return self._in_order(self.read())
 
     def read_copy(self) -> DataFrame:
-        """The current rows as read from the CSV copy."""
-        return read_csv(self.spark, self._journal.required()["csv"], self.schema)
+        """The rows of the CSV copy."""
+        return read_csv(self.spark, self.csv_path, self.schema)
+
+    def read_all_files(self) -> DataFrame:
+        """The rows in all files that are kept for the table, in either form and of any release."""
+        tables, copies = map(self._folders_in, self._release_parents)
+        stored = self.spark.read.schema(self.schema).parquet(*tables)
+        return stored.union(read_csv(self.spark, [self.csv_path, *copies], self.schema))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier and failed releases, for a retention job that runs between writes."""
-        folders = (
-            f"{parent}/{release}"
-            for parent in self._release_parents
-            for release in storage.list_folder(self.spark, parent)
-        )
+        """The folders of earlier and failed releases."""
+        folders = (folder for parent in self._release_parents for folder in self._folders_in(parent))
         in_force = self.release().values()
         return [folder for folder in folders if folder not in in_force]
 
@@ -70,11 +98,28 @@ class PublishedTable:
 
     @property
     def _release_parents(self) -> tuple[str, str]:
-        return f"{self.folder}/database/{self.name}", f"{self.folder}/csv/{self.name}"
+        return f"{self.folder}/database/{self.name}", f"{self.folder}/staging/{self.name}"
+
+    def _folders_in(self, parent: str) -> list[str]:
+        return [f"{parent}/{name}" for name in storage.list_folder(self.spark, parent)]
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(F.desc_nulls_last(self.highest_first)) if self.highest_first else rows
 
+    def _swap_copy(self) -> None:
+        """Exchange the copy for that of the release in force, if that is still staged."""
+        staged = self.release().get("staged")
+        if not staged or not storage.exists(self.spark, staged):
+            return
+        if storage.exists(self.spark, self.csv_path):
+            storage.move(self.spark, self.csv_path, f"{staged}-replaced")
+        try:
+            storage.move(self.spark, staged, self.csv_path)
+        except Exception:
+            if storage.exists(self.spark, f"{staged}-replaced"):
+                storage.move(self.spark, f"{staged}-replaced", self.csv_path)
+            raise
+
     def _point_catalog_at(self, parquet: str) -> None:
         database = {"name": self.database, "folder": f"{self.folder}/database"}
         table = {"name": f"{self.database}.{self.name}", "folder": parquet}

@@ -1,12 +1,16 @@
 """Paths and small control files on any file system that Spark can reach.
 
-PySpark has no file API of its own, so this module, and only this one, calls Hadoop's in the JVM.
+PySpark has no file API of its own, so this module, and only this one, calls Hadoop's in the JVM. It removes
+nothing but what the running process has made itself.
 """
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The qualified paths of the folders that this process has made.
+_own: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as its object."""
@@ -41,6 +45,39 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def claim(*folders: str) -> None:
+    """Note that this process makes these new, qualified ``folders``, so that ``discard`` may remove them."""
+    _own.update(folders)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove the qualified ``path`` if it is, or lies directly in, a claimed folder. Else leave it and give false."""
+    if path not in _own and path.rpartition("/")[0] not in _own:
+        return False
+    system, location = _locate(spark, path)
+    if system.exists(location) and not system.delete(location, True):
+        raise OSError(f"could not remove {path}")
+    _own.discard(path)
+    return True
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to the new path ``target``. A folder stays claimed, or unclaimed, as it was."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}; is another writer at work?")
+    _own.discard(target)
+    if source in _own:
+        _own.symmetric_difference_update((source, target))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -51,14 +88,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file, which gets its name only once it is complete."""
-    system, target = _locate(spark, path)
-    draft = target.suffix(f".draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file, new or not, this content."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which gets its name only once it is complete."""
+    system, target = _locate(spark, path)
+    suffix = f".draft-{uuid.uuid4().hex}"
+    write_file(spark, path + suffix, content)
+    if system.exists(target) or not system.rename(target.suffix(suffix), target):
         raise OSError(f"could not create {path}; is another writer at work?")

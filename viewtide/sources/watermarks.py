@@ -1,5 +1,6 @@
 """Watermarks: for each landing folder, the last date that was copied to bronze."""
 
+import json
 import re
 from collections.abc import Mapping
 from contextlib import suppress
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.schemas import KINDS
+from viewtide.sources import storage
 from viewtide.sources.journal import Journal
 from viewtide.sources.tables import read_table
 
@@ -43,6 +45,14 @@ def landed_watermarks(landing: DataFrame) -> dict[str, date]:
     return _by_kind(files.withColumn("watermark", F.get_json_object("body", "$.watermark")))
 
 
+def write_landed_watermarks(spark: SparkSession, landing_root: str, watermarks: Mapping[str, date]) -> None:
+    """Bring the ``watermark.json`` of each landing folder up to date, for other systems that read it."""
+    for kind, day in watermarks.items():
+        path, text = f"{landing_root}/{kind}/{WATERMARK_FILE}", json.dumps({"watermark": str(day)}, separators=",:")
+        if not storage.exists(spark, path) or storage.read_text(spark, path) != text:
+            storage.write_file(spark, path, text.encode())
+
+
 def folder_watermark(watermarks: Mapping[str, date], column: str = "folder") -> Column:
     """The watermark of the folder that ``column`` names; null for any but the three landing folders."""
     cases = " ".join(f"WHEN '{kind}' THEN DATE '{watermarks[kind]}'" for kind in KINDS)

@@ -5,31 +5,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.operators.unions import stack
-from viewtide.plans.flatten import landed_rows
 from viewtide.plans.lakehouse import Lakehouse
-from viewtide.schemas import KINDS
-from viewtide.streaming.runner import await_all, start, stream_table
+from viewtide.plans.silver import merge_files
+from viewtide.session import concurrently
+from viewtide.sources.captures import captures
+from viewtide.streaming.runner import start, stream_table
 
 
-def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Start one query per kind that merges every sound capture in the ``landing`` stream into silver.
+def ingest_batch(lake: Lakehouse, landing: DataFrame) -> None:
+    """Merge every sound capture among some landing files into silver. Their names say which dates to touch."""
+    # A stream's batch would be read from its source again for each kind. A lost cache is simply rebuilt.
+    files = captures(landing).select("folder", "date_read", "body").persist()
+    try:
+        dates = dict(files.groupBy("folder").agg(F.collect_set("date_read")).collect())
+        concurrently(lambda kind: merge_files(lake, kind, files.where(F.col("folder") == kind), dates[kind]), dates)
+    finally:
+        files.unpersist()
+
+
+def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start the one query that merges every sound capture in the ``landing`` stream into silver.
 
     The checkpoint remembers files, not dates. A merge only adds rows that silver lacks, so a
     replayed batch does no harm and no deduplication state builds up.
     """
     lake.create()
-
-    def start_kind(kind: str) -> StreamingQuery:
-        checkpoint = f"{lake.root}/control/ingest-{kind}"
-        return start(landed_rows(landing, kind), checkpoint, lambda rows, _: lake.silver(kind).merge(rows), every)
-
-    return [start_kind(kind) for kind in KINDS]
+    return start(landing, f"{lake.root}/control/ingest", lambda files, _: ingest_batch(lake, files), every)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into empty silver tables, and count what is stored per date and channel."""
     lake = Lakehouse.scratch(spark, "stream_ingest")
-    await_all(start_ingest(lake, stream_table(spark, data_dir, "landing_files")))
+    start_ingest(lake, stream_table(spark, data_dir, "landing_files")).awaitTermination()
     return (
         stack(lake.read_silver(), "kind")
         .groupBy("kind", "date_read", "channel_id")

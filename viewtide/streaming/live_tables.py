@@ -3,10 +3,11 @@
 No row is ever too late for these tables, so no watermark could bound a state store. The stored
 table is the state instead. Each arriving row is shaped like a row of the table, and a *fold* reduces
 any mix of stored and arriving rows to one per key, so arrival order and batch sizes cannot matter.
-The table records the last batch it took, so one that is replayed after a stop is skipped.
+The table records the last batch it took, so one that is replayed after a stop is skipped. Each job takes
+a ``KeyedTable`` that was made with the fold of the same name.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from viewtide.channels.profiles import current_titles
 from viewtide.functions.measures import views_per_video
 from viewtide.functions.utc import utc_date, week_start
 from viewtide.operators.growth import latest_growth, observed_views
+from viewtide.operators.joins import splittable_join
 from viewtide.plans.flatten import landed_rows
 from viewtide.plans.incremental import COUNTERS, newest_counters
 from viewtide.schemas import KINDS
 from viewtide.session import materialize, scratch_folder
 from viewtide.sources.captures import captures, with_answer
+from viewtide.sources.dated_table import distinct_dates, read_on
 from viewtide.sources.keyed_table import Fold, KeyedTable
 from viewtide.sources.tables import empty_table, read_table
 from viewtide.streaming.runner import start, stream_table
@@ -32,147 +35,157 @@ RUN_KEY = ("phrase", "date_read")
 
 # Of two readings of a video on one date, the greater by these columns is the newer.
 _CATALOG_VALUES = ("view_count", "like_count", "comment_count", "title")
+_ARRIVALS = [f"{kind}_at" for kind in KINDS]
 
 
-def _start_upserts(changes: DataFrame, table: KeyedTable, fold: Fold, every: str | None) -> StreamingQuery:
+def _start_upserts(changes: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
     # The checkpoint lies inside the table, so its batch numbers and the table's always belong together.
-    table.create(fold(empty_table(table.spark, changes.schema)).schema)
-    return start(changes, f"{table.path}/_checkpoint", lambda rows, batch: table.upsert(rows, fold, batch), every)
+    table.create(changes.schema)
+    return start(changes, f"{table.path}/_checkpoint", table.upsert, every)
 
 
-def start_popularity(
-    readings: DataFrame, search: DataFrame, table: KeyedTable, every: str | None = None
-) -> StreamingQuery:
-    """Keep the newest reading and the current title of each channel that the static ``search`` rows know."""
-    titles = materialize(current_titles(search))
+def fold_popularity(rows: DataFrame) -> DataFrame:
+    """Each channel's newest reading with its views per video."""
+    return newest_counters(rows).select("*", views_per_video())
 
-    def fold(rows: DataFrame) -> DataFrame:
-        titled = newest_counters(rows).join(titles, "channel_id")
-        return titled.select("channel_id", "channel_title", *COUNTERS, views_per_video())
 
-    return _start_upserts(readings.select("channel_id", *COUNTERS), table, fold, every)
+def start_popularity(readings: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+    """Keep the newest reading of every channel, also of one that no search has shown yet."""
+    return _start_upserts(readings.select("channel_id", *COUNTERS), table, every)
 
 
-def start_growth(landing: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Keep each channel's last two dates and its growth between them. A late file can become the earlier one."""
+def titled_popularity(table: KeyedTable, search: DataFrame) -> DataFrame:
+    """The stored popularity of the channels that ``search`` knows, under their current titles."""
+    return current_titles(search).join(table.read(), "channel_id")
+
+
+def fold_growth(rows: DataFrame) -> DataFrame:
+    """Each channel's last two dates and its growth between them. A late file can become the earlier one."""
+    previous = F.struct(F.col("previous_date").alias("date_read"), F.col("previous_view_count").alias("view_count"))
+    both = rows.select("channel_id", F.inline(F.array(F.struct("date_read", "view_count"), previous)))
+    return latest_growth(observed_views(both, CHANNEL_KEY), CHANNEL_KEY)
 
-    def fold(rows: DataFrame) -> DataFrame:
-        previous = F.struct(F.col("previous_date").alias("date_read"), F.col("previous_view_count").alias("view_count"))
-        both = rows.select("channel_id", F.inline(F.array(F.struct("date_read", "view_count"), previous)))
-        return latest_growth(observed_views(both, CHANNEL_KEY), CHANNEL_KEY)
 
+def start_growth(landing: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+    """Keep each channel's latest growth as channel captures land."""
     readings = landed_rows(landing, "channels").select("channel_id", "date_read", "view_count")
     changes = readings.dropna().withColumns(
         {"previous_date": F.lit(None).cast("date"), "previous_view_count": F.lit(None).cast("bigint")}
     )
-    return _start_upserts(changes, table, fold, every)
+    return _start_upserts(changes, table, every)
 
 
-def start_catalog(readings: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Keep one row per video: when and how often it was read, and the values of its newest reading."""
+def fold_catalog(rows: DataFrame) -> DataFrame:
+    """One row per video: when and how often it was read, and the values of its newest reading."""
+    merged = rows.groupBy(*VIDEO).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.sum("readings").alias("readings"),
+        F.max(F.struct("last_seen", *_CATALOG_VALUES)).alias("newest"),
+    )
+    values = (f"newest.{column}" for column in _CATALOG_VALUES)
+    return merged.select("channel_id", "video_id", "first_seen", "newest.last_seen", "readings", *values)
 
-    def fold(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*VIDEO).agg(
-            F.min("first_seen").alias("first_seen"),
-            F.sum("readings").alias("readings"),
-            F.max(F.struct("last_seen", *_CATALOG_VALUES)).alias("newest"),
-        )
-        values = (f"newest.{column}" for column in _CATALOG_VALUES)
-        return merged.select("channel_id", "video_id", "first_seen", "newest.last_seen", "readings", *values)
 
+def catalog_changes(readings: DataFrame) -> DataFrame:
+    """Video readings in the shape of catalog rows."""
     day = F.col("date_read")
-    changes = readings.select(
+    return readings.select(
         *VIDEO, day.alias("first_seen"), day.alias("last_seen"), F.lit(1).alias("readings"), *_CATALOG_VALUES
     )
-    return _start_upserts(changes, table, fold, every)
 
 
-def start_run_status(landing: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Keep, per phrase and day, when each kind first arrived sound, and so when the day became complete."""
-    arrivals = [f"{kind}_at" for kind in KINDS]
+def start_catalog(readings: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+    """Keep the catalog of all videos that were ever read."""
+    return _start_upserts(catalog_changes(readings), table, every)
 
-    def fold(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*RUN_KEY)
-            .agg(*(F.min(at).alias(at) for at in arrivals), F.sum("damaged_files").alias("damaged_files"))
-            .withColumn("complete", F.forall(F.array(*arrivals), F.isnotnull))
-            .withColumn("ready_at", F.when(F.col("complete"), F.greatest(*arrivals)))
-        )
 
+def fold_run_status(rows: DataFrame) -> DataFrame:
+    """Per phrase and day, when each kind first arrived sound, and so when the day became complete."""
+    return (
+        rows.groupBy(*RUN_KEY)
+        .agg(*(F.min(at).alias(at) for at in _ARRIVALS), F.sum("damaged_files").alias("damaged_files"))
+        .withColumn("complete", F.forall(F.array(*_ARRIVALS), F.isnotnull))
+        .withColumn("ready_at", F.when(F.col("complete"), F.greatest(*_ARRIVALS)))
+    )
+
+
+def start_run_status(landing: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+    """Keep the status of each day's capture as its files land."""
     is_sound = F.col("items").isNotNull()
     changes = with_answer(captures(landing)).select(
         *RUN_KEY,
         *(F.when(is_sound & (F.col("folder") == kind), F.col("landed_at")).alias(f"{kind}_at") for kind in KINDS),
         (~is_sound).cast("int").alias("damaged_files"),
     )
-    return _start_upserts(changes, table, fold, every)
+    return _start_upserts(changes, table, every)
+
+
+def fold_weekly_uploads(rows: DataFrame) -> DataFrame:
+    """Per channel and week, the sum of the newly seen videos and the span of their publication."""
+    span = F.min("first_upload").alias("first_upload"), F.max("last_upload").alias("last_upload")
+    return rows.groupBy(*WEEK_KEY).agg(F.sum("videos").alias("videos"), *span)
+
+
+def counted_videos(weekly: KeyedTable) -> KeyedTable:
+    """The list, inside a weekly table, of the videos that it has counted. Its order lets scans skip other weeks."""
+    return KeyedTable(weekly.spark, f"{weekly.path}/_videos", lambda rows: rows.orderBy("week_start", "video_id"))
 
 
 def start_weekly_uploads(readings: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
     """Keep the exact number of distinct videos per channel and week of publication.
 
-    A second table inside the first lists the videos of each week. A batch is added to that list,
-    and the weeks in the buckets it touched are then counted anew.
+    A batch looks its videos up in the ``counted_videos`` of its own weeks, and only the new ones count.
     """
-    listed = KeyedTable(table.spark, f"{table.path}/_videos", WEEK_KEY)
-    span = (F.min("first_upload").alias("first_upload"), F.max("last_upload").alias("last_upload"))
-
-    def fold_videos(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WEEK_KEY, "video_id").agg(*span)
+    counted, key = counted_videos(table), [*WEEK_KEY, "video_id"]
+    dated = readings.where("published_at IS NOT NULL")
+    changes = dated.withColumn("week_start", week_start(utc_date("published_at"))).select(*key, "published_at")
 
-    def count_weeks(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WEEK_KEY).agg(F.count("video_id").alias("videos"), *span)
-
-    def fold_weeks(rows: DataFrame) -> DataFrame:
-        # The list only grows, so of two counts for a week the higher is the newer.
-        return rows.groupBy(*WEEK_KEY).agg(F.max("videos").alias("videos"), *span)
+    def spans(rows: DataFrame) -> DataFrame:
+        at = F.col("published_at")
+        return rows.groupBy(*key).agg(F.min(at).alias("first_upload"), F.max(at).alias("last_upload"))
 
     def store(rows: DataFrame, batch: int) -> None:
-        videos = materialize(fold_videos(rows))
-        listed.upsert(videos, fold_videos, batch)
-        table.upsert(count_weeks(listed.read_near(videos)), fold_weeks, batch)
-
-    at = F.col("published_at")
-    changes = readings.where(at.isNotNull()).select(
-        "channel_id",
-        week_start(utc_date(at)).alias("week_start"),
-        "video_id",
-        at.alias("first_upload"),
-        at.alias("last_upload"),
-    )
-    table.create(count_weeks(changes).schema)
+        videos = materialize(spans(rows))
+        known = counted.read().where(read_on(distinct_dates(videos, "week_start"), "week_start"))
+        looked_up = splittable_join(videos, known.withColumn("videos", F.lit(0)), key, "left")
+        looked_up = materialize(looked_up.fillna(1, ["videos"]))
+        # In this order, a batch that is replayed between the two still finds its videos new.
+        table.upsert(looked_up, batch)
+        counted.upsert(looked_up.where("videos = 1").select(*key), batch)
+
+    table.create(spans(changes).withColumn("videos", F.lit(1)).schema)
+    counted.create(changes.select(*key).schema)
     return start(changes, f"{table.path}/_checkpoint", store, every)
 
 
-def _caught_up(start_job: Callable[..., StreamingQuery], keys: Sequence[str], *inputs: DataFrame) -> DataFrame:
-    """Run a job into a new table until it has caught up with its stream, and read the table."""
-    spark = inputs[0].sparkSession
-    table = KeyedTable(spark, scratch_folder(spark, "live_table"), keys)
-    start_job(*inputs, table).awaitTermination()
-    return table.read()
+def _caught_up(start_job: Callable[..., StreamingQuery], fold: Fold, stream: DataFrame) -> KeyedTable:
+    """A new table, after a job has run into it until it caught up with its stream."""
+    table = KeyedTable(stream.sparkSession, scratch_folder(stream.sparkSession, "live_table"), fold)
+    start_job(stream, table).awaitTermination()
+    return table
 
 
 def stream_pop_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live popularity table, one row per channel, after streaming in all channel readings."""
-    search = read_table(spark, data_dir, "search_history")
-    return _caught_up(start_popularity, CHANNEL_KEY, stream_table(spark, data_dir, "channel_history"), search)
+    table = _caught_up(start_popularity, fold_popularity, stream_table(spark, data_dir, "channel_history"))
+    return titled_popularity(table, read_table(spark, data_dir, "search_history"))
 
 
 def stream_growing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live growth table after streaming in all landing files."""
-    return _caught_up(start_growth, CHANNEL_KEY, stream_table(spark, data_dir, "landing_files"))
+    return _caught_up(start_growth, fold_growth, stream_table(spark, data_dir, "landing_files")).read()
 
 
 def stream_video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live video catalog after streaming in all video readings."""
-    return _caught_up(start_catalog, VIDEO, stream_table(spark, data_dir, "video_history"))
+    return _caught_up(start_catalog, fold_catalog, stream_table(spark, data_dir, "video_history")).read()
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each phrase's daily capture became complete, after streaming in all landing files."""
-    return _caught_up(start_run_status, RUN_KEY, stream_table(spark, data_dir, "landing_files"))
+    return _caught_up(start_run_status, fold_run_status, stream_table(spark, data_dir, "landing_files")).read()
 
 
 def stream_uploads_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live weekly upload counts after streaming in all video readings."""
-    return _caught_up(start_weekly_uploads, WEEK_KEY, stream_table(spark, data_dir, "video_history"))
+    return _caught_up(start_weekly_uploads, fold_weekly_uploads, stream_table(spark, data_dir, "video_history")).read()

@@ -1,30 +1,31 @@
 """Opening file streams and running them into a sink."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.schemas import KINDS, TABLES
-from viewtide.session import concurrently
 from viewtide.sources import storage
 from viewtide.sources.landing import BINARY_FILE_SCHEMA, file_rows, is_table
 from viewtide.sources.tables import table_path
 
 FILES_PER_BATCH = 10_000
+# Spark remembers, in one process, every file that is at most this much older than the newest, and ignores
+# older ones. Its own default of a week would lose late files.
+FOREVER = "36500d"
 
 
-def _file_stream(spark: SparkSession, pattern: str, form: str, schema: str, files_per_batch: int) -> DataFrame:
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+def _file_stream(spark: SparkSession, pattern: str, form: str, schema: str, per_batch: int, max_age: str) -> DataFrame:
+    options = {"maxFilesPerTrigger": per_batch, "maxFileAge": max_age, "recursiveFileLookup": True}
     return spark.readStream.format(form).schema(schema).options(**options).load(pattern)
 
 
-def _stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+def _stream_parquet(spark: SparkSession, path: str, schema: str, per_batch: int, max_age: str = FOREVER) -> DataFrame:
     storage.require(spark, path)
     # The braces make the path a pattern, which unlike a plain path may name a single file too.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return _file_stream(spark, f"{parent}{slash}{{{name}}}", "parquet", schema, files_per_batch)
+    return _file_stream(spark, f"{parent}{slash}{{{name}}}", "parquet", schema, per_batch, max_age)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -32,16 +33,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return _stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
 
 
-def stream_landing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_landing(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, max_file_age: str = FOREVER
+) -> DataFrame:
     """What ``read_landing`` reads, as a stream that goes on with the files that arrive later.
 
-    A file is read once, so it must be complete by the time it gets its name.
+    A file is read once, so it must be complete by the time it gets its name. A ``max_file_age`` such as ``"30d"``
+    bounds the list of files seen, for landing areas where no file arrives with an older modification time.
     """
     if is_table(path):
-        return _stream_parquet(spark, path, TABLES["landing_files"], files_per_batch)
+        return _stream_parquet(spark, path, TABLES["landing_files"], files_per_batch, max_file_age)
     storage.require(spark, path)
     folders = f"{path}/{{{','.join(KINDS)}}}"
-    return file_rows(_file_stream(spark, folders, "binaryFile", BINARY_FILE_SCHEMA, files_per_batch))
+    return file_rows(_file_stream(spark, folders, "binaryFile", BINARY_FILE_SCHEMA, files_per_batch, max_file_age))
 
 
 def start(
@@ -54,17 +58,3 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(store).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all ``queries``. If one fails, stop the others too and raise its error."""
-
-    def wait(query: StreamingQuery) -> None:
-        try:
-            query.awaitTermination()
-        except Exception:
-            for other in queries:
-                other.stop()
-            raise
-
-    concurrently(wait, queries)
