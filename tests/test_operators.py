@@ -1,5 +1,6 @@
 """The generic operators against brute force, on inputs in which one key holds most rows."""
 
+import re
 import statistics
 from collections import defaultdict
 from fractions import Fraction
@@ -94,6 +95,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair():
     assert sorted(grouped(labels).values()) == [[-2, -1], list(range(200)), list(range(1_000, 1_100))]
 
 
+def test_a_chain_of_many_passes_is_labelled_without_python_or_a_single_task(spark, capsys):
+    components = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(components.groupBy("component").count(), "count") == [(100_001,)]
+    components.explain()
+    assert not re.search("Arrow|Python|Coalesce|SinglePartition", capsys.readouterr().out)
+
+
 def pagerank_by_edges(memberships: set, iterations: int, damping: float) -> list[tuple]:
     groups = {node: set(own) for node, own in grouped(memberships).items()}
     near = {node: [other for other in groups if other != node and groups[node] & groups[other]] for node in groups}
@@ -104,11 +112,12 @@ def pagerank_by_edges(memberships: set, iterations: int, damping: float) -> list
     return [(node, len(near[node]), scores[node]) for node in groups]
 
 
-@pytest.mark.parametrize(("max_seats", "broadcast_pools"), [(32, 10_000), (3, 0)])
+@pytest.mark.parametrize(("max_seats", "broadcast_pools"), [(16, 10_000), (3, 0)])
 def test_pagerank_equals_that_of_the_listed_edges(max_seats, broadcast_pools):
     random = Random(4)
     memberships = {(node, random.choice([0, random.randrange(12)])) for node in range(40) for _ in range(node % 9 + 1)}
     memberships |= {(100, 50), (101, 60), (101, 61), (101, 62), (101, 63)}
+    memberships |= {(node + copy, group) for node, group in memberships if node % 5 == 3 for copy in (200, 400)}
     scores = shared_group_pagerank(frame("node int, group int", memberships), 5, 0.85, max_seats, broadcast_pools)
     assert_rows(scores, pagerank_by_edges(memberships, 5, 0.85))
 

@@ -1,23 +1,23 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, in which every node hooks on to a neighbour as in Borůvka's."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.joins import splittable_join
-from viewtide.session import materialize
+from viewtide.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that the undirected ``edges`` (``a, b``) link to another.
 
     A component is named after one of its nodes. Each pass merges every node into a neighbour picked
-    by a fresh hash, which shrinks even a long chain by a constant factor. So passes grow with the
-    logarithm of the size, and all of them together cost a few times the first.
+    by a fresh hash, which closes a star at once and shrinks a chain by a constant factor. So passes
+    grow with the logarithm of the size, and all of them together cost a few times the first.
     """
     merges = []
     edges = _simple(edges)
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+        leaders = stored(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
         edges = _simple(_follow(_follow(edges, "a", leaders), "b", leaders))
 
@@ -29,18 +29,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Without loops and repeats."""
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return stored(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node a nearby one to merge into, reached by stepping to the lowest hash in sight."""
-    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+    """For each node a nearby one to merge into.
+
+    Stepping to the neighbour with the lowest hash soon ends in a pair that step to each other. The lesser of the
+    nodes reached by the second and the third step is the same for all that have arrived there.
+    """
     steps = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
+        edges.selectExpr("inline(array(struct(a AS node, b AS leader), struct(b AS node, a AS leader)))")
         .groupBy("node")
-        .agg(F.min("lowest")["id"].alias("leader"))
+        .agg(F.min(F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))["leader"].alias("leader"))
     )
-    return _follow(_follow(steps, "leader", steps), "leader", steps)
+    second = _follow(steps, "leader", steps).withColumn("third", F.col("leader"))
+    return _follow(second, "third", steps).select("node", F.least("leader", "third").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
