@@ -42,7 +42,8 @@ def test_only_the_assistants_text_is_under_the_mask_and_cannot_end_its_turn():
 @pytest.mark.parametrize("part_turns", [2, 1_024])
 def test_the_machine_flags_misplaced_turns_across_parts(part_turns):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "-": None}
-    orders = {"suatau": ([], False), "uaua": ([], True), "a": ([0], True), "uusua": ([1, 2], True), "u-a": ([1, 2], True)}
+    orders = {"suatau": ([], False), "uaua": ([], True), "a": ([0], True)}
+    orders |= {"uusua": ([1, 2], True), "u-a": ([1, 2], True)}
     rows = [(n, turn, roles[letter], "") for n, order in enumerate(orders) for turn, letter in enumerate(order)]
     parts = format_conversations(turns(rows), part_turns=part_turns).orderBy("first_turn").collect()
     for n, expected in enumerate(orders.values()):

@@ -57,7 +57,7 @@ LISTS = {
 }
 
 TABLES = {
-    "<table><th>Name<th>N<tr><td>a<td align=right>7<tr><td>longer<td>100</table>": "Name    N\na         7\nlonger  100",
+    "<table><th>Name<th>N<tr><td>a<td align=right>7<tr><td>wider<td>100</table>": "Name   N\na        7\nwider  100",
     "<table><tr><td colspan=2>wide cell<td>x<tr><td>a<td>b<td>c</table>": "wide cell  x\na  b       c",
     "<table><tr><td rowspan=2>tall<td>a<tr><td>b</table>": "tall  a\n      b",
     "<table><tr><td>one<br>two<td>x<tr><td>漢字<td>y</table>": "one   x\ntwo\n漢字  y",
@@ -68,7 +68,7 @@ TABLES = {
 }
 
 
-@pytest.mark.parametrize("cases", [BLOCKS, MARKUP, VISIBILITY, LISTS, TABLES], ids=lambda cases: str(len(cases)))
+@pytest.mark.parametrize("cases", [BLOCKS, MARKUP, VISIBILITY, LISTS, TABLES])
 def test_layout(cases):
     assert {html: render(Page(html)) for html in cases} == cases
 
@@ -82,7 +82,8 @@ def test_tag_soup_loses_no_word():
     tags = "p div li ul ol table tr td th tbody caption b a span h1 dd select option pre br body head button".split()
     random = Random(1)
     for _ in range(2_000):
-        soup = "".join(f"<{random.choice(['', '', '/'])}{random.choice(tags)}>" + f" w{n} " * (n % 3) for n in range(24))
+        chosen = random.choices(2 * tags + [f"/{tag}" for tag in tags], k=24)
+        soup = "".join(f"<{tag}>" + f" w{n} " * (n % 3) for n, tag in enumerate(chosen))
         assert sorted(re.findall(r"w\d+", render(Page(soup)))) == sorted(re.findall(r"w\d+", soup)), soup
 
 

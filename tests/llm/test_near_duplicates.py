@@ -63,7 +63,8 @@ def crowded_texts() -> list[tuple]:
     random, original, passage = Random(6), prose("original", 200), prose("passage", 100)
     texts = [original] * 30 + [edited(original, *random.sample(range(200), 1 + n % 9)) for n in range(90)]
     texts += [edited(prose("chain", 200), *range(0, 15 * n, 5)) for n in range(12)]
-    texts += [f"{passage} {prose(n // 2, 30)} {n}" for n in range(40)] + [f"{passage} {prose(-n, 40)}" for n in range(40)]
+    texts += [f"{passage} {prose(n // 2, 30)} {n}" for n in range(40)]
+    texts += [f"{passage} {prose(-n, 40)}" for n in range(40)]
     texts += [" ".join(["a b c d e"] * repeats) for repeats in (10, 11, 40)] + ["few words", "few  words", "few"]
     return list(enumerate(texts))
 

@@ -76,7 +76,7 @@ def test_spans_are_those_of_counting_every_window(spark, limits):
 
 
 def test_a_repeat_needs_the_full_length_within_each_document(spark):
-    long, first, second = (prose(seed, count).encode("ascii", "ignore").decode() for seed, count in enumerate([40_000] * 3))
+    long, first, second = (prose(seed, 40_000).encode("ascii", "ignore").decode() for seed in range(3))
     seam = 96 << 10
     texts = [long, f"<{long[seam - 200 : seam + 200]}>", f"<{long[:399]}>", first[:500], second[:500]]
     found = find_repeats(documents(enumerate([*texts, first[200:500] + second[:300]])))
@@ -104,5 +104,5 @@ def test_sample_documents(spark, sample_dir):
     expected = by_counting_windows(sample_rows(sample_dir, "documents", "doc_id", "text"), 400)
     assert_rows(
         repeated_passages(spark, sample_dir),
-        [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in expected],
+        [(n, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for n, size, runs, kept in expected],
     )

@@ -35,7 +35,7 @@ def base_spans(text: str | None) -> list[tuple]:
 
 
 def test_patterns_find_what_python_finds():
-    pieces = ["Token", "API_KEY", "ſecret", "secret", "=", " : ", '"', "'", "AKIA", "ABCD1234", HEX, "ab", "😀", "é ", "\n"]
+    pieces = ["Token", "API_KEY", "ſecret", "secret", "AKIA", "ABCD1234", HEX, "ab", " : ", "é ", *"=\"'😀\n"]
     random = Random(2)
     rows = [*ODD_TEXTS, *((n, "".join(random.choices(pieces, k=30))) for n in range(500))]
     rows += [(500, "token=secret = abcdefghij"), (501, f"é {HEX} " * 20_000)]

@@ -28,7 +28,7 @@ TRANSITIONS = {
 }
 
 PART_TURNS = 1_024
-_REFERENCE = re.compile(r"&#([0-9]+);")
+_ENTITY = re.compile(r"&#([0-9]+);")
 _SUMMARY = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
     "n_misplaced long, complete boolean"
@@ -47,7 +47,7 @@ class Segment:
 class Template:
     """How turns are written, and which role may follow which. The default is ChatML.
 
-    Where a text or a role holds one of ``controls``, its first character is written as a numeric reference such as
+    Where a text or a role holds one of ``controls``, its first character is written as a numeric entity such as
     ``&#60;``. So is the ampersand of ``&#``, which makes the escaping reversible. All other text stays as it is.
     """
 
@@ -70,7 +70,7 @@ class Template:
         if not self._after(TEXT).startswith(self.controls) or not self._after(ROLE).startswith(("\n", *self.controls)):
             raise ValueError("a control string must follow the text, and one or a line feed the role")
         if {control[0] for control in self.controls} & set("&#;0123456789").union(*(one[1:] for one in self.controls)):
-            raise ValueError("the first character of a control string must not recur in one, nor in a reference")
+            raise ValueError("the first character of a control string must not recur in one, nor in an entity")
 
     def turn_pattern(self) -> re.Pattern:
         """Matches one formatted turn, with the escaped groups ``role`` and ``text``."""
@@ -140,7 +140,7 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
 
 def unescape(text: str) -> str:
     """The text or role that was written as ``text``."""
-    return _REFERENCE.sub(lambda reference: chr(int(reference[1])), text)
+    return _ENTITY.sub(lambda entity: chr(int(entity[1])), text)
 
 
 def _escaped(text: Column, controls: tuple[str, ...]) -> Column:

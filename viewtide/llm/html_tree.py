@@ -55,7 +55,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in RAW_TEXT}
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+_OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class Element:
@@ -230,5 +230,5 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    """With character references replaced. Thousands of digits in one would be too many for ``int``."""
-    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+    """With entities replaced. Thousands of digits in one would be too many for ``int``."""
+    return unescape(_OVERLONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_ROUNDS = 1_000
+_MAX_ITERATIONS = 1_000
 _SETTLED = 1e-6
 _SMOOTHING = 1.0
 
@@ -42,9 +42,9 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` that occur ``counts`` times, starting from ``beliefs`` that the label is 1.
 
-    The beliefs of the ``known`` patterns are labels and stay. The tree is chosen anew in every round.
+    The beliefs of the ``known`` patterns are labels and stay. The tree is chosen anew in every iteration.
     """
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         model = _most_likely(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
         before, beliefs = beliefs, np.where(known, beliefs, model.posterior(votes))
         if counts @ np.abs(beliefs - before) <= _SETTLED * counts.sum():

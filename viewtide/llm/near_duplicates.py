@@ -158,7 +158,9 @@ def _matchable(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         bags = shingle_bags(batch["text"], similarity.shingle_words)
         return [batch["number"].take(bags.owners()), bags.elements.view(np.int64), bags.weights]
 
-    numbered = materialize(texts.join(members, "bag", "left_semi").withColumn("number", F.monotonically_increasing_id()))
+    # A number is shorter than a digest, and storing it fixes it against retries.
+    numbered = texts.join(members, "bag", "left_semi").withColumn("number", F.monotonically_increasing_id())
+    numbered = stored(numbered, "numbered")
     private = (
         map_slices(numbered.drop("bag"), shingles, "number long, shingle long, weight long")
         .groupBy("shingle")

@@ -4,7 +4,8 @@ WITH quantised AS (
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scored AS (
-    SELECT query.vec_id AS query_id, candidate.vec_id, list_inner_product(query.levels, candidate.levels)::BIGINT AS score
+    SELECT query.vec_id AS query_id, candidate.vec_id,
+           list_inner_product(query.levels, candidate.levels)::BIGINT AS score
     FROM quantised AS query JOIN quantised AS candidate ON query.vec_id != candidate.vec_id
     WHERE query.vec_id % 20 = 0
 )
