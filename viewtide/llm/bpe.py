@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.batches import map_slices, raw_bytes
 from viewtide.llm.tables import identified_texts, read_corpus
-from viewtide.llm.token_cache import SPLIT_PATTERN, WordCache, tokenizer_file
+from viewtide.llm.token_cache import ENCODED_AT_ONCE, SPLIT_PATTERN, WordCache, tokenizer_file
 from viewtide.session import ship_library
 
 LEAF_BYTES = 16
@@ -126,7 +126,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, with_decoded: bool =
         return [batch["doc_id"], ids, *([codec.decode_all(ids)] if with_decoded else [])]
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else "")
-    return map_slices(identified_texts(documents), encode, schema)
+    return map_slices(identified_texts(documents), encode, schema, limit=ENCODED_AT_ONCE)
 
 
 def decode_ids(ids: Column | str, ranks_path: str) -> Column:

@@ -1,6 +1,8 @@
 """Packing documents into training sequences by laying all tokens end to end and cutting at fixed intervals."""
 
 import json
+import os
+import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
@@ -13,16 +15,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from viewtide.llm.batches import binary_array, map_slices, python_values, raw_bytes
+from viewtide.llm.batches import binary_array, map_slices, offsets_of, python_values, raw_bytes
 from viewtide.llm.tables import identified_texts, read_corpus
-from viewtide.llm.token_cache import ID_TYPE, WordCache, tokenizer_file
+from viewtide.llm.token_cache import ENCODED_AT_ONCE, ID_TYPE, WordCache, tokenizer_file
 from viewtide.session import stored
 
 SEQUENCE_LENGTH = 2_048
 END_ID = 1
 # Up to this many partitions, their offsets (12 bytes each) are broadcast.
 BROADCAST_PARTITIONS = 4_000_000
+_WORDS_PER_CALL = 128
 
 
 def pack(
@@ -92,7 +96,7 @@ def _encode(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
         return [batch["doc_id"], partition, starts, np.diff(offsets), binary_array(ids, offsets * ID_TYPE.itemsize)]
 
     schema = "doc_id long, partition int, local_start long, doc_tokens long, ids binary"
-    return map_slices(identified_texts(documents), encode, schema)
+    return map_slices(identified_texts(documents), encode, schema, limit=ENCODED_AT_ONCE)
 
 
 def _partition_starts(encoded: DataFrame) -> DataFrame:
@@ -107,32 +111,46 @@ def _partition_starts(encoded: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """From texts to their ids end to end and their offsets. A worker keeps it from task to task."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
 
     def encode_each(texts: list[bytes]) -> list[bytes]:
-        encoded = (tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+
+    def encode_words(words: list[bytes]) -> list[bytes]:
+        """A call costs as much as a word. So words that stay apart when joined share calls, and are cut by length."""
+        plain = [word for word in words if word[0] == 0x20 and 0x20 < word[-1] < 0x7F]
+        joined = [b"".join(plain[first : first + _WORDS_PER_CALL]) for first in range(0, len(plain), _WORDS_PER_CALL)]
+        ids = np.frombuffer(b"".join(encode_each(joined)), ID_TYPE)
+        cuts = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, plain))))
+        known = dict(zip(plain, python_values(binary_array(ids, cuts * ID_TYPE.itemsize))))
+        others = iter(encode_each([word for word in words if word not in known]))
+        return [known.get(word) or next(others) for word in words]
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         packed, offsets = raw_bytes(pa.array(encode_each(python_values(texts.cast(pa.large_binary())))))
         return packed.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
-    return WordCache(encode_each).encode if _encodes_words_alone(json.loads(definition)) else encode_whole
+    return WordCache(encode_words).encode if _encodes_words_alone(json.loads(definition)) else encode_whole
 
 
 def _encodes_words_alone(settings: dict) -> bool:
-    """Whether a text's ids are those of its words as ``WordCache`` cuts them."""
+    """Whether a text's ids are those of its words as ``WordCache`` cuts them, and tokens spell out every byte."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not settings["model"].get("dropout")
+        and not any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in settings["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(
-            added["lstrip"] or added["rstrip"] or set(added["content"]) & set(" \n,.")
+            added["lstrip"] or added["rstrip"] or re.search(r"[^!-~]|[,.]", added["content"])
             for added in settings.get("added_tokens", [])
         )
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from viewtide.llm.batches import binary_array, python_values, raw_bytes
 
@@ -12,8 +13,10 @@ from viewtide.llm.batches import binary_array, python_values, raw_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 MAX_CACHED_BYTES = 64
+# Every call goes through the whole cache once, so it should bring about this much text.
+ENCODED_AT_ONCE = 4 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -22,37 +25,49 @@ def tokenizer_file(name: str) -> str:
 
 
 class WordCache:
-    """Encodes texts word by word and remembers the words it met last.
+    """Encodes texts word by word and remembers the words it meets most.
 
-    ``encode_words`` turns UTF-8 words into their ids, packed as ``ID_TYPE``. Words are remembered in two
-    generations: the older is dropped when the newer is full, so those in use stay and memory is bounded.
+    ``encode_words`` turns UTF-8 words into their ids, packed as ``ID_TYPE``. Beyond ``capacity`` words, the less used
+    half is forgotten.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CACHED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._newer: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets of the texts in them."""
         data, text_offsets = raw_bytes(texts)
         cuts = _word_offsets(data, text_offsets)
         coded = binary_array(data, cuts).dictionary_encode()
-        known = pa.array(self._look_up(python_values(coded.dictionary)), pa.large_binary())
-        packed, word_offsets = raw_bytes(known.take(coded.indices))
+        packed, word_offsets = raw_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return packed.view(ID_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._newer) > self._capacity:
-            self._older, self._newer = self._newer, {}
-        found = list(map(self._newer.get, words))
-        late = {word: self._older.pop(word, None) for word, ids in zip(words, found) if ids is None}
-        unknown = [word for word, ids in late.items() if ids is None]
-        late.update(zip(unknown, self._encode_words(unknown)))
-        self._newer.update(entry for entry in late.items() if len(entry[0]) <= MAX_CACHED_BYTES)
-        filled = iter(late.values())
-        return [ids or next(filled) for ids in found]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct ``words``."""
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(wanted_at >= 0), np.full(len(words), -1)
+        places[wanted_at[hits]] = hits
+        self._uses[hits] += 1
+
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode_words(python_values(new)), pa.large_binary())])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.concatenate([self._uses, pc.binary_length(new).to_numpy() <= MAX_CACHED_BYTES])
+        found = self._ids.take(places)
+        self._forget()
+        return found
+
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self._uses)
+        if len(kept) > self._capacity:
+            kept = kept[np.argsort(-self._uses[kept], kind="stable")[: self._capacity // 2]]
+            self._uses /= 2
+        if len(kept) < len(self._uses):
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
