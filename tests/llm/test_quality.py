@@ -4,11 +4,14 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words
+from tests.samples import frame
 from viewtide.llm.quality import Fences, document_quality, drop_low_quality, quality_verdicts
+from viewtide.llm.quantile_sketch import merged, quantiles, sketches
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,6 +38,15 @@ def test_counts_are_those_of_plain_python():
     assert (True, True) not in rows_of(verdicts, "base_failed", "kept")
 
 
+def test_merged_sketches_equal_the_sketch_of_all_values_and_keep_their_error_bound():
+    values = [0.0] * 1_000 + np.random.default_rng(7).lognormal(0, 5, 4_001).tolist()
+    rows = frame("part int, value double", [(n % 7, value) for n, value in enumerate([*values, None])])
+    whole, shares = sketches(rows, [], "value", 0.01), [0.1, 0.25, 0.5, 0.99]
+    assert_rows(merged(sketches(rows, ["part"], "value", 0.01), []), whole.collect())
+    estimates, too_few = whole.agg(quantiles(shares), quantiles(shares, min_values=len(values) + 1)).first()
+    assert estimates == pytest.approx(np.quantile(values, shares), rel=0.01) and too_few is None
+
+
 def test_the_same_text_is_usual_in_one_source_and_rejected_in_another():
     def marked(seed: int) -> str:
         return " ".join(f"{word}#" for word in words(seed, 120))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm.batches import python_values, raw_bytes, slices, split_words
+from viewtide.llm.quantile_sketch import merged, quantiles, sketches
 from viewtide.llm.tables import or_empty, read_corpus, whole_row
 from viewtide.operators.joins import splittable_join
 from viewtide.session import materialize, ship_library
@@ -65,13 +66,13 @@ class Fences:
 
     A threshold lies ``tolerance`` times the distance between the quartiles beyond the nearer one. A source with
     fewer than ``min_documents`` in a language takes the quartiles of the language, and a language with fewer
-    those of the corpus. The rank of a quartile is off by at most ``1 / accuracy``.
+    those of the corpus. A quartile is off by at most the share ``relative_error``.
     """
 
     rules: Sequence[Rule] = RULES
     tolerance: float = 4.0
     min_documents: int = 200
-    accuracy: int = 2_000
+    relative_error: float = 0.005
 
 
 def quality_verdicts(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -117,27 +118,26 @@ def _measured(documents: DataFrame, *kept: Column) -> DataFrame:
 
 
 def _thresholds(measured: DataFrame, fences: Fences) -> DataFrame:
-    """Each task sketches its own rows and only sketches are shuffled, so a large source costs nothing extra."""
-    passed = ~F.col("base_failed")
-    sketches = [
-        F.percentile_approx(F.when(passed, rule.signal()), [0.25, 0.75], fences.accuracy).alias(rule.name)
-        for rule in fences.rules
-    ]
-    enough = (F.count_if(passed) >= fences.min_documents) | (F.grouping("lang") == 1)
-    levels = materialize(
-        measured.rollup(*GROUP).agg(F.grouping_id().alias("level"), F.when(enough, F.struct(*sketches)).alias("own"))
-    )
-    languages = levels.where("level = 1").select("lang", F.col("own").alias("of_language"))
-    corpus = levels.where("level = 3").select("own").scalar()
-    groups = splittable_join(levels.where("level = 0"), languages, ["lang"])
-    groups = groups.select(*GROUP, F.coalesce("own", "of_language", corpus).alias("quartiles"))
+    """Each task sketches its own rows, and the sketches of sources are merged into those of languages and of all."""
+    signals = F.array(*(F.when(~F.col("base_failed"), rule.signal()) for rule in fences.rules))
+    values = measured.select(*GROUP, F.posexplode(signals).alias("rule", "signal"))
+    of_sources = materialize(sketches(values, [*GROUP, "rule"], "signal", fences.relative_error))
+
+    def quartiles(keys: list[str], min_documents: int, name: str) -> DataFrame:
+        return merged(of_sources, keys).groupBy(*keys).agg(quantiles([0.25, 0.75], min_documents).alias(name))
+
+    groups = quartiles([*GROUP, "rule"], fences.min_documents, "of_source")
+    groups = splittable_join(groups, quartiles(["lang", "rule"], fences.min_documents, "of_lang"), ["lang", "rule"])
+    groups = splittable_join(groups, quartiles(["rule"], 1, "of_corpus"), ["rule"])
+    groups = groups.withColumn("quartiles", F.coalesce("of_source", "of_lang", "of_corpus"))
 
     def bounds(rule: Rule) -> Column:
-        lower, upper = F.col("quartiles")[rule.name][0], F.col("quartiles")[rule.name][1]
+        lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
         reach = fences.tolerance * F.greatest(upper - lower, F.lit(rule.min_spread))
         return F.struct((lower - reach if rule.two_sided else F.lit(0.0)).alias("low"), (upper + reach).alias("high"))
 
-    return materialize(groups.select(*GROUP, *(bounds(rule).alias(rule.name) for rule in fences.rules)))
+    own = (F.max(F.when(F.col("rule") == n, bounds(rule))).alias(rule.name) for n, rule in enumerate(fences.rules))
+    return materialize(groups.groupBy(*GROUP).agg(*own))
 
 
 def _judged(measured: DataFrame, thresholds: DataFrame, rules: Sequence[Rule]) -> DataFrame:
