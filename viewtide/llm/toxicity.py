@@ -17,17 +17,19 @@ from viewtide.llm.batches import map_slices, offsets_of
 from viewtide.llm.label_model import LabelModel, fit_label_model, sigmoid
 from viewtide.llm.tables import identified_texts, read_corpus
 from viewtide.llm.voters import VOTERS, Terms, Voter
-from viewtide.session import stored
+from viewtide.session import materialize, stored
 from viewtide.sources.tables import empty_table
 
 THRESHOLD = 0.3
-# Patterns of votes are collected, so this bounds them at about a million.
-MAX_VOTERS = 20
+# Training adds up to four. Patterns of votes are collected, so this bounds them at about a million.
+MAX_VOTERS = 16
 
 _MINED_LEXICONS = 3
 _MIN_DOCUMENTS = 3
 _STEPS = 400
 _SPARSITY = 0.5
+_VOTER_DROPOUT = 0.5
+_TERM_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -76,13 +78,15 @@ def train_toxicity(
     Null labels are skipped, and the labels of one text are averaged. Without documents or without any sign of
     toxicity, the model scores every text low.
     """
-    if len(training.voters) + _MINED_LEXICONS > MAX_VOTERS:
-        raise ValueError(f"at most {MAX_VOTERS - _MINED_LEXICONS} voters are supported")
+    if len(training.voters) > MAX_VOTERS:
+        raise ValueError(f"at most {MAX_VOTERS} voters are supported")
     texts = identified_texts(documents)
     if labels is None:
         labels = empty_table(documents.sparkSession, "doc_id long, toxic int")
     labelled = _labelled_texts(texts, labels, training.labelled_documents)
     voters = (*training.voters, *_mined_voters(labelled, training))
+    # Lexicons of different languages exclude each other. A tree can only express that through a common parent.
+    voters += (Voter("any_lexicon", [term for voter in voters if voter.strong for term in voter.terms]),)
     label_model, n_documents = _label_model(texts, labelled, voters)
 
     def posterior(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
@@ -92,7 +96,7 @@ def train_toxicity(
     drawn = F.pmod(F.xxhash64("text"), max(n_documents, 1)) < training.sampled_documents
     sample = _distinct_texts(labelled.unionByName(texts.where(drawn).select("text"), allowMissingColumns=True))
     terms = _telling_terms(sample, posterior, training.max_terms)
-    weights, bias = _fit_logistic(*_examples(sample, posterior, voters, terms), len(voters) + len(terms))
+    weights, bias = _fit_logistic(*_examples(sample, posterior, voters, terms), len(voters), len(terms))
     return ToxicityModel(voters, terms, weights, bias, label_model)
 
 
@@ -196,7 +200,7 @@ def _features(terms: Terms, voters: Sequence[Voter], vocabulary: Sequence[str])
 def _examples(
     sample: DataFrame, target: _Target, voters: Sequence[Voter], vocabulary: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``texts, features`` of a bounded sample and the target of each text. No text is collected."""
+    """The ``texts, features`` of a bounded sample and each text's target, in a fixed order. No text is collected."""
 
     def describe(batch: pa.RecordBatch) -> list:
         terms = Terms(batch["text"])
@@ -204,24 +208,33 @@ def _examples(
         offsets = offsets_of(np.bincount(texts, minlength=len(batch))).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, features.astype(np.int32)), target(batch, terms)]
 
-    examples = map_slices(sample, describe, "features array<int>, target double").toArrow()
+    examples = map_slices(sample, describe, "features array<int>, target double")
+    examples = materialize(examples).orderBy("features", "target").toArrow()
     lists = examples["features"].combine_chunks()
     return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), examples["target"].to_numpy()
 
 
-def _fit_logistic(texts: np.ndarray, features: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, float]:
+def _fit_logistic(
+    all_texts: np.ndarray, all_features: np.ndarray, targets: np.ndarray, n_voters: int, n_terms: int
+) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the cross-entropy with soft ``targets`` plus an L1 penalty.
 
-    Proximal AdaGrad gives rare terms large steps. The penalty zeroes terms that only accompany better ones.
+    Each weight's step is scaled by its recent slopes, so rare and common features converge alike. The penalty zeroes
+    terms that only accompany better ones. Every step hides some features, or the fit would just copy the voters.
     """
-    weights, squares = np.zeros(width), np.ones(width)
-    bias, bias_squares = np.log((targets.sum() + 0.1) / ((1 - targets).sum() + 1)), len(targets) + 1.0
-    for _ in range(_STEPS):
-        errors = sigmoid(bias + np.bincount(texts, weights[features], len(targets))) - targets
-        slopes = np.bincount(features, errors[texts], width)
-        squares, bias_squares = squares + slopes**2, bias_squares + errors.sum() ** 2
-        steps = 2 / np.sqrt(squares)
+    random, width = np.random.default_rng(0), n_voters + n_terms
+    weights, squares = np.zeros(width), np.zeros(width)
+    bias = np.log((targets.sum() + 0.1) / ((1 - targets).sum() + 1))
+    for rate in np.linspace(0.2, 0.01, _STEPS):
+        with_votes = (random.random(len(targets)) >= _VOTER_DROPOUT)[all_texts]
+        shown = np.where(all_features < n_voters, with_votes, random.random(len(all_features)) >= _TERM_DROPOUT)
+        texts, features = all_texts[shown], all_features[shown]
+        scores = sigmoid(bias + np.bincount(texts, weights[features], len(targets)))
+        slopes = np.bincount(features, (scores - targets)[texts], width)
+        squares = 0.9 * squares + 0.1 * slopes**2
+        steps = rate / np.sqrt(squares + _SPARSITY**2)
         weights -= steps * slopes
         weights = np.sign(weights) * np.maximum(np.abs(weights) - steps * _SPARSITY, 0)
-        bias -= errors.sum() / np.sqrt(bias_squares)
+        bias -= (scores - targets).sum() / (2 * scores @ (1 - scores) + 1)
+    weights[n_voters:] *= 1 - _TERM_DROPOUT
     return weights, float(bias)

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from viewtide.llm.batches import split_words
 
 STEM_LENGTHS = (4, 5)
+# A term is frequent in a text that holds it at least twice, and once in this many words.
+FREQUENT_ONCE_IN = 400
 _TRIMMED = punctuation + "¡¿«»“”„‘’…"
 
 
@@ -19,7 +21,8 @@ class Voter:
     """Fires on a text that holds ``min_terms`` of the ``terms`` or matches the RE2 ``pattern``.
 
     A term is a word in lower case without outer punctuation, or a stem: its first four or five characters and a
-    star. ``strong`` voters seed the label model's first guess; what each voter is worth is then learnt.
+    star. With a plus after it, it only counts where it is frequent. ``strong`` voters seed the label model's first
+    guess; what each voter is worth is then learnt.
     """
 
     name: str
@@ -70,19 +73,20 @@ class Terms:
 
     def all(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """``texts, places, vocabulary``: each distinct pair of a text and the place of one of its terms."""
-        vocabulary = pa.concat_arrays(self._forms).drop_null().unique()
-        return *self.among(vocabulary), vocabulary
+        plain = pa.concat_arrays(self._forms).drop_null().unique()
+        texts, places, frequent = self._occurrences(plain)
+        marked, marked_places = np.unique(places[frequent], return_inverse=True)
+        vocabulary = pa.concat_arrays([plain, pc.binary_join_element_wise(plain.take(marked), "+", "")])
+        return np.append(texts, texts[frequent]), np.append(places, len(plain) + marked_places), vocabulary
 
-    def among(self, vocabulary: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def among(self, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """``texts, places``: each distinct pair of a text and the place of one of its terms in ``vocabulary``."""
-        vocabulary, pairs = pa.array(vocabulary, pa.string()), []
-        for form in self._forms:
-            found = pc.index_in(form, vocabulary).fill_null(-1).to_numpy()[self._codes]
-            hits = np.flatnonzero(found >= 0)
-            pairs.append(self._owners[hits] << 32 | found[hits])
-        pairs = np.sort(np.concatenate(pairs))
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        numbers = {term: place for place, term in enumerate(vocabulary)}
+        plain = sorted({term.rstrip("+") for term in vocabulary})
+        texts, places, frequent = self._occurrences(pa.array(plain, pa.string()))
+        anywhere, often = (np.array([numbers.get(term + mark, -1) for term in plain], int) for mark in ("", "+"))
+        texts, places = np.append(texts, texts[frequent]), np.append(anywhere[places], often[places[frequent]])
+        return texts[places >= 0], places[places >= 0]
 
     def votes(self, voters: Sequence[Voter]) -> np.ndarray:
         """For each text and voter whether the voter fires."""
@@ -95,3 +99,14 @@ class Terms:
             if voter.pattern:
                 fired |= pc.match_substring_regex(self._texts, voter.pattern).to_numpy(zero_copy_only=False)
         return votes
+
+    def _occurrences(self, plain: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``texts, places, frequent`` for each distinct pair of a text and one of the ``plain`` terms."""
+        pairs = []
+        for form in self._forms:
+            found = pc.index_in(form, plain).fill_null(-1).to_numpy()[self._codes]
+            hits = np.flatnonzero(found >= 0)
+            pairs.append(self._owners[hits] << 32 | found[hits])
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        frequent = (counts > 1) & (counts * FREQUENT_ONCE_IN >= np.bincount(self._owners)[pairs >> 32])
+        return pairs >> 32, pairs & 0xFFFFFFFF, frequent
