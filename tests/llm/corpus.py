@@ -17,6 +17,9 @@ CLASHING = (
     "toxic partition title block shard place rank"
 ).split()
 
+# What tokenizers split on, or might.
+FRAGMENTS = [*"aeth ,.'s\n\t\r1é漢😀\x1c\x85\xa0\u2003\u0301", "  ", "'ll", "ing", "<|endoftext|>", "=" * 30]
+
 _SYLLABLES = "an be co del er fi gu ho in jo ka lu me no or pa qui ré so tü".split()
 
 

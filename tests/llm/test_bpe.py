@@ -10,13 +10,11 @@ import pytest
 import tiktoken
 
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, sample_rows
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, sample_rows
 from tests.samples import frame
 from viewtide.llm.bpe import BytePairCodec, decode_ids, encode_documents, token_round_trip
 from viewtide.llm.token_cache import SPLIT_PATTERN, WordCache, tokenizer_file
 
-FRAGMENTS = [*"aeth ,.'s\n\t\r1é漢😀\x1c\x85\xa0 ́", "  ", "'ll", "ing", "<|endoftext|>", "=" * 30]
-
 
 def read_ranks(name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
     entries = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())

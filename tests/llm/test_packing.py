@@ -8,8 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, sample_rows
-from tests.llm.test_bpe import FRAGMENTS
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, sample_rows
 from viewtide.llm.packing import assemble, pack, packed_pieces
 from viewtide.llm.token_cache import tokenizer_file
 

@@ -30,8 +30,9 @@ def test_slices_give_the_best_rows_with_ties_to_the_earlier(largest, n_rows):
     assert sorted(zip(*best_rows(rows, queries, bitmaps(allowed), 7))) == sorted(expected)
 
 
-def test_scores_beyond_64_bits_are_refused():
+def test_only_scores_beyond_64_bits_are_refused():
     huge = np.array([[1 << 40]])
+    assert best_rows(np.array([[1 << 40], [-3]]), huge, bitmaps(np.array([[False, True]])), 1)[2] == [-3 << 40]
     with pytest.raises(OverflowError):
         best_rows(huge, huge, bitmaps(np.ones((1, 1), bool)), 1)
 

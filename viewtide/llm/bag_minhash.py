@@ -12,7 +12,7 @@ from viewtide.llm.batches import offsets_of, places, python_values, scramble, sp
 # The step of a SplitMix64 generator, whose outputs are the scrambled multiples of it.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POINTS_AT_ONCE = 16_384
-_COLUMNS_AT_ONCE = 4_096
+_CELLS_AT_ONCE = 1 << 22
 
 
 class Bags(NamedTuple):
@@ -82,9 +82,10 @@ def overlaps(bags: Bags, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         shared &= np.bincount(codes[side[owners]], minlength=len(units)) > 0
     owners, columns = owners[shared[codes]], (np.cumsum(shared) - 1)[codes[shared[codes]]]
     sizes, n_columns = np.zeros((left.sum(), right.sum())), shared.sum()
-    for first in range(0, n_columns, _COLUMNS_AT_ONCE):
-        here = columns // _COLUMNS_AT_ONCE == first // _COLUMNS_AT_ONCE
-        incidence = np.zeros((len(left), min(n_columns - first, _COLUMNS_AT_ONCE)), np.float32)
+    step = max(_CELLS_AT_ONCE // len(left), 1)
+    for first in range(0, n_columns, step):
+        here = (columns >= first) & (columns < first + step)
+        incidence = np.zeros((len(left), min(n_columns - first, step)), np.float32)
         incidence[owners[here], columns[here] - first] = 1
         sizes += incidence[left] @ incidence[right].T
     return sizes

@@ -15,7 +15,11 @@ def best_rows(rows: np.ndarray, queries: np.ndarray, allowed: np.ndarray, k: int
 
     ``allowed`` holds for each query the bitmap of the rows that it may choose.
     """
-    sums = _inner_products(rows, queries)
+    bound = np.linalg.norm(rows, axis=1).max() * np.linalg.norm(queries, axis=1).max()
+    width = int(bound * (1 + 1e-9) + 1).bit_length() + 1
+    if width > 64 and (bitmaps(np.abs(queries.astype(float) @ rows.T) >= 2.0**63) & allowed).any():
+        raise OverflowError("an inner product of these vectors does not fit 64 bits; use a smaller scale")
+    sums = _inner_products(rows, queries, min(width, 64))
     chosen = _top(sums, allowed, k)
     query, word = np.nonzero(chosen)
     entry, bit = np.nonzero((chosen[query, word, None] >> np.arange(64, dtype=np.uint64)) & 1)
@@ -31,12 +35,8 @@ def bitmaps(bits: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.pad(packed, [(0, 0), (0, -packed.shape[1] % 8)])).view("<u8")
 
 
-def _inner_products(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """The slices of every query's scores. Sums wrap around, so they only need the width of the final score."""
-    bound = np.linalg.norm(rows, axis=1).max() * np.linalg.norm(queries, axis=1).max()
-    width = int(bound * (1 + 1e-9) + 1).bit_length() + 1
-    if width > 64:
-        raise OverflowError("inner products of these vectors may not fit 64 bits; use a smaller scale")
+def _inner_products(rows: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """The slices of every query's scores. Sums wrap around, so they only need the ``width`` of the final score."""
     sums = np.zeros((width, len(queries), -(-len(rows) // 64)), np.uint64)
     for values, weights in zip(rows.T, queries.T):
         distinct, which = np.unique(weights, return_inverse=True)

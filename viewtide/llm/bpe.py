@@ -115,8 +115,8 @@ def encode_documents(documents: DataFrame, ranks_path: str, with_decoded: bool =
     """``doc_id, ids`` for each row of ``documents`` (``doc_id, text``; other columns are ignored).
 
     Each match of the split pattern is encoded on its own, and no token is special. Null and empty texts have
-    no ids, and repeated rows each get their row. ``with_decoded`` adds the bytes that the ids decode to.
-    Only the calling process reads ``ranks_path``. Nothing is shuffled.
+    no ids, and long ones are encoded whole. Repeated rows and null ids each get their row, and an empty table gives
+    none. ``with_decoded`` adds the bytes that the ids decode to. Only the calling process reads ``ranks_path``.
     """
     rank_file = Path(ranks_path).read_bytes()
 

@@ -92,7 +92,7 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     ``split`` over tasks and rows, which ``first_turn`` orders. So no conversation is too long.
 
     A null text or role is empty, and null ids form one conversation. Turns go by ``turn``, nulls last, and ties
-    by role and text. Repeated rows are repeated turns.
+    by role and text. Repeated rows are repeated turns. No text is cut, and an empty table gives no rows.
     """
     previous, role = F.col("previous"), F.col("role")
     allowed = F.lit(False)

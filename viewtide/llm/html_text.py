@@ -31,7 +31,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, title, text`` for each row of ``pages`` (``page_id, html``; other columns are ignored).
 
     Null or empty HTML gives the empty text, and a page without a title a null one. Broken and cut-off markup
-    gives what a browser would show, at any depth of nesting. Repeated rows each get a row. Nothing is shuffled.
+    gives what a browser would show, at any length and depth of nesting. Repeated rows and null ids each get a row,
+    and an empty table gives none. Nothing is shuffled.
     """
 
     def extract(batch: pa.RecordBatch) -> list:

@@ -51,9 +51,12 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
 
     A class is a connected group of linked texts, named by its smallest id. Words are split at ASCII white space
     and compared exactly. A text shorter than a shingle matches only the same words, so all null, empty and blank
-    texts form one class. Repeated rows each count and each get a row; a null id sorts last.
+    texts form one class. Repeated rows each count and each get a row; a null id sorts last. Long texts are
+    compared whole, a similarity equal to the threshold links, and an empty table gives no rows.
     """
-    return _classified(documents, similarity).select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
+    sketches, classes = _bag_classes(documents, similarity)
+    classified = splittable_join(sketches.select("doc_id", "bag"), classes, ["bag"])
+    return classified.select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,11 +72,6 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(read_corpus(spark, data_dir, "documents"))
 
 
-def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    sketches, classes = _bag_classes(documents, similarity)
-    return splittable_join(sketches.select("doc_id", "bag"), classes, ["bag"])
-
-
 def _bag_classes(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The sketch of each row, and for each ``bag`` its ``own`` first row, the ``first`` of its class and its size."""
     sketches = _sketches(documents, similarity)

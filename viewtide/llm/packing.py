@@ -38,7 +38,8 @@ def pack(
     numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (in the sequence). Only the last sequence is not full.
 
     ``documents`` gives ``doc_id, text``, in the order of packing; other columns are ignored. Every document
-    ends with ``end_id``, so a null or empty text is that one id. Repeated rows are each packed.
+    ends with ``end_id``, so a null or empty text is that one id. A long text spans as many sequences as it
+    needs. Repeated rows and null ids are each packed, and an empty table gives no pieces.
 
     The first pass encodes each partition, numbers its tokens from zero and stores it, which also fixes the
     order against retries. The second adds the tokens of all earlier partitions. No token is shuffled.

@@ -78,9 +78,10 @@ class Fences:
 def quality_verdicts(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``broken_rules`` for each row of ``documents``.
 
-    It reads ``doc_id, text, lang, source`` and ignores other columns. A null text has no words and fails
+    It reads ``doc_id, text, lang, source`` and ignores other columns. A null or empty text has no words and fails
     the base rules. A null language or source is a group like any other. Repeated rows each count and each get
-    a row. A signal equal to its threshold passes. Texts are read once and never shuffled.
+    a row, and an empty table gives none. A signal equal to its threshold passes. Texts are read whole, once, and
+    never shuffled.
     """
     measured = materialize(_measured(documents, F.col("doc_id").cast("long")))
     judged = _judged(measured, _thresholds(measured, fences), fences.rules)

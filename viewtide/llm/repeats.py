@@ -10,7 +10,7 @@ Text moves only where it must. A segment whose anchor occurs only once cannot re
 An anchor with too many different segments is split by anchoring their windows on longer substrings.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlparse
@@ -58,7 +58,8 @@ def find_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) ->
 
     ``spans`` (``start, end`` in UTF-8 bytes) are the maximal runs covered by windows that also start anywhere
     else, in the same text or another. No occurrence is spared. ``kept`` is the remaining bytes. A null text is
-    empty. Repeated rows are copies of each other, and each gets its row; ids may be null or shared.
+    empty, and a long one is searched whole. Repeated rows are copies of each other, and each gets its row; ids may
+    be null or shared. An empty table gives no rows.
     """
     return _with_spans(identified_texts(documents), search).select(
         "row.doc_id",
@@ -69,7 +70,10 @@ def find_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) ->
 
 
 def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """``documents`` without the characters that a span of ``find_repeats`` touches. All rows stay, even emptied."""
+    """``documents`` without the characters that a span of ``find_repeats`` touches.
+
+    All rows stay, even emptied, with all their columns. A null text stays null, and ``n_chars`` is counted anew.
+    """
     text = F.when(F.size("spans") > 0, _remainder(whole_characters=True)).otherwise(F.col("row.text"))
     return with_text(_with_spans(documents, search), text)
 
@@ -213,9 +217,13 @@ def _weigh(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_bytes(segments: DataFrame, rows: DataFrame) -> DataFrame:
-    # Binding the whole row keeps Spark from pruning it, so this join and the last share one shuffle of the texts.
-    data = let(F.col("row"), lambda row: _between(row["text"].cast("binary"), F.col("start"), F.col("end")))
-    return rows.join(segments, ROW_KEY).select("anchor", *ROW_KEY, "start", data.alias("data"))
+    """The ``data`` of each segment. A text meets all its segments at once, so a long one is not copied for each."""
+
+    def cut(data: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("data", _between(data, one["start"], one["end"])))
+
+    wanted = segments.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
+    return rows.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline(_from_text(cut))).drop("end")
 
 
 def _sort_shards(segments: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
@@ -272,7 +280,12 @@ def _remainder(whole_characters: bool) -> Column:
         gaps = F.zip_with(starts, ends, lambda start, end: _between(data, edge(start, 1), edge(end, -1)))
         return F.array_join(gaps.cast("array<string>"), "")
 
-    return let(F.col("row"), lambda row: let(row["text"].cast("binary"), remainder))
+    return _from_text(remainder)
+
+
+def _from_text(derive: Callable[[Column], Column]) -> Column:
+    """``derive`` of the bytes of ``row.text``. The row is bound whole, so all joins can share one shuffle of it."""
+    return let(F.col("row"), lambda row: let(row["text"].cast("binary"), derive))
 
 
 def _between(data: Column, start: Column, end: Column) -> Column:

@@ -73,7 +73,8 @@ def find_secrets(
     A span is ``start, order, kind, end`` in code points, end exclusive. Spans are sorted by start, and ties by
     ``order``, the place of the kind among the patterns and classes. The matches of ``PATTERNS`` are all there.
     A run of high entropy is added unless the allow-list matches it or a pattern found the same span. Null and
-    empty texts have no spans, and repeated rows each get their row.
+    empty texts have no spans, long ones are scanned whole, and repeated rows each get their row. An empty table
+    gives no rows.
     """
     return identified_texts(documents).select("doc_id", _spans(F.col("text"), classes, allow_list).alias("spans"))
 
@@ -84,7 +85,10 @@ def redact_secrets(
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
-    """``documents`` with one ``replacement`` for each stretch that spans cover. All rows stay; null stays null."""
+    """``documents`` with one ``replacement`` for each stretch that the spans of ``find_secrets`` cover.
+
+    All rows stay, with all their columns. A null text stays null, and ``n_chars`` is counted anew.
+    """
     found = documents.select(whole_row(), _spans(or_empty("text"), classes, allow_list).alias("spans"))
     text, spans = F.col("row.text"), F.col("spans")
 
@@ -156,7 +160,7 @@ def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence
 
     def labelled(ranges: Column, order: int, kind: str) -> Column:
         label = F.lit(order).alias("order"), F.lit(kind).alias("kind")
-        return F.transform(ranges, lambda found: F.struct(found.start.alias("start"), *label, found.end.alias("end")))
+        return F.transform(ranges, lambda found: F.struct(_start(found), *label, _end(found)))
 
     def combine(matched: Column) -> Column:
         ranges = [matched[order] for order in range(len(PATTERNS))]
@@ -168,17 +172,17 @@ def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence
 
 
 def _pattern_ranges(text: Column, pattern: Pattern) -> Column:
-    """``start, end`` of the secrets that ``pattern`` finds. A match that is too short still uses up its text."""
+    """The ranges of the secrets that ``pattern`` finds. A match that is too short still uses up its text."""
 
     def secret(match: Column) -> Column:
         return _range(match.end, F.regexp_extract(match.value, pattern.regex, pattern.group))
 
     ranges = F.transform(_matches(text, pattern.regex), secret)
-    return F.filter(ranges, lambda found: found.end - found.start >= pattern.min_length)
+    return F.filter(ranges, lambda found: _end(found) - _start(found) >= pattern.min_length)
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
-    """``start, end`` of the runs of a character class that look random and are not allowed."""
+    """The ranges of the runs of a character class that look random and are not allowed."""
     allowed = "|".join(f"(?:{regex})" for regex in allow_list) or "(?!)"
 
     def secret(match: Column) -> Column:
@@ -189,7 +193,16 @@ def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[
 
 
 def _range(end: Column, value: Column) -> Column:
-    return F.struct((end - F.length(value)).alias("start"), end.alias("end"))
+    """Start and end in one number, because Spark compares arrays of numbers by hashing and those of structs not."""
+    return F.shiftleft((end - F.length(value)).cast("long"), 32) + end
+
+
+def _start(packed: Column) -> Column:
+    return F.shiftright(packed, 32).cast("int").alias("start")
+
+
+def _end(packed: Column) -> Column:
+    return packed.bitwiseAND(0xFFFFFFFF).cast("int").alias("end")
 
 
 def _matches(text: Column, regex: str) -> Column:

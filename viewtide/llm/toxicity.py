@@ -59,8 +59,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id, score`` from 0 to 1 for each row of ``documents``, by its whole ``text`` alone.
 
-        Other columns are ignored. A null or empty text scores like any text without a known term. Repeated rows each
-        get their row. Nothing is shuffled.
+        Other columns are ignored. A null or empty text scores like any text without a known term. Repeated rows and
+        null ids each get their row, and an empty table gives none. Nothing is shuffled.
         """
 
         def score(batch: pa.RecordBatch) -> list:

@@ -29,7 +29,7 @@ def top_matches(
     Both tables give ``vec_id, embedding``; other columns are ignored. A component ``x`` counts as
     ``floor(scale * x)``, and the score is the inner product, in which a shorter vector ends with zeros. Ties go to
     the smaller id. Rows with a null id, a null vector or a component that is null or not finite take no part.
-    Repeated rows count once, and differing queries of one id share one ranking.
+    Repeated rows count once, and differing queries of one id share one ranking. An empty table gives no rows.
 
     Each shard of about ``shard_rows`` vectors meets each block of about ``block_queries`` queries in one task, which
     passes on ``k`` rows per query. Shards follow ids, so copies of a vector are spread evenly. Nothing is broadcast.
