@@ -1,6 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Every stage reads
+texts of any length whole, accepts nulls in any column, and turns an empty table into an empty one. All but the
+last pass further columns through unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +15,27 @@ from viewtide.session import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeats stay."""
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates: that with the smallest id, once if it is repeated."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that the remaining documents still repeat."""
+    """Cut out the passages that the remaining documents still repeat. Emptied and null texts keep their rows."""
     return repeats.remove_repeats(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder."""
+    """Replace credentials by a placeholder. Every row stays, and a null text stays null."""
     return secrets.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and cut the tokens into sequences: one row per piece, with its ids and their checksum."""
+    """Tokenize every row, a null text as empty, and cut into sequences: one row per piece, with its ids."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json")).withColumn("ids_crc32", F.crc32("ids"))
 
 
