@@ -74,7 +74,8 @@ class TestLandingFiles:
         bodies = [answer([], undeclared={"items": "7"}), answer([item]), "{", answer([]), answer([item, None], etag="")]
         pages = [capture("videos", 1, time=f"0{hour}0000", body=body) for hour, body in enumerate(bodies)]
         documents = NamedFiles(spark, str(tmp_path))
-        assert rows_of(write_joined_pages(frame("landing_files", reversed(pages)), documents), "pages") == [(4,)]
+        write_joined_pages(frame("landing_files", reversed(pages)), documents)
+        assert rows_of(document_item_ids(documents), "pages", "etag", "item_ids") == [(4, "header", ("a", "a", None))]
         ((document,),) = rows_of(documents.read(), "body")
         assert json.loads(document) == {**json.loads(bodies[0]), "items": [item, item, None]}
 
@@ -88,7 +89,7 @@ class TestLandingFiles:
         files = [capture("videos", 1, phrase=name, time=time, body=bodies[name]) for name in bodies for time in times]
         documents = NamedFiles(spark, str(tmp_path))
         write_joined_pages(frame("landing_files", files), documents)
-        assert rows_of(document_item_ids(documents.read()), "etag", "item_ids") == [("h", ("a", "a"))] * 3
+        assert rows_of(document_item_ids(documents), "etag", "item_ids") == [("h", ("a", "a"))] * 3
         assert rows_of(payloads.field_inventory(frame("landing_files", files)), "field_path") == [("id",), ("x",)]
 
     def test_drift_counts_each_type_of_a_field_apart(self):

@@ -5,7 +5,18 @@ import json
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import answer, capture, channel_row, day, frame, search_item, utc, video_row, write_tables
+from tests.samples import (
+    answer,
+    capture,
+    channel_item,
+    channel_row,
+    day,
+    frame,
+    search_item,
+    utc,
+    video_row,
+    write_tables,
+)
 from viewtide.catalog import QUERIES
 from viewtide.plans.envelopes import write_joined_pages
 from viewtide.sources.named_files import NamedFiles
@@ -56,6 +67,30 @@ class TestLanding:
         assert rows_of(missing) == [("search", day(1), 3, 2)]
 
 
+class TestUpserts:
+    def test_only_a_strictly_newer_reading_replaces_the_stored_one(self, query):
+        stored = [channel_row(name, 5, view_count=10) for name in ("older", "equal", "higher", "hidden")]
+        arrivals = {4: [("older", "99")], 5: [("equal", "10"), ("higher", "11")], 6: [("hidden", "n/a"), ("new", "1")]}
+        files = [capture("channels", on, [channel_item(*item) for item in items]) for on, items in arrivals.items()]
+        current = query("channel_current_upsert", channel_history=stored, landing_files=files)
+        assert_rows(
+            current.select("channel_id", "date_read", "view_count", "outcome"),
+            [
+                ("older", day(5), 10, "unchanged"),
+                ("equal", day(5), 10, "unchanged"),
+                ("higher", day(5), 11, "updated"),
+                ("hidden", day(6), None, "updated"),
+                ("new", day(6), 1, "inserted"),
+            ],
+        )
+
+    def test_the_last_three_days_are_each_folded_in_once(self, query):
+        videos = [video_row("v", "a", on, title="Video", published_at=utc(2024, 5, 1)) for on in (1, 2, 4, 7, 8)]
+        videos += [video_row("w", "a", 8, title="New", published_at=utc(2025, 1, 8)), video_row("untitled", "a", 7)]
+        counts = query("gold_incremental_refresh", video_history=videos).drop("channel_id", "channel_title")
+        assert_rows(counts, [(2024, 5, 2, 5), (2025, 1, 0, 1), (None, None, 0, 0)])
+
+
 class TestAudits:
     def test_the_lookup_chain_stays_within_a_date_and_is_not_multiplied(self, query):
         def entry(video_id: str | None, on: int = 1) -> tuple:

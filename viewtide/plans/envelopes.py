@@ -10,7 +10,7 @@ from viewtide.operators.joins import splittable_join
 from viewtide.operators.unions import union_all
 from viewtide.schemas import ITEMS, KINDS
 from viewtide.session import materialize, scratch_folder
-from viewtide.sources.captures import captures, sound
+from viewtide.sources.captures import captures, sound, split_contested
 from viewtide.sources.named_files import NamedFiles
 from viewtide.sources.tables import read_table
 
@@ -73,39 +73,47 @@ def _piece_of_document() -> Column:
     return F.regexp_replace(piece, f'"{_NUMBER_MARK}([^"]+)"', "$1")
 
 
-def write_joined_pages(landing: DataFrame, documents: NamedFiles) -> DataFrame:
-    """Write one document per kind, phrase and day, and return each one's number of ``pages``.
+def write_joined_pages(landing: DataFrame, documents: NamedFiles) -> None:
+    """Write one document per kind, phrase and day.
 
     A document has the header of the day's first sound capture and the items of all of them in time
     order. Pages are streamed to it one by one, so a day is never held in memory as a whole. A day's
-    only page is its document as it stands.
+    only page is its document as it stands, and is not shuffled.
     """
+    place = F.col("date_read").cast("string").alias("folder"), F.col("bronze_name").alias("file_name")
+    alone, several = split_contested(captures(landing))
+    documents.write(sound(alone).select(*place, "body"))
+
     has_items = (F.size("items") > 0).alias("has_items")
-    pages = materialize(sound(captures(landing)).select("bronze_name", "date_read", "captured_at", has_items, "body"))
+    pages = materialize(sound(several).select("bronze_name", "date_read", "captured_at", has_items, "body"))
     days = pages.groupBy("bronze_name").agg(
-        F.count("*").cast("int").alias("pages"),
+        F.count("*").alias("pages"),
         F.min("captured_at").alias("first_at"),
         F.min(F.when(F.col("has_items"), F.col("captured_at"))).alias("first_items_at"),
         F.max("captured_at").alias("last_at"),
     )
     joined = splittable_join(pages, days, ["bronze_name"], "left")
     marked = F.when(F.col("pages") > 1, F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
-    pieces = joined.withColumn("page", marked).select(
-        F.col("date_read").cast("string").alias("folder"),
-        F.col("bronze_name").alias("file_name"),
-        "captured_at",
-        F.when(F.col("pages") == 1, F.col("body")).otherwise(_piece_of_document()).alias("body"),
-    )
-    documents.write(pieces, order="captured_at")
-    return days.select("bronze_name", "pages")
+    piece = F.when(F.col("pages") == 1, F.col("body")).otherwise(_piece_of_document()).alias("body")
+    documents.write(joined.withColumn("page", marked).select(*place, "captured_at", piece), order="captured_at")
+
 
+def document_item_ids(documents: NamedFiles) -> DataFrame:
+    """For each joined document its ``pages``, the header's ``etag`` and the ids of its items in order.
 
-def document_item_ids(documents: DataFrame) -> DataFrame:
-    """For each joined document, the header's ``etag`` and the ids of its items in order."""
-    is_search = names.kind_of("file_name") == "search"
-    ids = F.when(is_search, F.col("items.snippet.channelId")).otherwise(F.col("items.id"))
-    return sound(documents, _ID_FIELDS).select(
-        F.col("file_name").alias("bronze_name"), F.col("header.etag").alias("etag"), ids.alias("item_ids")
+    Each page's range of a document is read and parsed on its own, so only ids meet in one task.
+    """
+    opened = F.when(F.col("start") == 0, F.col("body")).otherwise(F.regexp_replace("body", r"\A,?", '{"items":['))
+    pieces = documents.read_pieces().withColumn("body", F.concat_ws("", opened, F.when(~F.col("is_last"), "]}")))
+    ids = F.when(names.kind_of("file_name") == "search", F.col("items.snippet.channelId")).otherwise(F.col("items.id"))
+    return (
+        sound(pieces, _ID_FIELDS)
+        .groupBy(F.col("file_name").alias("bronze_name"))
+        .agg(
+            F.count("*").cast("int").alias("pages"),
+            F.max("header.etag").alias("etag"),
+            F.flatten(F.sort_array(F.collect_list(F.struct("start", ids.alias("ids"))))["ids"]).alias("item_ids"),
+        )
     )
 
 
@@ -119,6 +127,5 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_capture_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each day's captures into one document per kind and phrase, and read the documents back."""
     documents = NamedFiles(spark, scratch_folder(spark, "joined_pages"))
-    pages = write_joined_pages(read_table(spark, data_dir, "landing_files"), documents)
-    read_back = document_item_ids(documents.read())
-    return read_back.join(pages, "bronze_name", "left").select("bronze_name", "pages", "etag", "item_ids")
+    write_joined_pages(read_table(spark, data_dir, "landing_files"), documents)
+    return document_item_ids(documents)

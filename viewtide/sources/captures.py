@@ -2,8 +2,8 @@
 
 Landing files are rows of ``file_name, folder, landed_at, body``. A *capture* is a file named
 ``<folder>-<phrase>-<yyyy-MM-dd>-<HHmmss>.json`` in the folder search, channels or videos. It is
-*sound* if its body is one complete JSON object with an ``items`` array. Apart from
-``latest_of_day`` and ``sound_winners``, everything here works on streams too.
+*sound* if its body is one complete JSON object with an ``items`` array. What does not compare
+the captures of a day works on streams too.
 """
 
 from pyspark.sql import DataFrame
@@ -55,12 +55,18 @@ def latest_of_day(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, ["bronze_name"], [F.desc("captured_at")])
 
 
-def sound_winners(candidates: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
-    """``latest_of_day(sound(candidates))``, without shuffling the body of a day's only capture.
+def split_contested(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Captures that are the only one of their kind, phrase and day, and all others. No body is shuffled.
 
-    Names alone say which days have several captures. Only those, and any that share a slot with one, are ranked.
+    Names alone say which days have several. A day that merely shares a slot with one counts among the others.
     """
     slotted = candidates.withColumn("slot", F.pmod(F.xxhash64("bronze_name"), CONTEST_SLOTS))
     contested = F.broadcast(slotted.groupBy("slot").count().where("count > 1").select("slot"))
     alone, rivals = (slotted.join(contested, "slot", how).drop("slot") for how in ("left_anti", "left_semi"))
+    return alone, rivals
+
+
+def sound_winners(candidates: DataFrame, item_fields: str = NO_ITEM_FIELDS) -> DataFrame:
+    """``latest_of_day(sound(candidates))``, without shuffling the body of a day's only capture."""
+    alone, rivals = split_contested(candidates)
     return sound(alone, item_fields).unionByName(latest_of_day(sound(rivals, item_fields)))

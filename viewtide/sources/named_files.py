@@ -15,11 +15,13 @@ from functools import cache, cached_property
 from urllib.parse import quote, unquote
 
 import pyarrow
+import pyarrow.compute
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.names import stored_name
+from viewtide.operators.joins import splittable_join
 from viewtide.operators.ranking import first_per_group
 from viewtide.sources import storage
 from viewtide.sources.tables import empty_table
@@ -29,7 +31,7 @@ FILES_PER_ARROW_BATCH = 32
 MAX_NAME_BYTES = 255
 
 _PLACE = ("folder", "file_name")
-_FILES = "folder string, file_name string, source string, body string"
+_ENTRIES = "folder string, file_name string, source string, body string, start long, length long, written_at timestamp"
 _PARTITION_PREFIX = "folder="
 
 
@@ -54,19 +56,20 @@ class NamedFiles:
 
         A file is only opened if its body is used and its name passes the query's filters.
         """
-        paths = [path for folder, path in self._partitions().items() if folders is None or folder in folders]
-        if not paths:
-            return empty_table(self.spark, _FILES)
-        reader = self.spark.read.schema(f"{_FILES}, written_at timestamp").option("basePath", self._index)
-        entries = reader.parquet(*paths)
-        # Spark sizes tasks by the bytes of the index, which say nothing of the work behind them.
-        tasks = max(self.spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_TASK)
-        files = first_per_group(entries.repartition(tasks, *_PLACE), _PLACE, [F.desc("written_at")])
-        if self.packed:
-            opened = F.raise_error(f"{self.root} holds named files, which a packed store does not open")
-        else:
-            opened = _file_reader(self._arrow_uri)(F.when(F.isnull("body"), _relative_path()))
-        return files.select(*_PLACE, "source", F.coalesce("body", opened.cast("string")).alias("body"))
+        entries = self._entries(folders)
+        files = first_per_group(entries.repartition(self._tasks(entries), *_PLACE), _PLACE, [F.desc("written_at")])
+        return files.select(*_PLACE, "source", self._body(F.lit(0), F.lit(None).cast("long")))
+
+    def read_pieces(self) -> DataFrame:
+        """``folder, file_name, start, is_last, body`` of each piece of the named files, as they were written.
+
+        Any task can open a piece by its range of bytes, so no file is read whole however large it has grown.
+        """
+        entries = self._entries(None).withColumn("end", F.col("start") + F.col("length"))
+        newest = entries.groupBy(*_PLACE).agg(F.max(F.struct("written_at", F.col("end").alias("size"))).alias("last"))
+        pieces = splittable_join(entries, newest.select(*_PLACE, "last.*"), [*_PLACE, "written_at"])
+        is_last, body = (F.col("end") == F.col("size")).alias("is_last"), self._body(F.col("start"), F.col("length"))
+        return pieces.repartition(self._tasks(entries), *_PLACE, "start").select(*_PLACE, "start", is_last, body)
 
     def write(self, files: DataFrame, order: str | None = None) -> None:
         """Write each row's ``body`` unchanged as ``folder/file_name``. A null body is an empty file.
@@ -80,11 +83,27 @@ class NamedFiles:
         if order:
             files = files.repartition(*_PLACE).sortWithinPartitions(*_PLACE, order).drop(order)
         if not self.packed:
-            entries = files.drop("body").schema.toNullable()
+            entries = files.drop("body").schema.toNullable().add("start", "long").add("length", "long")
             files = files.withColumn("path", _relative_path()).mapInArrow(_file_writer(self._arrow_uri), entries)
         stamped = files.withColumn("written_at", F.current_timestamp()).hint("rebalance", "folder")
         stamped.write.mode("append").partitionBy("folder").parquet(self._index)
 
+    def _entries(self, folders: Collection[str] | None) -> DataFrame:
+        paths = [path for folder, path in self._partitions().items() if folders is None or folder in folders]
+        reader = self.spark.read.schema(_ENTRIES).option("basePath", self._index)
+        return reader.parquet(*paths) if paths else empty_table(self.spark, _ENTRIES)
+
+    def _tasks(self, entries: DataFrame) -> int:
+        """Spark sizes tasks by the bytes of the index, which say nothing of the work behind them."""
+        return max(self.spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_TASK)
+
+    def _body(self, start: Column, length: Column) -> Column:
+        if self.packed:
+            opened = F.raise_error(f"{self.root} holds named files, which a packed store does not open")
+        else:
+            opened = _file_reader(self._arrow_uri)(F.when(F.isnull("body"), _relative_path()), start, length)
+        return F.coalesce("body", opened.cast("string")).alias("body")
+
     def _partitions(self) -> dict[str, str]:
         return {
             unquote(name.removeprefix(_PARTITION_PREFIX)): f"{self._index}/{name}"
@@ -114,7 +133,7 @@ def _relative_path() -> Column:
 
 
 def _file_writer(uri: str) -> Callable[[Iterator[pyarrow.RecordBatch]], Iterator[pyarrow.RecordBatch]]:
-    """A task that writes each run of rows with one ``path`` as a file, and passes on their other columns.
+    """A task that writes each run of rows with one ``path`` as a file, and notes where each row lies in it.
 
     A file gets its name only when it is complete, so lost and repeated tasks do no harm.
     """
@@ -135,29 +154,33 @@ def _file_writer(uri: str) -> Callable[[Iterator[pyarrow.RecordBatch]], Iterator
         with ExitStack() as open_file:
             stream = open_path = None
             for batch in batches:
+                starts = []
                 for path, piece in zip(batch["path"].to_pylist(), batch["body"]):
                     if path != open_path:
                         open_file.close()
                         stream, open_path = open_file.enter_context(new_file(f"{root}/{path}")), path
+                    starts.append(stream.tell())
                     stream.write(piece.as_buffer())
-                yield batch.drop_columns(["path", "body"])
+                entries = batch.drop_columns(["path", "body"]).append_column("start", pyarrow.array(starts, "int64"))
+                yield entries.append_column("length", pyarrow.compute.binary_length(batch["body"]).cast("int64"))
 
     return write_files
 
 
-def _file_reader(uri: str) -> Callable[[Column], Column]:
-    """A column function from a file's relative path to its bytes; null for null."""
+def _file_reader(uri: str) -> Callable[[Column, Column, Column], Column]:
+    """A column function from a relative path, a start and a length (null for all) to bytes; null without a path."""
 
-    def read_files(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
+    def read_files(batches: Iterator[tuple[pyarrow.Array, pyarrow.Array, pyarrow.Array]]) -> Iterator[pyarrow.Array]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
 
-        def content(path):
+        def content(path, start, length):
             with system.open_input_file(f"{root}/{path}") as file:
-                return file.read()
+                file.seek(start)
+                return file.read(length)
 
-        for paths in batches:
-            for start in range(0, len(paths), FILES_PER_ARROW_BATCH):
-                few = paths.slice(start, FILES_PER_ARROW_BATCH).to_pylist()
-                yield pyarrow.array([path and content(path) for path in few], pyarrow.binary())
+        for columns in batches:
+            for first in range(0, len(columns[0]), FILES_PER_ARROW_BATCH):
+                few = zip(*(column.slice(first, FILES_PER_ARROW_BATCH).to_pylist() for column in columns))
+                yield pyarrow.array([path and content(path, *where) for path, *where in few], pyarrow.binary())
 
     return F.arrow_udf(read_files, "binary")
