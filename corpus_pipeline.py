@@ -13,6 +13,9 @@ from viewtide.llm.tables import read_corpus
 from viewtide.llm.token_cache import tokenizer_file
 from viewtide.session import stored
 
+# Fifty words take about 300 bytes, so this also catches a passage of fifty rather short ones.
+MIN_PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them. Repeats stay."""
@@ -26,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that the remaining documents still repeat. Emptied and null texts keep their rows."""
-    return repeats.remove_repeats(docs)
+    return repeats.remove_repeats(docs, repeats.RepeatSearch(MIN_PASSAGE_BYTES))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
