@@ -16,7 +16,7 @@ from viewtide.llm.token_cache import tokenizer_file
 
 
 def test_the_decision_of_every_stage_reaches_the_sequences(spark, tmp_path):
-    passage, clean = prose("passage", 90), {n: prose(n) for n in range(20)}
+    passage, clean = prose("passage", 51), {n: prose(n) for n in range(20)}
     texts = clean | {
         20: "too short",
         21: prose("junk").replace(" ", " $$$ "),
