@@ -59,7 +59,7 @@ def test_uploads_read_four_columns_and_shuffle_once(spark, sample_dir, plan_of):
     assert plan.count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["file_lineage", "incremental_batch", "missed_late_files"])
+@pytest.mark.parametrize("name", ["file_lineage", "incremental_batch", "missed_late_files", "landing_latency"])
 def test_questions_about_names_read_no_bodies(spark, sample_dir, plan_of, name):
     assert "body" not in plan_of(QUERIES[name](spark, sample_dir))
 

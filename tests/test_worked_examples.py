@@ -1,6 +1,7 @@
 """Whole queries on a few rows, against results that were worked out by hand."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -60,6 +61,12 @@ class TestLanding:
             ],
         )
 
+    def test_each_capture_falls_into_one_band_of_delay(self, query):
+        arrivals = [utc(2025, 1, *parts) for parts in [(1, 5), (1, 6), (1, 7), (1, 7, 0, 1), (2, 6), (2, 6, 0, 1)]]
+        files = [capture("search", 1, phrase=str(n), landed_at=at, body=None) for n, at in enumerate(arrivals)]
+        delays = query("landing_latency", landing_files=[*files, capture("search", 1, file_name="stray")])
+        assert rows_of(delays) == [("search", day(1), 6, 1, 2, 2, 1, 86_401)]
+
     def test_a_dry_merge_counts_the_distinct_rows_that_history_lacks(self, query):
         items = [search_item("a"), search_item("a", "Renamed"), search_item("b"), search_item("b"), search_item(None)]
         stored = [channel_row("a", 1, channel_title="Title")]
@@ -175,6 +182,14 @@ class TestChannels:
             [("x", 2, 5, 60, "B", 0.5), ("y", 1, 4, 30, "a", 1.0), (None, 1, 0, 0, "plain", None)],
         )
 
+    def test_a_milestone_counts_the_first_time_it_is_seen_to_be_passed(self, query):
+        counts = [(1, 999), (2, None), (3, 1_000), (3, 5), (4, 900), (5, 1_100), (6, 100_000)]
+        readings = [channel_row("a", on, subscriber_count=count) for on, count in counts]
+        assert_rows(
+            query("subscriber_milestones", channel_history=readings),
+            [("a", 1_000, day(1), day(3), 1_000), *(("a", n, day(5), day(6), 100_000) for n in (10_000, 100_000))],
+        )
+
     def test_retention_has_every_week_and_flags_what_would_mislead(self, query):
         found = {"stays": (6, 7, 27), "leaves": (6,), "new": (13,)}
         search = [channel_row(name, on) for name in found for on in found[name]]
@@ -246,6 +261,23 @@ class TestVideos:
         videos = [video_row(str(n), name, 1, published_at=at, view_count=n) for name, at, n in facts]
         assert_rows(query("publish_time_performance", video_history=videos), [(1, 0, 2, 2, 1.25), (7, 23, 2, 2, 0.5)])
 
+    def test_a_retitle_is_judged_by_the_steps_on_either_side(self, query):
+        seen = [(1, "Old", 0), (3, "Old", 10), (4, None, 11), (5, "New", 20), (6, "New", 50), (7, "Old", 51)]
+        videos = [video_row("v", "a", on, title=title, view_count=views) for on, title, views in seen]
+        assert_rows(
+            query("retitle_effect", video_history=videos).drop("channel_id", "video_id"),
+            [(day(3), day(5), "Old", "New", 5.0, 30.0), (day(6), day(7), "New", "Old", 30.0, None)],
+        )
+
+    def test_tags_trend_between_two_periods_of_28_days(self, query):
+        uploads = [(0, ["new"]), (27, ["Both ", "new"]), (27, []), (28, ["both"]), (55, ["gone"]), (56, ["ancient"])]
+        times = [(utc(2025, 1, 1) - timedelta(days=age), tags) for age, tags in uploads]
+        videos = [video_row(str(n), "a", 1, published_at=at, tags=tags) for n, (at, tags) in enumerate(times)]
+        assert_rows(
+            query("trending_tags", video_history=videos),
+            [("new", 2, 0, 1.0, 0.0, 1.0), ("both", 1, 1, 0.5, 0.5, 0.0), ("gone", 0, 1, 0.0, 0.5, -0.5)],
+        )
+
     def test_frequent_tags_ignore_case_spaces_and_repeats(self, query):
         tags = [["common"]] * 197 + [[" É ", "é"], ["é", "common"], ["rare"], [" ", None], None]
         videos = [video_row(str(n), "a", on, tags=own) for n, own in enumerate(tags) for on in (1, 2)]

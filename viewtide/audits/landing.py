@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.utc import next_midnight
+from viewtide.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, next_midnight
 from viewtide.operators.joins import splittable_join
 from viewtide.session import scratch_folder
 from viewtide.sources.captures import captures, with_answer, with_lineage
@@ -72,6 +72,26 @@ def never_copied(landing: DataFrame, time_zone: str = RUN_TIME_ZONE) -> DataFram
     return splittable_join(seen, runs, ["folder", "first_run_at"]).where(F.col("date_read") <= F.col("watermark_then"))
 
 
+def arrival_delays(landing: DataFrame) -> DataFrame:
+    """Per folder and date with captures, sound or not: how long after the time in their names they landed.
+
+    The four counts add up to ``captures``. One that landed ``early`` points to a wrong clock or name.
+    """
+    delay = F.unix_seconds("landed_at") - F.unix_seconds("captured_at")
+    return (
+        captures(landing)
+        .groupBy("folder", "date_read")
+        .agg(
+            F.count("*").alias("captures"),
+            F.count_if(delay < 0).alias("early"),
+            F.count_if(delay.between(0, SECONDS_PER_HOUR)).alias("within_hour"),
+            F.count_if(delay.between(SECONDS_PER_HOUR + 1, SECONDS_PER_DAY)).alias("within_day"),
+            F.count_if(delay > SECONDS_PER_DAY).alias("later"),
+            F.max(delay).alias("longest_seconds"),
+        )
+    )
+
+
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrase, capture time and bronze name of every landing file."""
     return lineage(read_table(spark, data_dir, "landing_files"))
@@ -87,3 +107,8 @@ def quarantine_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that nightly runs would never copy because they landed too late."""
     return never_copied(read_table(spark, data_dir, "landing_files"))
+
+
+def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's captures landed, which says how far back a backfill has to look."""
+    return arrival_delays(read_table(spark, data_dir, "landing_files"))

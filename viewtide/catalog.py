@@ -71,6 +71,7 @@ _JOBS = (
 _REPORTS = {
     landing.file_lineage: landing.lineage,
     landing.missed_late_files: landing.never_copied,
+    landing.landing_latency: landing.arrival_delays,
     payloads.schema_drift_report: payloads.field_inventory,
     payloads.count_parse_audit: payloads.count_outcomes,
     consistency.cross_table_audit: consistency.daily_agreement,
@@ -83,6 +84,7 @@ _REPORTS = {
     series.channel_daily_growth: series.growth_series,
     series.channel_series_filled: series.filled_series,
     series.channel_view_anomalies: series.view_anomalies,
+    series.subscriber_milestones: series.milestones,
     series.growing_channels_snapshot: aggregates.channel_growth,
     standings.latest_snapshot: standings.latest_readings,
     standings.channel_leaderboard: standings.leaderboard,
@@ -99,9 +101,11 @@ _REPORTS = {
     performance.engagement_by_length: performance.engagement,
     performance.publish_time_performance: performance.publish_slots,
     changes.video_change_log: changes.change_feed,
+    changes.retitle_effect: changes.growth_around_retitles,
     regions.region_restrictions: regions.blocked_by_region,
     tags.approx_frequent_tags: tags.frequent_tags,
     tags.tag_pairs: tags.cooccurring_tags,
+    tags.trending_tags: tags.tag_trends,
     tags.similar_channels: tags.channels_with_similar_tags,
     sketches.approx_distinct_videos: sketches.trailing_distinct,
     sketches.approx_view_quantiles: sketches.view_quantiles,

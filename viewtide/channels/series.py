@@ -9,6 +9,7 @@ from viewtide.sources.tables import read_table
 
 TRAILING_DAYS = 7
 SPIKE_FACTOR = 8
+MILESTONES = tuple(10**power for power in range(2, 19))
 
 
 def growth_steps(channels: DataFrame) -> DataFrame:
@@ -63,6 +64,25 @@ def view_anomalies(channels: DataFrame, spike_factor: float = SPIKE_FACTOR) -> D
     )
 
 
+def milestones(channels: DataFrame) -> DataFrame:
+    """When each channel's subscribers first reached a power of ten, from 100 up, that all earlier readings were below.
+
+    It happened after ``previous_date``, the last date with a count, and by ``date_read``. A date's count is its
+    highest. What the first reading shows already, or what is reached again after a fall, is no milestone.
+    """
+    by_date = Window.partitionBy("channel_id").orderBy("date_read")
+    count, record = F.col("subscriber_count"), F.col("record")
+    passed = F.filter(F.lit(list(MILESTONES)), lambda milestone: (record < milestone) & (milestone <= count))
+    return (
+        channels.where(count.isNotNull())
+        .groupBy("channel_id", "date_read")
+        .agg(F.max(count).alias("subscriber_count"))
+        .withColumn("previous_date", F.lag("date_read").over(by_date))
+        .withColumn("record", F.max(count).over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("channel_id", F.explode(passed).alias("milestone"), "previous_date", "date_read", count)
+    )
+
+
 def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of every channel at every reading, with a trailing weekly mean."""
     return growth_series(read_table(spark, data_dir, "channel_history"))
@@ -81,3 +101,8 @@ def channel_view_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def growing_channels_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two readings behind each channel's growth figure, one row per channel, searched or not."""
     return channel_growth(read_table(spark, data_dir, "channel_history"))
+
+
+def subscriber_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates between which channels first passed 100, 1,000, 10,000 and further powers of ten in subscribers."""
+    return milestones(read_table(spark, data_dir, "channel_history"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtide.operators.growth import with_growth
 from viewtide.operators.joins import splittable_join
 from viewtide.sources.tables import read_table
 from viewtide.videos.identity import VIDEO, highest
@@ -54,6 +55,27 @@ def change_feed(videos: DataFrame) -> DataFrame:
     )
 
 
+def growth_around_retitles(videos: DataFrame) -> DataFrame:
+    """Every change of a video's title, with its views gained per day just before and just after.
+
+    Only dates with a title count, each with its greatest title and views. The change fell between ``previous_date``
+    and ``date_read``, so the steps on either side of that one are compared. A step that was not read gives null.
+    """
+    days = videos.where("title IS NOT NULL").groupBy(*VIDEO, "date_read").agg(highest("title"), highest("view_count"))
+    by_date = Window.partitionBy(*VIDEO).orderBy("date_read")
+    steps = with_growth(days, VIDEO).select(
+        "channel_id",
+        "video_id",
+        "previous_date",
+        "date_read",
+        F.lag("title").over(by_date).alias("old_title"),
+        F.col("title").alias("new_title"),
+        F.lag("daily_views_grow").over(by_date).alias("daily_views_before"),
+        F.lead("daily_views_grow").over(by_date).alias("daily_views_after"),
+    )
+    return steps.where("old_title != new_title")
+
+
 def _change(change_type: str, earlier: Column, later: Column, old_title: Column, new_title: Column) -> Column:
     return F.struct(
         F.lit(change_type).alias("change_type"),
@@ -67,3 +89,8 @@ def _change(change_type: str, earlier: Column, later: Column, old_title: Column,
 def video_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos that appeared, vanished or were retitled between a channel's readings."""
     return change_feed(read_table(spark, data_dir, "video_history"))
+
+
+def retitle_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each retitled video gained views before and after the change."""
+    return growth_around_retitles(read_table(spark, data_dir, "video_history"))

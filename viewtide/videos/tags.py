@@ -5,16 +5,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.functions.utc import utc_date
 from viewtide.operators.joins import splittable_join
+from viewtide.operators.latest import last_date_read
 from viewtide.operators.set_similarity import similar_sets
 from viewtide.session import materialize
 from viewtide.sources.tables import read_table
-from viewtide.videos.identity import VIDEO, per_video
+from viewtide.videos.identity import VIDEO, dated_videos, per_video
 
 FREQUENT_SHARE = Fraction(1, 100)
 MIN_PAIR_VIDEOS = 5
 MIN_CHANNEL_TAGS = 5
 MIN_JACCARD = Fraction(1, 2)
+TREND_DAYS = 28
 
 # A long tag list is paired up in blocks of this many tags, which go to different tasks.
 PAIR_BLOCK = 32
@@ -54,6 +57,25 @@ def frequent_tags(videos: DataFrame, share: Fraction = FREQUENT_SHARE) -> DataFr
     return counts.where(F.col("videos") * share.denominator >= F.col("tagged_videos") * share.numerator)
 
 
+def tag_trends(videos: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Each tag's share of the tagged videos published in the last ``days`` read, and in as many days before those.
+
+    Every tag of either period has a row, with 0 for the other. A period without tagged videos has null shares.
+    """
+    age = F.datediff(last_date_read(videos), utc_date("published_at"))
+    young = dated_videos(videos).withColumn("period", F.floor(age / days)).where("period IN (0, 1)")
+    periods = ("recent", "earlier")
+    counts = materialize(
+        _marked_video_tags(videos)
+        .join(young, list(VIDEO))
+        .groupBy("tag")
+        .agg(*(F.count_if(F.col("period") == number).alias(f"{name}_videos") for number, name in enumerate(periods)))
+    )
+    totals = {name: counts.where("tag IS NULL").select(f"{name}_videos").scalar() for name in periods}
+    shares = counts.withColumns({f"{name}_share": F.try_divide(f"{name}_videos", totals[name]) for name in periods})
+    return shares.where("tag IS NOT NULL").withColumn("share_change", F.col("recent_share") - F.col("earlier_share"))
+
+
 def _pairs(lists: DataFrame) -> DataFrame:
     """``channel_id, tag_a, tag_b, videos`` for the pairs within each video's sorted ``tags``.
 
@@ -116,3 +138,8 @@ def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competing channels: pairs whose videos use largely the same tags."""
     return channels_with_similar_tags(read_table(spark, data_dir, "video_history"))
+
+
+def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags new videos use more or less than those of the four weeks before."""
+    return tag_trends(read_table(spark, data_dir, "video_history"))
