@@ -6,8 +6,8 @@ are never listed:
 
 1. Every member of a bucket is compared with one pivot. That connects a group of copies in linear time.
 2. Where a bucket still holds several classes, the members outside the pivot's class are compared with
-   all others, block against block. Bags with too many shingles of their own to match any are ruled
-   out first, which clears buckets that only a common passage has filled.
+   all others, block against block. Bags that share too few shingles with other classes to match any
+   are ruled out first, which clears buckets that only a common passage has filled.
 """
 
 from dataclasses import dataclass
@@ -143,34 +143,28 @@ def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that hold several components besides the pivot, gathered by the pivot's component."""
     members = seats.where("bag != pivot").select("*", F.col("bag").alias("component"))
     members = _relabel(members, "component", components)
-    mixed = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    mixed = members.groupBy("bucket").agg(_varies("component").alias("mixed")).where("mixed")
     members = splittable_join(members, mixed.select("bucket"), ["bucket"]).withColumnRenamed("pivot", "circle")
     members = _relabel(members.drop("bucket"), "circle", components).distinct()
     return materialize(members.withColumn("probe", F.col("component") != F.col("circle")))
 
 
 def _matchable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``members`` without the bags of which too much occurs in no other member to reach the threshold."""
+    """The ``members`` of which enough occurs in other components for a match there to reach the threshold."""
 
     def shingles(batch: pa.RecordBatch) -> list:
         bags = shingle_bags(batch["text"], similarity.shingle_words)
-        return [batch["number"].take(bags.owners()), bags.elements.view(np.int64), bags.weights]
-
-    # A number is shorter than a digest, and storing it fixes it against retries.
-    numbered = texts.join(members, "bag", "left_semi").withColumn("number", F.monotonically_increasing_id())
-    numbered = stored(numbered, "numbered")
-    private = (
-        map_slices(numbered.drop("bag"), shingles, "number long, shingle long, weight long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("bags"), F.min("number").alias("number"), F.min("weight").alias("weight"))
-        .where("bags = 1")
-        .groupBy("number")
-        .agg(F.sum("weight").alias("private"))
-        .join(numbered.select("number", "bag"), "number")
+        return [*batch.select(["bag", "side"]).take(bags.owners()).columns, bags.elements.view(np.int64), bags.weights]
+
+    sides = members.select("bag", F.xxhash64("component").alias("side")).distinct()
+    found = map_slices(texts.join(sides, "bag"), shingles, "bag binary, side long, shingle long, count long")
+    found = stored(found, "shingles")
+    crossing = found.groupBy("shingle").agg(_varies("side").alias("crosses")).where("crosses")
+    shared = (
+        splittable_join(found, crossing, ["shingle"], "left_semi").groupBy("bag").agg(F.sum("count").alias("shared"))
     )
-    spare = F.col("weight") * (1 - similarity.threshold + _ROUNDING)
-    matchable = members.join(private, "bag", "left").where(F.coalesce("private", F.lit(0)) <= spare)
-    return materialize(matchable.select(*members.columns))
+    enough = F.col("shared") >= (similarity.threshold - _ROUNDING) * F.col("weight")
+    return materialize(members.join(shared, "bag").where(enough).drop("shared"))
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,13 +180,16 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1))).otherwise(0)))
 
     sizes = members.groupBy("circle").agg(
-        n_blocks(probe).alias("probe_blocks"), n_blocks(~probe).alias("other_blocks"), F.count_if(probe).alias("probes")
+        n_blocks(probe).alias("probe_blocks"),
+        n_blocks(~probe).alias("other_blocks"),
+        F.count_if(probe).alias("probes"),
+        _varies("component").alias("mixed"),
     )
     salt, probe_blocks, other_blocks = F.xxhash64("bag"), F.col("probe_blocks"), F.col("other_blocks")
     block = F.when(probe, F.pmod(salt, probe_blocks)).otherwise(probe_blocks + F.pmod(salt, other_blocks))
     partners = F.sequence(F.lit(0), probe_blocks + F.when(probe, other_blocks).otherwise(0) - 1)
     tiles = (
-        splittable_join(members, sizes.where("probes > 0"), ["circle"])
+        splittable_join(members, sizes.where("mixed"), ["circle"])
         .join(texts, "bag")
         .select("circle", "component", "text", "probes", block.alias("block"), F.explode(partners).alias("partner"))
         .where("block != partner OR probes > 1")
@@ -216,6 +213,11 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return tiles.groupBy("circle", "low", "high").applyInArrow(connect, "a binary, b binary")
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: whether a group holds different values."""
+    return F.min(column) != F.max(column)
+
+
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     joined = splittable_join(rows, components.select("node", "component").toDF(column, "label"), [column], "left")
