@@ -70,6 +70,12 @@ def test_the_same_text_is_usual_in_one_source_and_rejected_in_another():
     assert rows_of(drop_low_quality(table, fences)) == rows_of(documents([*rows, rows[0]]))
 
 
+def test_filtering_measures_once_and_shuffles_no_text(capsys):
+    drop_low_quality(documents([(1, prose(1))])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
+
+
 def test_no_documents_give_no_rows():
     assert quality_verdicts(documents([])).collect() == drop_low_quality(documents([])).collect() == []
 

@@ -42,10 +42,17 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[column], limit):
                 yield pa.record_batch(list(compute(batch[part])), schema=fields)
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and Arrow and numpy each hoard what the other needs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.llm.batches import python_values, raw_bytes, slices, split_words
+from viewtide.llm.batches import python_values, raw_bytes, release_memory, slices, split_words
 from viewtide.llm.quantile_sketch import merged, quantiles, sketches
 from viewtide.llm.tables import or_empty, read_corpus, whole_row
 from viewtide.operators.joins import splittable_join
@@ -112,10 +112,12 @@ def _measured(documents: DataFrame, *kept: Column) -> DataFrame:
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([_count(texts[part]) for part in slices(texts)])
+            release_memory()
 
-    counted = documents.select(*kept, *GROUP, measure(or_empty("text")).alias("counts"))
+    # Filters cannot be pushed through a generator, so none of them measures a text a second time.
+    counted = documents.select(*kept, *GROUP, F.inline(F.array(measure(or_empty("text")))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", failed)
+    return counted.withColumn("base_failed", failed)
 
 
 def _thresholds(measured: DataFrame, fences: Fences) -> DataFrame:

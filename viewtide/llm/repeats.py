@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from viewtide.llm.batches import map_slices, places, raw_bytes
+from viewtide.llm.batches import map_slices, places, raw_bytes, release_memory
 from viewtide.llm.expressions import let
 from viewtide.llm.induced_sort import SEPARATOR, descending_suffixes
 from viewtide.llm.spill import GrowingArray, Workspace
@@ -254,6 +254,7 @@ def _repeats_in_shard(
         pairs = np.flatnonzero(common >= min_bytes)
         repeated[positions[pairs]] = repeated[np.where(pairs > 0, positions[pairs - 1], last)] = 1
         last = positions[-1]
+    release_memory()
 
     firsts, origins = firsts.finish(), origins.finish().reshape(-1, 3)
     for first in range(0, length, 16 * workspace.block_rows):

@@ -13,10 +13,10 @@ from viewtide.llm.batches import binary_array, python_values, raw_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 MAX_CACHED_BYTES = 64
 # Every call goes through the whole cache once, so it should bring about this much text.
-ENCODED_AT_ONCE = 4 << 20
+ENCODED_AT_ONCE = 2 << 20
 
 
 def tokenizer_file(name: str) -> str:
