@@ -14,8 +14,8 @@ from viewtide.sources import storage
 from viewtide.sources.csv_copy import read_csv, write_csv
 from viewtide.sources.journal import Journal
 
-# Threads share the session's catalog.
-_catalog = threading.RLock()
+# Threads share the session's catalog, so each name in it has a lock.
+_catalog_locks: dict[tuple[str, str], threading.Lock] = {}
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,13 @@ class PublishedTable:
     def register(self) -> None:
         """Put the current release's copy in place, and its table in this session's catalog."""
         self._swap_copy()
-        with _catalog:
+        with self._catalog_lock:
             self._point_catalog_at(self._journal.required()["parquet"])
 
     @contextmanager
     def in_catalog(self) -> Iterator[None]:
         """Within the block, the table's name in this session's catalog stands for the current release."""
-        with _catalog:
+        with self._catalog_lock:
             self._point_catalog_at(self._journal.required()["parquet"])
             yield
 
@@ -92,6 +92,10 @@ class PublishedTable:
         in_force = self.release().values()
         return [folder for folder in folders if folder not in in_force]
 
+    @property
+    def _catalog_lock(self) -> threading.Lock:
+        return _catalog_locks.setdefault((self.database, self.name), threading.Lock())
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/releases/{self.name}")
