@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction, in which every node hooks on to a neighbour as in Borůvka's."""
+"""Connected components by randomised contraction. As in Borůvka's algorithm, every node hooks on to a neighbour."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

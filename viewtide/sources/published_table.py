@@ -48,7 +48,9 @@ class PublishedTable:
         storage.claim(parquet, staged)
         self._in_order(rows).write.parquet(parquet)
         write_csv(self._in_order(self.spark.read.schema(self.schema).parquet(parquet)), staged)
-        self._journal.append({"parquet": parquet, "csv": self.csv_path, "staged": staged, "built_from": built_from})
+        # The old copy goes back to where it was staged, a name that only the run which wrote it has claimed.
+        swap = {"staged": staged, "replaced": self.release().get("staged", f"{staged}-replaced")}
+        self._journal.append({"parquet": parquet, "csv": self.csv_path, "built_from": built_from, **swap})
         self.register()
 
     def register(self) -> None:
@@ -89,7 +91,7 @@ class PublishedTable:
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and failed releases."""
         folders = (folder for parent in self._release_parents for folder in self._folders_in(parent))
-        in_force = self.release().values()
+        in_force = [self.release().get(form) for form in ("parquet", "staged")]
         return [folder for folder in folders if folder not in in_force]
 
     @property
@@ -112,16 +114,16 @@ class PublishedTable:
 
     def _swap_copy(self) -> None:
         """Exchange the copy for that of the release in force, if that is still staged."""
-        staged = self.release().get("staged")
+        staged, replaced = map(self.release().get, ("staged", "replaced"))
         if not staged or not storage.exists(self.spark, staged):
             return
         if storage.exists(self.spark, self.csv_path):
-            storage.move(self.spark, self.csv_path, f"{staged}-replaced")
+            storage.move(self.spark, self.csv_path, replaced)
         try:
             storage.move(self.spark, staged, self.csv_path)
         except Exception:
-            if storage.exists(self.spark, f"{staged}-replaced"):
-                storage.move(self.spark, f"{staged}-replaced", self.csv_path)
+            if storage.exists(self.spark, replaced):
+                storage.move(self.spark, replaced, self.csv_path)
             raise
 
     def _point_catalog_at(self, parquet: str) -> None:

@@ -68,14 +68,11 @@ def discard(spark: SparkSession, path: str) -> bool:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to the new path ``target``. A folder stays claimed, or unclaimed, as it was."""
+    """Rename ``source`` to the new path ``target``."""
     (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not move {source} to {target}; is another writer at work?")
-    _own.discard(target)
-    if source in _own:
-        _own.symmetric_difference_update((source, target))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
