@@ -17,7 +17,7 @@ from viewtide.llm.batches import map_slices, offsets_of
 from viewtide.llm.label_model import LabelModel, fit_label_model, sigmoid
 from viewtide.llm.tables import identified_texts, read_corpus
 from viewtide.llm.voters import VOTERS, Terms, Voter
-from viewtide.session import materialize, stored
+from viewtide.session import stored
 from viewtide.sources.tables import empty_table
 
 THRESHOLD = 0.3
@@ -208,8 +208,9 @@ def _examples(
         offsets = offsets_of(np.bincount(texts, minlength=len(batch))).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, features.astype(np.int32)), target(batch, terms)]
 
-    examples = map_slices(sample, describe, "features array<int>, target double")
-    examples = materialize(examples).orderBy("features", "target").toArrow()
+    examples = map_slices(sample, describe, "features array<int>, target double").toArrow()
+    keys = list(zip(*examples.to_pydict().values()))
+    examples = examples.take(np.array(sorted(range(len(keys)), key=keys.__getitem__), int))
     lists = examples["features"].combine_chunks()
     return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), examples["target"].to_numpy()
 
