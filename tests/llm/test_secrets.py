@@ -25,9 +25,9 @@ BASE = {
 }
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, whole: bool = False) -> list[tuple]:
     return sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole else group), order, kind, match.end(group))
         for order, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -88,7 +88,7 @@ def test_redacting_merges_overlaps_and_keeps_all_else():
 
 def test_sample_documents_are_scanned_without_python_or_a_shuffle(spark, sample_dir, capsys):
     def summary(text: str) -> tuple:
-        spans = base_spans(text)
+        spans = base_spans(text, whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
         return *(sum(span[2] == kind for span in spans) for kind in BASE), hashlib.sha256(listed.encode()).hexdigest()
 
@@ -96,3 +96,13 @@ def test_sample_documents_are_scanned_without_python_or_a_shuffle(spark, sample_
     assert_rows(result.drop("spans"), [(doc_id, *summary(text)) for doc_id, text in texts])
     result.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_the_summary_lists_an_assignment_from_its_name_on_and_judges_it_by_its_value(spark, tmp_path):
+    text = f'😀\x00\r\u2028API_Key = "{HEX}" password=1234567 AKIA{"A" * 12} AKIA{"A" * 11}'
+    frame("doc_id long, text string", [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, "assign:4:47,hex:15:47,access:66:82"), (2, 0, "")]
+    assert_rows(
+        document_secrets(spark, str(tmp_path)),
+        [(doc_id, n, n, n, hashlib.sha256(spans.encode()).hexdigest(), spans) for doc_id, n, spans in expected],
+    )

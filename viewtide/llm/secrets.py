@@ -6,7 +6,7 @@ candidate, and it is a secret if some window of it has the entropy of random cha
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_letters, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +18,16 @@ from viewtide.llm.tables import identified_texts, or_empty, read_corpus, whole_r
 
 @dataclass(frozen=True)
 class Pattern:
-    """A Java regular expression whose ``group``, which ends the match, is a secret from ``min_length`` on."""
+    """A Java regular expression whose ``group``, which ends the match, is a secret from ``min_length`` on.
+
+    Its span is that group, or with ``whole_match`` also what leads up to it, such as the name in an assignment.
+    """
 
     kind: str
     regex: str
     min_length: int
     group: int = 0
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]{12,}+", 16),
     Pattern("hex", r"[0-9a-f]{32,}+", 32),
 )
+WHOLE_MATCHES = tuple(replace(pattern, whole_match=True) for pattern in PATTERNS)
 
 CLASSES = (
     CharacterClass("entropy_hex", hexdigits, 20, 3.0),
@@ -66,17 +71,21 @@ REDACTED = "[SECRET]"
 
 
 def find_secrets(
-    documents: DataFrame, classes: Sequence[CharacterClass] = CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+    documents: DataFrame,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    patterns: Sequence[Pattern] = PATTERNS,
 ) -> DataFrame:
     """``doc_id, spans`` for each row of ``documents`` (``doc_id, text``; other columns are ignored).
 
     A span is ``start, order, kind, end`` in code points, end exclusive. Spans are sorted by start, and ties by
-    ``order``, the place of the kind among the patterns and classes. The matches of ``PATTERNS`` are all there.
+    ``order``, the place of the kind among the patterns and classes. The matches of ``patterns`` are all there.
     A run of high entropy is added unless the allow-list matches it or a pattern found the same span. Null and
     empty texts have no spans, long ones are scanned whole, and repeated rows each get their row. An empty table
     gives no rows.
     """
-    return identified_texts(documents).select("doc_id", _spans(F.col("text"), classes, allow_list).alias("spans"))
+    spans = _spans(F.col("text"), patterns, classes, allow_list)
+    return identified_texts(documents).select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
@@ -89,7 +98,7 @@ def redact_secrets(
 
     All rows stay, with all their columns. A null text stays null, and ``n_chars`` is counted anew.
     """
-    found = documents.select(whole_row(), _spans(or_empty("text"), classes, allow_list).alias("spans"))
+    found = documents.select(whole_row(), _spans(or_empty("text"), PATTERNS, classes, allow_list).alias("spans"))
     text, spans = F.col("row.text"), F.col("spans")
 
     def rewrite(characters: Column, covered: Column) -> Column:
@@ -109,7 +118,7 @@ def redact_secrets(
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document the number of secrets per pattern, a digest of their spans, and all spans as text."""
+    """For every document the number of secrets per pattern, a digest of their whole matches, and all spans as text."""
     spans = F.col("spans")
 
     def listed(some: Column) -> Column:
@@ -118,7 +127,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read_corpus(spark, data_dir, "documents")).select(
+    return find_secrets(read_corpus(spark, data_dir, "documents"), patterns=WHOLE_MATCHES).select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(F.filter(spans, lambda span: span.order < len(PATTERNS))), 256).alias("base_sha256"),
@@ -155,7 +164,9 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return let(F.transform(F.split(candidate, ""), lambda one: F.instr(F.lit(alphabet), one) - 1), sweep)
 
 
-def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+def _spans(
+    text: Column, patterns: Sequence[Pattern], classes: Sequence[CharacterClass], allow_list: Sequence[str]
+) -> Column:
     """The sorted spans of all patterns and classes in ``text``."""
 
     def labelled(ranges: Column, order: int, kind: str) -> Column:
@@ -163,22 +174,22 @@ def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence
         return F.transform(ranges, lambda found: F.struct(_start(found), *label, _end(found)))
 
     def combine(matched: Column) -> Column:
-        ranges = [matched[order] for order in range(len(PATTERNS))]
+        ranges = [matched[order] for order in range(len(patterns))]
         ranges += [F.array_except(_random_runs(text, one, allow_list), F.flatten(matched)) for one in classes]
-        kinds = [source.kind for source in (*PATTERNS, *classes)]
+        kinds = [source.kind for source in (*patterns, *classes)]
         return F.sort_array(F.concat(*map(labelled, ranges, range(len(kinds)), kinds)))
 
-    return let(F.array(*(_pattern_ranges(text, pattern) for pattern in PATTERNS)), combine)
+    return let(F.array(*(_pattern_ranges(text, pattern) for pattern in patterns)), combine)
 
 
 def _pattern_ranges(text: Column, pattern: Pattern) -> Column:
     """The ranges of the secrets that ``pattern`` finds. A match that is too short still uses up its text."""
 
     def secret(match: Column) -> Column:
-        return _range(match.end, F.regexp_extract(match.value, pattern.regex, pattern.group))
+        return F.regexp_extract(match.value, pattern.regex, pattern.group)
 
-    ranges = F.transform(_matches(text, pattern.regex), secret)
-    return F.filter(ranges, lambda found: _end(found) - _start(found) >= pattern.min_length)
+    found = F.filter(_matches(text, pattern.regex), lambda match: F.length(secret(match)) >= pattern.min_length)
+    return F.transform(found, lambda match: _range(match.end, match.value if pattern.whole_match else secret(match)))
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
