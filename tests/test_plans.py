@@ -142,3 +142,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
+def test_the_lookup_chain_broadcasts_no_table_however_small_its_files(spark, sample_dir, plan_of):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in plan_of(QUERIES["capture_lookup_chain"](spark, sample_dir))

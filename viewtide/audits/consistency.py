@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.unions import stack
+from viewtide.sources.dated_table import distinct_dates, read_on
 from viewtide.sources.tables import read_history, read_table
 
 
@@ -38,8 +39,14 @@ def lookup_chain(search: DataFrame, channels: DataFrame, videos: DataFrame, play
 
     ``listings`` counts a video's playlist entries and ``fetched`` tells whether it was read that
     day. Every hop is made distinct first, so repeated rows never multiply.
+
+    No hop is broadcast. Ids that come again every day take little room in Parquet, so Spark would take millions of
+    them for a small table and gather them in one process.
     """
-    hits = search.select("date_read", "channel_id").dropna().distinct()
+    # Playlists are kept for far fewer dates than the other tables.
+    walked = read_on(distinct_dates(playlist_items.dropna(subset=["date_read"])))
+    search, channels, videos = (table.where(walked) for table in (search, channels, videos))
+    hits = search.select("date_read", "channel_id").dropna().distinct().hint("merge")
     uploads = channels.select("date_read", "channel_id", F.col("related_playlists.uploads").alias("playlist_id"))
     playlists = splittable_join(uploads.dropna().distinct(), hits, ["date_read", "channel_id"], "left_semi")
     entries = (
@@ -48,12 +55,10 @@ def lookup_chain(search: DataFrame, channels: DataFrame, videos: DataFrame, play
         .groupBy("date_read", "playlist_id", "video_id")
         .agg(F.count("*").alias("listings"))
     )
-    # Playlists are kept for far fewer dates than video readings.
-    walked = videos.join(playlist_items.select("date_read").distinct(), "date_read", "left_semi")
-    fetched = walked.select("date_read", "video_id").distinct().withColumn("fetched", F.lit(True))
-    listed = splittable_join(entries, playlists, ["date_read", "playlist_id"])
+    fetched = videos.select("date_read", "video_id").distinct().withColumn("fetched", F.lit(True))
+    listed = splittable_join(entries, playlists.hint("merge"), ["date_read", "playlist_id"])
     return (
-        splittable_join(listed, fetched, ["date_read", "video_id"], "left")
+        splittable_join(listed, fetched.hint("merge"), ["date_read", "video_id"], "left")
         .fillna(False, ["fetched"])
         .select("date_read", "channel_id", "playlist_id", "video_id", "listings", "fetched")
     )
