@@ -1,7 +1,7 @@
 """A Parquet table of distinct rows, partitioned by ``date_read``."""
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +10,21 @@ from pyspark.sql.types import StructType
 
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.unions import union_all
-from viewtide.session import materialize
+from viewtide.session import materialize, session_with
 from viewtide.sources import storage
 from viewtide.sources.journal import Journal
 from viewtide.sources.landing import BINARY_FILE_SCHEMA
 from viewtide.sources.tables import empty_table
 
 SMALL_FILE_BYTES = 32 << 20
+DATES_PER_WRITE = 64
 _PARTITION_PREFIX = "date_read="
 
+# Spark sorts a task's rows by date before it writes them, which spills them all, unless it may keep a file open per
+# date. Each of those files buffers a row group, so these are kept small.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(DATES_PER_WRITE + 1)}
+_SMALL_BUFFERS = {"parquet.block.size": 3 << 20, "parquet.page.size": 1 << 19, "parquet.dictionary.page.size": 1 << 16}
+
 
 def distinct_dates(rows: DataFrame, column: Column | str = "date_read") -> list[date]:
     """The values of a date column, of which there is at most one per calendar day."""
@@ -68,8 +74,8 @@ class DatedTable:
     ) -> None:
         """Create the table unless it exists, with the Parquet data at ``history`` as version 1.
 
-        Repeated rows are dropped, unless ``as_is``; only the dates that have any are shuffled. With ``in_place``
-        the other dates are not copied but read where they lie, so the history must then stay as it is.
+        Repeated rows are dropped, unless ``as_is``; only the dates that have any are shuffled or sorted. With
+        ``in_place`` the other dates are not copied but read where they lie, so the history must then stay as it is.
         """
         if self._journal.count():
             return
@@ -85,7 +91,9 @@ class DatedTable:
             if in_place:
                 state["inherited"] = {"path": storage.qualified(self.spark, history), "except": [*map(str, repeating)]}
             else:
-                self._write(rows.where(~read_on(repeating)), 1)
+                rows = session_with(self.spark, _UNSORTED).read.schema(schema).parquet(history)
+                for some in _per_write(distinct_dates(rows.where(~read_on(repeating)))):
+                    self._write(rows.where(read_on(some)), 1, buffers=_SMALL_BUFFERS)
         self._commit(state)
 
     def version(self) -> int:
@@ -210,7 +218,9 @@ class DatedTable:
         new = missing_rows(rows, self._stored(state, dates).drop("added_in"), tasks_per_date)
         self._write(new, self._journal.count() + 1, dates)
 
-    def _write(self, rows: DataFrame, number: int, dates: Collection[date] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, number: int, dates: Collection[date] = (), buffers: Mapping[str, int] | None = None
+    ) -> None:
         """Add the folders ``added_in=<number>``. ``dates`` must cover those of ``rows`` that the table has already."""
         root, before = storage.qualified(self.spark, self.path), self._partitions()
 
@@ -222,7 +232,7 @@ class DatedTable:
         # the files that a killed predecessor left there along with its own.
         options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), "maxRecordsPerFile": 0}
         writer = rows.withColumn("added_in", F.lit(number)).write.mode("append").options(**options)
-        writer.partitionBy("date_read", "added_in").parquet(self.path)
+        writer.options(**(buffers or {})).partitionBy("date_read", "added_in").parquet(self.path, compression="zstd")
         storage.claim(*map(folder, [*fresh, *self._partitions().keys() - before.keys()]))
 
     def _replace(self, rows: DataFrame, dates: Collection[date], below: int | None = None) -> None:
@@ -272,6 +282,11 @@ class DatedTable:
                 storage.discard(self.spark, folder)
 
 
+def _per_write(dates: Sequence[date]) -> list[Sequence[date]]:
+    """``dates`` in runs of as many as a task may have files open."""
+    return [dates[first : first + DATES_PER_WRITE] for first in range(0, len(dates), DATES_PER_WRITE)]
+
+
 def _swapped_out(swap: dict, size: str) -> Column:
     """Whether a file is hidden by a swap: as not yet in force, or as replaced."""
     if not swap["written"]:
