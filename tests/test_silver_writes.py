@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tests.samples import day, frame
+from viewtide.sources import dated_table
 from viewtide.sources.dated_table import DatedTable
 
 DATED = "name string, label string, date_read date"
@@ -36,6 +37,18 @@ def imported(spark, folder: Path, rows: list) -> DatedTable:
     return table
 
 
+def arguments_of(monkeypatch, name: str) -> list[tuple]:
+    """The rows of both tables in every call that a table makes to the function ``name`` from now on."""
+    calls, original = [], getattr(dated_table, name)
+
+    def call(*arguments):
+        calls.append(tuple(rows.collect() for rows in arguments[:2]))
+        return original(*arguments)
+
+    monkeypatch.setattr(dated_table, name, call)
+    return calls
+
+
 def codecs(folder: Path | str) -> set[str]:
     files = Path(folder).rglob("part-*")
     return {pyarrow.parquet.read_metadata(file).row_group(0).column(0).compression for file in files}
@@ -47,3 +60,13 @@ def test_an_import_keeps_a_file_open_per_date_instead_of_sorting(spark, tmp_path
     assert_rows(table.read(), rows)
     assert written and all(part.count() < int(part.sparkSession.conf.get(OPEN_FILES)) for part in written)
     assert spark.conf.get(OPEN_FILES) == "0" and codecs(table.path) == {"ZSTD"}
+
+
+def test_deleting_joins_only_rows_that_may_be_unwanted_and_compares_those_exactly(spark, tmp_path, monkeypatch):
+    # A null adds nothing to a hash, so these two rows share theirs.
+    unwanted, alike = ("a", None, day(1)), (None, "a", day(1))
+    others = [(str(number), None, day(1)) for number in range(50)] * 2
+    table, joined = imported(spark, tmp_path, [unwanted, alike, *others]), arguments_of(monkeypatch, "splittable_join")
+    table.delete(frame(DATED, [unwanted]))
+    assert_rows(table.read(), [alike, *others])
+    assert joined and all(set(rows) == {unwanted, alike} for rows, _ in joined)

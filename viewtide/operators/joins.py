@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of ``flag_candidates`` has at most this many words of 64 bits.
+BITMAP_WORDS = 1 << 19
+
 
 def splittable_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key ``facts`` to ``rows`` so that adaptive execution can split a hot key.
@@ -19,6 +22,25 @@ def splittable_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how:
     return rows.join(facts.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def flag_candidates(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: true for every row whose ``keys`` are among ``others``, nulls equal, and by chance for some more.
+
+    ``rows`` are not shuffled; they look their hash up in a broadcast bitmap of bounded size. So an exact comparison
+    has to move only the flagged ones. Keys of different types hash differently, so then all rows are flagged.
+    """
+    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
+        return rows.withColumn(flag, F.lit(True))
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(digest, 6), BITMAP_WORDS), F.pmod(digest, 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = others.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    return (
+        rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(flag, F.getbit(F.zeroifnull("_bits"), bit) == 1)
+        .drop("_word", "_bits")
+    )
+
+
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 1_000) -> DataFrame:
     """Inner many-to-many join that spreads the output of a large key over many tasks.
 

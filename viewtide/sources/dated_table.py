@@ -1,14 +1,14 @@
 """A Parquet table of distinct rows, partitioned by ``date_read``."""
 
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.operators.joins import splittable_join
+from viewtide.operators.joins import flag_candidates, splittable_join
 from viewtide.operators.unions import union_all
 from viewtide.session import materialize, session_with
 from viewtide.sources import storage
@@ -159,14 +159,29 @@ class DatedTable:
             rows = self._scan(self._journal.required(), shares, below=small_bytes).drop("added_in")
             of_date = " ".join(f"WHEN DATE '{day}' THEN {files}" for day, files in shares.items())
             salt = F.pmod(F.xxhash64(*rows.columns), F.expr(f"CASE date_read {of_date} END"))
-            self._replace(rows.repartition(sum(shares.values()), "date_read", salt), shares, below=small_bytes)
+            merged = rows.repartition(sum(shares.values()), "date_read", salt)
+            self._replace(lambda some: merged.where(read_on(some)), sorted(shares), below=small_bytes)
 
     def delete(self, unwanted: DataFrame) -> None:
-        """Rewrite, without them, the dates that have rows equal to one of ``unwanted`` in its columns."""
+        """Rewrite, without them, the dates that have rows equal to one of ``unwanted`` in its columns.
+
+        Only the rows that may be unwanted are shuffled. All others go straight from their old files to new ones.
+        """
         self._adopt_unrecorded()
-        if dates := distinct_dates(splittable_join(self.read(), unwanted, unwanted.columns, "left_semi")):
-            kept = splittable_join(self.read(dates), unwanted, unwanted.columns, "left_anti")
-            self._replace(kept.hint("rebalance", "date_read"), dates)
+        table, keys = DatedTable(session_with(self.spark, _UNSORTED), self.path), unwanted.columns
+
+        def split(rows: DataFrame) -> list[DataFrame]:
+            flagged = flag_candidates(rows, unwanted, keys, "_suspect")
+            return [flagged.where(test).drop("_suspect") for test in ("_suspect", "NOT _suspect")]
+
+        def kept(some: Sequence[date]) -> DataFrame:
+            suspects, others = split(table.read(some))
+            cleared = splittable_join(suspects, unwanted.hint("merge"), keys, "left_anti")
+            return others.unionByName(cleared.hint("rebalance", "date_read"))
+
+        suspects, _ = split(self.read())
+        if dates := distinct_dates(splittable_join(suspects, unwanted.hint("merge"), keys, "left_semi")):
+            self._replace(kept, dates, buffers=_SMALL_BUFFERS)
 
     def superseded_folders(self) -> list[str]:
         """Where replaced files lie that were set aside rather than removed, because an earlier run wrote them."""
@@ -235,8 +250,14 @@ class DatedTable:
         writer.options(**(buffers or {})).partitionBy("date_read", "added_in").parquet(self.path, compression="zstd")
         storage.claim(*map(folder, [*fresh, *self._partitions().keys() - before.keys()]))
 
-    def _replace(self, rows: DataFrame, dates: Collection[date], below: int | None = None) -> None:
-        """Put ``rows`` in the place of the files of ``dates``: all of them, or those ``below`` a size.
+    def _replace(
+        self,
+        rows_on: Callable[[Sequence[date]], DataFrame],
+        dates: Sequence[date],
+        below: int | None = None,
+        buffers: Mapping[str, int] | None = None,
+    ) -> None:
+        """Put the ``rows_on`` these ``dates`` in the place of their files: all of them, or those ``below`` a size.
 
         The journal hides first the new files and then the old ones, so ``read`` sees each row once at any moment.
         """
@@ -244,7 +265,8 @@ class DatedTable:
         swap = {"added_in": number, "dates": list(map(str, dates)), "below": below, "written": False}
         state["version"] = self.version()
         self._journal.append({**state, "swap": swap})
-        self._write(rows, number, dates)
+        for some in _per_write(dates):
+            self._write(rows_on(some), number, some, buffers)
         if not below:
             state["version"] = number + 1
             if state["inherited"]:
