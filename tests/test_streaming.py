@@ -21,11 +21,12 @@ from tests.samples import (
     write_part,
 )
 from viewtide.plans.lakehouse import Lakehouse
+from viewtide.sources import storage
 from viewtide.sources.dated_table import DatedTable
 from viewtide.sources.keyed_table import KeyedTable
 from viewtide.sources.tables import read_table
 from viewtide.statements import statement
-from viewtide.streaming import live_tables
+from viewtide.streaming import ingest, live_tables
 from viewtide.streaming.ingest import start_ingest
 from viewtide.streaming.runner import stream_landing, stream_table
 
@@ -127,3 +128,11 @@ def test_a_failing_merge_of_one_kind_stops_the_ingest(spark, tmp_path, monkeypat
     with pytest.raises(StreamingQueryException, match=PLANTED_FAILURE):
         query.awaitTermination()
     assert not query.isActive
+
+
+def test_a_batch_is_read_from_a_compressed_copy_that_goes_with_it(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(ingest, "merge_files", lambda lake, kind, files, dates: copies.extend(files.inputFiles()))
+    landing = frame("landing_files", [capture("channels", 1, [channel_item("a", "1")])])
+    ingest.ingest_batch(Lakehouse(spark, str(tmp_path)), landing)
+    assert copies and all(copy.endswith(".zstd.parquet") and not storage.exists(spark, copy) for copy in copies)

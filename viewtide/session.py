@@ -5,8 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -89,6 +90,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``stored``, but only within the block, and in row groups small enough for rows that hold whole files."""
+    spark = rows.sparkSession
+    path = storage.qualified(spark, scratch_folder(spark, label))
+    storage.claim(path)
+    try:
+        options = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 4}
+        rows.write.options(**options).parquet(path, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        storage.discard(spark, path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this package, whether or not it is installed on their machines."""
     context, package = spark.sparkContext, Path(__file__).parent

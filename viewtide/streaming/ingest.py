@@ -7,20 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.operators.unions import stack
 from viewtide.plans.lakehouse import Lakehouse
 from viewtide.plans.silver import merge_files
-from viewtide.session import concurrently
+from viewtide.session import concurrently, staged
 from viewtide.sources.captures import captures
 from viewtide.streaming.runner import start, stream_table
 
 
 def ingest_batch(lake: Lakehouse, landing: DataFrame) -> None:
     """Merge every sound capture among some landing files into silver. Their names say which dates to touch."""
-    # A stream's batch would be read from its source again for each kind. A lost cache is simply rebuilt.
-    files = captures(landing).select("folder", "date_read", "body").persist()
-    try:
+    # A stream's batch would be read from its source again for each kind, and a cache would hold it uncompressed.
+    with staged(captures(landing).select("folder", "date_read", "body"), "batch") as files:
         dates = dict(files.groupBy("folder").agg(F.collect_set("date_read")).collect())
         concurrently(lambda kind: merge_files(lake, kind, files.where(F.col("folder") == kind), dates[kind]), dates)
-    finally:
-        files.unpersist()
 
 
 def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None) -> StreamingQuery:
