@@ -70,3 +70,26 @@ def test_deleting_joins_only_rows_that_may_be_unwanted_and_compares_those_exactl
     table.delete(frame(DATED, [unwanted]))
     assert_rows(table.read(), [alike, *others])
     assert joined and all(set(rows) == {unwanted, alike} for rows, _ in joined)
+
+
+def test_a_late_row_is_compared_only_with_the_stored_rows_that_may_equal_it(spark, tmp_path, monkeypatch):
+    rows = [(str(number), None, day(1)) for number in range(50)]
+    table, compared = imported(spark, tmp_path, rows), arguments_of(monkeypatch, "missing_rows")
+    monkeypatch.setattr(dated_table, "SHUFFLED_WHOLE_BYTES", 0, raising=False)
+    # The first of these shares its hash with a stored row.
+    new = [(None, "1", day(1), None), ("2", None, day(1), "en")]
+    table.merge(frame(f"{DATED}, language string", [rows[0], *new, *new]), [day(1)])
+    assert set(compared[0][1]) == {(*row, None) for row in rows[:2]}
+    table.merge(frame(DATED, rows), [day(1)])
+    assert_rows(table.read(), [(*row, None) for row in rows] + new)
+
+
+def test_compacting_shuffles_nothing_and_gives_each_date_a_task(spark, tmp_path, written, capsys):
+    rows = [(name, None, day(number)) for name in "ab" for number in (1, 2)]
+    table = imported(spark, tmp_path, rows[:2])
+    table.merge(frame(DATED, rows[2:]))
+    table.compact()
+    assert_rows(table.read(), rows)
+    written[-1].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(file.name[:10] for file in Path(table.path).rglob("part-*")) == ["part-00000", "part-00001"]

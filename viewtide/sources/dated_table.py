@@ -3,6 +3,7 @@
 import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from viewtide.operators.joins import flag_candidates, splittable_join
 from viewtide.operators.unions import union_all
-from viewtide.session import materialize, session_with
+from viewtide.session import materialize, session_with, staged
 from viewtide.sources import storage
 from viewtide.sources.journal import Journal
 from viewtide.sources.landing import BINARY_FILE_SCHEMA
@@ -18,12 +19,16 @@ from viewtide.sources.tables import empty_table
 
 SMALL_FILE_BYTES = 32 << 20
 DATES_PER_WRITE = 64
+# Up to this size, shuffling the stored rows of a merge's dates costs less than picking some out.
+SHUFFLED_WHOLE_BYTES = 4 << 20
 _PARTITION_PREFIX = "date_read="
 
 # Spark sorts a task's rows by date before it writes them, which spills them all, unless it may keep a file open per
 # date. Each of those files buffers a row group, so these are kept small.
 _UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(DATES_PER_WRITE + 1)}
 _SMALL_BUFFERS = {"parquet.block.size": 3 << 20, "parquet.page.size": 1 << 19, "parquet.dictionary.page.size": 1 << 16}
+# Else a union of parts with one task each would run as a single task.
+_PARTS_APART = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def distinct_dates(rows: DataFrame, column: Column | str = "date_read") -> list[date]:
@@ -148,19 +153,20 @@ class DatedTable:
         return files.select("path", "length", day.cast("date").alias("date_read"), number.cast("int").alias("added_in"))
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Merge the files below ``small_bytes`` until no date has two. No row and no other file changes."""
+        """Merge the files below ``small_bytes`` until no date has two. No row and no other file changes.
+
+        Nothing is shuffled or sorted: a task reads some files of one date and writes them as one.
+        """
         self._adopt_unrecorded()
+        table = DatedTable(session_with(self.spark, _UNSORTED | _PARTS_APART), self.path)
         while True:
             small = self.files().where(F.col("length") < small_bytes).groupBy("date_read")
             crowded = small.agg(F.sum("length"), F.count("*").alias("files")).where("files > 1").drop("files").collect()
             if not crowded:
                 return
             shares = {day: max(length // (4 * small_bytes), 1) for day, length in crowded}
-            rows = self._scan(self._journal.required(), shares, below=small_bytes).drop("added_in")
-            of_date = " ".join(f"WHEN DATE '{day}' THEN {files}" for day, files in shares.items())
-            salt = F.pmod(F.xxhash64(*rows.columns), F.expr(f"CASE date_read {of_date} END"))
-            merged = rows.repartition(sum(shares.values()), "date_read", salt)
-            self._replace(lambda some: merged.where(read_on(some)), sorted(shares), below=small_bytes)
+            rows = table._scan(self._journal.required(), shares, below=small_bytes).drop("added_in")
+            self._replace(partial(_gathered, rows, shares), sorted(shares), below=small_bytes)
 
     def delete(self, unwanted: DataFrame) -> None:
         """Rewrite, without them, the dates that have rows equal to one of ``unwanted`` in its columns.
@@ -230,8 +236,15 @@ class DatedTable:
     def _add_missing(self, rows: DataFrame, dates: Collection[date], state: dict) -> None:
         # Every date gets at least an eighth of the tasks, since one may hold a large share of the rows.
         tasks_per_date = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // min(len(dates), 8))
-        new = missing_rows(rows, self._stored(state, dates).drop("added_in"), tasks_per_date)
-        self._write(new, self._journal.count() + 1, dates)
+        stored, number = self._stored(state, dates).drop("added_in"), self._journal.count() + 1
+        touched = [folder for day, folder in self._partitions().items() if day in dates]
+        if sum(storage.size(self.spark, folder) for folder in touched) <= SHUFFLED_WHOLE_BYTES:
+            self._write(missing_rows(rows, stored, tasks_per_date), number, dates)
+            return
+        # Late rows touch a date batch after batch, so only the stored rows that may equal one of them are shuffled.
+        with staged(rows, "incoming") as incoming:
+            rivals = flag_candidates(stored, incoming, incoming.columns, "_rival").where("_rival").drop("_rival")
+            self._write(missing_rows(incoming, rivals, tasks_per_date), number, dates)
 
     def _write(
         self, rows: DataFrame, number: int, dates: Collection[date] = (), buffers: Mapping[str, int] | None = None
@@ -309,6 +322,11 @@ def _per_write(dates: Sequence[date]) -> list[Sequence[date]]:
     return [dates[first : first + DATES_PER_WRITE] for first in range(0, len(dates), DATES_PER_WRITE)]
 
 
+def _gathered(rows: DataFrame, tasks: Mapping[date, int], dates: Sequence[date]) -> DataFrame:
+    """The ``rows`` of a scan on ``dates``, each date's in at most its number of ``tasks``."""
+    return union_all(rows.where(read_on([day])).coalesce(tasks[day]) for day in dates)
+
+
 def _swapped_out(swap: dict, size: str) -> Column:
     """Whether a file is hidden by a swap: as not yet in force, or as replaced."""
     if not swap["written"]:
