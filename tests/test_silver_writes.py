@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
-from tests.samples import day, frame
+from tests.samples import capture, day, frame, video_item, video_row, write_tables
+from viewtide.plans.silver import bronze_to_silver
 from viewtide.sources import dated_table
 from viewtide.sources.dated_table import DatedTable
 
@@ -93,3 +94,10 @@ def test_compacting_shuffles_nothing_and_gives_each_date_a_task(spark, tmp_path,
     written[-1].explain()
     assert "Exchange" not in capsys.readouterr().out
     assert sorted(file.name[:10] for file in Path(table.path).rglob("part-*")) == ["part-00000", "part-00001"]
+
+
+def test_flattened_items_are_kept_as_compressed_columns(spark, tmp_path):
+    landing, history = [capture("videos", 1, [video_item("v", "a")] * 2)], [video_row("w", "a", 1)]
+    counts = bronze_to_silver(spark, write_tables(tmp_path, landing_files=landing, video_history=history))
+    assert_rows(counts, [("videos", day(1), 1, 2, 2, 1)])
+    assert any("/items-" in file and file.endswith(".zstd.parquet") for file in counts.inputFiles())
