@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tests.samples import capture, day, frame, video_item, video_row, write_tables
-from viewtide.plans.silver import bronze_to_silver
+from viewtide.plans.lakehouse import Lakehouse
+from viewtide.plans.silver import backfill, bronze_to_silver
 from viewtide.sources import dated_table
 from viewtide.sources.dated_table import DatedTable
 
@@ -101,3 +102,14 @@ def test_flattened_items_are_kept_as_compressed_columns(spark, tmp_path):
     counts = bronze_to_silver(spark, write_tables(tmp_path, landing_files=landing, video_history=history))
     assert_rows(counts, [("videos", day(1), 1, 2, 2, 1)])
     assert any("/items-" in file and file.endswith(".zstd.parquet") for file in counts.inputFiles())
+
+
+def test_a_backfill_with_a_new_field_leaves_unrelated_history_unshuffled(spark, tmp_path, monkeypatch):
+    history = [video_row(str(number), "a", 1) for number in range(20)]
+    lake = Lakehouse(spark, str(tmp_path / "lake"), keeps_new_fields=True)
+    lake.take_over(write_tables(tmp_path / "input", watermarks=[("videos", str(day(1)))], video_history=history))
+    compared = arguments_of(monkeypatch, "missing_rows")
+    monkeypatch.setattr(dated_table, "SHUFFLED_WHOLE_BYTES", 0, raising=False)
+    backfill(lake, frame("landing_files", [capture("videos", 1, [video_item("v", "a", mood="calm")])]))
+    assert_rows(lake.silver("videos").read().groupBy("mood").count(), [(None, 20), ("calm", 1)])
+    assert [stored for _, stored in compared] == [[]] and codecs(f"{lake.root}/silver") == {"ZSTD"}
