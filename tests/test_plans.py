@@ -147,3 +147,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_the_lookup_chain_broadcasts_no_table_however_small_its_files(spark, sample_dir, plan_of):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "Broadcast" not in plan_of(QUERIES["capture_lookup_chain"](spark, sample_dir))
+
+
+def test_categories_are_scored_without_remembering_pairs_of_video_and_word(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["classify_video_category"](spark, sample_dir))
+    groups = re.findall(r"^Keys \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert groups and not any("video_id#" in keys and "word#" in keys for keys in groups)
+    assert re.search(r"hashpartitioning\(video_id#\d+, channel_id#\d+, \d+\), REPARTITION_BY_NUM", plan)

@@ -5,36 +5,39 @@ counts per word and category and applied by a join, so it learns in one pass and
 the vocabulary nor the number of categories.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.models.split import is_settled
 from viewtide.operators.joins import splittable_join
-from viewtide.session import materialize
+from viewtide.session import stored
 from viewtide.sources.tables import read_table
 from viewtide.videos.identity import VIDEO, first_published, highest, per_video
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SMOOTHING = 0.1
+SCORED_PER_TASK = 20_000
 
 
-def _described(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each video with its category and whether it ``is_training``, and every ``word`` of all its readings."""
+def _described(videos: DataFrame) -> DataFrame:
+    """Each video with its category, whether it ``is_training``, and the ``text`` of all its readings."""
     facts = (first_published(), highest("category_id"))
     # Readings mostly repeat a video's text, so they are collapsed before any text is split.
-    versions = materialize(
-        videos.groupBy(*VIDEO, F.concat_ws(" ", "title", "description", "tags").alias("text")).agg(*facts)
-    )
+    versions = videos.groupBy(*VIDEO, F.concat_ws(" ", "title", "description", "tags").alias("text")).agg(*facts)
+    described = per_video(versions, *facts, F.concat_ws(" ", F.collect_list("text")).alias("text"))
     is_training = (is_settled(videos) & F.isnotnull("category_id")).alias("is_training")
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))).alias("word")
-    described = per_video(versions, *facts).select(*VIDEO, "category_id", is_training)
-    return materialize(described), versions.select(*VIDEO, word)
+    return stored(described.select(*VIDEO, "category_id", is_training, "text"), "described")
+
 
+def _words() -> Column:
+    """The distinct words of a video. Taken within its row, they need no task to remember pairs of video and word."""
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
 
-def _likeliest(scored: DataFrame, training: DataFrame, words: DataFrame, sizes: DataFrame) -> DataFrame:
+
+def _likeliest(scored: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
     """The most likely ``label`` of each scored video, among those that share a word with it."""
-    labelled = splittable_join(words, training.select(*VIDEO, "label"), VIDEO).distinct()
-    counts = materialize(labelled.groupBy("word", "label").count())
+    labelled = training.select(F.explode(_words()).alias("word"), "label")
+    counts = stored(labelled.groupBy("word", "label").count(), "word_counts")
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     labels = (
         counts.groupBy("label")
@@ -44,13 +47,22 @@ def _likeliest(scored: DataFrame, training: DataFrame, words: DataFrame, sizes:
     )
     # Each word is first scored as if the category had never used it, and those it has used then add
     # their ``gain``. So pairs of a word and a category that never met need no row.
-    gains = counts.select("word", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
-    words = splittable_join(words, scored, VIDEO, "left_semi").distinct()
-    gained = splittable_join(words, gains, ["word"]).groupBy(*VIDEO, "label").agg(F.sum("gain").alias("gain"))
-    gained = gained.join(per_video(words, F.count("*").alias("length")), list(VIDEO))
+    gain = F.struct("label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    gains = counts.groupBy("word").agg(F.collect_list(gain).alias("gains"))
+    words = scored.select(*VIDEO, F.size(_words()).alias("length"), _words().alias("words"))
+    words = words.select(*VIDEO, "length", F.explode("words").alias("word"))
+    # Sums that began in the tasks of the join would each cover nearly all videos, so videos are gathered first.
+    tasks = max(scored.sparkSession.sparkContext.defaultParallelism, scored.count() // SCORED_PER_TASK)
+    gained = (
+        splittable_join(words, gains.hint("merge"), ["word"])
+        .repartition(tasks, *VIDEO)
+        .select(*VIDEO, "length", F.inline("gains"))
+        .groupBy(*VIDEO, "length", "label")
+        .agg(F.sum("gain").alias("gain"))
+    )
     score = F.log("videos") + F.col("length") * F.col("per_word") + F.col("gain")
     best = F.max_by("label", F.struct(score, "label")).alias("label")
-    return per_video(splittable_join(gained, labels, ["label"]), best)
+    return per_video(gained.join(F.broadcast(labels), "label"), best)
 
 
 def predicted_categories(videos: DataFrame) -> DataFrame:
@@ -58,12 +70,12 @@ def predicted_categories(videos: DataFrame) -> DataFrame:
 
     A video without a known word gets the commonest category, and null if there is nothing to learn from.
     """
-    described, words = _described(videos)
+    described = _described(videos)
     training = described.where("is_training").withColumnRenamed("category_id", "label")
     scored = described.where("NOT is_training")
     sizes = training.groupBy("label").agg(F.count("*").alias("videos"))
     commonest = sizes.agg(F.max(F.struct("videos", "label"))["label"]).scalar()
-    return scored.join(_likeliest(scored, training, words, sizes), list(VIDEO), "left").select(
+    return scored.join(_likeliest(scored, training, sizes).hint("merge"), list(VIDEO), "left").select(
         "channel_id", "video_id", "category_id", F.coalesce("label", commonest).alias("predicted_category_id")
     )
 
