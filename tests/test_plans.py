@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.samples import capture, channel_row, configured, frame, land
+from tests.compare import assert_rows
+from tests.samples import capture, channel_row, configured, day, frame, land, video_row
 from viewtide.catalog import QUERIES
 from viewtide.operators.joins import blocked_join, splittable_join
 from viewtide.operators.pagerank import pool_flows
@@ -20,6 +21,7 @@ from viewtide.sources.captures import captures, sound_winners
 from viewtide.sources.dated_table import missing_rows
 from viewtide.sources.landing import read_landing
 from viewtide.sources.tables import read_history, read_table
+from viewtide.videos.changes import change_feed
 
 # What a cluster would decide on large data: nothing fits a broadcast, and little counts as skew.
 AS_IF_LARGE = {
@@ -154,3 +156,18 @@ def test_categories_are_scored_without_remembering_pairs_of_video_and_word(spark
     groups = re.findall(r"^Keys \[\d+\]: (.*)", plan, re.MULTILINE)
     assert groups and not any("video_id#" in keys and "word#" in keys for keys in groups)
     assert re.search(r"hashpartitioning\(video_id#\d+, channel_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_changes_over_many_months_are_found_without_shuffling_each_reading(spark, plan_of):
+    titles = [(1, "a"), (65, "a"), (65, "b"), (65, None), (130, "b"), (300, None)]
+    readings = [video_row("v", "c", on, title=title) for on, title in titles] + [video_row("w", "c", 200)]
+    changes = change_feed(frame("video_history", readings))
+    assert not re.search(r"(?m)^Keys .*video_id#.*date_read#", plan_of(changes))
+    expected = [
+        ("c", day(65), "v", "retitled", day(1), "a", "b"),
+        ("c", day(200), "v", "vanished", day(130), "b", None),
+        ("c", day(200), "w", "appeared", day(130), None, None),
+        ("c", day(300), "v", "appeared", day(200), None, None),
+        ("c", day(300), "w", "vanished", day(200), None, None),
+    ]
+    assert_rows(changes, expected)

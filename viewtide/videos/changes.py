@@ -6,50 +6,40 @@ from pyspark.sql import functions as F
 from viewtide.operators.growth import with_growth
 from viewtide.operators.joins import splittable_join
 from viewtide.sources.tables import read_table
-from viewtide.videos.identity import VIDEO, highest
+from viewtide.videos.identity import VIDEO, highest, per_video
 
 
 def change_feed(videos: DataFrame) -> DataFrame:
     """The videos that appeared, vanished or were retitled between a channel's consecutive snapshots.
 
-    Snapshots are never assembled. A video's own neighbouring dates are compared with those of its
-    channel: where they differ, the video was absent from a snapshot.
+    Snapshots are never assembled, and readings are not shuffled one by one. Each video becomes one row of its titles
+    and their days, which is then walked along the dates of its channel. The calendar bounds both.
     """
-    channel_dates = Window.partitionBy("channel_id").orderBy("date_read")
-    snapshots = (
-        videos.select("channel_id", "date_read")
-        .distinct()
-        .withColumns(
-            {
-                "snapshot_before": F.lag("date_read").over(channel_dates),
-                "snapshot_after": F.lead("date_read").over(channel_dates),
-            }
-        )
-    )
-    video_dates = Window.partitionBy(*VIDEO).orderBy("date_read")
-    sightings = (
-        videos.groupBy(*VIDEO, "date_read")
-        .agg(highest("title"))
-        .withColumns(
-            {
-                "seen_before": F.lag("date_read").over(video_dates),
-                "seen_after": F.lead("date_read").over(video_dates),
-                "title_before": F.lag("title").over(video_dates),
-            }
+    snapshots = videos.select("channel_id", "date_read").distinct()
+    calendars = snapshots.groupBy("channel_id").agg(F.sort_array(F.collect_list("date_read")).alias("dates"))
+    # A video can only change from the snapshot before its first to the one after its last.
+    first = F.greatest(F.array_position("dates", F.col("first_seen")) - 1, F.lit(1))
+    last = F.array_position("dates", F.col("last_seen")) + 1
+    dates = F.slice("dates", first.cast("int"), (last - first + 1).cast("int"))
+
+    def state_on(day: Column) -> Column:
+        block, bit = _day_place(day)
+        seen = F.filter("titles", lambda one: (one["block"] == block) & (F.getbit(one["days"], bit) == 1))
+        return F.struct(day.alias("day"), F.get(seen, 0).alias("seen"))
+
+    def change(new: Column, index: Column) -> Column:
+        old = F.get("states", index - 1)
+        change_type = (
+            F.when(old["seen"].isNull(), F.when(new["seen"].isNotNull() & (index > 0), "appeared"))
+            .when(new["seen"].isNull(), "vanished")
+            .when(old["seen"]["title"] != new["seen"]["title"], "retitled")
         )
-    )
-    before, today, after = F.col("snapshot_before"), F.col("date_read"), F.col("snapshot_after")
-    title, old_title, absent = F.col("title"), F.col("title_before"), F.lit(None).cast("string")
-    stayed = before.eqNullSafe(F.col("seen_before"))
-    stays = after.eqNullSafe(F.col("seen_after"))
-    changes = F.array(
-        F.when(~stayed, _change("appeared", before, today, absent, title)),
-        F.when(stayed & (title != old_title), _change("retitled", before, today, old_title, title)),
-        F.when(~stays, _change("vanished", today, after, title, absent)),
-    )
+        return _change(change_type, old["day"], new["day"], old["seen"]["title"], new["seen"]["title"])
+
     return (
-        splittable_join(sightings, snapshots, ["channel_id", "date_read"])
-        .select(*VIDEO, F.inline(changes))
+        splittable_join(_title_days(videos), calendars.hint("merge"), ["channel_id"])
+        .select(*VIDEO, F.transform(dates, state_on).alias("states"))
+        .select(*VIDEO, F.inline(F.transform("states", change)))
         .where(F.col("change_type").isNotNull())
         .select("channel_id", "date_read", "video_id", "change_type", "previous_date", "old_title", "new_title")
     )
@@ -76,9 +66,32 @@ def growth_around_retitles(videos: DataFrame) -> DataFrame:
     return steps.where("old_title != new_title")
 
 
-def _change(change_type: str, earlier: Column, later: Column, old_title: Column, new_title: Column) -> Column:
+def _day_place(day: Column) -> tuple[Column, Column]:
+    """The block of 64 days that holds ``day``, and its bit there."""
+    return F.shiftright(F.unix_date(day), 6), F.pmod(F.unix_date(day), 64)
+
+
+def _title_days(videos: DataFrame) -> DataFrame:
+    """Per video ``first_seen``, ``last_seen`` and its ``titles``: on which ``days`` of a ``block`` each is greatest."""
+    block, bit = _day_place(F.col("date_read"))
+    titled = videos.groupBy(*VIDEO, block.alias("block"), "title").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("days"),
+        F.min("date_read").alias("first_seen"),
+        F.max("date_read").alias("last_seen"),
+    )
+    by_title = Window.partitionBy(*VIDEO, "block").orderBy(F.desc_nulls_last("title"))
+    taken = F.zeroifnull(F.bit_or("days").over(by_title.rowsBetween(Window.unboundedPreceding, -1)))
+    return per_video(
+        titled.repartition(*VIDEO).withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(taken))),
+        F.collect_list(F.when(F.col("days") != 0, F.struct("block", "days", "title"))).alias("titles"),
+        F.min("first_seen").alias("first_seen"),
+        highest("last_seen"),
+    )
+
+
+def _change(change_type: Column, earlier: Column, later: Column, old_title: Column, new_title: Column) -> Column:
     return F.struct(
-        F.lit(change_type).alias("change_type"),
+        change_type.alias("change_type"),
         earlier.alias("previous_date"),
         later.alias("date_read"),
         old_title.alias("old_title"),
