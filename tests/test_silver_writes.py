@@ -1,5 +1,6 @@
 """How much of silver its writers sort, shuffle and copy."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tests.samples import capture, day, frame, video_item, video_row, write_tables
+from viewtide.operators import joins
 from viewtide.plans.lakehouse import Lakehouse
 from viewtide.plans.silver import backfill, bronze_to_silver
 from viewtide.sources import dated_table
@@ -86,6 +88,50 @@ def test_a_late_row_is_compared_only_with_the_stored_rows_that_may_equal_it(spar
     assert_rows(table.read(), [(*row, None) for row in rows] + new)
 
 
+def test_a_large_merge_neither_shuffles_nor_sorts_whole_rows(spark, tmp_path, monkeypatch, written, capsys):
+    rows = [(str(number), "text", day(1 + number % 2)) for number in range(300)]
+    table = imported(spark, tmp_path, rows[::3])
+    monkeypatch.setattr(dated_table, "SHUFFLED_WHOLE_BYTES", 0)
+    table.merge(frame(DATED, rows * 2), [day(1), day(2)])
+    assert_rows(table.read(), rows)
+    written[-1].explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("label#" in columns for columns in shuffled)
+    assert int(written[-1].sparkSession.conf.get(OPEN_FILES)) > 2
+
+
+def test_digests_tell_apart_rows_that_differ_in_the_least(spark):
+    # These rows are made up for the test, and two of them hold bytes that are no valid UTF-8.
+    rows = spark.sql(
+        """
+        SELECT place, name, label, tags, timestamp_micros(micros) AS seen FROM VALUES
+            (0L, 'a', NULL, NULL, NULL), (1L, NULL, 'a', NULL, NULL), (2L, 'a', '', NULL, NULL),
+            (3L, string(X'FE'), NULL, NULL, NULL), (4L, string(X'FF'), NULL, NULL, NULL),
+            (5L, 'a', NULL, array(), NULL), (6L, 'a', NULL, array(string(NULL)), NULL),
+            (7L, 'a', NULL, array('b, c'), NULL), (8L, 'a', NULL, array('b', 'c'), NULL),
+            (9L, 'a', NULL, NULL, 1), (10L, 'a', NULL, NULL, 2) AS given(place, name, label, tags, micros)
+        """
+    )
+    stored, absent = (rows.where(f"place % 2 = {rest}").drop("place") for rest in (1, 0))
+    missing = dated_table.missing_rows(rows, stored, place="place")
+    legible = ("hex(name)", "label", "tags", "unix_micros(seen)")
+    assert_rows(missing.selectExpr(*legible), [tuple(row) for row in absent.selectExpr(*legible).collect()])
+
+
+def test_zeros_of_either_sign_are_one_value_in_numbered_rows(spark):
+    incoming, stored = frame("share double, place long", [(-0.0, 0), (0.5, 1)]), frame("share double", [(0.0,)])
+    assert_rows(dated_table.missing_rows(incoming, stored, place="place"), [(0.5,)])
+
+
+@pytest.mark.parametrize("words, join", [(4, "BroadcastHashJoin"), (3, "ShuffledHashJoin")])
+def test_numbered_rows_are_picked_by_a_broadcast_only_while_it_is_small(spark, monkeypatch, capsys, words, join):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    picked = joins.pick_numbered(spark.range(200), spark.range(0, 300, 7), "id")
+    assert_rows(picked, [(number,) for number in range(0, 200, 7)])
+    picked.explain()
+    assert join in capsys.readouterr().out
+
+
 def test_compacting_shuffles_nothing_and_gives_each_date_a_task(spark, tmp_path, written, capsys):
     rows = [(name, None, day(number)) for name in "ab" for number in (1, 2)]
     table = imported(spark, tmp_path, rows[:2])
