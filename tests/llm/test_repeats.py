@@ -31,6 +31,24 @@ def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
     return found
 
 
+def by_counting_words(rows: list[tuple], length: int) -> list[list[tuple]]:
+    """For each row the runs of bytes covered by windows of words that occur twice."""
+    texts, windows = [(text or "").encode() for _, text in rows], []
+    for text in texts:
+        words, bounds = text.split(), [word.span() for word in re.finditer(rb"\S+", text)]
+        edges = enumerate(zip(bounds, bounds[length - 1 :]))
+        windows.append([(b" ".join(words[at : at + length]), first[0], last[1]) for at, (first, last) in edges])
+    counts = Counter(window for own in windows for window, _, _ in own)
+    found = []
+    for text, own in zip(texts, windows):
+        covered = bytearray(len(text))
+        for window, start, end in own:
+            if counts[window] > 1:
+                covered[start:end] = b"x" * (end - start)
+        found.append([run.span() for run in re.finditer(b"x+", covered)])
+    return found
+
+
 @pytest.mark.parametrize("memory_bytes", [64, 40_000, 1 << 27])
 def test_suffixes_and_common_prefixes_are_those_of_plain_sorting(tmp_path, memory_bytes):
     random = Random(memory_bytes)
@@ -75,6 +93,42 @@ def test_spans_are_those_of_counting_every_window(spark, limits):
     assert_rows(find_repeats(documents(rows), RepeatSearch(40, **limits)), by_counting_windows(rows, 40))
 
 
+@pytest.mark.parametrize(
+    ("min_words", "limits"), [(2, {}), (51, {}), (7, {"shard_bytes": 600, "memory_bytes": 100_000})]
+)
+def test_passages_are_those_of_counting_every_window_of_words(spark, min_words, limits):
+    # Made up for the test: periodic words, and words that differ only in their middle or by a zero byte.
+    links = [" ".join(f"https://example.org/{n}/{at}/index.html" for at in range(60)) for n in range(2)]
+    texts = ["a " * 51, "b " * 52, "c d e " * 90, "f " * 50 + "g", "f " * 50 + "\0g", "f " * 50 + "g\0", *links]
+    odd = [(doc_id, text and text[:120_000]) for doc_id, text in ODD_TEXTS]
+    rows = [*repetitive_texts(), *odd, *enumerate(texts, 1_000)]
+    expected = [(*row, runs) for row, runs in zip(by_counting_windows(rows, 400), by_counting_words(rows, min_words))]
+    assert_rows(find_repeats(documents(rows), RepeatSearch(**limits), min_words), expected)
+
+
+def test_a_passage_of_over_fifty_words_is_reported_however_few_bytes_it_takes(spark, tmp_path):
+    words = [f"w{n:02}" for n in range(51)]
+    texts = [" ".join(["one", *words, "two"]), "\r\n".join(["é", *words]), " ".join(words[:50]), words[50], None]
+    documents(enumerate(texts)).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path))
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_passage_bytes", "n_passages", "has_repeated_passage"),
+        [(0, 0, 203, 1, True), (1, 0, 253, 1, True), *((n, 0, 0, 0, False) for n in (2, 3, 4))],
+    )
+
+
+def test_texts_with_too_few_words_have_no_passages(spark):
+    found = find_repeats(documents(enumerate(["x" * 300, "x" * 300, " " * 300])), min_words=51)
+    assert_rows(found.select("doc_id", "passages"), [(0, []), (1, []), (2, [])])
+    assert find_repeats(documents([]), min_words=51).collect() == []
+
+
+def test_repeats_are_found_among_very_many_segments_of_one_anchor(spark):
+    phrase = prose("phrase")[:30]
+    rows = [(n, f"{prose(n, 4)}{phrase}{prose(-n, 4)}") for n in range(1, 1_500)]
+    assert_rows(find_repeats(documents(rows), RepeatSearch(40)), by_counting_windows(rows, 40))
+
+
 def test_a_repeat_needs_the_full_length_within_each_document(spark):
     long, first, second = (prose(seed, 40_000).encode("ascii", "ignore").decode() for seed in range(3))
     seam = 96 << 10
@@ -101,8 +155,12 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_sample_documents(spark, sample_dir):
-    expected = by_counting_windows(sample_rows(sample_dir, "documents", "doc_id", "text"), 400)
-    assert_rows(
-        repeated_passages(spark, sample_dir),
-        [(n, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for n, size, runs, kept in expected],
-    )
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    removed = [
+        (n, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for n, size, runs, kept in by_counting_windows(rows, 400)
+    ]
+    passages = [
+        (sum(end - start for start, end in runs), len(runs), bool(runs)) for runs in by_counting_words(rows, 51)
+    ]
+    assert_rows(repeated_passages(spark, sample_dir), [first + last for first, last in zip(removed, passages)])

@@ -31,12 +31,12 @@ _MIN_BAND_ROWS = 8_192
 def descending_suffixes(text: np.ndarray, workspace: Workspace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffixes of the strings in ``text`` from the greatest down, in blocks of ``positions, common``.
 
-    ``text`` holds bytes, and each string ends with ``SEPARATOR``. ``common`` is the length of the prefix that a
-    suffix shares with the one before it. Equal suffixes come in the order of the text.
+    ``text`` holds bytes, or numbers up to its length, and each string ends with ``SEPARATOR``. ``common`` is the
+    length of the prefix that a suffix shares with the one before it. Equal suffixes come in the order of the text.
     """
-    counts = np.zeros(256, np.int64)
+    counts = np.zeros(int(text.max(initial=0)) + 1, np.int64)
     for first in range(0, len(text), workspace.block_rows):
-        counts += np.bincount(text[first : first + workspace.block_rows], minlength=256)
+        counts += np.bincount(text[first : first + workspace.block_rows], minlength=len(counts))
     splitters = np.searchsorted(np.cumsum(counts), np.arange(0, len(text), _band_rows(len(text), workspace)), "right")
     for tuples in _Level(text, splitters, workspace).sort():
         yield tuples[:, POSITION], tuples[:, COMMON]

@@ -8,11 +8,13 @@ window together, and there they are neighbours in the suffix array.
 Text moves only where it must. A segment whose anchor occurs only once cannot repeat. Identical segments
 (by a 128-bit digest) are counted beforehand and enter a shard once, so copies make no shard large.
 An anchor with too many different segments is split by anchoring their windows on longer substrings.
+
+The same search finds repeated *passages*: there a window is ``min_words`` words, and each word is one symbol.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -21,18 +23,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from viewtide.llm.batches import map_slices, places, raw_bytes, release_memory
+from viewtide.llm.batches import (
+    binary_array,
+    map_slices,
+    offsets_of,
+    places,
+    python_values,
+    raw_bytes,
+    release_memory,
+    scramble,
+    slices,
+)
 from viewtide.llm.expressions import let
 from viewtide.llm.induced_sort import SEPARATOR, descending_suffixes
 from viewtide.llm.spill import GrowingArray, Workspace
 from viewtide.llm.tables import ROW_KEY, identified_texts, read_corpus, row_key, whole_row, with_text
 from viewtide.operators.joins import splittable_join
 from viewtide.operators.unions import union_all
-from viewtide.session import materialize, shared_folder, stored
+from viewtide.session import materialize, shared_folder, staged, stored
 from viewtide.sources import storage
 
 # Beyond this many, shards grow instead of multiplying.
 MAX_SHARDS = 200_000
+# Over fifty words seldom recur by chance, yet they mostly take less than 400 bytes.
+MIN_PASSAGE_WORDS = 51
 # Texts are hashed in parts of this size, which overlap so that no window is lost.
 _PART_BYTES = 96 << 10
 _RANGE = [*ROW_KEY, "start", "end"]
@@ -53,19 +67,34 @@ class RepeatSearch:
     spill_dir: str | None = None
 
 
-def find_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+class _Windows(NamedTuple):
+    """Windows of ``length`` bytes or words, and the steps of the search that depend on that unit."""
+
+    length: int
+    parts: Callable[[DataFrame, int], DataFrame]
+    cut: Callable[[np.ndarray, np.ndarray, int, int], tuple]
+    sort: Callable[[int, Workspace, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def find_repeats(
+    documents: DataFrame, search: RepeatSearch = RepeatSearch(), min_words: int | None = None
+) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for each row of ``documents`` (``doc_id, text``; other columns are ignored).
 
     ``spans`` (``start, end`` in UTF-8 bytes) are the maximal runs covered by windows that also start anywhere
     else, in the same text or another. No occurrence is spared. ``kept`` is the remaining bytes. A null text is
     empty, and a long one is searched whole. Repeated rows are copies of each other, and each gets its row; ids may
     be null or shared. An empty table gives no rows.
+
+    With ``min_words``, ``passages`` follows: the like runs for windows of that many words, however few bytes they
+    take and whatever ASCII white space parts the words. They are only reported, and do not change ``kept``.
     """
-    return _with_spans(identified_texts(documents), search).select(
+    return _with_spans(identified_texts(documents), search, min_words).select(
         "row.doc_id",
         F.octet_length("row.text").cast("long").alias("n_bytes"),
         "spans",
         _remainder(whole_characters=False).cast("binary").alias("kept"),
+        *(["passages"] if min_words else []),
     )
 
 
@@ -79,47 +108,65 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document how many bytes and runs are repeats, and a digest of the bytes that remain."""
-    return find_repeats(read_corpus(spark, data_dir, "documents")).select(
+    """For every document how many bytes and runs are repeats, and a digest of the bytes that remain.
+
+    The last three columns tell of its repeated passages of over fifty words, those too short to be removed included.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"])
+    return find_repeats(read_corpus(spark, data_dir, "documents"), min_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 
-def _with_spans(documents: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Each document as the struct ``row``, and its ``spans``."""
+def _with_spans(documents: DataFrame, search: RepeatSearch, min_words: int | None = None) -> DataFrame:
+    """Each document as the struct ``row``, its ``spans`` and, with ``min_words``, its ``passages``."""
     if search.min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    rows = documents.select(*row_key(), whole_row())
+    wanted = {"spans": _Windows(search.min_bytes, _parts, _cut_bytes, _repeats_in_shard)}
+    if min_words is not None:
+        if min_words < 2:
+            raise ValueError("min_words must be at least 2")
+        wanted["passages"] = _Windows(min_words, _whole_texts, _cut_words, _passages_in_shard)
+    found = rows = documents.select(*row_key(), whole_row())
+    for name, windows in wanted.items():
+        found = found.join(_merged(_repeated_ranges(rows, windows, search), name), ROW_KEY, "left")
+    return found.select("row", *(F.coalesce(name, F.array()).alias(name) for name in wanted))
+
+
+def _merged(ranges: DataFrame, name: str) -> DataFrame:
+    """The maximal runs that the ``ranges`` of each row cover, in order, as the array ``name``."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        _repeated_ranges(rows, search)
-        .withColumn("opens", F.col("start") > covered_to)
+    return (
+        ranges.withColumn("opens", F.col("start") > covered_to)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy(*ROW_KEY, "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     )
-    return rows.join(spans, ROW_KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _repeated_ranges(rows: DataFrame, search: RepeatSearch) -> DataFrame:
+def _repeated_ranges(rows: DataFrame, windows: _Windows, search: RepeatSearch) -> DataFrame:
     """Ranges of bytes, which may overlap, that together cover exactly the repeated windows."""
-    pieces, found = _parts(rows, search.min_bytes), []
-    reach = 2 * search.min_bytes // 3
+    pieces, found = windows.parts(rows, windows.length), []
+    reach = 2 * windows.length // 3
     while True:
-        copies, contested = _weigh(_segments(pieces, search.min_bytes, reach))
+        with staged(_segments(pieces, windows, reach), "segments") as segments:
+            copies, contested = _weigh(segments)
         # With a reach of 1 an anchor is the hash of a whole window, and nothing is left to split.
         crowded = (F.col("anchor_bytes") > search.shard_bytes) & F.lit(reach > 1)
         n_bytes = dict(contested.groupBy(crowded).agg(F.sum(F.col("end") - F.col("start"))).collect())
         found.append(copies)
         if False in n_bytes:
-            found.append(_sort_shards(_with_bytes(contested.where(~crowded), rows), n_bytes[False], search))
+            found.append(_sort_shards(_with_bytes(contested.where(~crowded), rows), n_bytes[False], windows, search))
         if True not in n_bytes:
             return union_all(found)
         pieces, reach = _with_bytes(contested.where(crowded), rows), max(reach // 16, 1)
@@ -133,26 +180,82 @@ def _parts(rows: DataFrame, min_bytes: int) -> DataFrame:
     return texts.withColumn("start", starts).withColumn("data", part)
 
 
-def _segments(pieces: DataFrame, min_bytes: int, reach: int) -> DataFrame:
+def _whole_texts(rows: DataFrame, min_words: int) -> DataFrame:
+    """``start, data`` of each text that has room for so many words."""
+    texts = rows.select(*ROW_KEY, F.lit(0).alias("start"), F.col("row.text").cast("binary").alias("data"))
+    return texts.where(F.length("data") >= 2 * min_words - 1)
+
+
+def _segments(pieces: DataFrame, windows: _Windows, reach: int) -> DataFrame:
     """``anchor, digest, periodic`` and range of each segment, with ``reach`` substrings to pick an anchor from."""
 
     def cut(batch: pa.RecordBatch) -> list:
         data, offsets = raw_bytes(batch["data"])
-        anchors, periodic, starts, ends = _cut(data, offsets, min_bytes, min(reach, min_bytes - 7))
+        anchors, digests, periodic, starts, ends = windows.cut(data, offsets, windows.length, reach)
         owners = np.searchsorted(offsets, starts, "right") - 1
-        content = memoryview(data)
-        digests = [xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         shift = (batch["start"].to_numpy() - offsets[:-1])[owners]
         keys = [batch[name].take(owners) for name in ROW_KEY]
-        return [anchors, digests, periodic, *keys, starts + shift, ends + shift]
+        return [anchors, list(digests), periodic, *keys, starts + shift, ends + shift]
 
     schema = f"anchor long, digest binary, periodic boolean, {_RANGE_SCHEMA}"
-    return stored(map_slices(pieces.select(*ROW_KEY, "start", "data"), cut, schema, "data", _PART_BYTES), "segments")
+    return map_slices(pieces.select(*ROW_KEY, "start", "data"), cut, schema, "data", _PART_BYTES)
+
+
+def _cut_bytes(data: np.ndarray, offsets: np.ndarray, min_bytes: int, reach: int) -> tuple:
+    """``anchors, digests, periodic, starts, ends`` of the segments of texts laid end to end."""
+    substrings = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
+    anchors, periodic, starts, ends = _cut(substrings, 8, offsets, min_bytes, min(reach, min_bytes - 7))
+    return anchors, _digests(data, starts, ends), periodic, starts, ends
+
+
+def _cut_words(data: np.ndarray, offsets: np.ndarray, min_words: int, reach: int) -> tuple:
+    """As ``_cut_bytes``, for windows of words. Digests are of the words' hashes, so white space does not count."""
+    starts, ends = _word_bounds(data, offsets)
+    counts = np.diff(np.searchsorted(starts, offsets))
+    enough = counts >= min_words
+    if not enough.any():
+        return [], [], [], starts[:0], ends[:0]
+    searched = np.repeat(enough, counts)
+    starts, ends = starts[searched], ends[searched]
+    hashes = _word_hashes(data, starts, ends)
+    anchors, periodic, firsts, stops = _cut(hashes, 1, offsets_of(counts[enough]), min_words, reach)
+    return anchors, _digests(hashes, firsts, stops), periodic, starts[firsts], ends[stops - 1]
+
+
+def _in_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes are neither a space nor one of the characters from tab to carriage return."""
+    return (data != 32) & ((data < 9) | (data > 13))
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts, ends`` of the words of texts laid end to end."""
+    filled = np.concatenate([[False], _in_words(data), [False]])
+    changes = filled[1:] != filled[:-1]
+    changes[offsets] = True
+    return np.flatnonzero(changes & filled[1:]), np.flatnonzero(changes & filled[:-1])
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole word, which is read eight bytes at a time."""
+    reads = (ends - starts + 7) // 8
+    positions = np.repeat(starts, reads) + 8 * places(reads)
+    left = (np.repeat(ends, reads) - positions).astype(np.uint64)
+    substrings = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=1)
+    inside = substrings[positions] << 64 - 8 * np.minimum(left, 8)
+    return np.add.reduceat(scramble(scramble(inside) + left), offsets_of(reads)[:-1])
+
+
+def _digests(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The digest of each range, computed only when it is read."""
+    content = memoryview(symbols)
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        yield xxh3_128_digest(content[start:end])
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, min_bytes: int, reach: int) -> tuple[np.ndarray, ...]:
+def _cut(substrings: np.ndarray, span: int, offsets: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
     """``anchors, periodic, starts, ends`` of the segments of texts laid end to end, each of which holds a window.
 
+    A window has ``length`` symbols, and ``substrings`` stand for the ``span`` symbols from each position on.
     A segment is periodic if its anchor occurs in it more than once. Only then can it repeat a window of its own.
     """
 
@@ -161,15 +264,14 @@ def _cut(data: np.ndarray, offsets: np.ndarray, min_bytes: int, reach: int) -> t
         hashes ^= hashes >> 29
         return hashes
 
-    substrings = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
-    for step in _doubling(8, min_bytes - reach + 1):
+    for step in _doubling(span, length - reach + 1):
         substrings = stir(substrings[:-step]) + substrings[step:]
     anchors = substrings = stir(substrings).view(np.int64)
     for step in _doubling(1, reach):
         anchors = np.minimum(anchors[:-step], anchors[step:])
 
     opens = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
-    past_last_window = offsets[1:] - min_bytes + 1
+    past_last_window = offsets[1:] - length + 1
     opens[offsets[:-1]] = opens[past_last_window] = True
     cuts = np.flatnonzero(opens)
     inside = cuts[:-1] < past_last_window[np.searchsorted(offsets, cuts[:-1], "right") - 1]
@@ -180,7 +282,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, min_bytes: int, reach: int) -> t
     lasts = np.minimum(starts + reach, np.repeat(stops, shares)) - 1
     leaving = np.flatnonzero(substrings[: len(anchors)] == anchors)
     periodic = np.searchsorted(leaving, starts) < np.searchsorted(leaving, lasts)
-    return anchors[starts], periodic, starts, lasts + min_bytes
+    return anchors[starts], periodic, starts, lasts + length
 
 
 def _doubling(span: int, goal: int) -> Iterator[int]:
@@ -226,17 +328,38 @@ def _with_bytes(segments: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline(_from_text(cut))).drop("end")
 
 
-def _sort_shards(segments: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
+def _sort_shards(segments: DataFrame, n_bytes: int, windows: _Windows, search: RepeatSearch) -> DataFrame:
     spark = segments.sparkSession
     shared = urlparse(storage.qualified(spark, shared_folder(spark)))
     workspace = Workspace(search.memory_bytes, search.spill_dir or (shared.path if shared.scheme == "file" else None))
     shards = min(max(-(-n_bytes // search.shard_bytes), spark.sparkContext.defaultParallelism), MAX_SHARDS)
-    sort = partial(_repeats_in_shard, min_bytes=search.min_bytes, workspace=workspace)
-    return segments.repartition(shards, "anchor").mapInArrow(sort, _RANGE_SCHEMA)
+
+    def sieve(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = slices(batch["data"], _PART_BYTES)
+        return batch.filter(np.concatenate([_may_repeat(batch[part], windows) for part in parts]))
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return windows.sort(windows.length, workspace, map(sieve, batches))
+
+    return segments.repartition(shards, "anchor").sortWithinPartitions("anchor").mapInArrow(sort, _RANGE_SCHEMA)
+
+
+def _may_repeat(segments: pa.RecordBatch, windows: _Windows) -> np.ndarray:
+    """Which of ``segments``, in order of anchor, are worth sorting. Many share an anchor but no window's hash."""
+    data, offsets = raw_bytes(segments["data"])
+    hashes, _, _, starts, _ = windows.cut(data, offsets, windows.length, 1)
+    order = np.argsort(hashes)
+    pairs = np.flatnonzero(np.diff(hashes[order]) == 0)
+    recurs = np.zeros(len(hashes), bool)
+    recurs[order[pairs]] = recurs[order[pairs + 1]] = True
+    anchors = segments["anchor"].to_numpy()
+    # The first and the last anchor may have further segments outside these.
+    unfinished = (anchors == anchors[0]) | (anchors == anchors[-1])
+    return unfinished | np.logical_or.reduceat(recurs, np.searchsorted(starts, offsets[:-1]))
 
 
 def _repeats_in_shard(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, workspace: Workspace
+    min_bytes: int, workspace: Workspace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of the windows that start two suffixes of the shard's segments."""
     symbols, origins, length = GrowingArray(workspace, np.uint8), GrowingArray(workspace, np.int64), 0
@@ -249,23 +372,52 @@ def _repeats_in_shard(
         origins.append(np.column_stack([batch[name].to_numpy() for name in (*ROW_KEY, "start")]))
         length += len(data) + len(batch)
 
-    repeated, last = workspace.zeros(length, np.int8), 0
-    for positions, common in descending_suffixes(symbols.finish(), workspace):
-        pairs = np.flatnonzero(common >= min_bytes)
-        repeated[positions[pairs]] = repeated[np.where(pairs > 0, positions[pairs - 1], last)] = 1
-        last = positions[-1]
-    release_memory()
-
     firsts, origins = firsts.finish(), origins.finish().reshape(-1, 3)
-    for first in range(0, length, 16 * workspace.block_rows):
-        block = repeated[first : first + 16 * workspace.block_rows]
-        starts, stops = first + np.flatnonzero(np.diff(np.pad(block, 1))).reshape(-1, 2).T
+    for starts, stops in _repeated_runs(symbols.finish(), min_bytes, workspace):
         owners = np.searchsorted(firsts, starts, "right") - 1
         row_id, row_hash, origin = origins[owners].T
         shift = origin - firsts[owners]
         yield pa.record_batch([row_id, row_hash, starts + shift, stops + shift + min_bytes - 1], _RANGE)
 
 
+def _passages_in_shard(
+    min_words: int, workspace: Workspace, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """As ``_repeats_in_shard``, with a symbol for each word. The shard's vocabulary stays in memory."""
+    symbols, ranges, vocabulary = GrowingArray(workspace, np.int32), GrowingArray(workspace, np.int64), {}
+    for batch in batches:
+        data, offsets = raw_bytes(batch["data"])
+        starts, ends = _word_bounds(data, offsets)
+        firsts = np.searchsorted(starts, offsets)
+        words = binary_array(data[_in_words(data)], offsets_of(ends - starts)).dictionary_encode()
+        codes = np.array([vocabulary.setdefault(word, len(vocabulary) + 1) for word in python_values(words.dictionary)])
+        symbols.append(np.insert(codes[words.indices.to_numpy()], firsts[1:], SEPARATOR))
+        shift = batch["start"].to_numpy() - offsets[:-1]
+        origins = np.column_stack([*(batch[name].to_numpy() for name in ROW_KEY), shift, shift])
+        origins = origins.repeat(np.diff(firsts) + 1, 0)
+        origins[:, 2] += np.insert(starts, firsts[1:], 0)
+        origins[:, 3] += np.insert(ends, firsts[1:], 0)
+        ranges.append(origins)
+
+    row_id, row_hash, starts, ends = ranges.finish().reshape(-1, 4).T
+    for firsts, stops in _repeated_runs(symbols.finish(), min_words, workspace):
+        yield pa.record_batch([row_id[firsts], row_hash[firsts], starts[firsts], ends[stops + min_words - 2]], _RANGE)
+
+
+def _repeated_runs(symbols: np.ndarray, length: int, workspace: Workspace) -> Iterator[np.ndarray]:
+    """Blocks of ``starts, stops`` of the runs of positions whose next ``length`` symbols start another suffix too."""
+    repeated, last = workspace.zeros(len(symbols), np.int8), 0
+    for positions, common in descending_suffixes(symbols, workspace):
+        pairs = np.flatnonzero(common >= length)
+        repeated[positions[pairs]] = repeated[np.where(pairs > 0, positions[pairs - 1], last)] = 1
+        last = positions[-1]
+    release_memory()
+
+    for first in range(0, len(symbols), 16 * workspace.block_rows):
+        block = repeated[first : first + 16 * workspace.block_rows]
+        yield first + np.flatnonzero(np.diff(np.pad(block, 1))).reshape(-1, 2).T
+
+
 def _remainder(whole_characters: bool) -> Column:
     """The bytes of ``row.text`` outside ``spans``, as a string. They are valid UTF-8 with ``whole_characters``."""
 
