@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_rows, files_under, rows_of, run_sql
+from tests.compare import assert_rows, files_under, jobs_run, rows_of, run_sql
 from tests.samples import capture, channel_row, day, failing_call, frame, video_item, video_row, write_tables
 from viewtide.plans import maintenance
 from viewtide.plans.gold import refresh_gold
@@ -10,7 +10,9 @@ from viewtide.plans.lakehouse import Lakehouse
 from viewtide.sources.dated_table import DatedTable
 from viewtide.sources.journal import Journal
 from viewtide.sources.keyed_table import KeyedTable
+from viewtide.sources.tables import empty_table
 from viewtide.statements import statement
+from viewtide.streaming import ingest
 from viewtide.streaming.ingest import ingest_batch
 from viewtide.streaming.live_tables import catalog_changes, fold_catalog
 
@@ -40,6 +42,24 @@ def test_compacted_silver_holds_all_ingested_rows_in_one_file_per_date(request,
     assert max(result["files_before"].to_pylist(), default=2) > 1
 
 
+def test_a_batch_is_copied_and_its_dates_are_found_in_one_job(spark, lake, monkeypatch):
+    files = [capture("videos", 1), capture("videos", 1), capture("videos", 3), capture("search", 2)]
+    landing, merged = frame("landing_files", [*files, capture("channels", 1, file_name="notes.txt")]), {}
+    monkeypatch.setattr(ingest, "merge_files", lambda _, kind, rows, dates: merged.update({kind: sorted(dates)}))
+    with jobs_run(spark) as jobs:
+        ingest_batch(lake, landing)
+    assert merged == {"videos": [day(1), day(3)], "search": [day(2)]}
+    assert len(jobs) == 1
+
+
+def test_a_batch_without_captures_changes_nothing(spark, lake):
+    lake.create()
+    before, nameless = files_under(lake.root), frame("landing_files", [{"folder": "videos"}, {"body": "{}"}])
+    for landing in (nameless, frame("landing_files", []), empty_table(spark, nameless.schema)):
+        ingest_batch(lake, landing)
+    assert files_under(lake.root) == before
+
+
 def test_gold_counts_each_row_once_whether_it_was_refreshed_before_compacting_or_not(lake):
     ingest_videos(lake, "1", "2")
     assert counted_videos(lake) == 2

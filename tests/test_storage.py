@@ -192,6 +192,21 @@ class TestRewritingDates:
         with pytest.raises(ValueError, match="no longer tells apart"):
             table.read(since=version - 1)
 
+    def test_compacting_lists_the_files_once_to_choose_and_once_to_remove(self, table, monkeypatch):
+        listings, files = [], DatedTable.files
+        monkeypatch.setattr(DatedTable, "files", lambda listed: listings.append(listed) or files(listed))
+        table.compact()
+        self.assert_holds(table, self.ROWS)
+        assert len(listings) == 2
+
+    def test_a_date_that_several_tasks_leave_in_small_files_is_compacted_again(self, table):
+        (stored,) = Path(table.path, f"date_read={day(1)}").rglob("part-*")
+        for number in range(9):
+            stored.with_name(f"part-copy{number}.parquet").write_bytes(stored.read_bytes())
+        table.compact(small_bytes=stored.stat().st_size * 5 // 4)
+        self.assert_holds(table, self.ROWS + self.ROWS[:1] * 9)
+        assert len(self.files_of(table, 1)) == 1
+
     def test_a_large_file_is_left_alone(self, table):
         small, large = self.files_of(table, 2), [(str(number**5), [], day(2)) for number in range(3_000)]
         with configured(table.spark, {"spark.sql.shuffle.partitions": "1"}):

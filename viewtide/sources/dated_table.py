@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,23 +168,22 @@ class DatedTable:
 
         Nothing is shuffled or sorted: a task reads some files of one date and writes them as one.
         """
-        self._adopt_unrecorded()
+        totals = self._file_totals(small_bytes)
+        self._adopt_unrecorded(totals)
         table = DatedTable(session_with(self.spark, _UNSORTED | _PARTS_APART), self.path)
-        while True:
-            small = self.files().where(F.col("length") < small_bytes).groupBy("date_read")
-            crowded = small.agg(F.sum("length"), F.count("*").alias("files")).where("files > 1").drop("files").collect()
-            if not crowded:
-                return
-            shares = {day: max(length // (4 * small_bytes), 1) for day, length in crowded}
+        while crowded := [total for total in totals if total.small_files > 1]:
+            shares = {total.date_read: max(total.small_length // (4 * small_bytes), 1) for total in crowded}
             rows = table._scan(self._journal.required(), shares, below=small_bytes).drop("added_in")
             self._replace(partial(_gathered, rows, shares), sorted(shares), below=small_bytes)
+            # Only a date that several tasks have written can still have two small files.
+            totals = self._file_totals(small_bytes) if max(shares.values()) > 1 else []
 
     def delete(self, unwanted: DataFrame) -> None:
         """Rewrite, without them, the dates that have rows equal to one of ``unwanted`` in its columns.
 
         Only the rows that may be unwanted are shuffled. All others go straight from their old files to new ones.
         """
-        self._adopt_unrecorded()
+        self._adopt_unrecorded(self._file_totals())
         table, keys = DatedTable(session_with(self.spark, _UNSORTED), self.path), unwanted.columns
 
         def split(rows: DataFrame) -> list[DataFrame]:
@@ -310,11 +309,17 @@ class DatedTable:
             self._journal.append(state)
         return state
 
-    def _adopt_unrecorded(self) -> None:
+    def _file_totals(self, small_bytes: int = SMALL_FILE_BYTES) -> list[Row]:
+        """``date_read, last_added_in, small_files, small_length`` of each date, once any swap is settled."""
+        self._settled()
+        small = F.when(F.col("length") < small_bytes, F.col("length"))
+        totals = {"last_added_in": F.max("added_in"), "small_files": F.count(small), "small_length": F.sum(small)}
+        return self.files().groupBy("date_read").agg(*(total.alias(name) for name, total in totals.items())).collect()
+
+    def _adopt_unrecorded(self, totals: Sequence[Row]) -> None:
         """Give the rows of a merge that stopped before its record a version, so that no rewrite takes their number."""
-        state = self._settled()
-        if not self.files().where(F.col("added_in") > self._journal.count()).isEmpty():
-            self._commit(state)
+        if max((total.last_added_in or 0 for total in totals), default=0) > self._journal.count():
+            self._commit(self._journal.required())
 
     def _clear(self, chosen: Column) -> None:
         """Take the ``chosen`` files out of the table: remove those of this run, and set the others aside."""

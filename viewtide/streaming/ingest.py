@@ -1,12 +1,13 @@
 """Landing straight to silver as files arrive, so that no late or second capture is lost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.operators.unions import stack
 from viewtide.plans.lakehouse import Lakehouse
 from viewtide.plans.silver import merge_files
+from viewtide.schemas import KINDS
 from viewtide.session import concurrently, staged
 from viewtide.sources.captures import captures
 from viewtide.streaming.runner import start, stream_table
@@ -14,9 +15,11 @@ from viewtide.streaming.runner import start, stream_table
 
 def ingest_batch(lake: Lakehouse, landing: DataFrame) -> None:
     """Merge every sound capture among some landing files into silver. Their names say which dates to touch."""
+    batch, seen = captures(landing).select("folder", "date_read", "body"), Observation()
+    per_kind = (F.collect_set(F.when(F.col("folder") == kind, F.col("date_read"))).alias(kind) for kind in KINDS)
     # A stream's batch would be read from its source again for each kind, and a cache would hold it uncompressed.
-    with staged(captures(landing).select("folder", "date_read", "body"), "batch") as files:
-        dates = dict(files.groupBy("folder").agg(F.collect_set("date_read")).collect())
+    with staged(batch.observe(seen, *per_kind), "batch") as files:
+        dates = {kind: days for kind, days in seen.get.items() if days}
         concurrently(lambda kind: merge_files(lake, kind, files.where(F.col("folder") == kind), dates[kind]), dates)
 
 
