@@ -114,3 +114,20 @@ def test_a_stopped_purge_is_finished_and_spares_the_old_rows_of_read_channels(sp
     assert rows_of(lake.silver("search").read(), "date_read") == [(day(-99),), (day(1),)]
     purged = files_under(lake.root)
     assert maintenance.purge_stale(lake).where("stale").isEmpty() and files_under(lake.root) == purged
+
+
+def test_a_purge_searches_up_to_the_last_stale_reading_and_keeps_rows_without_a_channel(tmp_path, lake, monkeypatch):
+    kept = [video_row("v", "read", 1), video_row("v", "read", 40), video_row("v", None, 2)] * 2
+    stale = [video_row("v", "stale", 1), video_row("v", "", 2), video_row(None, "stale", 3)] * 2
+    lake.take_over(write_tables(tmp_path, video_history=kept + stale), as_is=True)
+    bounds, original = [], DatedTable.delete
+
+    def delete(table, unwanted, **options):
+        bounds.append(options.get("until"))
+        original(table, unwanted, **options)
+
+    monkeypatch.setattr(DatedTable, "delete", delete)
+    maintenance.purge_stale(lake)
+    remaining = lake.silver("videos").read().select("channel_id", "date_read")
+    assert_rows(remaining, [(row["channel_id"], row["date_read"]) for row in kept])
+    assert bounds == [day(3)] * 3

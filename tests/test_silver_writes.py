@@ -76,6 +76,36 @@ def test_deleting_joins_only_rows_that_may_be_unwanted_and_compares_those_exactl
     assert joined and all(set(rows) == {unwanted, alike} for rows, _ in joined)
 
 
+def test_deleting_reads_the_rewritten_dates_in_one_scan(spark, tmp_path, monkeypatch, written, capsys):
+    # Folded into so small a bitmap, the two unwanted names would be mistaken for some of the others.
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 32)
+    others = [(str(number), None, day(1 + number % 2)) for number in range(9_000)] + [("", "", day(1))] * 2
+    table = imported(spark, tmp_path, [("a", None, day(1)), (None, "b", day(2))] * 2 + others)
+    table.delete(frame("name string", [("a",), ("a",), (None,)]))
+    assert_rows(table.read(), others)
+    written[-1].explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_deleting_many_keys_spares_the_rows_that_share_their_bits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    unwanted = [(f"old {number}", None, day(1 + number % 2)) for number in range(40)]
+    others = [(str(number), None, day(2 + number % 2)) for number in range(100)] * 2 + [(None, None, day(2))]
+    table = imported(spark, tmp_path, unwanted + others)
+    untouched = table.read([day(3)]).inputFiles()
+    table.delete(frame(DATED, unwanted).select("name"))
+    assert_rows(table.read(), others)
+    assert table.read([day(3)]).inputFiles() == untouched
+
+
+def test_deleting_opens_no_file_after_the_given_date(spark, tmp_path):
+    table = imported(spark, tmp_path, [("a", None, day(1)), ("b", None, day(1)), ("b", None, day(2))])
+    # This damage is made up for the test: any job that opens the file fails.
+    next(Path(table.path, f"date_read={day(2)}").rglob("part-*")).write_text("no Parquet")
+    table.delete(frame("name string", [("a",)]), until=day(1))
+    assert_rows(table.read([day(1)]), [("b", None, day(1))])
+
+
 def test_a_late_row_is_compared_only_with_the_stored_rows_that_may_equal_it(spark, tmp_path, monkeypatch):
     rows = [(str(number), None, day(1)) for number in range(50)]
     table, compared = imported(spark, tmp_path, rows), arguments_of(monkeypatch, "missing_rows")

@@ -232,6 +232,12 @@ class TestRewritingDates:
         self.assert_holds(table, self.ROWS + new)
         assert table.oldest_version() == table.version() > version
 
+    def test_deleting_up_to_a_date_also_finds_the_later_rows_of_an_unrecorded_merge(self, table, monkeypatch):
+        with failing_call(monkeypatch, Journal, "append"):
+            table.merge(frame(DATED, [("a", [], day(3))]))
+        table.delete(frame("name string", [("a",)]), until=day(2))
+        self.assert_holds(table, self.ROWS[2:])
+
     def test_files_of_an_earlier_run_are_set_aside_and_not_removed(self, table, restart):
         restart()
         table.compact()

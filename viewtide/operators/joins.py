purge_stale_channels: read less of silver when deleting rows

Symptom: A purge searched every silver date for stale rows and then read each affected date twice to rewrite it.
Evidence: At ten times sf0.1 the query read 29,816,841 rows of a 4,024,429-row history; the search took 4.0 million and the rewrite 4.1 million.
Fix: Work out the stale channels once, search only up to their last reading, and read a date a second time only if the search flagged a kept row by chance, which whole hashes make rare for up to 65,536 keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1999 -> 1308 s, shuffle 2.52 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.59 GB, longest task 53 -> 39 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7762 -> 5262 s, shuffle 18.16 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 44.27 -> 32.01 GB, longest task 72 -> 54 s, peak JVM execution memory of a task 253 -> 253 MB; with hot keys, at 1 GB of input CPU 2059 -> 1898 s, shuffle 2.68 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.60 GB, longest task 49 -> 64 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -22,16 +22,23 @@ def splittable_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how:
     return rows.join(facts.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def flag_candidates(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_candidates(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str, count: int | None = None
+) -> DataFrame:
     """Add ``flag``: true for every row whose ``keys`` are among ``others``, nulls equal, and by chance for some more.
 
     ``rows`` are not shuffled; they look their hash up in a broadcast bitmap of bounded size. So an exact comparison
     has to move only the flagged ones. Keys of different types hash differently, so then all rows are flagged.
+
+    If the ``count`` of ``others`` is given, and so low that nearly each has a word of the bitmap to itself anyway,
+    hashes are not folded. The broadcast is then about as large, and hardly any row is flagged by chance.
     """
     if rows.select(*keys).dtypes != others.select(*keys).dtypes:
         return rows.withColumn(flag, F.lit(True))
     digest = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(digest, 6), BITMAP_WORDS), F.pmod(digest, 64).cast("int")
+    word, bit = F.shiftright(digest, 6), F.pmod(digest, 64).cast("int")
+    if count is None or count > BITMAP_WORDS // 8:
+        word = F.pmod(word, BITMAP_WORDS)
     return (
         rows.join(F.broadcast(_bitmap(others, word, bit)), word == F.col("_word"), "left")
         .withColumn(flag, F.getbit(F.zeroifnull("_bits"), bit) == 1)

@@ -56,7 +56,9 @@ def channel_recency(silver: Mapping[str, DataFrame], stale_days: int = STALE_DAY
     channels = materialize(
         readings.groupBy("channel_id").agg(F.max("date_read").alias("last_read"), F.count("*").alias("silver_rows"))
     )
-    return channels.withColumn("stale", F.datediff(channels.agg(F.max("last_read")).scalar(), "last_read") > stale_days)
+    # As a subquery, this would run again in every job that uses the result.
+    (latest,) = channels.agg(F.max(F.unix_date("last_read"))).first()
+    return channels.withColumn("stale", F.lit(latest) - F.unix_date("last_read") > stale_days)
 
 
 def purge_stale(lake: Lakehouse, stale_days: int = STALE_DAYS) -> DataFrame:
@@ -66,8 +68,9 @@ def purge_stale(lake: Lakehouse, stale_days: int = STALE_DAYS) -> DataFrame:
     purge is finished by running it again.
     """
     recency = channel_recency(lake.read_silver(), stale_days)
-    stale = recency.where("stale AND channel_id IS NOT NULL").select("channel_id")
-    concurrently(lambda kind: lake.silver(kind).delete(stale), KINDS)
+    stale = materialize(recency.where("stale AND channel_id IS NOT NULL").select("channel_id", "last_read"))
+    (last_read,) = stale.agg(F.max("last_read")).first()
+    concurrently(lambda kind: lake.silver(kind).delete(stale.select("channel_id"), until=last_read or date.min), KINDS)
     refresh_gold(lake)
     return recency
 

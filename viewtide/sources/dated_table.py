@@ -178,25 +178,32 @@ class DatedTable:
             # Only a date that several tasks have written can still have two small files.
             totals = self._file_totals(small_bytes) if max(shares.values()) > 1 else []
 
-    def delete(self, unwanted: DataFrame) -> None:
+    def delete(self, unwanted: DataFrame, until: date = date.max) -> None:
         """Rewrite, without them, the dates that have rows equal to one of ``unwanted`` in its columns.
 
         Only the rows that may be unwanted are shuffled. All others go straight from their old files to new ones.
+        If ``read`` shows no unwanted row after some date, giving that as ``until`` saves searching the later ones.
         """
-        self._adopt_unrecorded(self._file_totals())
+        until = max([until, *self._adopt_unrecorded(self._file_totals())])
         table, keys = DatedTable(session_with(self.spark, _UNSORTED), self.path), unwanted.columns
+        count = unwanted.count()
 
         def split(rows: DataFrame) -> list[DataFrame]:
-            flagged = flag_candidates(rows, unwanted, keys, "_suspect")
+            flagged = flag_candidates(rows, unwanted, keys, "_suspect", count)
             return [flagged.where(test).drop("_suspect") for test in ("_suspect", "NOT _suspect")]
 
+        suspects, _ = split(self.read().where(f"date_read <= DATE '{until}'"))
+        marked = unwanted.distinct().withColumn("_unwanted", F.lit(True)).hint("merge")
+        found = splittable_join(suspects, marked, keys, "left").select("date_read", "_unwanted").distinct().collect()
+        # Only where a row was suspected by chance does a date have to be read a second time, to bring that row back.
+        mistaken = [day for day, is_unwanted in found if not is_unwanted]
+
         def kept(some: Sequence[date]) -> DataFrame:
             suspects, others = split(table.read(some))
-            cleared = splittable_join(suspects, unwanted.hint("merge"), keys, "left_anti")
+            cleared = splittable_join(suspects.where(read_on(mistaken)), unwanted.hint("merge"), keys, "left_anti")
             return others.unionByName(cleared.hint("rebalance", "date_read"))
 
-        suspects, _ = split(self.read())
-        if dates := distinct_dates(splittable_join(suspects, unwanted.hint("merge"), keys, "left_semi")):
+        if dates := sorted(day for day, is_unwanted in found if is_unwanted):
             self._replace(kept, dates, buffers=_SMALL_BUFFERS)
 
     def superseded_folders(self) -> list[str]:
@@ -316,10 +323,15 @@ class DatedTable:
         totals = {"last_added_in": F.max("added_in"), "small_files": F.count(small), "small_length": F.sum(small)}
         return self.files().groupBy("date_read").agg(*(total.alias(name) for name, total in totals.items())).collect()
 
-    def _adopt_unrecorded(self, totals: Sequence[Row]) -> None:
-        """Give the rows of a merge that stopped before its record a version, so that no rewrite takes their number."""
-        if max((total.last_added_in or 0 for total in totals), default=0) > self._journal.count():
+    def _adopt_unrecorded(self, totals: Sequence[Row]) -> list[date]:
+        """Give the rows of a merge that stopped before its record a version, so that no rewrite takes their number.
+
+        The result lists their dates.
+        """
+        recorded = self._journal.count()
+        if dates := [total.date_read for total in totals if (total.last_added_in or 0) > recorded]:
             self._commit(self._journal.required())
+        return dates
 
     def _clear(self, chosen: Column) -> None:
         """Take the ``chosen`` files out of the table: remove those of this run, and set the others aside."""
