@@ -180,6 +180,27 @@ def test_flattened_items_are_kept_as_compressed_columns(spark, tmp_path):
     assert any("/items-" in file and file.endswith(".zstd.parquet") for file in counts.inputFiles())
 
 
+def test_one_pass_over_a_history_gives_its_dates_its_repeats_and_its_counts(spark, tmp_path, monkeypatch):
+    history = [video_row("w", "a", 1), video_row(None, None, 1)] * 2 + [video_row("w", "", 2), video_row("w", None, 2)]
+    landing = [capture("videos", on, [video_item("v", "b")]) for on in (2, 3)]
+    searched, original = [], dated_table.distinct_dates
+    monkeypatch.setattr(dated_table, "distinct_dates", lambda rows: searched.append(rows) or original(rows))
+    counts = bronze_to_silver(spark, write_tables(tmp_path, landing_files=landing, video_history=history))
+    assert_rows(counts.drop("kind"), [(day(1), 4, 0, 2, 1), (day(2), 2, 1, 3, 2), (day(3), 0, 1, 1, 1)])
+    assert searched and not any("_history." in file for rows in (*searched, counts) for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("limit", [0, dated_table.SHUFFLED_WHOLE_BYTES], ids=["large", "small"])
+def test_stored_items_are_merged_without_another_copy(spark, tmp_path, monkeypatch, written, limit):
+    items = [video_item("v", "a"), video_item(None, None), video_item("w", "a", None, title=None, publishedAt=None)]
+    landing, history = [capture("videos", 1, items * 2)], [video_row("w", "a", 1)]
+    monkeypatch.setattr(dated_table, "SHUFFLED_WHOLE_BYTES", limit)
+    counts = bronze_to_silver(spark, write_tables(tmp_path, landing_files=landing, video_history=history))
+    assert_rows(counts, [("videos", day(1), 1, 6, 3, 1)])
+    assert not any("/incoming-" in file for rows in written for file in rows.inputFiles())
+    assert not any("_place" in rows.columns for rows in written)
+
+
 def test_a_backfill_with_a_new_field_leaves_unrelated_history_unshuffled(spark, tmp_path, monkeypatch):
     history = [video_row(str(number), "a", 1) for number in range(20)]
     lake = Lakehouse(spark, str(tmp_path / "lake"), keeps_new_fields=True)
